@@ -1,0 +1,53 @@
+"""What one task does with its block of a graph's links. ``graph`` partitions the links and joins up the blocks."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+
+_UNREACHED = np.iinfo(np.int64).max
+
+
+def stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each ``node`` of the links its ``root``: the least node that these links connect it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    nodes, sources, targets = _numbered(pd.concat(batches))
+    root = np.arange(len(nodes))
+    while (root[sources] != root[targets]).any():
+        np.minimum.at(root, np.maximum(root[sources], root[targets]), np.minimum(root[sources], root[targets]))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+
+def flood(key: tuple, links: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFrame:
+    """Carry the arrivals' ``hops`` and ``origin`` as far as the block's links lead, keeping the least pair."""
+    nodes, sources, targets = _numbered(links)
+    by_source = np.argsort(sources)
+    sources, targets = sources[by_source], targets[by_source]
+    first_link = np.searchsorted(sources, np.arange(len(nodes) + 1))
+
+    # Hops and origin are packed into one integer that sorts like the pair.
+    origin_numbers, origins = pd.factorize(arrivals["origin"], sort=True)
+    hop = len(origins)
+    frontier = nodes.get_indexer(arrivals["node"])
+    best = np.full(len(nodes), _UNREACHED)
+    best[frontier] = arrivals["hops"].to_numpy(np.int64) * hop + origin_numbers
+    while frontier.size:
+        degrees = first_link[frontier + 1] - first_link[frontier]
+        leaving = np.repeat(first_link[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
+        offers, reached = best[sources[leaving]] + hop, targets[leaving]
+        frontier = np.unique(reached[offers < best[reached]])
+        np.minimum.at(best, reached, offers)
+
+    found = best != _UNREACHED
+    hops, origin_numbers = np.divmod(best[found], hop)
+    return pd.DataFrame({"node": nodes[found], "hops": hops, "origin": origins[origin_numbers], "found_in": key[0]})
+
+
+def _numbered(links: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The nodes in ascending order, and the links' ends as positions among them."""
+    numbers, nodes = pd.factorize(pd.concat([links["source"], links["target"]]), sort=True)
+    return nodes, numbers[: len(links)], numbers[len(links) :]
