@@ -12,7 +12,7 @@ from gaugebook.plans import catalog, distances, exports, rainfall
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.sources.archive import METADATA_FILES, Delivery
 from gaugebook.sources.store import save_table
-from gaugebook.workspace import scratch_folder
+from gaugebook.workspace import new_folder, scratch_folder
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ") -> DataFrame:

@@ -69,7 +69,7 @@ class Tables(Archive):
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, batch_bytes: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a table that is a single file only through a glob pattern.

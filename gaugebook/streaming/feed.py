@@ -19,7 +19,7 @@ def stream_latest_readings(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Maintain a table of the current value of every updated reading.
@@ -39,7 +39,7 @@ def stream_hourly_feed_audit(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Audit the feed per hour: distinct updates, withdrawals, and updates from unknown stations.
@@ -65,7 +65,7 @@ def stream_station_sessions(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
     gap_minutes: int = 10,
 ) -> DataFrame:

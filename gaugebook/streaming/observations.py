@@ -21,7 +21,7 @@ def stream_daily_ingest(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Append raw daily lines to a typed table as they arrive. The file sink's log makes that exactly once."""
@@ -35,7 +35,7 @@ def stream_rainfall_by_country_year(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the mean rainfall per country and year current. Unlisted stations go under a null country."""
@@ -56,7 +56,7 @@ def stream_tmin_without_tmax(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: str = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Track on how many days each station still owes a maximum temperature; one that arrives clears its day.

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 # How much input one micro-batch takes, so that a backlog is worked off in steps that can be restarted.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 * 1024**3
 
 # State that never expires must not live on the heap.
 _STATE_ON_DISK = {
