@@ -4,7 +4,7 @@ A mask is an aggregate of fixed size that ignores repeats. Grouping by month wit
 one row where grouping by date shuffles thirty, and a stream keeps that much less state.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ID_BITS = 6
@@ -52,7 +52,8 @@ def first_date(month: Column | str, mask: Column) -> Column:
     return last_date(month, mask.bitwiseAND(-mask))
 
 
-def dates_of(month: Column | str, mask: Column) -> Column:
-    """The dates of a day mask as an ascending array."""
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda offset: F.bit_get(mask, offset) == 1)
-    return F.transform(offsets, lambda offset: F.date_add(month, offset))
+def each_date(months: DataFrame, mask: Column) -> DataFrame:
+    """Expand rows with a ``month_start`` into one with ``obs_date`` for each day of their mask."""
+    offsets = months.where(mask != 0).withColumn("_offset", F.expr("explode(sequence(0, 30))"))
+    marked = offsets.where(F.bit_get(mask, "_offset") == 1)
+    return marked.withColumn("obs_date", F.date_add("month_start", "_offset")).drop("_offset")

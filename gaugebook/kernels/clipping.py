@@ -1,0 +1,50 @@
+"""Sigma clipping in whole numbers, because a value can lie exactly on the limit: one odd value in ten does."""
+
+import math
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from operator import mul
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+SUMMARY_TYPE = "kept_rows long, mean_value double, stddev_value double, low long, high long"
+
+
+class Summary(NamedTuple):
+    """A group's statistics, and the least and greatest integer within the limit around its mean."""
+
+    kept_rows: int
+    mean_value: float
+    stddev_value: float
+    low: int
+    high: int
+
+
+def summarise(count: int, total: int, squares: int, sigmas: int) -> Summary:
+    """Summarise values from their count, their sum and the sum of their squares."""
+    total, squares = int(total), int(squares)
+    spread = count * squares - total * total
+    reach = math.isqrt(sigmas * sigmas * spread)
+    low, high = -((reach - total) // count), (total + reach) // count
+    return Summary(count, total / count, math.sqrt(spread) / count, low, high)
+
+
+def clip_histograms(values: pd.Series, counts: pd.Series, sigmas: pd.Series) -> pd.DataFrame:
+    """Clip a batch of histograms, each an array of distinct values and one of their counts."""
+    return pd.DataFrame(map(_clip, values, counts, sigmas), columns=Summary._fields)
+
+
+def _clip(values: np.ndarray, counts: np.ndarray, sigmas: int) -> Summary:
+    ascending = values.argsort()
+    values, counts = values[ascending].tolist(), counts[ascending].tolist()
+    totals = list(map(mul, values, counts))
+    running = [list(accumulate(terms, initial=0)) for terms in (counts, totals, map(mul, values, totals))]
+    start, end = 0, len(values)
+    while True:
+        summary = summarise(*(sums[end] - sums[start] for sums in running), sigmas)
+        inside = bisect_left(values, summary.low, start, end), bisect_right(values, summary.high, start, end)
+        if inside == (start, end):
+            return summary
+        start, end = inside

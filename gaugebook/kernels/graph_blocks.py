@@ -1,4 +1,4 @@
-"""What one task does with its block of a graph's links. ``graph`` partitions the links and joins up the blocks."""
+"""What one task does with its block of a graph's links. ``operators.graph`` cuts the blocks and joins them up."""
 
 from collections.abc import Iterable, Iterator
 

@@ -33,5 +33,8 @@ BLOCK_LINKS = Limit("spark.gaugebook.blockLinks", 500_000)
 # Places per grid cell whose links are all listed before a graph search.
 CELL_HUBS = Limit("spark.gaugebook.cellHubs", 64)
 
-# Distinct values of a group that are packed into one row.
-HISTOGRAM_VALUES = Limit("spark.gaugebook.histogramValues", 10_000)
+# Absolute value up to which a group's histogram of integers is packed into one row.
+NARROW_VALUES = Limit("spark.gaugebook.narrowValues", 100_000)
+
+# Bytes of a gzip file whose lines are parsed by the same task that inflates it.
+GZIP_BYTES = Limit("spark.gaugebook.gzipBytes", 16 * 1024 * 1024)

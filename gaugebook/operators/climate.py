@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import month_start, obs_year
 from gaugebook.functions.text import country_code
-from gaugebook.operators.daily_values import daily_series, daily_values, station_months, unpack_months
+from gaugebook.operators.daily_values import (
+    daily_series,
+    daily_values,
+    station_months,
+    unpack_months,
+    usable_readings,
+    value_of,
+)
 from gaugebook.operators.ranking import top_per_group
 from gaugebook.operators.stations import listed_ids
 from gaugebook.schemas import CORE_ELEMENTS, TEMPERATURES
 
 
-def value_of(element: str) -> Column:
-    """The daily value on the rows of one element, and null on the others."""
-    return F.expr(f"IF(element = '{element}', value, NULL)")
-
-
 def monthly_summary(observations: DataFrame) -> DataFrame:
     """Mean temperatures and total rainfall per station and month, with the number of days behind each."""
     return (
@@ -81,14 +83,21 @@ def monthly_anomalies(observations: DataFrame, min_days: int, min_years: int) ->
 
 def country_records(observations: DataFrame) -> DataFrame:
     """The most extreme daily value per country and core element; ties go to the earliest, then the least id."""
-    month_records = (
-        station_months(observations, CORE_ELEMENTS)
-        .withColumn("record_value", F.expr("IF(element = 'TMIN', array_min(days), array_max(days))"))
-        .withColumn("obs_date", F.expr("date_add(month_start, int(array_position(days, record_value)) - 1)"))
-        .select(country_code(), "element", "record_value", "station_id", "obs_date")
+    # Value and date as one number that sorts like the pair, which lets Spark aggregate by hashing.
+    standing = F.expr("shiftleft(IF(element = 'TMIN', 1L, -1L) * obs_value, 30) + unix_date(obs_date)")
+    station_records = (
+        usable_readings(observations, CORE_ELEMENTS)
+        .withColumn("standing", standing)
+        .groupBy("station_id", "element")
+        .agg(
+            F.min("standing").alias("standing"),
+            F.min_by("obs_value", "standing").alias("record_value"),
+            F.min_by("obs_date", "standing").alias("obs_date"),
+        )
+        .select(country_code(), "element", "record_value", "station_id", "obs_date", "standing")
     )
-    order = [F.expr("IF(element = 'TMIN', 1L, -1L) * record_value"), "obs_date", "station_id"]
-    return top_per_group(month_records, ["country_code", "element"], order, 1).drop("rank")
+    records = top_per_group(station_records, ["country_code", "element"], ["standing", "station_id"], 1)
+    return records.drop("standing", "rank")
 
 
 def record_highs(observations: DataFrame) -> DataFrame:

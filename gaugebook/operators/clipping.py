@@ -1,93 +1,68 @@
 """Sigma clipping: drop the values far from their group's mean, and repeat until none is left to drop.
 
-The work is done on histograms, so its cost follows the number of distinct values and not of rows. A clipped
-group is an interval of values, which makes the whole search one for two bounds. Sums are exact decimals,
-because a value can lie exactly on the limit: the odd one among nine equal values does.
+The work is done on histograms, so its cost follows the number of distinct values and not of rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook import limits
+from gaugebook.kernels import clipping
+from gaugebook.operators.grouping import regroup
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize
-
-_EXACT = "decimal(38, 0)"
+from gaugebook.workspace import materialize, materialize_with_total
 
 
 def clipped_statistics(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
     """Per group: ``kept_rows``, ``removed_rows``, and the mean and population deviation of the kept integers.
 
-    Keys and values must not be null. A histogram of ordinary size is packed into one row and clipped there.
-    Wider ones stay spread over the cluster and take one aggregation for each step.
+    Keys and values must not be null. A group whose values lie in a narrow range has a histogram of bounded
+    size, which is packed into one row and clipped there. Any other stays spread over the cluster.
     """
     if sigmas < 1:
         raise ValueError("a limit below one standard deviation can remove every value")
-    histograms = materialize(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows")))
-    wide = histograms.groupBy(*keys).count().where(F.col("count") > limits.HISTOGRAM_VALUES.of(rows)).select(*keys)
+    histograms = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+    narrow = limits.NARROW_VALUES.of(rows)
+    wide = rows.where(~F.col(value).between(-narrow, narrow)).select(*keys).distinct()
     if wide.isEmpty():
-        kept = _clip_packed(histograms, keys, sigmas)
+        clipped = _clip_packed(histograms, keys, sigmas)
     else:
-        wide = materialize(wide)
-        kept = _clip_packed(lookup(histograms, wide, keys, "anti"), keys, sigmas).unionByName(
-            _clip_spread(lookup(histograms, wide, keys, "semi"), keys, sigmas)
+        marked = materialize(lookup(histograms, wide.withColumn("is_wide", F.lit(True)), keys))
+        clipped = _clip_packed(marked.where(F.isnull("is_wide")), keys, sigmas).unionByName(
+            _clip_spread(marked.where("is_wide"), keys, sigmas)
         )
-    return kept.selectExpr(
+    return clipped.selectExpr(
         *keys,
-        "n AS kept_rows",
-        "all_rows - n AS removed_rows",
-        "double(total) / n AS mean_value",
-        "sqrt(double(n * squares - total * total)) / n AS stddev_value",
+        "summary.kept_rows",
+        "all_rows - summary.kept_rows AS removed_rows",
+        "summary.mean_value",
+        "summary.stddev_value",
     )
 
 
-def _moments(value: Column, rows: Column) -> dict[str, Column]:
-    total = value.cast(_EXACT) * rows
-    return {"n": rows, "total": total, "squares": total * value}
-
-
-def _is_inside(value: Column, moments: Column, sigmas: int) -> Column:
-    """``|value - mean| <= sigmas * deviation``, squared and multiplied by n² to stay in integers."""
-    n, total, squares = moments["n"], moments["total"], moments["squares"]
-    distance = value.cast(_EXACT) * n - total
-    return distance * distance <= (squares * n - total * total) * (sigmas * sigmas)
-
-
 def _clip_packed(histograms: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    def moments_of(bins: Column) -> Column:
-        def add(sums: Column, bin_: Column) -> Column:
-            terms = _moments(bin_["value"], bin_["rows"])
-            return F.struct(*((sums[name] + term).alias(name) for name, term in terms.items()))
-
-        zero = F.expr(f"struct(0L AS n, CAST(0 AS {_EXACT}) AS total, CAST(0 AS {_EXACT}) AS squares)")
-        return F.aggregate(bins, zero, add)
-
-    def step(state: Column, _: Column) -> Column:
-        inside = F.filter(state["bins"], lambda bin_: _is_inside(bin_["value"], state["moments"], sigmas))
-        ends = F.array(F.array_min(state["bins"]), F.array_max(state["bins"]))
-        is_done = F.forall(ends, lambda bin_: _is_inside(bin_["value"], state["moments"], sigmas))
-        return F.when(is_done, state).otherwise(state_of(inside))
-
-    def state_of(bins: Column) -> Column:
-        return F.struct(bins.alias("bins"), moments_of(bins).alias("moments"))
-
-    packed = histograms.groupBy(*keys).agg(
-        F.collect_list(F.struct("value", "rows")).alias("bins"), F.sum("rows").alias("all_rows")
-    )
-    # A step that is not the last removes at least one bin, so one step per bin is always enough.
-    final = F.aggregate("bins", state_of(F.col("bins")), step, lambda state: state["moments"])
-    return packed.withColumn("moments", final).select(*keys, "all_rows", "moments.*")
+    clip = F.pandas_udf(clipping.clip_histograms, clipping.SUMMARY_TYPE)
+    bins = F.collect_list(F.struct("value", "rows")).alias("bins")
+    packed = regroup(histograms, *keys).agg(bins, F.sum("rows").alias("all_rows"))
+    return packed.select(*keys, "all_rows", clip("bins.value", "bins.rows", F.lit(sigmas)).alias("summary"))
 
 
 def _clip_spread(histograms: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    sums = F.struct(*(F.sum(term).alias(name) for name, term in _moments(F.col("value"), F.col("rows")).items()))
-    kept = materialize(histograms)
-    sizes = kept.groupBy(*keys).agg(F.sum("rows").alias("all_rows"))
+    """One aggregation over the remaining bins for each step."""
+    summarise = F.udf(clipping.summarise, clipping.SUMMARY_TYPE, useArrow=True)
+    total = F.col("value").cast("decimal(38, 0)") * F.col("rows")
+    summary = summarise(F.sum("rows"), F.sum(total), F.sum(total * F.col("value")), F.lit(sigmas)).alias("summary")
+    has_outlier = F.expr("least_value < summary.low OR greatest_value > summary.high")
+    kept = histograms
     while True:
-        groups = materialize(kept.groupBy(*keys).agg(sums.alias("moments"), F.array(F.min("value"), F.max("value")).alias("ends")))
-        if groups.where(F.exists("ends", lambda end: ~_is_inside(end, F.col("moments"), sigmas))).isEmpty():
-            return groups.join(sizes, list(keys)).select(*keys, "all_rows", "moments.*")
-        inside = lookup(kept, groups, keys, "inner").where(_is_inside(F.col("value"), F.col("moments"), sigmas))
-        kept = materialize(inside.select(*histograms.columns))
+        step = kept.groupBy(*keys).agg(
+            summary, F.min("value").alias("least_value"), F.max("value").alias("greatest_value")
+        )
+        step, unsettled = materialize_with_total(step, F.count_if(has_outlier))
+        if not unsettled:
+            sizes = histograms.groupBy(*keys).agg(F.sum("rows").alias("all_rows"))
+            return step.join(sizes, list(keys)).select(*keys, "all_rows", "summary")
+        inside = lookup(kept, step, keys, "inner").where("value BETWEEN summary.low AND summary.high")
+        kept = materialize(inside.select(*kept.columns))

@@ -7,7 +7,7 @@ makes a window over a station safe.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import month_start
@@ -26,18 +26,26 @@ def usable_readings(observations: DataFrame, elements: Sequence[str]) -> DataFra
     return complete_readings(observations, elements).where(F.isnull("quality_flag"))
 
 
+def greatest_per_day(value: str, flip: str = "0") -> Column:
+    """Aggregate a month's rows by their ``day`` to an array of 31 entries: the greatest integer ``value``, or null.
+
+    Both arguments are SQL expressions. Where ``flip`` is -1 it inverts all bits, so that the least value wins.
+    """
+    days = (f"max({value} ^ {flip}) FILTER (WHERE day = {day}) ^ {flip}" for day in _DAYS_OF_MONTH)
+    return F.expr(f"array({', '.join(days)})")
+
+
 def station_months(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
     """One row per station, element and ``month_start``, with ``days``: 31 daily values, null where missing.
 
     A month is packed before the shuffle, which then moves about a thirtieth of the rows.
     """
-    sign = "IF(element = 'TMIN', -1L, 1L)"
-    slots = ", ".join(f"int({sign} * max(IF(day = {day}, signed, NULL)))" for day in _DAYS_OF_MONTH)
     return (
         usable_readings(observations, elements)
-        .withColumns({"day": F.dayofmonth("obs_date"), "signed": F.expr(f"{sign} * obs_value")})
-        .groupBy("station_id", "element", month_start())
-        .agg(F.expr(f"array({slots})").alias("days"))
+        .selectExpr("*", "day(obs_date) AS day", "IF(element = 'TMIN', -1, 0) AS flip")
+        .groupBy("station_id", "element", "flip", month_start())
+        .agg(greatest_per_day("obs_value", "flip").alias("days"))
+        .drop("flip")
     )
 
 
@@ -56,17 +64,33 @@ def daily_values(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
     return unpack_months(station_months(observations, elements))
 
 
+def value_of(element: str) -> Column:
+    """The daily value on the rows of one element, and null on the others."""
+    return F.expr(f"IF(element = '{element}', value, NULL)")
+
+
 def daily_series(observations: DataFrame, element: str) -> DataFrame:
     """One element's daily values, already partitioned for windows over a station. They travel there packed."""
     return unpack_months(station_months(observations, [element]).drop("element").repartition("station_id"))
 
 
 def station_days(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """One row per station and date, with each element's daily value in a column of its lower-case name."""
-    columns = [
-        F.expr(f"{'min' if element == 'TMIN' else 'max'}(IF(element = '{element}', obs_value, NULL))").alias(
-            element.lower()
-        )
-        for element in elements
-    ]
-    return usable_readings(observations, elements).groupBy("station_id", "obs_date").agg(*columns)
+    """One row per station and date, with each element's daily value in a column of its lower-case name.
+
+    Like a ``daily_series``, the rows are partitioned by station.
+    """
+    names = [element.lower() for element in elements]
+    packed = (F.expr(f"first(IF(element = '{element}', days, NULL), true) AS {element.lower()}") for element in elements)
+    return (
+        station_months(observations, elements)
+        .repartition("station_id")
+        .groupBy("station_id", "month_start")
+        .agg(*packed)
+        .select("station_id", "month_start", F.posexplode(F.arrays_zip(*_or_no_days(names))).alias("offset", "day"))
+        .select("station_id", F.date_add("month_start", "offset").alias("obs_date"), "day.*")
+        .dropna(how="all", subset=names)
+    )
+
+
+def _or_no_days(names: Sequence[str]) -> list[Column]:
+    return [F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in names]

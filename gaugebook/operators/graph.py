@@ -6,17 +6,13 @@ and a task settles all it can inside its block. A pass over the cluster is thus
 a chain crosses, not for each link, and a row of a thousand stations costs no more than a pair.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook import limits
-from gaugebook.operators import graph_blocks
+from gaugebook.kernels import graph_blocks
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize
-
-# The block functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(graph_blocks)
+from gaugebook.workspace import materialize, materialize_with_total
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -40,20 +36,21 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def nearest_origins(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For each ``node`` that a seed can reach, the least number of ``hops`` and the least ``origin`` so near.
+    """For each ``node`` that a seed can reach, the least number of ``hops`` and the least seed so near as ``origin``.
 
-    ``seeds`` has one row with ``node`` and ``origin`` per starting node. Each pass floods only the blocks
-    that have learnt something from another block.
+    ``seeds`` has one row per starting ``node``. Each pass floods only the blocks that have learnt something
+    from another block.
     """
     reversed_links = links.selectExpr("target AS source", "source AS target", "locality")
     blocks, _ = _in_blocks(links.unionByName(reversed_links))
     blocks = materialize(blocks.select("source", "target", F.spark_partition_id().alias("block")))
     members = materialize(blocks.selectExpr("source AS node", "block").distinct())
 
-    known = seeds.selectExpr("node", "0 AS hops", "origin", "-1 AS found_in")
+    known = seeds.selectExpr("node", "0 AS hops", "node AS origin", "-1 AS found_in")
     while True:
-        arrivals = materialize(known.join(members, "node").where("found_in != block").withColumnRenamed("block", "to"))
-        if arrivals.isEmpty():
+        news = known.join(members, "node").where("found_in != block").withColumnRenamed("block", "to")
+        arrivals, arrival_count = materialize_with_total(news, F.count("*"))
+        if not arrival_count:
             return known.drop("found_in")
         active = blocks.join(arrivals.selectExpr("to AS block").distinct(), "block", "semi")
         offers = (

@@ -22,15 +22,18 @@ CELL = ("cell_x", "cell_y", "cell_z")
 # Added to every search, so that neither floating-point error nor comparing in millimetres loses a pair.
 SLACK_KM = 2e-6
 
+# At this width a point is copied into 3.4 cubes on average. Narrower cubes shuffle more; wider ones compare more.
+_REACHES_PER_SIDE = 4
+
 
 def as_points(rows: DataFrame) -> DataFrame:
     """Add Cartesian coordinates. Rows at the same place get equal values in all ``POINT`` columns."""
     return rows.withColumn("longitude", canonical_longitude()).withColumns(cartesian())
 
 
-def places(points: DataFrame) -> DataFrame:
-    """One row per distinct place, under the least ``station_id`` there."""
-    return points.groupBy(*POINT).agg(F.min("station_id").alias("station_id"))
+def places(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct place and ``keys``, with the least ``station_id`` and the number of ``sites`` there."""
+    return points.groupBy(*POINT, *keys).agg(F.min("station_id").alias("station_id"), F.count("*").alias("sites"))
 
 
 def in_cells(points: DataFrame, side: str, names: Sequence[str] = CELL) -> DataFrame:
@@ -65,7 +68,7 @@ def within_reach(points: DataFrame, others: DataFrame, reach: str, side: str, ke
 def within_radius(points: DataFrame, others: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
     """Join each point to the others with equal ``keys`` at most ``radius_km`` away, adding ``distance_km``."""
     reach = radius_km + SLACK_KM
-    near = within_reach(points, others, kilometres(reach), kilometres(2 * reach), keys)
+    near = within_reach(points, others, kilometres(reach), kilometres(_REACHES_PER_SIDE * reach), keys)
     return near.withColumn("distance_km", distance_to_other()).where(f"distance_km <= {kilometres(radius_km)}")
 
 

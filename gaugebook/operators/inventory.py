@@ -27,6 +27,12 @@ def observed_periods(observations: DataFrame) -> DataFrame:
     )
 
 
+def active_years(inventory: DataFrame) -> DataFrame:
+    """Each station's ``start_year`` and ``end_year`` over all its elements."""
+    years = F.min("first_year").alias("start_year"), F.max("last_year").alias("end_year")
+    return inventory.groupBy("station_id").agg(*years)
+
+
 def coverage(inventory: DataFrame) -> DataFrame:
     """Per station: its active years and its elements. ``core_element_count`` is null rather than 0."""
     return (

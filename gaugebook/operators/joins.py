@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gaugebook import limits
+from gaugebook.workspace import materialize_with_total
 
 # Only this many of the heaviest keys are split. Any other key is joined whole, and has less than
 # one part in this many of the work. The list of split keys thus never exceeds a few hundred KB.
@@ -15,23 +16,27 @@ _SPLIT_KEYS = 10_000
 # The keys of a stream can't be counted in advance, so all of them are split this many ways.
 _STREAM_SHARDS = 16
 
+# Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 3%.
+_ROWS_TO_TELL = 1_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, a batch or a stream in which any key may be hot, to a table with few rows per key.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the facts
     of a hot key spread over many tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
-    Measuring reads the table once more, so one that is costly to compute should be materialized.
+    The table is computed once, when this function is called.
     """
     keys = list(keys)
-    if measured_bytes(table) <= limits.BROADCAST_BYTES.of(table):
+    table, table_bytes = materialize_with_total(table, F.sum(_value_bytes(F.struct(*table.columns), table.schema)))
+    if table_bytes <= limits.BROADCAST_BYTES.of(table):
         return facts.join(F.broadcast(table), keys, how)
     if facts.isStreaming:
         shards = F.lit(_STREAM_SHARDS)
         salted = facts.withColumn("_shard", F.pmod(salt(facts), shards))
         return salted.join(table.withColumn("_shard", _each_shard(shards)), [*keys, "_shard"], how).drop("_shard")
     group_rows = limits.GROUP_ROWS.of(facts)
-    sizes = facts.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
+    sizes = _estimated_sizes(facts, keys).selectExpr("_key", "rows AS left", "1 AS right")
     return _join_in_tiles(facts, table, keys, how, _tilings(sizes, group_rows, group_rows))
 
 
@@ -54,8 +59,8 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should take."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limits.GROUP_ROWS.of(rows)).isEmpty()
+    """Whether some key has clearly more rows than one task should take."""
+    return not _estimated_sizes(rows, keys).where(F.col("rows") > limits.GROUP_ROWS.of(rows)).isEmpty()
 
 
 def salt(rows: DataFrame) -> Column:
@@ -63,12 +68,15 @@ def salt(rows: DataFrame) -> Column:
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows in Spark's row format, measured on their actual values."""
-    return rows.agg(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` per hashed ``_key``. The estimate only chooses a plan, which then processes every row."""
+    share = min(1.0, _ROWS_TO_TELL / limits.GROUP_ROWS.of(rows))
+    seen = rows.select(F.xxhash64(*keys).alias("_key")).sample(share, seed=0)
+    return seen.groupBy("_key").agg((F.count("*") / share).alias("rows"))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """An upper bound on the size of a value in Spark's row format."""
     word = F.lit(8).cast("long")
     if isinstance(data_type, (StringType, BinaryType)):
         return word * 2 + F.coalesce(F.octet_length(value), F.lit(0))

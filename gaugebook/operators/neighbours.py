@@ -1,64 +1,98 @@
-"""Daily values compared with those of all sites within a radius on the same date.
+"""Values compared with those of all sites within a radius at the same time.
 
 The distance join runs on rows that each hold a whole month, and on equal months only. A distance is thus
-computed once per month rather than per day, and sites whose records don't overlap never meet.
+computed once per month rather than per day, and sites whose records don't overlap never meet. However many
+sites share a place, that place looks for its neighbours once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import month_start
-from gaugebook.functions.masks import day_bit, has_day, mask_of
-from gaugebook.operators.daily_values import station_days, station_months, unpack_months
-from gaugebook.operators.grid import PLACE, as_points, within_radius
+from gaugebook.functions.masks import day_bit, each_date, mask_of, without
+from gaugebook.operators.daily_values import greatest_per_day, station_months, usable_readings
+from gaugebook.operators.grid import PLACE, POINT, as_points, within_radius
+from gaugebook.operators.histograms import value_at, with_running_rows
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.workspace import materialize
 
 _NEAREST_WEIGHTED_KM = 1.0
 
 
-def neighbour_medians(observations: DataFrame, sites: DataFrame, element: str, radius_km: float) -> DataFrame:
+def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Make points of rows of which no station has more than the calendar allows, and materialize them."""
+    return materialize(as_points(rows.join(sites.select("station_id", *PLACE), "station_id")))
+
+
+def daily_medians(observations: DataFrame, sites: DataFrame, element: str, radius_km: float) -> DataFrame:
     """Each site's daily ``value`` with the ``neighbour_count`` and ``neighbour_median`` of the other sites."""
-    readings = unpack_months(materialize(_at_sites(station_months(observations, [element]), sites)))
-    months = materialize(_place_months(readings))
-    own = [*PLACE, "obs_date", "value"]
-    # A site is among those counted for its own place and value, and is taken off again here.
-    is_own = "latitude = other_latitude AND longitude = other_longitude AND value = other_value"
-    medians = (
-        within_radius(months, months, radius_km, ["month_start"])
-        .selectExpr("*", "inline(readings)")
-        .selectExpr("*", "inline(other_readings) AS (other_date, other_value, other_sites)")
-        .where("obs_date = other_date")
-        .withColumn("neighbours", F.expr(f"other_sites - int({is_own})"))
-        .where("neighbours > 0")
-        .groupBy(*own)
+    months = at_sites(station_months(observations, [element]).drop("element"), sites)
+    return median_of_neighbours(months, "days", ["month_start"], radius_km).selectExpr(
+        "station_id", "date_add(month_start, offset) AS obs_date", "value", "neighbour_count", "neighbour_median"
+    )
+
+
+def median_of_neighbours(points: DataFrame, series: str, keys: Sequence[str], radius_km: float) -> DataFrame:
+    """Compare the array ``series`` of each point, entry by entry, with those of near points with equal ``keys``.
+
+    Gives a row with ``offset``, ``value``, ``neighbour_count`` and ``neighbour_median`` for every entry that is
+    not null and has a neighbour. The sites at a shared place use one histogram that includes them all. Each then
+    takes itself out again, which moves the values from its own upwards down by one rank.
+    """
+    places = points.groupBy(*POINT, *keys).agg((F.count("*") > 1).alias("is_shared"))
+    entry = [*PLACE, *keys, "offset", "is_shared"]
+    histograms = (
+        _entries_near(places, points, series, keys, radius_km)
+        .where("is_shared OR latitude != other_latitude OR longitude != other_longitude")
+        .groupBy(*entry, "other_value")
+        .agg(F.count("*").alias("rows"))
+    )
+    ranks = {"lower": F.expr("(neighbour_count + 1) div 2"), "upper": F.expr("neighbour_count div 2 + 1")}
+    middles = (
+        with_running_rows(histograms, entry, ["other_value"])
+        .withColumn("neighbour_count", F.expr("all_rows - int(is_shared)"))
+        .groupBy(*entry, "neighbour_count")
         .agg(
-            F.sum("neighbours").alias("neighbour_count"),
-            F.expr("percentile(other_value, 0.5, neighbours)").alias("neighbour_median"),
+            *(value_at("other_value", rank).alias(name) for name, rank in ranks.items()),
+            *(value_at("other_value", rank + 1).alias(f"after_{name}") for name, rank in ranks.items()),
         )
     )
-    return readings.join(medians, own).select("station_id", "obs_date", "value", "neighbour_count", "neighbour_median")
+    lower, upper = (F.expr(f"double(IF(is_shared AND value <= {name}, after_{name}, {name}))") for name in ranks)
+    return (
+        points.join(middles, [*PLACE, *keys])
+        .withColumn("value", F.get(series, "offset"))
+        .where(F.isnotnull("value"))
+        .withColumn("neighbour_median", (lower + upper) / 2)
+        .select("station_id", *keys, "offset", "value", "neighbour_count", "neighbour_median")
+    )
 
 
 def interpolate_missing_maximum(observations: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """For site-days with only a TMIN, the neighbours' mean TMAX, weighted by one over squared distance."""
-    days = materialize(_at_sites(station_days(observations, TEMPERATURES), sites))
-    missing = days.where(F.isnull("tmax"))
-    wanted = as_points(missing.groupBy(*PLACE, month_start()).agg(mask_of(day_bit()).alias("wanted")))
-    offered = _place_months(days.where(F.isnotnull("tmax")).withColumnRenamed("tmax", "value"))
-    weight = F.col("sites") / F.pow(F.greatest("distance_km", F.lit(_NEAREST_WEIGHTED_KM)), 2)
+    is_maximum = F.col("element") == "TMAX"
+    readings = usable_readings(observations, TEMPERATURES).withColumn("day", F.dayofmonth("obs_date"))
+    packed = readings.groupBy("station_id", month_start()).agg(
+        greatest_per_day("IF(element = 'TMAX', obs_value, NULL)").alias("days"),
+        without(mask_of(day_bit(), ~is_maximum), mask_of(day_bit(), is_maximum)).alias("missing"),
+    )
+    months = at_sites(packed, sites)
+    incomplete = months.where("missing != 0")
+    places = incomplete.groupBy(*POINT, "month_start").agg(F.bit_or("missing").alias("missing"))
+    weight = 1 / F.pow(F.greatest("distance_km", F.lit(_NEAREST_WEIGHTED_KM)), 2)
     estimates = (
-        within_radius(materialize(wanted), materialize(offered), radius_km, ["month_start"])
-        .selectExpr("*", "inline(other_readings)")
-        .where(has_day(F.col("wanted")))
-        .groupBy(*PLACE, "obs_date")
+        _entries_near(places, months, "days", ["month_start"], radius_km)
+        .where(F.bit_get("missing", "offset") == 1)
+        .groupBy(*PLACE, F.date_add("month_start", "offset").alias("obs_date"))
         .agg(
-            F.sum("sites").alias("neighbour_count"),
-            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("estimated_tmax"),
+            F.count("*").alias("neighbour_count"),
+            (F.sum(weight * F.col("other_value")) / F.sum(weight)).alias("estimated_tmax"),
         )
     )
     return (
-        missing.join(estimates, [*PLACE, "obs_date"], "left")
+        each_date(incomplete, F.col("missing"))
+        .join(estimates, [*PLACE, "obs_date"], "left")
         .select("station_id", "obs_date", "neighbour_count", "estimated_tmax")
         .fillna(0, ["neighbour_count"])
     )
@@ -68,10 +102,14 @@ def neighbour_correlations(
     observations: DataFrame, sites: DataFrame, element: str, radius_km: float, min_days: int
 ) -> DataFrame:
     """The Pearson correlation of each two near sites over their common dates; null if either is constant."""
-    months = materialize(as_points(_at_sites(station_months(observations, [element]).drop("element"), sites)))
+    months = at_sites(station_months(observations, [element]).drop("element"), sites)
     correlation = "try_divide(covar_pop(value, other_value), sqrt(var_pop(value) * var_pop(other_value)))"
     return (
-        common_days(within_radius(months, months, radius_km, ["month_start"]).where("station_id < other_station_id"))
+        within_radius(months, months, radius_km, ["month_start"])
+        .where("station_id < other_station_id")
+        .select("*", _other_entries("days"))
+        .withColumn("value", F.get("days", "offset"))
+        .where("value IS NOT NULL AND other_value IS NOT NULL")
         .groupBy(F.col("station_id").alias("id1"), F.col("other_station_id").alias("id2"))
         .agg(
             F.min("distance_km").alias("distance_km"),
@@ -82,28 +120,11 @@ def neighbour_correlations(
     )
 
 
-def common_days(month_pairs: DataFrame) -> DataFrame:
-    """Expand pairs of station-months into ``value`` and ``other_value`` for each date that both have."""
-    return (
-        month_pairs.select("*", F.posexplode("days").alias("offset", "value"))
-        .withColumn("other_value", F.get("other_days", "offset"))
-        .where("value IS NOT NULL AND other_value IS NOT NULL")
-    )
+def _entries_near(places: DataFrame, points: DataFrame, series: str, keys: Sequence[str], km: float) -> DataFrame:
+    """Join each place to the filled entries in the ``series`` of the points near it."""
+    near = within_radius(places, points.select(*POINT, *keys, series), km, keys)
+    return near.select("*", _other_entries(series)).where(F.isnotnull("other_value"))
 
 
-def _at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the site's place to rows of daily values, of which no station has more than the calendar allows."""
-    return rows.join(as_points(sites).select("station_id", *PLACE), "station_id")
-
-
-def _place_months(readings: DataFrame) -> DataFrame:
-    """Per place and month, the distinct ``readings`` with the number of ``sites`` that had each.
-
-    However many sites share a place, they take part in a join as one row.
-    """
-    return as_points(
-        readings.groupBy(*PLACE, "obs_date", "value")
-        .agg(F.count("*").alias("sites"))
-        .groupBy(*PLACE, month_start())
-        .agg(F.collect_list(F.struct("obs_date", "value", "sites")).alias("readings"))
-    )
+def _other_entries(series: str) -> Column:
+    return F.posexplode(f"other_{series}").alias("offset", "other_value")

@@ -30,7 +30,7 @@ from gaugebook.operators.grid import (
 )
 from gaugebook.operators.joins import lookup, pair_join
 from gaugebook.operators.ranking import top_per_group
-from gaugebook.workspace import materialize
+from gaugebook.workspace import materialize, materialize_with_total
 
 _PATCH = ("patch_x", "patch_y", "patch_z")
 _PATCHES_PER_RADIUS = 8
@@ -38,18 +38,17 @@ _PATCHES_PER_RADIUS = 8
 
 def linked_groups(sites: DataFrame, radius_km: float) -> DataFrame:
     """Each site's group under chains of links: ``group_id``, the least id in it, and ``group_size``."""
-    points = materialize(as_points(sites.select("station_id", *PLACE)))
-    nodes = materialize(places(points))
 
-    def solve(links: DataFrame) -> DataFrame:
+    def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
         origins = graph.connected_groups(links).withColumnRenamed("node", "station_id")
         labels = {"hops": F.lit(0), "origin": F.coalesce("origin", "station_id")}
         return nodes.join(origins, "station_id", "left").withColumns(labels)
 
-    groups = _label_places(nodes, radius_km, solve, hops_per_link=0).selectExpr(*PLACE, "origin AS group_id")
-    members = lookup(points, groups, PLACE).select("station_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, ["group_id"]).select("station_id", "group_id", "group_size")
+    points = materialize(as_points(sites.select("station_id", *PLACE)))
+    labels = _label_places(places(points), radius_km, solve, hops_per_link=0)
+    sizes = labels.groupBy("origin").agg(F.sum("sites").alias("group_size"))
+    groups = lookup(labels, sizes, ["origin"]).selectExpr(*PLACE, "origin AS group_id", "group_size")
+    return lookup(points, groups, PLACE).select("station_id", "group_id", "group_size")
 
 
 def hops_to_seeds(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -57,26 +56,17 @@ def hops_to_seeds(sites: DataFrame, radius_km: float) -> DataFrame:
 
     Ties go to the least id, a seed names itself, and both columns are null where no chain exists.
     """
-    points = materialize(as_points(sites.select("station_id", "is_seed", *PLACE)))
-    nodes = materialize(places(points))
-    seeds = (
-        points.groupBy(*PLACE)
-        .agg(F.min("station_id").alias("node"), F.expr("min(IF(is_seed, station_id, NULL))").alias("origin"))
-        .where(F.isnotnull("origin"))
-    )
 
-    def solve(links: DataFrame) -> DataFrame:
-        reached = graph.nearest_origins(links, seeds).withColumnRenamed("node", "station_id")
-        return nodes.join(reached, "station_id", "left")
-
-    labels = _label_places(nodes, radius_km, solve, hops_per_link=1)
-    # A site that shares a seed's place is one hop from it, but also from every other seed within the radius.
-    seed_places = labels.where("hops = 0")
-    one_hop = within_radius(seed_places, seed_places, radius_km).groupBy(*PLACE).agg(F.lit(1), F.min("other_origin"))
-    routes = materialize(labels.where("hops > 0").select(*PLACE, "hops", "origin").union(one_hop))
-    return lookup(points, routes, PLACE).selectExpr(
-        "station_id", "IF(is_seed, 0, hops) AS hops", "IF(is_seed, station_id, origin) AS origin"
-    )
+    def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
+        reached = graph.nearest_origins(links, nodes.where("is_seed").selectExpr("station_id AS node"))
+        return nodes.join(reached.withColumnRenamed("node", "station_id"), "station_id", "left")
+
+    points = materialize(as_points(sites.select("station_id", "is_seed", *PLACE)))
+    # The seeds of a place are a node of their own, since the other sites there are one hop away from them.
+    labels = _label_places(places(points, ["is_seed"]), radius_km, solve, hops_per_link=1)
+    routes = labels.where(F.isnotnull("origin")).select(*PLACE, "is_seed", "hops", "origin")
+    routed = lookup(points, routes, [*PLACE, "is_seed"])
+    return routed.selectExpr("station_id", "hops", "IF(is_seed, station_id, origin) AS origin")
 
 
 def thin(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -87,9 +77,10 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
     choice is repeatable. Nominees are sparse, so no join is quadratic even in a dense cluster.
     """
     points = materialize(as_points(sites.select("station_id", *PLACE)))
-    nodes = materialize(places(points).withColumn("priority", F.xxhash64("station_id")))
+    ranked = places(points).withColumn("priority", F.xxhash64("station_id"))
+    nodes, undecided_count = materialize_with_total(ranked, F.count("*"))
     undecided, kept = nodes, nodes.limit(0)
-    while not undecided.isEmpty():
+    while undecided_count:
         nominees = materialize(_first_in_cells(undecided, radius_km / 2, 1))
         winners = materialize(
             within_radius(nominees, nominees, radius_km)
@@ -98,12 +89,12 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
             .where("wins")
             .drop("wins")
         )
-        settled = within_radius(undecided, winners, radius_km)
-        undecided = materialize(undecided.join(settled.select("station_id"), "station_id", "anti"))
+        settled = within_radius(undecided, winners, radius_km).select("station_id")
+        undecided, undecided_count = materialize_with_total(undecided.join(settled, "station_id", "anti"), F.count("*"))
         kept = kept.unionByName(winners)
 
     nearby = within_radius(nodes, kept, radius_km).selectExpr(*PLACE, "other_station_id AS kept_id", "distance_km")
-    nearest = materialize(top_per_group(nearby, PLACE, [to_millimetre(), "kept_id"], 1).select(*PLACE, "kept_id"))
+    nearest = top_per_group(nearby, PLACE, [to_millimetre(), "kept_id"], 1).select(*PLACE, "kept_id")
     return lookup(points, nearest, PLACE).selectExpr("station_id", "station_id = kept_id AS is_kept", "kept_id")
 
 
@@ -119,20 +110,21 @@ def _as_links(pairs: DataFrame) -> DataFrame:
 
 
 def _label_places(
-    nodes: DataFrame, radius_km: float, solve: Callable[[DataFrame], DataFrame], hops_per_link: int
+    nodes: DataFrame, radius_km: float, solve: Callable[[DataFrame, DataFrame], DataFrame], hops_per_link: int
 ) -> DataFrame:
     """What ``solve`` would give for all links, from as few as it takes. It adds ``hops`` and ``origin`` to nodes."""
     hub_ids = _first_in_cells(nodes, radius_km, limits.CELL_HUBS.of(nodes)).selectExpr("station_id", "true AS is_hub")
-    nodes = materialize(nodes.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"]))
+    marked = nodes.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"])
+    nodes, crowd_size = materialize_with_total(marked, F.count_if(~F.col("is_hub")))
     pairs = within_radius(nodes, nodes.where("is_hub"), radius_km).where("NOT is_hub OR station_id < other_station_id")
     links = materialize(_as_links(pairs))
-    crowd = nodes.where("NOT is_hub").select("station_id")
     while True:
-        labels = materialize(solve(links))
-        if crowd.isEmpty():
+        labels = materialize(solve(nodes, links))
+        if not crowd_size:
             return labels
-        missing = materialize(_improving_links(labels.join(crowd, "station_id"), radius_km, hops_per_link))
-        if missing.isEmpty():
+        better = _improving_links(labels.where("NOT is_hub"), radius_km, hops_per_link)
+        missing, missing_count = materialize_with_total(better, F.count("*"))
+        if not missing_count:
             return labels
         links = links.union(missing)
 
@@ -146,7 +138,6 @@ def _improving_links(crowd: DataFrame, radius_km: float, hops_per_link: int) ->
     side = radius_km / _PATCHES_PER_RADIUS + SLACK_KM
     reach = radius_km + side * math.sqrt(3) / 2 + SLACK_KM
     patch = [*_PATCH, "hops", "origin"]
-    crowd = materialize(crowd)
     members = in_cells(crowd.where(F.isnotnull("origin")), kilometres(side), _PATCH)
     centres = {axis: (F.col(index) + 0.5) * side for axis, index in zip(AXES, _PATCH)}
     patches = members.select(*patch).distinct().withColumns(centres)

@@ -1,19 +1,20 @@
-"""Quick looks at a large archive: sketches, heavy hitters and samples."""
+"""Quick looks at a large archive: sketches, quantiles, heavy hitters and samples."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.text import country_code
-from gaugebook.operators.ranking import top_per_group
+from gaugebook.operators.histograms import value_at, with_running_rows
+from gaugebook.operators.joins import lookup
 from gaugebook.schemas import CORE_ELEMENTS
 
 # 2^14 registers give a distinct count a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
-# A quantile is off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 1_000
+# A sample shuffles about one row in this many.
+_BUCKETS_PER_DRAW = 16
 
 
 def distinct_stations(observations: DataFrame) -> DataFrame:
@@ -30,18 +31,18 @@ def distinct_stations(observations: DataFrame) -> DataFrame:
     )
 
 
-def value_quantiles(observations: DataFrame) -> DataFrame:
-    """Estimated 5%, 50% and 95% quantiles of the unflagged values per country and core element."""
-    return (
+def value_quantiles(observations: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Quantiles of the unflagged values per country and core element, in columns such as ``p05``."""
+    group = ["country_code", "element"]
+    histograms = (
         observations.where("station_id IS NOT NULL AND obs_value IS NOT NULL AND quality_flag IS NULL")
         .where(F.col("element").isin(*CORE_ELEMENTS))
-        .groupBy(country_code(), "element")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("obs_value", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("q"),
-        )
-        .selectExpr("country_code", "element", "value_count", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
+        .groupBy(country_code(), "element", "obs_value")
+        .agg(F.count("*").alias("rows"))
     )
+    quantiles = (value_at("obs_value", F.col("all_rows") * share / 100).alias(f"p{share:02d}") for share in percents)
+    ranked = with_running_rows(histograms, group, ["obs_value"])
+    return ranked.groupBy(*group).agg(F.sum("rows").alias("value_count"), *quantiles)
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
@@ -53,20 +54,33 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, in a way that depends only on content and seed.
 
-    Each row gets an exponential waiting time from its hash, and the earliest rows win. Copies of a row need
-    times of their own. These are built in ascending order from the gaps between them (Rényi, 1953), so even
-    a row with a billion copies is expanded to no more than ``size``.
+    A group's rows are thought of as shuffled by their hash, and evenly spaced positions are drawn from a random
+    start. Every row, and each copy of a repeated row, thus has the same chance. The shuffle is never carried
+    out: counts per hash bucket tell which buckets hold a drawn position, and only those are put in order.
+    Keys must not be null.
     """
-    columns = rows.columns
-    # A hash skips nulls, so the pattern of nulls is hashed too.
-    fingerprint = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-
-    def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_fingerprint", copy), 11) + 1) / float(1 << 53)
-        return -F.log(uniform) / (F.col("_copies") - copy)
-
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_fingerprint", fingerprint)
-    earliest = top_per_group(distinct.withColumn("_time", gap(F.lit(0).cast("long"))), keys, ["_time", *columns], size)
-    copies = earliest.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
-    timed = copies.withColumn("_time", F.sum(gap(F.col("_copy"))).over(Window.partitionBy(*columns).orderBy("_copy")))
-    return top_per_group(timed, keys, ["_time", *columns], size).select(*columns)
+    bucket = [*keys, "_bucket"]
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns))
+    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(max(size, 1) * _BUCKETS_PER_DRAW)))
+
+    def draws_before(position: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), *keys), "_group_rows")
+        return F.call_function("div", position * F.least("_group_rows", F.lit(size)) + start, F.col("_group_rows"))
+
+    def draws_up_to(end: Column) -> Column:
+        return draws_before(end) - draws_before(end - F.col("rows"))
+
+    drawn_buckets = (
+        with_running_rows(hashed.groupBy(*bucket).agg(F.count("*").alias("rows")), keys, ["_bucket"])
+        .withColumnRenamed("all_rows", "_group_rows")
+        .where(draws_up_to(F.col("rows_so_far")) > 0)
+        .selectExpr(*bucket, "_group_rows", "rows_so_far - rows AS _offset")
+    )
+    candidates = lookup(hashed, drawn_buckets, bucket, "inner")
+    distinct = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("rows"))
+    copies = draws_up_to(F.col("_offset") + F.col("rows_so_far")).cast("int")
+    return (
+        with_running_rows(distinct, bucket, ["_hash", *rows.columns])
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .select(*rows.columns)
+    )

@@ -60,7 +60,7 @@ def closest_pairs(sites: DataFrame, count: int, group: str) -> DataFrame:
         .groupBy(group)
         .agg(_reach(F.when(F.count("step") == count, F.max("step"))))
     )
-    bounded = lookup(points, materialize(bounds), [group], "inner")
+    bounded = lookup(points, bounds, [group], "inner")
     pairs = (
         within_reach(bounded, bounded, "reach", "2 * reach", [group, "reach"])
         .where(_EACH_PAIR_ONCE)
@@ -90,7 +90,7 @@ def nearest_neighbours(sites: DataFrame, count: int) -> DataFrame:
     )
     others = F.expr(f"slice(filter(nearest, other -> other.neighbour_id != station_id), 1, {count})")
     return (
-        lookup(everyone, materialize(lists), PLACE, "inner")
+        lookup(everyone, lists, PLACE, "inner")
         .select("station_id", F.posexplode(others).alias("index", "other"))
         .selectExpr("station_id", "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_km")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import days_in_year, month_start, obs_year
-from gaugebook.functions.masks import dates_of, day_bit, mask_of, without
+from gaugebook.functions.masks import day_bit, each_date, has_day, last_date, mask_of, without
 from gaugebook.operators.daily_values import complete_readings, usable_readings
+from gaugebook.operators.grouping import regroup
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY, TEMPERATURES
 
 
@@ -52,14 +53,26 @@ def unpaired_months(observations: DataFrame) -> DataFrame:
 
 def unpaired_days(observations: DataFrame) -> DataFrame:
     """The station-days with a TMIN row and no TMAX row, each with all the elements reported on it."""
-    return (
-        observations.groupBy("station_id", "obs_date")
+    days, element = F.col("days"), F.col("element")
+    # Structs are equal where their nulls are, so undated rows and rows without a station join as well.
+    station_day = F.struct("station_id", "obs_date").alias("station_day")
+    element_months = (
+        observations.where(F.isnotnull("element"))
+        .groupBy("station_id", month_start(), "element")
+        .agg(mask_of(day_bit()).alias("days"))
+    )
+    unpaired = (
+        regroup(element_months, "station_id", "month_start")
         .agg(
-            F.count_if(F.col("element") == "TMIN").alias("tmin_rows"),
-            F.sort_array(F.collect_set("element")).alias("elements"),
+            without(mask_of(days, element == "TMIN"), mask_of(days, element == "TMAX")).alias("unpaired"),
+            F.collect_list(F.struct("element", "days")).alias("reported"),
         )
-        .where((F.col("tmin_rows") > 0) & ~F.array_contains("elements", "TMAX"))
+        .transform(each_date, F.col("unpaired"))
+        .withColumn("elements", F.sort_array(F.filter("reported", lambda report: has_day(report.days)).element))
+        .select(station_day, "elements")
     )
+    minima = observations.where(element == "TMIN").groupBy(station_day).agg(F.count("*").alias("tmin_rows"))
+    return minima.join(unpaired, "station_day").select("station_day.*", "tmin_rows", "elements")
 
 
 def inverted_days(observations: DataFrame) -> DataFrame:
@@ -105,22 +118,20 @@ def completeness(observations: DataFrame) -> DataFrame:
 
 
 def outages(observations: DataFrame, min_days: int) -> DataFrame:
-    """The runs of at least ``min_days`` silent dates between two reports of a station."""
-    reporting_dates = (
+    """The runs of at least ``min_days`` silent dates between two reports of a station.
+
+    Only a station's months are put in order, and only the dates that begin a run of reports are looked at.
+    """
+    days, by_month = F.col("days"), Window.partitionBy("station_id").orderBy("month_start")
+    earlier_days = days.bitwiseAND(day_bit() - 1)
+    previous = F.when(earlier_days != 0, last_date("month_start", earlier_days)).otherwise(F.col("last_before_month"))
+    return (
         observations.where("station_id IS NOT NULL AND obs_date IS NOT NULL")
         .groupBy("station_id", month_start())
         .agg(mask_of(day_bit()).alias("days"))
-        .repartition("station_id")
-        .select("station_id", F.explode(dates_of("month_start", F.col("days"))).alias("obs_date"))
-    )
-    previous = F.lag("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date"))
-    return (
-        reporting_dates.withColumn("previous", previous)
-        .select(
-            "station_id",
-            F.date_add("previous", 1).alias("gap_start"),
-            F.date_sub("obs_date", 1).alias("gap_end"),
-            (F.datediff("obs_date", "previous") - 1).alias("missing_days"),
-        )
+        .withColumn("last_before_month", F.lag(last_date("month_start", days)).over(by_month))
+        .transform(each_date, without(days, F.shiftleft(days, 1)))
+        .select("station_id", F.date_add(previous, 1).alias("gap_start"), F.date_sub("obs_date", 1).alias("gap_end"))
+        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
         .where(F.col("missing_days") >= max(min_days, 1))
     )

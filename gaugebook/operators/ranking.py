@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook import limits
-from gaugebook.operators.joins import has_hot_key, salt
-from gaugebook.workspace import materialize
+from gaugebook.operators.joins import has_hot_key, lookup, salt
+from gaugebook.workspace import materialize, materialize_with_total
 
 Order = Sequence[Column | str]
 
@@ -40,18 +40,31 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return ranked(rows, keys)
 
 
+def number_as_stored(rows: DataFrame, name: str, piece: Column) -> DataFrame:
+    """Number materialized rows from 1, by ``piece`` and then as they lie. A piece is a run of rows in one partition.
+
+    The rows are neither sorted nor shuffled: a running total over one row per piece gives each its offset.
+    Only materialized rows are sure to lie in the same place for both passes.
+    """
+    placed = rows.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("_piece").agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+    rows_before = F.sum("rows").over(Window.orderBy("_piece")) - F.col("rows")
+    offsets = sizes.select("_piece", (rows_before - F.col("first_place") + 1).alias("_offset"))
+    return lookup(placed, offsets, ["_piece"]).select((F.col("_place") + F.col("_offset")).alias(name), *rows.columns)
+
+
 def number_in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the following row's ``value`` as ``next_value``.
 
     Keys must not be null, and ``order`` must be unique within a group. If some group is too large for one
     task, all rows are cut into ordered chunks, which are numbered apart and then chained by their sizes.
     """
-    rows = materialize(rows)
-    if not has_hot_key(rows, keys):
+    rows, row_count = materialize_with_total(rows, F.count("*"))
+    chunk_count = row_count // limits.GROUP_ROWS.of(rows) + 1
+    if chunk_count == 1 or not has_hot_key(rows, keys):
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({"position": F.row_number().over(group), "next_value": F.lead(value).over(group)})
 
-    chunk_count = rows.count() // limits.GROUP_ROWS.of(rows) + 1
     ranges = rows.repartitionByRange(chunk_count, *keys, *order)
     chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
     chain = Window.partitionBy(*keys).orderBy("_chunk")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.text import country_code
-from gaugebook.operators.inventory import coverage
+from gaugebook.operators.inventory import active_years, coverage
 from gaugebook.operators.joins import lookup
 from gaugebook.operators.ranking import first_lines
 
@@ -63,7 +63,7 @@ def census(
     per_id = stations.groupBy("station_id").agg(
         F.count("*").alias("lines"), *(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())
     )
-    activity = coverage(inventory).select(
+    activity = active_years(inventory).select(
         "station_id", F.lit(year).between(F.col("start_year"), F.col("end_year")).alias("is_active")
     )
     territories = countries.where(F.col("name").contains(sovereign) & (F.col("code") != sovereign_code))
@@ -106,7 +106,7 @@ def activity_by_year(stations: DataFrame, inventory: DataFrame) -> DataFrame:
     Stations with the same span are counted together before the span is expanded into its years.
     """
     spans = (
-        coverage(inventory)
+        active_years(inventory)
         .where("start_year <= end_year")
         .join(listed_ids(stations), "station_id")
         .groupBy(country_code(), "start_year", "end_year")

@@ -23,8 +23,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
     """
     delivery, output = Delivery(spark, data_dir), output or new_folder(spark, "analysis")
     is_exported = F.col("element").isin(*TEMPERATURES) & F.col("station_id").startswith(country)
-    inputs = {name: delivery.metadata_lines(name) for name in METADATA_FILES}
-    inputs["observations"] = delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
+    readers = {name: partial(delivery.metadata_lines, name) for name in METADATA_FILES}
+    readers["observations"] = lambda: delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
     steps = {
         "stations": catalog.station_catalog_build,
         "countries": catalog.country_station_counts,
@@ -34,7 +34,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
         "rainfall": rainfall.rainfall_by_country_year,
     }
     with scratch_folder(spark, "analysis-tables") as tables:
-        _side_by_side(spark, lambda name: save_table(inputs[name], f"{tables}/{name}.parquet"), inputs)
+        _side_by_side(spark, lambda name: save_table(readers[name](), f"{tables}/{name}.parquet"), readers)
         saved = _side_by_side(spark, lambda name: steps[name](spark, tables, f"{output}/{name}"), steps)
     counts = (
         rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in zip(steps, saved)

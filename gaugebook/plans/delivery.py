@@ -66,7 +66,7 @@ def _years_of(scope: str) -> range:
 def daily_head_sample(spark: SparkSession, data_dir: str, year: int = 2021, rows: int = 1000) -> DataFrame:
     """Try a load on the first rows of one yearly file, and check their stations against the metadata."""
     archive = open_archive(spark, data_dir)
-    head = parse_daily(data_lines(archive.daily_lines([year], numbered=True)).orderBy("line_no").limit(rows))
+    head = parse_daily(archive.first_daily_lines(year, rows))
     checked = matching.with_status(head, matching.station_status(archive.stations(), archive.inventory()))
     return checked.select("line_no", *DAILY_FIELDS.names, "station_listed", "station_covered")
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.operators import inventory, matching
+from gaugebook.operators.ranking import number_as_stored
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY
 from gaugebook.sources.archive import open_archive
-from gaugebook.sources.csv_files import save_csv
+from gaugebook.sources.csv_files import arrange_files, save_csv, write_csv
 from gaugebook.sources.store import save_table
-from gaugebook.sources.text_files import number_in_file_order, read_lines, write_lines
+from gaugebook.sources.text_files import read_lines, write_lines
 from gaugebook.workspace import materialize, new_folder
 
 
@@ -38,7 +39,9 @@ def sorted_archive_export(spark: SparkSession, data_dir: str, output: str | None
     """Export the core observations as CSV files in one global order, and return them numbered as they lie there."""
     columns = [*READING_KEY, "obs_value"]
     core = open_archive(spark, data_dir).observations().where(F.col("element").isin(*CORE_ELEMENTS)).select(*columns)
-    return number_in_file_order(save_csv(core, output or new_folder(spark, "sorted"), files, columns), "row_no")
+    ordered = materialize(arrange_files(core, files, columns))
+    write_csv(ordered, output or new_folder(spark, "sorted"))
+    return number_as_stored(ordered, "row_no", F.spark_partition_id())
 
 
 def observations_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ def neighbour_temperature_check(
     """Mark each daily maximum temperature as suspect if it lies far from the median of nearby stations."""
     archive = open_archive(spark, data_dir)
     return (
-        neighbours.neighbour_medians(archive.observations(), sites(archive.stations()), "TMAX", radius_km)
+        neighbours.daily_medians(archive.observations(), sites(archive.stations()), "TMAX", radius_km)
         .where(F.col("neighbour_count") >= min_neighbours)
         .withColumnRenamed("value", "tmax")
         .withColumn("is_suspect", F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)

@@ -1,5 +1,7 @@
 """Jobs that give a first picture of a large archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_stations(open_archive(spark, data_dir).observations())
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical range of every core element in each country."""
-    return profiling.value_quantiles(open_archive(spark, data_dir).observations())
+def approx_value_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Find the typical range of every core element in each country.
+
+    Readings are integers with few distinct values. Counting these is faster than a sketch, and exact.
+    """
+    return profiling.value_quantiles(open_archive(spark, data_dir).observations(), percents)
 
 
 def approx_busiest_stations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

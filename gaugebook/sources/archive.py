@@ -9,11 +9,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook import limits
 from gaugebook.schemas import DAILY_LINES, LINES, OBSERVATIONS, TABLES
-from gaugebook.sources.daily import parse_daily
+from gaugebook.sources.daily import data_lines, parse_daily
 from gaugebook.sources.fixed_width import CODE_LIST_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT, as_text, parse_fixed_width
 from gaugebook.sources.storage import Folder
-from gaugebook.sources.text_files import no_rows, number_in_file_order, read_lines
+from gaugebook.sources.text_files import no_rows, number_in_file_order, read_from_top, read_lines
 
 # The file of a delivery that holds each metadata table.
 METADATA_FILES = {
@@ -24,7 +25,7 @@ METADATA_FILES = {
 }
 
 _YEAR_FILES = "daily/[0-9][0-9][0-9][0-9]*.{csv,csv.gz}"
-_LINES_PER_CHUNK = 1_000_000
+_LINES_PER_CHUNK = 250_000
 
 
 class Archive(ABC):
@@ -46,6 +47,11 @@ class Archive(ABC):
     def observations(self) -> DataFrame:
         """The typed daily fields and ``file_year``."""
 
+    def first_daily_lines(self, year: int, count: int) -> DataFrame:
+        """``line_no`` and ``line`` of a year's first lines that aren't blank."""
+        lines = data_lines(self.daily_lines([year], numbered=True))
+        return lines.select(*LINES.names).orderBy("line_no").limit(count)
+
     def stations(self) -> DataFrame:
         return parse_fixed_width(self.metadata_lines("station_lines"), STATION_LAYOUT)
 
@@ -118,7 +124,7 @@ class Delivery(Archive):
 
     def metadata_lines(self, name: str) -> DataFrame:
         files = self.metadata_files(name)
-        return number_in_file_order(self._read(files), "line_no") if files else no_rows(self.spark, LINES)
+        return number_in_file_order(self._read(files)) if files else no_rows(self.spark, LINES)
 
     def daily_lines(self, years: Collection[int] | None = None, numbered: bool = False) -> DataFrame:
         files = self.year_files(years)
@@ -127,16 +133,25 @@ class Delivery(Archive):
             return lines if numbered else lines.drop("line_no")
         file_year = F.substring("_metadata.file_name", 1, 4).cast("int").alias("file_year")
         lines = self._read(files).select(file_year, "line")
-        return number_in_file_order(lines, "line_no") if numbered else lines
+        return number_in_file_order(lines) if numbered else lines
+
+    def first_daily_lines(self, year: int, count: int) -> DataFrame:
+        files = self.year_files([year])
+        if len(files) != 1:
+            return super().first_daily_lines(year, count)
+        return data_lines(read_from_top(self.spark, f"{self.path}/{files[0]}")).limit(count)
 
     def observations(self, years: Collection[int] | None = None) -> DataFrame:
         """Parse the yearly files.
 
-        A gzip file can only be inflated by one task. That task just deals its lines out in chunks,
-        so parsing and all later work use the whole cluster.
+        A gzip file can only be inflated by one task. If one is large, these tasks just deal their lines out in
+        chunks, so that parsing and all later work use the whole cluster.
         """
-        chunk = F.floor(F.monotonically_increasing_id() / _LINES_PER_CHUNK)
-        lines = self.daily_lines(years).withColumn("chunk", chunk).repartition("file_year", "chunk")
+        lines = self.daily_lines(years)
+        gzip_sizes = [self._folder.size(name) for name in self.year_files(years) if name.endswith(".gz")]
+        if max(gzip_sizes, default=0) > limits.GZIP_BYTES.of(lines):
+            chunk = F.floor(F.monotonically_increasing_id() / _LINES_PER_CHUNK)
+            lines = lines.withColumn("chunk", chunk).repartition("chunk")
         return parse_daily(lines).select(*OBSERVATIONS.names)
 
     def _visible(self, pattern: str) -> list[str]:

@@ -33,9 +33,14 @@ def arrange_files(rows: DataFrame, files: int = 0, order_by: Sequence[Column | s
     return spread.drop("_origin").sortWithinPartitions(*order_by)
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write one file per partition, in place of earlier output."""
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+
+
 def save_csv(rows: DataFrame, path: str, files: int = 0, order_by: Sequence[Column | str] = ()) -> DataFrame:
     """Write rows in place of earlier output, and return them as read from the new files."""
-    arrange_files(rows, files, order_by).write.mode("overwrite").options(**_DIALECT).csv(path)
+    write_csv(arrange_files(rows, files, order_by), path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

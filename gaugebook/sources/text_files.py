@@ -1,14 +1,15 @@
-"""Plain and compressed text files: their lines, their order, their sizes and their splits."""
+"""Plain and compressed text files: their lines and the order of these."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.operators.joins import lookup
+from gaugebook.operators.ranking import number_as_stored
 from gaugebook.sources.csv_files import arrange_files
+from gaugebook.workspace import materialize
 
 _HEAD_LINES = StructType().add("path", "string").add("line_rank", "integer").add("line", "string")
 
@@ -28,30 +29,19 @@ def write_lines(rows: DataFrame, path: str, files: int = 0) -> None:
     arrange_files(rows.select("line"), files, ["line"]).write.mode("overwrite").text(path, lineSep="\n")
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by place in the file.
+def number_in_file_order(scan: DataFrame) -> DataFrame:
+    """Add ``line_no`` to the rows of a file scan, counting from 1 by file name and then by place in the file."""
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    return number_as_stored(materialize(scan.withColumn("_split", split)), "line_no", F.col("_split")).drop("_split")
 
-    The rows are neither sorted nor shuffled: a first pass counts each split, and a running total over
-    that one row per split gives its offset.
-    """
-    split = ["_file", "_block"]
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_place"),
-    )
-    sizes = placed.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
-    rows_before = F.sum("rows").over(Window.orderBy(*split)) - F.col("rows")
-    offsets = sizes.select(*split, (rows_before - F.col("first_place") + 1).alias("_offset"))
-    return lookup(placed, offsets, split).select((F.col("_place") + F.col("_offset")).alias(name), *scan.columns)
+
+def read_from_top(spark: SparkSession, file: str) -> DataFrame:
+    """``line_no`` and ``line`` of one file, read in a single task. It is meant for a ``limit``, which ends the read."""
+    return read_lines(spark, file).coalesce(1).select((F.monotonically_increasing_id() + 1).alias("line_no"), "line")
 
 
 def head_lines(spark: SparkSession, files: Mapping[str, str], count: int) -> DataFrame:
     """The first lines of each file in ``files`` (label to location). Reading stops after these lines."""
-    rank = (F.monotonically_increasing_id() + 1).cast("int").alias("line_rank")
-    heads = [
-        read_lines(spark, location).coalesce(1).limit(count).select(F.lit(label).alias("path"), rank, "line")
-        for label, location in files.items()
-    ]
+    rank = F.col("line_no").cast("int")
+    heads = (read_from_top(spark, file).limit(count).select(F.lit(label), rank, "line") for label, file in files.items())
     return reduce(DataFrame.union, heads, no_rows(spark, _HEAD_LINES))

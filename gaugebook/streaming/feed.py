@@ -12,7 +12,7 @@ from gaugebook.schemas import READING_KEY
 from gaugebook.sources.archive import Tables
 from gaugebook.streaming.runner import BATCH_BYTES, run_stream
 from gaugebook.streaming.upsert_table import UpsertTable
-from gaugebook.workspace import materialize, new_folder
+from gaugebook.workspace import new_folder
 
 
 def stream_latest_readings(
@@ -52,7 +52,7 @@ def stream_hourly_feed_audit(
     updates = tables.stream("observation_updates", batch_bytes).select("update_id", "station_id", "is_delete", hour_start)
     counted = {"update_count": None, "delete_count": F.col("is_delete"), "unknown_station_count": F.isnull("is_listed")}
     seen = (
-        lookup(updates, materialize(listed_ids(tables.stations())), ["station_id"])
+        lookup(updates, listed_ids(tables.stations()), ["station_id"])
         .groupBy("hour_start", id_word("update_id").alias("id_word"))
         .agg(*(mask_of(id_bit("update_id"), where).alias(f"{name}_ids") for name, where in counted.items()))
     )
@@ -79,7 +79,9 @@ def stream_station_sessions(
     slots = UpsertTable(spark, f"{output}/slots", activity.schema, [*SLOT, "id_word"])
 
     def sessions_changed_by(batch_id: int) -> DataFrame:
-        return changed_sessions(slots.read_with_batch().withColumn("is_changed", F.col("batch_id") == batch_id), gap_minutes)
+        senders = slots.changes_of(batch_id).select("station_id").distinct()
+        of_senders = slots.read_with_batch().join(senders, "station_id", "semi")
+        return changed_sessions(of_senders.withColumn("is_changed", F.col("batch_id") == batch_id), gap_minutes)
 
     sessions = UpsertTable(spark, f"{output}/table", sessions_changed_by(0).schema, SLOT, deleted="NOT opens_session")
 

@@ -14,7 +14,7 @@ from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.store import read_table
 from gaugebook.streaming.runner import BATCH_BYTES, run_stream
 from gaugebook.streaming.upsert_table import UpsertTable
-from gaugebook.workspace import materialize, new_folder
+from gaugebook.workspace import new_folder
 
 
 def stream_daily_ingest(
@@ -41,7 +41,7 @@ def stream_rainfall_by_country_year(
     """Keep the mean rainfall per country and year current. Unlisted stations go under a null country."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "live-rainfall")
     readings = tables.stream("observations", batch_bytes).where("element = 'PRCP' AND obs_value IS NOT NULL")
-    countries = materialize(listed_ids(tables.stations()).select("station_id", country_code()))
+    countries = listed_ids(tables.stations()).select("station_id", country_code())
     means = (
         lookup(readings.select("station_id", "obs_date", "obs_value"), countries, ["station_id"])
         .groupBy("country_code", obs_year())

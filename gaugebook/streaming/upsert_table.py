@@ -46,6 +46,10 @@ class UpsertTable:
         """The current rows, each with the ``batch_id`` that it is stored under."""
         return self._current(self._batch_ids())
 
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has inserted or replaced."""
+        return self._current([stored for stored in self._batch_ids() if stored == batch_id])
+
     def _batch_ids(self) -> list[int]:
         markers = Folder(self.spark, self.path).matching(f"batch_id=*/{store.COMPLETE}")
         return [int(marker.removeprefix("batch_id=").partition("/")[0]) for marker in markers]

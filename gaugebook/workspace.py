@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
@@ -47,3 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``materialize``, with a count or sum over the rows that is taken in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, total.alias("total"))), observation.get["total"] or 0

@@ -1,11 +1,14 @@
 """Comparing a job's result with its SQL definition."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from gaugebook.definitions import definition_of, with_terms
 from gaugebook.schemas import TABLES
 
 
@@ -20,6 +23,20 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(query: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a query that may use the shared terms."""
+    return [tuple(row.values()) for row in run_sql(with_terms(query), data_dir).to_pylist()]
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows in a fixed order, nulls first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_meets_definition(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(definition_of(job), data_dir))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal columns, types and rows, in any row order. Floats may differ by rounding."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
