@@ -32,14 +32,15 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of the archive")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=value_type,
-            nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **_kind(parameter.annotation))
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
     command.add_argument("--vertical", action="store_true", help="print one field per line")
     command.add_argument("--save", metavar="PATH", help="also save the returned rows as a Parquet table")
+
+
+def _kind(annotation) -> dict:
+    """How to parse a parameter of a plain type, a sequence of one, or either of these or None."""
+    if typing.get_origin(annotation) is Sequence:
+        return {"type": typing.get_args(annotation)[0], "nargs": "+"}
+    return _kind(typing.get_args(annotation)[0]) if typing.get_args(annotation) else {"type": annotation}

@@ -34,7 +34,7 @@ def flood(key: tuple, links: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFra
     hop = len(origins)
     frontier = nodes.get_indexer(arrivals["node"])
     best = np.full(len(nodes), _UNREACHED)
-    best[frontier] = arrivals["hops"].to_numpy(np.int64) * hop + origin_numbers
+    np.minimum.at(best, frontier, arrivals["hops"].to_numpy(np.int64) * hop + origin_numbers)
     while frontier.size:
         degrees = first_link[frontier + 1] - first_link[frontier]
         leaving = np.repeat(first_link[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
@@ -44,7 +44,7 @@ def flood(key: tuple, links: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFra
 
     found = best != _UNREACHED
     hops, origin_numbers = np.divmod(best[found], hop)
-    return pd.DataFrame({"node": nodes[found], "hops": hops, "origin": origins[origin_numbers], "found_in": key[0]})
+    return pd.DataFrame({"node": nodes[found], "hops": hops, "origin": origins[origin_numbers], "block": key[0]})
 
 
 def _numbered(links: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:

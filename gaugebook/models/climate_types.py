@@ -23,7 +23,7 @@ def station_means(observations: DataFrame) -> DataFrame:
 def with_climate_type(means: DataFrame, types: int, seed: int) -> DataFrame:
     """Add ``climate_type``, numbered from the coldest type to the warmest. All three means weigh the same."""
     means, station_count = materialize_with_total(means, F.count("*"))
-    if not station_count:
+    if means.select(*_MEANS).distinct().limit(2).count() < 2:
         return means.withColumn("climate_type", F.lit(0))
 
     # The first centres are drawn per partition, so a repeatable result needs a layout that only the data decides.

@@ -23,7 +23,7 @@ from gaugebook.operators.daily_values import daily_values
 from gaugebook.operators.joins import lookup
 from gaugebook.workspace import materialize
 
-_SIDES_KM = (25, 75, 225, 675, 2025)
+_SIDES_KM = (25, 50, 100, 200, 400, 1600)
 _CORNER = ["side", *(f"corner_{axis}" for axis in AXES)]
 _LEVEL_FEATURES = ["height_km", "height_unknown", *(f"anomaly_{side}" for side in _SIDES_KM)]
 _ERROR_FEATURES = ["shortness", *(f"cover_{side}" for side in _SIDES_KM)]
@@ -71,10 +71,13 @@ class RainfallSurface:
         examples = materialize(_described(gauges, corners, overall_level))
         regression = LinearRegression(labelCol="root", weightCol="weight", solver="normal", regParam=1.0)
         level = LinearScore.fit(regression, examples, _LEVEL_FEATURES)
-        errors = examples.withColumns(
+        # Each gauge is also judged as if it stood alone, which tells the error far from any gauge.
+        alone = examples.withColumns({f"{name}_{side}": F.lit(0.0) for name in ("anomaly", "cover") for side in _SIDES_KM})
+        errors = examples.union(alone).withColumns(
             {"label": F.pow(F.col("root") - level.column(), 2) + 1, "shortness": 1 - F.col("weight")}
         )
-        regression = GeneralizedLinearRegression(family="poisson", regParam=1.0, tol=1e-3)
+        # This estimator does not standardise, and its features lie between 0 and 1, hence the light penalty.
+        regression = GeneralizedLinearRegression(family="poisson", regParam=0.005, tol=1e-2)
         return cls(corners, overall_level, level, LinearScore.fit(regression, errors, _ERROR_FEATURES))
 
     def predict(self, places: DataFrame, confidence: float = 0.9) -> DataFrame:

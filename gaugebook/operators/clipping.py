@@ -12,7 +12,7 @@ from gaugebook import limits
 from gaugebook.kernels import clipping
 from gaugebook.operators.grouping import regroup
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize, materialize_with_total
+from gaugebook.workspace import materialize, save_step
 
 
 def clipped_statistics(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
@@ -60,7 +60,7 @@ def _clip_spread(histograms: DataFrame, keys: Sequence[str], sigmas: int) -> Dat
         step = kept.groupBy(*keys).agg(
             summary, F.min("value").alias("least_value"), F.max("value").alias("greatest_value")
         )
-        step, unsettled = materialize_with_total(step, F.count_if(has_outlier))
+        step, unsettled = save_step(step, F.count_if(has_outlier))
         if not unsettled:
             sizes = histograms.groupBy(*keys).agg(F.sum("rows").alias("all_rows"))
             return step.join(sizes, list(keys)).select(*keys, "all_rows", "summary")

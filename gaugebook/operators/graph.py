@@ -6,13 +6,13 @@ and a task settles all it can inside its block. A pass over the cluster is thus
 a chain crosses, not for each link, and a row of a thousand stations costs no more than a pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook import limits
 from gaugebook.kernels import graph_blocks
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize, materialize_with_total
+from gaugebook.workspace import materialize, save_step
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -32,36 +32,56 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return origins
         borders = _renamed(_renamed(stars, "node", merged), "root", merged).where("node != root")
         ends = F.least("node", "root").alias("source"), F.greatest("node", "root").alias("target")
-        links = materialize(borders.groupBy(*ends).agg(F.min("locality").alias("locality")))
+        links, link_count = save_step(borders.groupBy(*ends).agg(F.min("locality").alias("locality")), F.count("*"))
+        if not link_count:
+            return origins
 
 
-def nearest_origins(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For each ``node`` that a seed can reach, the least number of ``hops`` and the least seed so near as ``origin``.
+def nearest_origins(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each ``node`` that can be reached, the least ``hops`` and then the least ``origin`` of any chain to it.
 
-    ``seeds`` has one row per starting ``node``. Each pass floods only the blocks that have learnt something
-    from another block.
+    Chains begin at ``starts``, which are rows with these three columns. Once the nodes on the borders between
+    blocks are settled, every block finishes on its own.
     """
     reversed_links = links.selectExpr("target AS source", "source AS target", "locality")
-    blocks, _ = _in_blocks(links.unionByName(reversed_links))
+    blocks, block_count = _in_blocks(links.unionByName(reversed_links))
     blocks = materialize(blocks.select("source", "target", F.spark_partition_id().alias("block")))
-    members = materialize(blocks.selectExpr("source AS node", "block").distinct())
+    arrivals = starts.join(blocks.selectExpr("source AS node", "block").distinct(), "node")
+    if block_count > 1:
+        arrivals = arrivals.unionByName(_settled_borders(blocks, arrivals))
+    return _least_per_node(_flood(blocks, arrivals).drop("block").unionByName(starts))
+
 
-    known = seeds.selectExpr("node", "0 AS hops", "node AS origin", "-1 AS found_in")
+def _settled_borders(blocks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The final labels of the nodes that lie in several blocks, once for each of these.
+
+    Only such nodes are carried from pass to pass, and a pass floods only the blocks that have learnt something.
+    """
+    members = blocks.select(F.explode(F.array("source", "target")).alias("node"), "block").distinct()
+    in_blocks = F.count("*").over(Window.partitionBy("node"))
+    borders = materialize(members.withColumn("blocks", in_blocks).where("blocks > 1").drop("blocks"))
+    known = arrivals.drop("block").limit(0)
     while True:
-        news = known.join(members, "node").where("found_in != block").withColumnRenamed("block", "to")
-        arrivals, arrival_count = materialize_with_total(news, F.count("*"))
-        if not arrival_count:
-            return known.drop("found_in")
-        active = blocks.join(arrivals.selectExpr("to AS block").distinct(), "block", "semi")
-        offers = (
-            active.groupBy("block")
-            .cogroup(arrivals.groupBy("to"))
-            .applyInPandas(graph_blocks.flood, "node string, hops int, origin string, found_in int")
-        )
+        active = blocks.join(arrivals.select("block").distinct(), "block", "semi")
+        offers = _flood(active, arrivals).join(borders, "node", "semi").withColumnRenamed("block", "found_in")
         # A null sorts first, so an offer that only equals what was known does not count as news.
-        candidates = known.withColumn("found_in", F.lit(None)).unionByName(offers)
-        best = F.min(F.struct("hops", "origin", "found_in")).alias("best")
-        known = materialize(candidates.groupBy("node").agg(best).select("node", "best.*"))
+        best = _least_per_node(known.unionByName(offers, allowMissingColumns=True), "found_in")
+        best, news = save_step(best, F.count("found_in"))
+        known = best.drop("found_in")
+        if not news:
+            return known.join(borders, "node")
+        arrivals = best.join(borders, "node").where("found_in != block").drop("found_in")
+
+
+def _flood(blocks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    labelled = arrivals.select("node", "hops", "origin", F.col("block").alias("into"))
+    together = blocks.groupBy("block").cogroup(labelled.groupBy("into"))
+    return together.applyInPandas(graph_blocks.flood, "node string, hops int, origin string, block int")
+
+
+def _least_per_node(labels: DataFrame, *further: str) -> DataFrame:
+    best = F.min(F.struct("hops", "origin", *further)).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _in_blocks(links: DataFrame) -> tuple[DataFrame, int]:

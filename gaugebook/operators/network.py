@@ -30,7 +30,7 @@ from gaugebook.operators.grid import (
 )
 from gaugebook.operators.joins import lookup, pair_join
 from gaugebook.operators.ranking import top_per_group
-from gaugebook.workspace import materialize, materialize_with_total
+from gaugebook.workspace import materialize, materialize_with_total, save_step
 
 _PATCH = ("patch_x", "patch_y", "patch_z")
 _PATCHES_PER_RADIUS = 8
@@ -58,12 +58,16 @@ def hops_to_seeds(sites: DataFrame, radius_km: float) -> DataFrame:
     """
 
     def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
-        reached = graph.nearest_origins(links, nodes.where("is_seed").selectExpr("station_id AS node"))
-        return nodes.join(reached.withColumnRenamed("node", "station_id"), "station_id", "left")
+        starts = nodes.where(F.isnotnull("origin")).selectExpr("station_id AS node", "hops", "origin")
+        reached = graph.nearest_origins(links, starts)
+        return nodes.drop("hops", "origin").join(reached.withColumnRenamed("node", "station_id"), "station_id", "left")
 
     points = materialize(as_points(sites.select("station_id", "is_seed", *PLACE)))
     # The seeds of a place are a node of their own, since the other sites there are one hop away from them.
-    labels = _label_places(places(points, ["is_seed"]), radius_km, solve, hops_per_link=1)
+    seeded = places(points, ["is_seed"]).selectExpr(
+        "*", "IF(is_seed, 0, NULL) AS hops", "IF(is_seed, station_id, NULL) AS origin"
+    )
+    labels = _label_places(seeded, radius_km, solve, hops_per_link=1)
     routes = labels.where(F.isnotnull("origin")).select(*PLACE, "is_seed", "hops", "origin")
     routed = lookup(points, routes, [*PLACE, "is_seed"])
     return routed.selectExpr("station_id", "hops", "IF(is_seed, station_id, origin) AS origin")
@@ -90,7 +94,7 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
             .drop("wins")
         )
         settled = within_radius(undecided, winners, radius_km).select("station_id")
-        undecided, undecided_count = materialize_with_total(undecided.join(settled, "station_id", "anti"), F.count("*"))
+        undecided, undecided_count = save_step(undecided.join(settled, "station_id", "anti"), F.count("*"))
         kept = kept.unionByName(winners)
 
     nearby = within_radius(nodes, kept, radius_km).selectExpr(*PLACE, "other_station_id AS kept_id", "distance_km")
@@ -114,18 +118,17 @@ def _label_places(
 ) -> DataFrame:
     """What ``solve`` would give for all links, from as few as it takes. It adds ``hops`` and ``origin`` to nodes."""
     hub_ids = _first_in_cells(nodes, radius_km, limits.CELL_HUBS.of(nodes)).selectExpr("station_id", "true AS is_hub")
-    marked = nodes.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"])
-    nodes, crowd_size = materialize_with_total(marked, F.count_if(~F.col("is_hub")))
+    nodes = materialize(nodes.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"]))
     pairs = within_radius(nodes, nodes.where("is_hub"), radius_km).where("NOT is_hub OR station_id < other_station_id")
     links = materialize(_as_links(pairs))
     while True:
-        labels = materialize(solve(nodes, links))
+        nodes, crowd_size = save_step(solve(nodes, links), F.count_if(~F.col("is_hub")))
         if not crowd_size:
-            return labels
-        better = _improving_links(labels.where("NOT is_hub"), radius_km, hops_per_link)
+            return nodes
+        better = _improving_links(nodes.where("NOT is_hub"), radius_km, hops_per_link)
         missing, missing_count = materialize_with_total(better, F.count("*"))
         if not missing_count:
-            return labels
+            return nodes
         links = links.union(missing)
 
 

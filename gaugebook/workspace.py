@@ -53,3 +53,15 @@ def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, i
     """``materialize``, with a count or sum over the rows that is taken in the same pass."""
     observation = Observation()
     return materialize(rows.observe(observation, total.alias("total"))), observation.get["total"] or 0
+
+
+def save_step(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``materialize_with_total`` for the state of a loop, which is written as a table.
+
+    A checkpoint inherits Spark's estimate of its size. Joins multiply estimates, so after a dozen steps these
+    have millions of digits and planning stalls. A table is taken at its real size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    path = new_folder(spark, "step")
+    rows.observe(observation, total.alias("total")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["total"] or 0

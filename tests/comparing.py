@@ -1,6 +1,8 @@
 """Comparing a job's result with its SQL definition."""
 
+import io
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def assert_meets_definition(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
     assert_same_table(result.toArrow(), run_sql(definition_of(job), data_dir))
 
