@@ -22,7 +22,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.gaugebook.broadcastBytes", 64 * 1024 * 1024)
 
 # Rows of one key that a single task joins or numbers.
-GROUP_ROWS = Limit("spark.gaugebook.groupRows", 1_000_000)
+GROUP_ROWS = Limit("spark.gaugebook.groupRows", 100_000)
 
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Limit("spark.gaugebook.tileRows", 1_000)

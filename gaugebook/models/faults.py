@@ -14,6 +14,7 @@ from gaugebook.models.fitting import LinearScore, is_held_out
 from gaugebook.operators.daily_values import complete_readings, station_months
 from gaugebook.operators.joins import lookup
 from gaugebook.schemas import READING_KEY, TEMPERATURES
+from gaugebook.workspace import materialize
 
 _CASE = [*READING_KEY, "obs_value"]
 _FEATURES = ["from_month", "from_adjacent", "is_alone", "is_impossible"]
@@ -40,8 +41,8 @@ def _fit(cases: DataFrame) -> LinearScore:
     rounded = (F.round(name).cast("int").alias(name) for name in _FEATURES)
     counts = cases.groupBy(*rounded, F.col("is_flagged").cast("int").alias("label")).count()
     examples = counts.union(cases.sparkSession.range(1).selectExpr(_PRIOR))
-    in_fixed_order = examples.repartition(1).sortWithinPartitions(*examples.columns)
-    return LinearScore.fit(LogisticRegression(weightCol="count", regParam=1e-5), in_fixed_order, _FEATURES)
+    in_fixed_order = materialize(examples.repartition(1).sortWithinPartitions(*examples.columns))
+    return LinearScore.fit(LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4), in_fixed_order, _FEATURES)
 
 
 def _described_cases(observations: DataFrame) -> DataFrame:

@@ -75,22 +75,10 @@ def daily_series(observations: DataFrame, element: str) -> DataFrame:
 
 
 def station_days(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """One row per station and date, with each element's daily value in a column of its lower-case name.
-
-    Like a ``daily_series``, the rows are partitioned by station.
-    """
-    names = [element.lower() for element in elements]
-    packed = (F.expr(f"first(IF(element = '{element}', days, NULL), true) AS {element.lower()}") for element in elements)
-    return (
-        station_months(observations, elements)
-        .repartition("station_id")
-        .groupBy("station_id", "month_start")
-        .agg(*packed)
-        .select("station_id", "month_start", F.posexplode(F.arrays_zip(*_or_no_days(names))).alias("offset", "day"))
-        .select("station_id", F.date_add("month_start", "offset").alias("obs_date"), "day.*")
-        .dropna(how="all", subset=names)
-    )
+    """One row per station and date, with each element's daily value in a column of its lower-case name."""
 
+    def daily_value(element: str) -> Column:
+        extreme = "min" if element == "TMIN" else "max"
+        return F.expr(f"{extreme}(obs_value) FILTER (WHERE element = '{element}')").alias(element.lower())
 
-def _or_no_days(names: Sequence[str]) -> list[Column]:
-    return [F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in names]
+    return usable_readings(observations, elements).groupBy("station_id", "obs_date").agg(*map(daily_value, elements))

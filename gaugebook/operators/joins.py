@@ -16,8 +16,8 @@ _SPLIT_KEYS = 10_000
 # The keys of a stream can't be counted in advance, so all of them are split this many ways.
 _STREAM_SHARDS = 16
 
-# Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 3%.
-_ROWS_TO_TELL = 1_000
+# Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 10%.
+_ROWS_TO_TELL = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -60,13 +60,11 @@ def number_in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     task, all rows are cut into ordered chunks, which are numbered apart and then chained by their sizes.
     """
     rows, row_count = materialize_with_total(rows, F.count("*"))
-    chunk_count = row_count // limits.GROUP_ROWS.of(rows) + 1
-    if chunk_count == 1 or not has_hot_key(rows, keys):
+    if row_count <= limits.GROUP_ROWS.of(rows) or not has_hot_key(rows, keys):
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({"position": F.row_number().over(group), "next_value": F.lead(value).over(group)})
 
-    ranges = rows.repartitionByRange(chunk_count, *keys, *order)
-    chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
     chain = Window.partitionBy(*keys).orderBy("_chunk")
     chunks = (
         chunked.groupBy(*keys, "_chunk")

@@ -1,13 +1,11 @@
 """The whole analysis, from a raw delivery to its six CSV result folders."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.concurrency import side_by_side
 from gaugebook.plans import catalog, distances, exports, rainfall
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.sources.archive import METADATA_FILES, Delivery
@@ -21,10 +19,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
     The text files are read once, into Parquet tables that all six steps share. Every step replaces its
     folder as a whole, so a run over finished or half-written output gives the same result as a first one.
     """
-    delivery, output = Delivery(spark, data_dir), output or new_folder(spark, "analysis")
-    is_exported = F.col("element").isin(*TEMPERATURES) & F.col("station_id").startswith(country)
-    readers = {name: partial(delivery.metadata_lines, name) for name in METADATA_FILES}
-    readers["observations"] = lambda: delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
+    output = output or new_folder(spark, "analysis")
     steps = {
         "stations": catalog.station_catalog_build,
         "countries": catalog.country_station_counts,
@@ -34,16 +29,20 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
         "rainfall": rainfall.rainfall_by_country_year,
     }
     with scratch_folder(spark, "analysis-tables") as tables:
-        _side_by_side(spark, lambda name: save_table(readers[name](), f"{tables}/{name}.parquet"), readers)
-        saved = _side_by_side(spark, lambda name: steps[name](spark, tables, f"{output}/{name}"), steps)
+        _load_tables(Delivery(spark, data_dir), tables, country)
+        saved = side_by_side(spark, (partial(step, spark, tables, f"{output}/{name}") for name, step in steps.items()))
     counts = (
         rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in zip(steps, saved)
     )
     return reduce(DataFrame.union, counts)
 
 
-def _side_by_side(spark: SparkSession, step: Callable[[str], DataFrame], names: Iterable[str]) -> list[DataFrame]:
-    """Run independent steps at the same time, since the small ones would each leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), name) for name in names]
-        return [future.result() for future in running]
+def _load_tables(delivery: Delivery, folder: str, country: str) -> None:
+    """Store the metadata, and those observations that some step uses."""
+    is_exported = F.col("element").isin(*TEMPERATURES) & F.col("station_id").startswith(country)
+    observations = delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
+
+    def load(name: str) -> None:
+        save_table(delivery.metadata_lines(name) if name in METADATA_FILES else observations, f"{folder}/{name}.parquet")
+
+    side_by_side(delivery.spark, (partial(load, name) for name in ("observations", *METADATA_FILES)))
