@@ -32,8 +32,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of the archive")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **_kind(parameter.annotation))
+        option, kind = f"--{parameter.name.replace('_', '-')}", _kind(parameter.annotation)
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
     command.add_argument("--vertical", action="store_true", help="print one field per line")
     command.add_argument("--save", metavar="PATH", help="also save the returned rows as a Parquet table")

@@ -14,11 +14,6 @@ def month_start(date: Column | str = "obs_date") -> Column:
     return F.trunc(date, "month").alias("month_start")
 
 
-def day_number(date: Column | str = "obs_date") -> Column:
-    """Days since 1970, for window frames that are measured in calendar days."""
-    return F.unix_date(date)
-
-
 def days_in_year(year: Column | str) -> Column:
     return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
 

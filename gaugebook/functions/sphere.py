@@ -29,6 +29,11 @@ def _haversine(angle: Column) -> Column:
     return F.pow(F.sin(angle / 2), 2)
 
 
+def chord_km(arc_km: float) -> float:
+    """The straight-line distance between two points at a great-circle distance."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km, HALF_CIRCUMFERENCE_KM) / (2 * EARTH_RADIUS_KM))
+
+
 def to_millimetre(distance: Column | str = "distance_km") -> Column:
     """The precision at which distances are compared, so that floating-point noise decides no tie."""
     return F.round(distance, 6)

@@ -30,8 +30,8 @@ TILE_ROWS = Limit("spark.gaugebook.tileRows", 1_000)
 # Links that one task of a graph search holds in memory.
 BLOCK_LINKS = Limit("spark.gaugebook.blockLinks", 500_000)
 
-# Places per grid cell whose links are all listed before a graph search.
-CELL_HUBS = Limit("spark.gaugebook.cellHubs", 64)
+# Places in one grid cell beyond which their pairs are no longer all listed.
+CROWD_PLACES = Limit("spark.gaugebook.crowdPlaces", 64)
 
 # Absolute value up to which a group's histogram of integers is packed into one row.
 NARROW_VALUES = Limit("spark.gaugebook.narrowValues", 100_000)

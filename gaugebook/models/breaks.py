@@ -101,6 +101,9 @@ def _with_breaks(departures: DataFrame, min_jump: float, min_score: float) -> Da
         .withColumns({"jump": jump, "score": F.when(F.least(months_before, months_after) >= _MIN_MONTHS, score)})
         .withColumn("is_break", is_break)
         .selectExpr(
-            *_MONTH, "neighbour_count", "IF(is_break, jump, NULL) AS break_size", "IF(is_break, score, NULL) AS break_score"
+            *_MONTH,
+            "neighbour_count",
+            "IF(is_break, jump, NULL) AS break_size",
+            "IF(is_break, score, NULL) AS break_score",
         )
     )

@@ -27,8 +27,8 @@ def with_climate_type(means: DataFrame, types: int, seed: int) -> DataFrame:
         return means.withColumn("climate_type", F.lit(0))
 
     # The first centres are drawn per partition, so a repeatable result needs a layout that only the data decides.
-    laid_out = means.repartition(station_count // _STATIONS_PER_TASK + 1, "station_id").sortWithinPartitions("station_id")
-    points = materialize(laid_out).withColumn("means", feature_vector(list(_MEANS)))
+    laid_out = means.repartition(station_count // _STATIONS_PER_TASK + 1, "station_id")
+    points = materialize(laid_out.sortWithinPartitions("station_id")).withColumn("means", feature_vector(list(_MEANS)))
     scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True)
     model = Pipeline(stages=[scaler, KMeans(k=types, seed=seed, maxIter=100, tol=0.005)]).fit(points)
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The days of the month that no model learns from, so that each can be judged on them.
+# The days of the month that no model learns from, so that its error can be measured on them.
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
 # Beyond these decimals a coefficient depends on the order in which tasks happen to finish.

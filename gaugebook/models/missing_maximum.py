@@ -49,11 +49,12 @@ def _features() -> dict[str, Column]:
     by_date = Window.partitionBy("station_id").orderBy("obs_date")
     station = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def on_next_day(name: str, step: int) -> Column:
+        is_next = F.lead("obs_date", step).over(by_date) == F.date_add("obs_date", step)
+        return F.when(is_next, F.lead(name, step).over(by_date))
+
     def adjacent(name: str) -> Column:
-        before, after = (
-            F.when(F.datediff(F.lead("obs_date", step).over(by_date), "obs_date") == step, F.lead(name, step).over(by_date))
-            for step in (-1, 1)
-        )
+        before, after = on_next_day(name, -1), on_next_day(name, 1)
         return F.coalesce(before / 2 + after / 2, before, after)
 
     def as_weather(difference: Column) -> Column:

@@ -25,8 +25,10 @@ from gaugebook.workspace import materialize
 
 _SIDES_KM = (25, 50, 100, 200, 400, 1600)
 _CORNER = ["side", *(f"corner_{axis}" for axis in AXES)]
-_LEVEL_FEATURES = ["height_km", "height_unknown", *(f"anomaly_{side}" for side in _SIDES_KM)]
-_ERROR_FEATURES = ["shortness", *(f"cover_{side}" for side in _SIDES_KM)]
+_ANOMALIES = [f"anomaly_{side}" for side in _SIDES_KM]
+_COVERS = [f"cover_{side}" for side in _SIDES_KM]
+_LEVEL_FEATURES = ["height_km", "height_unknown", *_ANOMALIES]
+_ERROR_FEATURES = ["shortness", *_COVERS]
 
 # A gauge with this many days weighs half as much as one with a very long record.
 _HALF_WEIGHT_DAYS = 120
@@ -71,8 +73,8 @@ class RainfallSurface:
         examples = materialize(_described(gauges, corners, overall_level))
         regression = LinearRegression(labelCol="root", weightCol="weight", solver="normal", regParam=1.0)
         level = LinearScore.fit(regression, examples, _LEVEL_FEATURES)
-        # Each gauge is also judged as if it stood alone, which tells the error far from any gauge.
-        alone = examples.withColumns({f"{name}_{side}": F.lit(0.0) for name in ("anomaly", "cover") for side in _SIDES_KM})
+        # Each gauge is also predicted as if it stood alone, which tells the error far from any gauge.
+        alone = examples.withColumns(dict.fromkeys([*_ANOMALIES, *_COVERS], F.lit(0.0)))
         errors = examples.union(alone).withColumns(
             {"label": F.pow(F.col("root") - level.column(), 2) + 1, "shortness": 1 - F.col("weight")}
         )
@@ -107,7 +109,8 @@ def _at_corners(places: DataFrame) -> DataFrame:
     """Each place at the eight corners of its cube in every lattice, with a ``share`` that falls with distance."""
     spread = places.withColumns(cartesian()).withColumn("side", F.explode(F.lit(list(_SIDES_KM))))
     for axis in AXES:
-        spread = spread.selectExpr("*", f"explode(array(floor({axis} / side), floor({axis} / side) + 1)) AS corner_{axis}")
+        below = F.floor(F.col(axis) / F.col("side"))
+        spread = spread.withColumn(f"corner_{axis}", F.explode(F.array(below, below + 1)))
     return spread.withColumn("share", F.expr(" * ".join(f"(1 - abs({axis} / side - corner_{axis}))" for axis in AXES)))
 
 

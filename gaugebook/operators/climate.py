@@ -75,7 +75,8 @@ def monthly_anomalies(observations: DataFrame, min_days: int, min_years: int) ->
         .agg(F.avg("value").alias("mean_tmax"), F.count("*").alias("days"))
         .where(F.col("days") >= min_days)
         .drop("days")
-        .withColumns({"normal_tmax": F.avg("mean_tmax").over(same_month), "normal_years": F.count("*").over(same_month)})
+        .withColumn("normal_tmax", F.avg("mean_tmax").over(same_month))
+        .withColumn("normal_years", F.count("*").over(same_month))
         .where(F.col("normal_years") >= min_years)
         .withColumn("anomaly", F.col("mean_tmax") - F.col("normal_tmax"))
     )

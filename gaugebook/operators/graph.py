@@ -48,6 +48,7 @@ def nearest_origins(links: DataFrame, starts: DataFrame) -> DataFrame:
     blocks = materialize(blocks.select("source", "target", F.spark_partition_id().alias("block")))
     arrivals = starts.join(blocks.selectExpr("source AS node", "block").distinct(), "node")
     if block_count > 1:
+        arrivals = materialize(arrivals)
         arrivals = arrivals.unionByName(_settled_borders(blocks, arrivals))
     return _least_per_node(_flood(blocks, arrivals).drop("block").unionByName(starts))
 

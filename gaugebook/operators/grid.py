@@ -50,6 +50,10 @@ def distance_to_other() -> Column:
     return distance_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
 
 
+def squared_chord_to_other() -> Column:
+    return F.expr(" + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in AXES))
+
+
 def within_reach(points: DataFrame, others: DataFrame, reach: str, side: str, keys: Sequence[str] = ()) -> DataFrame:
     """Join each point to the others with equal ``keys`` whose straight-line distance is at most ``reach``.
 
@@ -60,9 +64,8 @@ def within_reach(points: DataFrame, others: DataFrame, reach: str, side: str, ke
         touched = f"sequence(floor(({axis} - ({reach})) / ({side})), floor(({axis} + ({reach})) / ({side})))"
         probes = probes.selectExpr("*", f"explode({touched}) AS {name}")
     cell = [*keys, *CELL]
-    squared_chord = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in AXES)
     joined = pair_join(probes, as_other(in_cells(others, side), cell), cell)
-    return joined.where(f"{squared_chord} <= ({reach}) * ({reach})").drop(*CELL)
+    return joined.where(squared_chord_to_other() <= F.expr(f"({reach}) * ({reach})")).drop(*CELL)
 
 
 def within_radius(points: DataFrame, others: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:

@@ -18,5 +18,5 @@ def with_running_rows(histograms: DataFrame, keys: Sequence[str], order: Sequenc
 
 
 def value_at(value: str, rank: Column) -> Column:
-    """Aggregate a group from ``with_running_rows`` to its value at a rank from 1; a fractional rank rounds up."""
+    """Aggregate a group from ``with_running_rows`` to its value at a rank from 1, or at the next whole rank."""
     return F.min(F.when(F.col("rows_so_far") >= rank, F.col(value)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -31,6 +31,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     table, table_bytes = materialize_with_total(table, F.sum(_value_bytes(F.struct(*table.columns), table.schema)))
     if table_bytes <= limits.BROADCAST_BYTES.of(table):
         return facts.join(F.broadcast(table), keys, how)
+    # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
+    table = table.hint("merge")
     if facts.isStreaming:
         shards = F.lit(_STREAM_SHARDS)
         salted = facts.withColumn("_shard", F.pmod(salt(facts), shards))
@@ -88,22 +90,22 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return word
 
 
-def _tilings(sizes: DataFrame, side_rows: int, task_pairs: int) -> list[Row]:
+def _tilings(sizes: DataFrame, side_rows: int, task_pairs: int) -> DataFrame:
     """For the heaviest keys: the key's hash, and into how many shards each side is cut."""
     pairs = F.col("left").cast("double") * F.col("right")
-    heaviest = sizes.where(pairs > task_pairs).orderBy(pairs.desc()).limit(_SPLIT_KEYS)
-    return heaviest.select("_key", F.ceil(F.col("left") / side_rows), F.ceil(F.col("right") / side_rows)).collect()
+    shards = (F.ceil(F.col(side) / side_rows).alias(f"_{side}") for side in ("left", "right"))
+    return sizes.where(pairs > task_pairs).orderBy(pairs.desc()).limit(_SPLIT_KEYS).select("_key", *shards)
 
 
 def _each_shard(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, tilings: list[Row]) -> DataFrame:
-    if not tilings:
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, tilings: DataFrame) -> DataFrame:
+    tilings, split_keys = materialize_with_total(tilings, F.count("*"))
+    if not split_keys:
         return left.join(right, keys, how)
     spark = left.sparkSession
-    shards = F.broadcast(spark.createDataFrame(tilings, "_key long, _left long, _right long"))
     tile = [*keys, "_left", "_right"]
     # A fixed task count, because adaptive execution would merge tiles by the size of their small input.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -111,7 +113,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt(rows)})
-            .join(shards, "_key", "left")
+            .join(F.broadcast(tilings), "_key", "left")
             .fillna(1, [own, other])
             .select(*rows.columns, F.pmod("_salt", own).alias(own), _each_shard(F.col(other)).alias(other))
             .repartition(tasks, *tile)

@@ -15,6 +15,7 @@ from gaugebook.functions.masks import day_bit, each_date, mask_of, without
 from gaugebook.operators.daily_values import greatest_per_day, station_months, usable_readings
 from gaugebook.operators.grid import PLACE, POINT, as_points, within_radius
 from gaugebook.operators.histograms import value_at, with_running_rows
+from gaugebook.operators.patches import merge_twins
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.workspace import materialize
 
@@ -29,7 +30,7 @@ def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
 def daily_medians(observations: DataFrame, sites: DataFrame, element: str, radius_km: float) -> DataFrame:
     """Each site's daily ``value`` with the ``neighbour_count`` and ``neighbour_median`` of the other sites."""
     months = at_sites(station_months(observations, [element]).drop("element"), sites)
-    return median_of_neighbours(months, "days", ["month_start"], radius_km).selectExpr(
+    return median_of_neighbours(merge_twins(months, radius_km), "days", ["month_start"], radius_km).selectExpr(
         "station_id", "date_add(month_start, offset) AS obs_date", "value", "neighbour_count", "neighbour_median"
     )
 

@@ -1,19 +1,18 @@
 """The network in which sites are linked if they stand within a radius of each other.
 
 A dense cluster has quadratically many links, so they are never all listed. Sites at one place are a single
-node. Of the places in a grid cell, only a bounded number, the hubs, list their links at first. The others,
+node. In a crowded grid cell, only a few places, the hubs, list their links at first. The others,
 the crowd, then look for a missing link that would improve their result, until there is none. That ends in
 exactly the result of the full network.
 """
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook import limits
-from gaugebook.functions.sphere import AXES, to_millimetre, z_order
+from gaugebook.functions.sphere import to_millimetre, z_order
 from gaugebook.operators import graph
 from gaugebook.operators.grid import (
     CELL,
@@ -29,11 +28,11 @@ from gaugebook.operators.grid import (
     within_reach,
 )
 from gaugebook.operators.joins import lookup, pair_join
+from gaugebook.operators.patches import PATCH, at_centres, in_patches, margin
 from gaugebook.operators.ranking import top_per_group
 from gaugebook.workspace import materialize, materialize_with_total, save_step
 
-_PATCH = ("patch_x", "patch_y", "patch_z")
-_PATCHES_PER_RADIUS = 8
+_HUBS_PER_CROWDED_CELL = 2
 
 
 def linked_groups(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -85,7 +84,7 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
     nodes, undecided_count = materialize_with_total(ranked, F.count("*"))
     undecided, kept = nodes, nodes.limit(0)
     while undecided_count:
-        nominees = materialize(_first_in_cells(undecided, radius_km / 2, 1))
+        nominees = materialize(_first_in_cells(undecided, radius_km / 2, 1).select(*nodes.columns))
         winners = materialize(
             within_radius(nominees, nominees, radius_km)
             .groupBy(*nodes.columns)
@@ -103,9 +102,21 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _first_in_cells(nodes: DataFrame, side_km: float, count: int) -> DataFrame:
-    """Up to ``count`` places of each grid cell, chosen by the hash of their id."""
+    """Up to ``count`` places of each grid cell, with their ``rank`` by the hash of their id."""
     cells = in_cells(nodes, kilometres(side_km + SLACK_KM))
-    return top_per_group(cells, CELL, [F.xxhash64("station_id"), "station_id"], count).select(*nodes.columns)
+    return top_per_group(cells, CELL, [F.xxhash64("station_id"), "station_id"], count)
+
+
+def _with_hubs(nodes: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``is_hub``, which holds for every place of a cell that is not crowded."""
+    crowd = limits.CROWD_PLACES.of(nodes)
+    hubs = (
+        _first_in_cells(nodes, radius_km, crowd + 1)
+        .withColumn("is_crowded", F.max("rank").over(Window.partitionBy(*CELL)) > crowd)
+        .where(~F.col("is_crowded") | (F.col("rank") <= _HUBS_PER_CROWDED_CELL))
+        .selectExpr("station_id", "true AS is_hub")
+    )
+    return nodes.join(hubs, "station_id", "left").fillna(False, ["is_hub"])
 
 
 def _as_links(pairs: DataFrame) -> DataFrame:
@@ -117,8 +128,7 @@ def _label_places(
     nodes: DataFrame, radius_km: float, solve: Callable[[DataFrame, DataFrame], DataFrame], hops_per_link: int
 ) -> DataFrame:
     """What ``solve`` would give for all links, from as few as it takes. It adds ``hops`` and ``origin`` to nodes."""
-    hub_ids = _first_in_cells(nodes, radius_km, limits.CELL_HUBS.of(nodes)).selectExpr("station_id", "true AS is_hub")
-    nodes = materialize(nodes.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"]))
+    nodes = materialize(_with_hubs(nodes, radius_km))
     pairs = within_radius(nodes, nodes.where("is_hub"), radius_km).where("NOT is_hub OR station_id < other_station_id")
     links = materialize(_as_links(pairs))
     while True:
@@ -135,19 +145,16 @@ def _label_places(
 def _improving_links(crowd: DataFrame, radius_km: float, hops_per_link: int) -> DataFrame:
     """For each place that has a neighbour with a better label to offer, a link to the best such neighbour.
 
-    Places with the same label in a small cube form a patch. A place is compared with whole patches first,
-    and only with the members of those that are both near enough and better. Where labels agree, no pair is made.
+    A place is compared with the labels of whole patches first, and only with the members that are in a near
+    patch and have a better label. Where labels agree, no pair is made.
     """
-    side = radius_km / _PATCHES_PER_RADIUS + SLACK_KM
-    reach = radius_km + side * math.sqrt(3) / 2 + SLACK_KM
-    patch = [*_PATCH, "hops", "origin"]
-    members = in_cells(crowd.where(F.isnotnull("origin")), kilometres(side), _PATCH)
-    centres = {axis: (F.col(index) + 0.5) * side for axis, index in zip(AXES, _PATCH)}
-    patches = members.select(*patch).distinct().withColumns(centres)
-
-    other_patch = [f"other_{name}" for name in patch]
+    labelled_patch = [*PATCH, "hops", "origin"]
+    other_patch = [f"other_{name}" for name in labelled_patch]
+    members = in_patches(crowd.where(F.isnotnull("origin")), radius_km)
+    patches = materialize(at_centres(members.select(*labelled_patch).distinct(), radius_km))
+    reach = radius_km + margin(radius_km)
     hopeful = (
-        within_reach(crowd, materialize(patches), kilometres(reach), kilometres(2 * reach))
+        within_reach(crowd, patches, kilometres(reach), kilometres(2 * reach))
         .where(f"origin IS NULL OR (other_hops + {hops_per_link}, other_origin) < (hops, origin)")
         .select(*crowd.columns, *other_patch)
     )

@@ -1,6 +1,7 @@
 """Quick looks at a large archive: sketches, quantiles, heavy hitters and samples."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ _SKETCH_BITS = 14
 _BUCKETS_PER_DRAW = 16
 
 
+def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Each table's name in ``column``, and its ``row_count``."""
+    counts = (rows.agg(F.lit(name).alias(column), F.count("*").alias("row_count")) for name, rows in tables.items())
+    return reduce(DataFrame.union, counts)
+
+
 def distinct_stations(observations: DataFrame) -> DataFrame:
     """Estimated distinct stations per yearly file and core element; a null in either column marks a total.
 

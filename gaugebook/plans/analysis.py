@@ -1,14 +1,15 @@
 """The whole analysis, from a raw delivery to its six CSV result folders."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.concurrency import side_by_side
+from gaugebook.operators.profiling import row_counts
 from gaugebook.plans import catalog, distances, exports, rainfall
 from gaugebook.schemas import TEMPERATURES
-from gaugebook.sources.archive import METADATA_FILES, Delivery
+from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables
 from gaugebook.sources.store import save_table
 from gaugebook.workspace import new_folder, scratch_folder
 
@@ -29,20 +30,17 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
         "rainfall": rainfall.rainfall_by_country_year,
     }
     with scratch_folder(spark, "analysis-tables") as tables:
-        _load_tables(Delivery(spark, data_dir), tables, country)
+        _load_tables(Delivery(spark, data_dir), Tables(spark, tables), country)
         saved = side_by_side(spark, (partial(step, spark, tables, f"{output}/{name}") for name, step in steps.items()))
-    counts = (
-        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in zip(steps, saved)
-    )
-    return reduce(DataFrame.union, counts)
+    return row_counts(dict(zip(steps, saved)), "output_name")
 
 
-def _load_tables(delivery: Delivery, folder: str, country: str) -> None:
+def _load_tables(delivery: Delivery, tables: Tables, country: str) -> None:
     """Store the metadata, and those observations that some step uses."""
     is_exported = F.col("element").isin(*TEMPERATURES) & F.col("station_id").startswith(country)
     observations = delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
 
     def load(name: str) -> None:
-        save_table(delivery.metadata_lines(name) if name in METADATA_FILES else observations, f"{folder}/{name}.parquet")
+        save_table(delivery.metadata_lines(name) if name in METADATA_FILES else observations, tables.location(name))
 
     side_by_side(delivery.spark, (partial(load, name) for name in ("observations", *METADATA_FILES)))

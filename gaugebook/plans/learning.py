@@ -32,13 +32,13 @@ def missing_tmax_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the quality flags what a faulty temperature looks like, and score the readings of held-out days.
 
-    Every fifth day of the month is held out. Its flags are returned beside the scores, to judge these by.
+    Every fifth day of the month is held out. Its flags stand beside the scores, so the result shows its own error.
     """
     return faults.score_held_out(open_archive(spark, data_dir).observations())
 
 
 def temperature_break_adjustment(
-    spark: SparkSession, data_dir: str, radius_km: float = 500.0, min_jump: float = 5.0, min_score: float = 4.5
+    spark: SparkSession, data_dir: str, radius_km: float = 1000.0, min_jump: float = 5.0, min_score: float = 4.5
 ) -> DataFrame:
     """Find lasting jumps in monthly temperatures against the neighbours, as after a move, and adjust for them.
 

@@ -1,23 +1,27 @@
 """Jobs that build the stored tables and keep them up to date. Each can be run again after a stop.
 
 ``output`` is the stored table. A job that changes a table first loads it from the archive, unless an
-earlier run has already done so.
+earlier run has already done so. The table of updates is a log that only grows: a late update is weighed
+against all earlier ones of its reading.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugebook.concurrency import side_by_side
 from gaugebook.functions.dates import obs_year
 from gaugebook.functions.text import country_code
 from gaugebook.operators import revisions
 from gaugebook.operators.joins import lookup
+from gaugebook.operators.profiling import row_counts
 from gaugebook.operators.rainfall import country_year_totals
 from gaugebook.schemas import OBSERVATIONS
 from gaugebook.sources import store
-from gaugebook.sources.archive import Delivery, Tables, open_archive
+from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables, open_archive
 from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.storage import Folder
 from gaugebook.workspace import materialize, new_folder
@@ -27,7 +31,7 @@ _COUNTRY_YEAR = ["country_code", "obs_year"]
 
 
 def archive_partitioned_convert(
-    spark: SparkSession, data_dir: str, output: str | None = None, years_per_step: int = 64
+    spark: SparkSession, data_dir: str, output: str | None = None, years_per_step: int = 16
 ) -> DataFrame:
     """Convert a delivery's yearly files into a Parquet table divided by observation year; return its totals.
 
@@ -47,6 +51,24 @@ def archive_partitioned_convert(
     return _element_totals(store.read_table(spark, table.path, _CONVERTED), "obs_year")
 
 
+def archive_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn a whole delivery into an archive of Parquet tables for the other jobs; return the rows of each table.
+
+    The metadata is replaced. Of the yearly files, only those that no earlier run has converted are read.
+    """
+    delivery, tables = Delivery(spark, data_dir), Tables(spark, output or new_folder(spark, "tables"))
+
+    def load(name: str) -> None:
+        if name in METADATA_FILES:
+            store.save_table(delivery.metadata_lines(name), tables.location(name))
+        else:
+            archive_partitioned_convert(spark, data_dir, tables.location(name))
+
+    names = ["observations", *METADATA_FILES]
+    side_by_side(spark, (partial(load, name) for name in names))
+    return row_counts({name: tables.table(name) for name in names}, "table_name")
+
+
 def year_file_reload(
     spark: SparkSession,
     data_dir: str,
@@ -101,8 +123,9 @@ def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str
     years = _years(touched, "obs_year")
     if years:
         in_span = F.expr(f"obs_date BETWEEN make_date({min(years)}, 1, 1) AND make_date({max(years)}, 12, 31)")
-        affected = lookup(observations.where(in_span).select("*", country_code(), obs_year()), touched, _COUNTRY_YEAR, "semi")
-        fresh = country_year_totals(revisions.apply_updates(affected.drop(*_COUNTRY_YEAR), latest))
+        candidates = observations.where(in_span).select("*", country_code(), obs_year())
+        affected = lookup(candidates, touched, _COUNTRY_YEAR, "semi").drop(*_COUNTRY_YEAR)
+        fresh = country_year_totals(revisions.apply_updates(affected, latest))
         unchanged = stored.where(F.col("obs_year").isin(years)).join(touched, _COUNTRY_YEAR, "anti")
         store.replace_partitions(unchanged.unionByName(fresh).repartition("obs_year"), output, "obs_year", years)
     return store.read_table(spark, output, stored.schema)

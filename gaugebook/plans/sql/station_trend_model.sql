@@ -28,7 +28,9 @@ without_cosine AS (
 ),
 with_trend AS (SELECT *, regr_slope(y2, t2) OVER (PARTITION BY station_id) AS trend FROM without_cosine),
 with_cosine AS (SELECT *, regr_slope(y1 - trend * t1, c1) OVER (PARTITION BY station_id) AS cosine FROM with_trend),
-with_sine AS (SELECT *, regr_slope(y - trend * t - cosine * c, s) OVER (PARTITION BY station_id) AS sine FROM with_cosine)
+with_sine AS (
+    SELECT *, regr_slope(y - trend * t - cosine * c, s) OVER (PARTITION BY station_id) AS sine FROM with_cosine
+)
 SELECT
     station_id,
     count(*) AS day_count,

@@ -14,6 +14,7 @@ from gaugebook.schemas import DAILY_LINES, LINES, OBSERVATIONS, TABLES
 from gaugebook.sources.daily import data_lines, parse_daily
 from gaugebook.sources.fixed_width import CODE_LIST_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT, as_text, parse_fixed_width
 from gaugebook.sources.storage import Folder
+from gaugebook.sources.store import read_table
 from gaugebook.sources.text_files import no_rows, number_in_file_order, read_from_top, read_lines
 
 # The file of a delivery that holds each metadata table.
@@ -25,7 +26,7 @@ METADATA_FILES = {
 }
 
 _YEAR_FILES = "daily/[0-9][0-9][0-9][0-9]*.{csv,csv.gz}"
-_LINES_PER_CHUNK = 250_000
+_LINES_PER_CHUNK = 1_000_000
 
 
 class Archive(ABC):
@@ -72,14 +73,19 @@ class Archive(ABC):
 class Tables(Archive):
     """A folder with a Parquet file or folder ``<name>.parquet`` for each of ``schemas.TABLES``."""
 
+    def location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        return read_table(self.spark, self.location(name), TABLES[name])
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a table that is a single file only through a glob pattern.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        is_file = Folder(self.spark, self.path).is_file(f"{name}.parquet")
+        files = f"{self.path}/{{{name}.parquet}}" if is_file else self.location(name)
+        return reader.parquet(files).select(*TABLES[name].names)
 
     def metadata_lines(self, name: str) -> DataFrame:
         return self.table(name)

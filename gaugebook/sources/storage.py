@@ -26,6 +26,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._entry(name))
+
     def size(self, name: str) -> int:
         return self._files.getFileStatus(self._entry(name)).getLen()
 

@@ -41,7 +41,7 @@ def read_from_top(spark: SparkSession, file: str) -> DataFrame:
 
 
 def head_lines(spark: SparkSession, files: Mapping[str, str], count: int) -> DataFrame:
-    """The first lines of each file in ``files`` (label to location). Reading stops after these lines."""
+    """The first lines of each file in ``files`` (name to location). Reading stops after these lines."""
     rank = F.col("line_no").cast("int")
-    heads = (read_from_top(spark, file).limit(count).select(F.lit(label), rank, "line") for label, file in files.items())
+    heads = (read_from_top(spark, file).limit(count).select(F.lit(name), rank, "line") for name, file in files.items())
     return reduce(DataFrame.union, heads, no_rows(spark, _HEAD_LINES))

@@ -49,7 +49,7 @@ def stream_hourly_feed_audit(
     """
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "feed-audit")
     hour_start = F.window("issued_at", "1 hour").start.alias("hour_start")
-    updates = tables.stream("observation_updates", batch_bytes).select("update_id", "station_id", "is_delete", hour_start)
+    updates = tables.stream("observation_updates", batch_bytes).select("*", hour_start)
     counted = {"update_count": None, "delete_count": F.col("is_delete"), "unknown_station_count": F.isnull("is_listed")}
     seen = (
         lookup(updates, listed_ids(tables.stations()), ["station_id"])

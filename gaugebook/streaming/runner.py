@@ -1,5 +1,6 @@
 """Starting a stream with the settings that all streaming jobs share."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,11 +19,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same time must not take each other's settings back.
+_STARTING = threading.Lock()
+
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> None:
     """Run a stream until it has caught up or, with an ``interval`` such as ``5 minutes``, until it is stopped."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    with _STARTING, _defaults(spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()

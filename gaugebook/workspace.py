@@ -1,9 +1,12 @@
 """Intermediate results on shared storage, where they outlive a lost executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,17 +16,24 @@ SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_KEY, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = (spark.conf.get(SHARED_FOLDER_KEY, None) or in_use).rstrip("/")
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_KEY} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="gaugebook-")
-    if not context.getCheckpointDir():
+        folder = _temporary_folder()
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
+
+
+def _temporary_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="gaugebook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

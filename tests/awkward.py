@@ -12,6 +12,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _SHARED = [f"USS0000000{number}" for number in range(8)]
 _SCATTERED = [f"USN0000000{number}" for number in range(5)]
 _DATE_LINE = ["FJX00000001", "FJX00000002", "FJX00000003", "FJX00000004"]
+_BAD_LATITUDES = ["1e1", "NaN", ".5", "5.", "-99.9", "٣"]
 _ODD_IDS = ["NZX00000001", "NZX00000002", "NZX00000005", "nzx00000001", "NZX00000001 ", "QQX00000001", "É😀X1", "", None]
 
 
@@ -72,7 +73,7 @@ def _station_lines(chance: random.Random) -> list[str]:
         station_line("ECX00000003", -0.5, -0.5),
         station_line("É😀X1", 5.0, 5.0),
         station_line("ÉＡX1", 5.0, 5.0),
-        *(station_line(f"BAD{index}", text, 1.0) for index, text in enumerate(["1e1", "NaN", ".5", "5.", "-99.9", "٣"])),
+        *(station_line(f"BAD{index}", text, 1.0) for index, text in enumerate(_BAD_LATITUDES)),
         station_line("BADEAST", 1.0, 180.0001),
         station_line("", 1.0, 1.0),
         station_line("ZZX00000001", 1.0, 2.0)[:30],
@@ -122,7 +123,8 @@ def _observations(chance: random.Random) -> list[dict]:
             }
             for element, value in values.items():
                 for repeat in range(chance.choice([0] + [1] * 8 + [2, 3])):
-                    rows.append(reading(station, day, element, chance.choice([value + repeat] * 30 + [None]), **flags()))
+                    sent = chance.choice([value + repeat] * 30 + [None])
+                    rows.append(reading(station, day, element, sent, **flags()))
     rows += [reading(*HOT_READING, chance.randrange(90, 110), **flags()) for _ in range(len(rows) // 2)]
     rows += [reading("RQX00000001", day, "TMAX", index) for index, day in enumerate(days_from(date(2015, 1, 1), 800))]
     rows += [reading("GLX00000001", day, "TMAX", 7) for day in days_from(date(2015, 1, 1), 800)[::9]]

@@ -69,7 +69,7 @@ def low_limits(configure) -> None:
             limits.GROUP_ROWS.key: 20,
             limits.TILE_ROWS.key: 8,
             limits.BLOCK_LINKS.key: 150,
-            limits.CELL_HUBS.key: 2,
+            limits.CROWD_PLACES.key: 2,
             limits.NARROW_VALUES.key: 100,
             limits.GZIP_BYTES.key: 0,
         }

@@ -1,10 +1,12 @@
 """Every job that has a SQL definition returns exactly the rows that it states."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from gaugebook.definitions import definition_of
 from gaugebook.jobs import JOBS
-from tests.comparing import assert_meets_definition
+from tests.comparing import assert_meets_definition, assert_same_table, run_sql
 
 DEFINED = [name for name, job in JOBS.items() if definition_of(job)]
 
@@ -31,14 +33,26 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_meets_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark) -> dict[tuple[str, str], Future]:
+    """What the selected tests need, by archive and job. The jobs run side by side, as each leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            (case["archive"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["archive"]))
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_archive(spark, sample_dir, name):
-    assert_meets_definition(JOBS[name], JOBS[name](spark, sample_dir), sample_dir)
+@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_result(request, results, archive, name):
+    expected = run_sql(definition_of(JOBS[name]), request.getfixturevalue(archive))
+    assert_same_table(results[archive, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -46,10 +60,7 @@ def test_with_the_plans_for_large_data(spark, awkward_dir, low_limits, name):
     assert_meets_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_an_empty_archive(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_meets_definition(JOBS[name], result, empty_dir)
-    else:
-        result.collect()
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+@pytest.mark.parametrize("archive", ["empty_dir"])
+def test_other_jobs_run_on_an_empty_archive(results, archive, name):
+    assert results[archive, name].result().num_columns

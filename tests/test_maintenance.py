@@ -5,8 +5,9 @@ from itertools import count
 
 import pytest
 
-from gaugebook.plans import maintenance
+from gaugebook.plans import audits, maintenance
 from gaugebook.sources.storage import Folder
+from gaugebook.streaming.observations import stream_tmin_without_tmax
 from tests import awkward
 from tests.builders import part_files, reading, update, write_delivery, write_parquet, write_tables
 from tests.comparing import assert_meets_definition, rows_of, sql_rows
@@ -84,3 +85,12 @@ def test_conversion_resumes_without_redoing_finished_years(spark, awkward_dir, t
 
     assert rows_of(maintenance.archive_partitioned_convert(*arguments)) == sql_rows(CONVERTED_TOTALS, awkward_dir)
     assert finished and sorted(table.glob("*/file_year=2014/part-*")) == finished
+
+
+def test_an_imported_delivery_gives_the_same_answers_as_its_files(spark, tmp_path):
+    files, tables = write_delivery(tmp_path / "in", awkward.tables()), str(tmp_path / "tables")
+    counts = dict(rows_of(maintenance.archive_import(spark, files, tables)))
+    assert counts["station_lines"] == len(awkward.tables()["station_lines"])
+    assert rows_of(audits.unmatched_observations(spark, tables)) == rows_of(audits.unmatched_observations(spark, files))
+    owed = audits.tmin_without_tmax_days(spark, files).dropna().groupBy("station_id").count()
+    assert rows_of(stream_tmin_without_tmax(spark, tables).select("station_id", "unpaired_days")) == rows_of(owed)

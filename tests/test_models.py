@@ -1,4 +1,4 @@
-"""The models, judged on held-out data and on made-up records whose truth is known."""
+"""The models, measured on held-out data and on made-up records whose truth is known."""
 
 import math
 import random
@@ -84,7 +84,9 @@ def test_predicted_maxima_beat_a_constant_range(spark, data_dir, sample_dir):
 
     if data_dir == sample_dir:
         usual = np.mean([high - low for _, day, high, low in days if day.day % 5 and high is not None])
-        errors = [(row[3] - high, low + usual - high) for row, (*_, high, low) in zip(result, wanted) if high is not None]
+        errors = [
+            (row[3] - high, low + usual - high) for row, (*_, high, low) in zip(result, wanted) if high is not None
+        ]
         model_error, constant_error = np.abs(errors).mean(axis=0)
         assert model_error <= 0.7 * constant_error
 
@@ -112,9 +114,8 @@ def test_fault_scores_rank_flagged_readings_first(spark, data_dir, sample_dir):
 def test_planted_faults_get_the_highest_scores(spark, sample_dir):
     is_planted = F.pmod(F.xxhash64("station_id", "obs_date", "element", "obs_value"), F.lit(50)) == 0
     sound = Tables(spark, sample_dir).observations().where(F.isnull("quality_flag"))
-    planted = sound.withColumns(
-        {"quality_flag": F.when(is_planted, "X"), "obs_value": F.col("obs_value") + F.when(is_planted, 250).otherwise(0)}
-    )
+    spiked = F.col("obs_value") + F.when(is_planted, 250).otherwise(0)
+    planted = sound.withColumns({"quality_flag": F.when(is_planted, "X"), "obs_value": spiked})
     assert area_under_roc(rows_of(faults.score_held_out(planted))) >= 0.99
 
 
@@ -151,7 +152,7 @@ def test_planted_breaks_are_found_and_shared_change_is_kept(spark, tmp_path):
     days = days_from(date(2010, 1, 1), 12 * 365)
     weather = {day: chance.gauss(0, 40) + 30 * (day >= date(2016, 1, 1)) for day in days}
     jumps = {("AA0", date(2013, 5, 1)): 25, ("AA0", date(2018, 9, 1)): -15, ("AA3", date(2015, 2, 1)): -20}
-    places = {**{f"AA{number}": (45 + number / 9, 179.7 - number % 2 * 359.5) for number in range(7)}, "BB0": (0.0, 0.0)}
+    places = {f"AA{number}": (45 + number / 9, 179.7 - number % 2 * 359.5) for number in range(7)} | {"BB0": (0.0, 0.0)}
 
     def temperature(station: str, day: date) -> int:
         season = 100 * math.cos(day.timetuple().tm_yday / 58)
@@ -179,7 +180,8 @@ def test_planted_breaks_are_found_and_shared_change_is_kept(spark, tmp_path):
 
 def test_rainfall_map_predicts_gauges_from_the_others(spark, sample_dir):
     result = learning.rainfall_surface_model(spark, sample_dir).toPandas()
-    assert sorted(result.station_id) == [site for (site,) in sql_rows("SELECT station_id FROM sites ORDER BY 1", sample_dir)]
+    all_sites = [site for (site,) in sql_rows("SELECT station_id FROM sites", sample_dir)]
+    assert sorted(result.station_id) == sorted(all_sites)
     assert result.predicted_rainfall.between(result.lower_rainfall, result.upper_rainfall).all()
 
     gauges = result[result.gauge_days >= 200]

@@ -10,9 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gaugebook import limits
 from gaugebook.functions.sphere import HALF_CIRCUMFERENCE_KM, distance_km
 from gaugebook.kernels import graph_blocks
+from gaugebook.operators.grid import PLACE, as_points
+from gaugebook.operators.patches import merge_twins
+from gaugebook.operators.proximity import pairs_within
+from gaugebook.operators.stations import sites
 from gaugebook.plans import distances
+from gaugebook.sources.archive import Tables
+from gaugebook.workspace import materialize
 from tests import awkward
 from tests.builders import station_line, write_tables
 from tests.comparing import assert_meets_definition, rows_of, sql_rows
@@ -118,6 +125,15 @@ def test_proximity(spark, shapes_dir, tmp_path, job, is_tiny):
     assert_meets_definition(job, job(spark, data_dir), data_dir)
 
 
+def test_merging_twins_keeps_every_link(spark, shapes_dir, configure):
+    configure({limits.CROWD_PLACES.key: 2})
+    points = materialize(as_points(sites(Tables(spark, shapes_dir).stations())))
+    merged = merge_twins(points, 5.0)
+    assert merged.select(*PLACE).distinct().count() < points.select(*PLACE).distinct().count() - 10
+    expected = sql_rows("SELECT id1, id2 FROM site_pairs WHERE id1 < id2 AND distance_km <= 5 ORDER BY ALL", shapes_dir)
+    assert rows_of(pairs_within(merged, 5.0).select("id1", "id2")) == expected
+
+
 def test_distances_known_in_closed_form(spark):
     cases = {
         (0.0, 0.0, 0.0, 0.0): 0,

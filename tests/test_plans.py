@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gaugebook.jobs import JOBS
+from gaugebook.schemas import READING_KEY
 from tests.comparing import plan_of
 
 
@@ -17,9 +18,9 @@ def scans_of(plan: str, column: str) -> list[str]:
     "name, pushed, columns",
     [
         ("core_element_counts", "In(element", {"element"}),
-        ("tmin_without_tmax_summary", "In(element, [TMAX,TMIN])", {"station_id", "obs_date", "element"}),
-        ("wettest_country_years", "EqualTo(element,PRCP)", {"station_id", "obs_date", "element", "obs_value"}),
-        ("record_high_days", "IsNull(quality_flag)", {"station_id", "obs_date", "element", "obs_value", "quality_flag"}),
+        ("tmin_without_tmax_summary", "In(element, [TMAX,TMIN])", {*READING_KEY}),
+        ("wettest_country_years", "EqualTo(element,PRCP)", {*READING_KEY, "obs_value"}),
+        ("record_high_days", "IsNull(quality_flag)", {*READING_KEY, "obs_value", "quality_flag"}),
     ],
 )
 def test_the_archive_is_scanned_once_with_filters_and_few_columns(spark, sample_dir, name, pushed, columns):
@@ -34,7 +35,8 @@ def test_the_census_reads_the_station_list_once(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["station_pairs_within_radius", "closest_station_pairs", "country_pair_distances", "neighbour_temperature_check"]
+    "name",
+    ["station_pairs_within_radius", "closest_station_pairs", "country_pair_distances", "neighbour_temperature_check"],
 )
 def test_distance_jobs_use_equi_joins_and_no_python(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(JOBS[name](spark, awkward_dir)))

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def test_a_range_of_years_reads_only_its_own_files(spark, tmp_path):
     counts = delivery.archive_volume_counts(spark, folder, ["2015", "2014-2016"])
     assert rows_of(counts) == [("2014-2016", 3), ("2015", 1)]
     assert delivery.daily_csv_load(spark, folder, [2016]).count() == 2
-    assert rows_of(delivery.daily_head_sample(spark, folder, 2016).select("line_no", "station_id")) == [(1, "b"), (2, "c")]
+    head = delivery.daily_head_sample(spark, folder, 2016)
+    assert rows_of(head.select("line_no", "station_id")) == [(1, "b"), (2, "c")]
 
 
 def test_file_reports(spark, tmp_path):
@@ -101,7 +103,7 @@ def test_split_report_spots_a_large_gzip_file(spark, tmp_path, configure):
 
 def test_csv_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "\\N", "null", "#", "007", "é😀", "a\nb", "a\r\nb", "\t"]
-    rows = spark.createDataFrame([(a, b, 0.1) for a in texts for b in texts] + [(None,) * 3], "a string, b string, c double")
+    rows = spark.createDataFrame(product(texts, texts, [0.1, None]), "a string, b string, c double")
     assert rows_of(save_csv(rows, str(tmp_path), files=3)) == rows_of(rows)
     assert len(part_files(tmp_path)) == 3
 
