@@ -30,9 +30,12 @@ def added_rows(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_delete").withColumn("file_year", F.year("obs_date"))
 
 
-def superseded_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
-    """The observations that winning updates remove."""
-    return lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi")
+def changed_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
+    """The distinct rows that winning updates remove or add. An update that is already applied gives none."""
+    columns = observations.columns
+    removed = lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi").selectExpr(*columns, "-1 AS gain")
+    changes = removed.union(added_rows(latest).selectExpr(*columns, "1"))
+    return changes.groupBy(*columns).agg(F.sum("gain").alias("gain")).where("gain != 0").drop("gain")
 
 
 def apply_updates(observations: DataFrame, latest: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gaugebook.plans import catalog, distances, exports, rainfall
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables
 from gaugebook.sources.store import save_table
-from gaugebook.workspace import new_folder, scratch_folder
+from gaugebook.workspace import scratch_folder
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ") -> DataFrame:
@@ -20,7 +20,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
     The text files are read once, into Parquet tables that all six steps share. Every step replaces its
     folder as a whole, so a run over finished or half-written output gives the same result as a first one.
     """
-    output = output or new_folder(spark, "analysis")
+    delivery = Delivery(spark, data_dir)
+    output = delivery.result_folder(output, "analysis")
     steps = {
         "stations": catalog.station_catalog_build,
         "countries": catalog.country_station_counts,
@@ -30,7 +31,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
         "rainfall": rainfall.rainfall_by_country_year,
     }
     with scratch_folder(spark, "analysis-tables") as tables:
-        _load_tables(Delivery(spark, data_dir), Tables(spark, tables), country)
+        _load_tables(delivery, Tables(spark, tables), country)
         saved = side_by_side(spark, (partial(step, spark, tables, f"{output}/{name}") for name, step in steps.items()))
     return row_counts(dict(zip(steps, saved)), "output_name")
 

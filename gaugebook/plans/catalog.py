@@ -11,7 +11,6 @@ from gaugebook.operators.ranking import first_lines
 from gaugebook.schemas import CORE_ELEMENTS
 from gaugebook.sources.archive import open_archive
 from gaugebook.sources.csv_files import save_csv
-from gaugebook.workspace import new_folder
 
 
 def station_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def station_catalog_build(spark: SparkSession, data_dir: str, output: str | None
     """Save the station catalogue as CSV: each line with its country, state, active years and element counts."""
     archive = open_archive(spark, data_dir)
     rows = stations.catalog(archive.stations_as_text(), archive.countries(), archive.states(), archive.inventory())
-    return save_csv(rows, output or new_folder(spark, "stations"), files)
+    return save_csv(rows, archive.result_folder(output, "stations"), files)
 
 
 def station_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def station_csv_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     archive = open_archive(spark, data_dir)
     named = stations.with_country_name(archive.stations(), first_lines(archive.countries(), "code"))
     rows = named.select("line_no", "station_id", "state", "name", "wmo_id", "elevation", "country_name")
-    return save_csv(rows, output or new_folder(spark, "station-list"))
+    return save_csv(rows, archive.result_folder(output, "station-list"))
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +83,14 @@ def country_station_counts(spark: SparkSession, data_dir: str, output: str | Non
     """Save the country list as CSV with each country's number of stations, null where it has none."""
     archive = open_archive(spark, data_dir)
     rows = stations.count_per_code(archive.countries(), archive.stations(), country_code())
-    return save_csv(rows, output or new_folder(spark, "countries"), files)
+    return save_csv(rows, archive.result_folder(output, "countries"), files)
 
 
 def state_station_counts(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 2) -> DataFrame:
     """Save the state list as CSV with each state's number of stations, null where it has none."""
     archive = open_archive(spark, data_dir)
     rows = stations.count_per_code(archive.states(), archive.stations(), F.col("state"))
-    return save_csv(rows, output or new_folder(spark, "states"), files)
+    return save_csv(rows, archive.result_folder(output, "states"), files)
 
 
 def territory_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:

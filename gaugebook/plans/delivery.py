@@ -12,7 +12,6 @@ from gaugebook.sources.archive import Delivery, open_archive
 from gaugebook.sources.daily import data_lines, parse_daily, validate_daily
 from gaugebook.sources.store import save_table
 from gaugebook.sources.text_files import head_lines
-from gaugebook.workspace import new_folder
 
 
 def source_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,9 @@ def daily_csv_quarantine(spark: SparkSession, data_dir: str, output: str | None
     One pass writes both, to the folders ``status=accepted`` and ``status=quarantined`` of one table,
     so they are replaced together and always come from the same run.
     """
-    is_sound = F.isnull("reason")
-    checked = validate_daily(open_archive(spark, data_dir).daily_lines(numbered=True)).withColumns(
+    archive, is_sound = open_archive(spark, data_dir), F.isnull("reason")
+    checked = validate_daily(archive.daily_lines(numbered=True)).withColumns(
         {"line": F.when(~is_sound, F.col("line")), "status": F.when(is_sound, "accepted").otherwise("quarantined")}
     )
-    stored = save_table(checked, output or new_folder(spark, "validated"), ["status"])
+    stored = save_table(checked, archive.result_folder(output, "validated"), ["status"])
     return stored.where("status = 'quarantined'").select(*DAILY_LINES.names, "reason")

@@ -13,7 +13,6 @@ from gaugebook.operators.ranking import top_per_group
 from gaugebook.operators.stations import sites
 from gaugebook.sources.archive import open_archive
 from gaugebook.sources.csv_files import save_csv
-from gaugebook.workspace import new_folder
 
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +39,9 @@ def country_distance_export(
 
     The export is in single precision, both in the coordinates that it starts from and in its distances.
     """
+    archive = open_archive(spark, data_dir)
     own = sites(
-        _of_country(open_archive(spark, data_dir).stations_as_text(), country)
+        _of_country(archive.stations_as_text(), country)
         .withColumn("written", F.struct(*PLACE))
         .withColumns({name: to_number(F.col(name)) for name in PLACE})
     ).select("country", "station_id", "written", *(F.col(name).cast("float") for name in PLACE))
@@ -55,7 +55,7 @@ def country_distance_export(
         "float(distance_km) AS distance_km",
     )
     distinct = top_per_group(pairs, ["distance_km"], ["id1", "id2"], 1).drop("rank")
-    return save_csv(distinct, output or new_folder(spark, "distances"), files, ["distance_km"])
+    return save_csv(distinct, archive.result_folder(output, "distances"), files, ["distance_km"])
 
 
 def closest_station_pairs(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:

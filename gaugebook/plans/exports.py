@@ -10,7 +10,7 @@ from gaugebook.sources.archive import open_archive
 from gaugebook.sources.csv_files import arrange_files, save_csv, write_csv
 from gaugebook.sources.store import save_table
 from gaugebook.sources.text_files import read_lines, write_lines
-from gaugebook.workspace import materialize, new_folder
+from gaugebook.workspace import materialize
 
 
 def country_temperature_export(
@@ -22,14 +22,14 @@ def country_temperature_export(
     """
     archive = open_archive(spark, data_dir)
     rows = matching.country_temperatures(archive.observations(), archive.stations_as_text(), country)
-    return save_csv(rows, output or new_folder(spark, "temperatures"), files)
+    return save_csv(rows, archive.result_folder(output, "temperatures"), files)
 
 
 def country_temperature_export_check(
     spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ"
 ) -> DataFrame:
     """Save a country's temperatures and verify the files: their rows, the years covered and their text lines."""
-    output = output or new_folder(spark, "temperatures")
+    output = open_archive(spark, data_dir).result_folder(output, "temperatures")
     saved = country_temperature_export(spark, data_dir, output, country, files=0)
     counts = saved.agg(F.count("*").alias("row_count"), F.count_distinct(F.year("obs_date")).alias("year_count"))
     return counts.withColumn("written_lines", read_lines(spark, output).agg(F.count("*")).scalar())
@@ -37,10 +37,10 @@ def country_temperature_export_check(
 
 def sorted_archive_export(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 0) -> DataFrame:
     """Export the core observations as CSV files in one global order, and return them numbered as they lie there."""
-    columns = [*READING_KEY, "obs_value"]
-    core = open_archive(spark, data_dir).observations().where(F.col("element").isin(*CORE_ELEMENTS)).select(*columns)
+    archive, columns = open_archive(spark, data_dir), [*READING_KEY, "obs_value"]
+    core = archive.observations().where(F.col("element").isin(*CORE_ELEMENTS)).select(*columns)
     ordered = materialize(arrange_files(core, files, columns))
-    write_csv(ordered, output or new_folder(spark, "sorted"))
+    write_csv(ordered, archive.result_folder(output, "sorted"))
     return number_as_stored(ordered, "row_no", F.spark_partition_id())
 
 
@@ -49,12 +49,12 @@ def observations_enriched(spark: SparkSession, data_dir: str, output: str | None
     archive = open_archive(spark, data_dir)
     readings = archive.observations().select(*READING_KEY, "obs_value", "quality_flag")
     rows = matching.enrich(readings, archive.stations(), archive.countries(), archive.states())
-    return save_table(rows, output or new_folder(spark, "enriched"))
+    return save_table(rows, archive.result_folder(output, "enriched"))
 
 
 def inventory_rebuild(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 0) -> DataFrame:
     """Write a new fixed-width inventory from what the archive really holds."""
     archive = open_archive(spark, data_dir)
     rows = materialize(inventory.rebuild(archive.observations(), archive.stations_as_text()))
-    write_lines(rows, output or new_folder(spark, "inventory"), files)
+    write_lines(rows, archive.result_folder(output, "inventory"), files)
     return rows

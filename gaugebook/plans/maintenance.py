@@ -24,7 +24,7 @@ from gaugebook.sources import store
 from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables, open_archive
 from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.storage import Folder
-from gaugebook.workspace import materialize, new_folder
+from gaugebook.workspace import materialize
 
 _CONVERTED = StructType(list(OBSERVATIONS)).add("obs_year", "integer")
 _COUNTRY_YEAR = ["country_code", "obs_year"]
@@ -39,7 +39,7 @@ def archive_partitioned_convert(
     only what it wrote itself if it has to run again, and a marker per source year lets a new run skip it.
     """
     delivery = Delivery(spark, data_dir)
-    table = Folder(spark, output or new_folder(spark, "by-observation-year"))
+    table = Folder(spark, delivery.result_folder(output, "by-observation-year"))
     table.make_folder("_converted")
     pending = [year for year in delivery.years() if not table.exists(f"_converted/{year}")]
     for start in range(0, len(pending), years_per_step):
@@ -56,7 +56,8 @@ def archive_import(spark: SparkSession, data_dir: str, output: str | None = None
 
     The metadata is replaced. Of the yearly files, only those that no earlier run has converted are read.
     """
-    delivery, tables = Delivery(spark, data_dir), Tables(spark, output or new_folder(spark, "tables"))
+    delivery = Delivery(spark, data_dir)
+    tables = Tables(spark, delivery.result_folder(output, "tables"))
 
     def load(name: str) -> None:
         if name in METADATA_FILES:
@@ -80,8 +81,9 @@ def year_file_reload(
 
     The new rows are the daily lines in ``reissue_dir``, by default ``data_dir``. A year without any stays as it is.
     """
-    output = output or new_folder(spark, "archive")
-    store.load_once(open_archive(spark, data_dir).observations(), output, "file_year")
+    archive = open_archive(spark, data_dir)
+    output = archive.result_folder(output, "archive")
+    store.load_once(archive.observations(), output, "file_year")
     reissued = parse_daily(open_archive(spark, reissue_dir or data_dir).daily_lines(years))
     store.overwrite_partitions(reissued, output, ["file_year"])
     return _element_totals(store.read_table(spark, output, OBSERVATIONS), "file_year")
@@ -90,23 +92,24 @@ def year_file_reload(
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, corrected and withdrawn readings into the stored archive; return the merged table.
 
-    Only years that lose or gain a row are rewritten. A reading may lie in a later year's file than its
-    date suggests, so those years are found by a scan of the key columns.
+    Only years that lose or gain a row are rewritten, so a run without new updates writes nothing. A reading may
+    lie in a later year's file than its date suggests, which is why those years are found by a scan.
     """
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "archive")
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "archive")
     stored = store.load_once(tables.observations(), output, "file_year")
     latest = materialize(revisions.latest_updates(tables.updates()))
-    years = _years(revisions.superseded_rows(stored, latest), "file_year")
-    years |= _years(revisions.added_rows(latest), "file_year")
-    merged = revisions.apply_updates(stored.where(F.col("file_year").isin(years)), latest)
-    store.replace_partitions(merged, output, "file_year", years)
+    years = _years(revisions.changed_rows(stored, latest), "file_year")
+    if years:
+        merged = revisions.apply_updates(stored.where(F.col("file_year").isin(years)), latest)
+        store.replace_partitions(merged, output, "file_year", years)
     return store.read_table(spark, output, OBSERVATIONS)
 
 
 def observation_revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every version of each updated reading with its period of validity, to explain past results."""
-    history = revisions.revision_history(Tables(spark, data_dir).updates())
-    return store.save_table(history, output or new_folder(spark, "revisions"))
+    tables = Tables(spark, data_dir)
+    return store.save_table(revisions.revision_history(tables.updates()), tables.result_folder(output, "revisions"))
 
 
 def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,7 +118,8 @@ def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str
     Only the country-years that an update touches are computed again. They are computed from their rows
     rather than adjusted by differences, so a repeated refresh can't count anything twice.
     """
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "rainfall-totals")
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "rainfall-totals")
     observations = tables.observations().where("element = 'PRCP'")
     stored = store.load_once(country_year_totals(observations), output, "obs_year")
     latest = materialize(revisions.latest_updates(tables.updates().where("element = 'PRCP'")))

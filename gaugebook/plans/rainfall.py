@@ -7,7 +7,6 @@ from gaugebook.operators import rainfall
 from gaugebook.operators.ranking import top_rows
 from gaugebook.sources.archive import open_archive
 from gaugebook.sources.csv_files import save_csv
-from gaugebook.workspace import new_folder
 
 
 def rainfall_by_country_year(
@@ -17,7 +16,7 @@ def rainfall_by_country_year(
     archive = open_archive(spark, data_dir)
     means = rainfall.named_country_year_means(archive.observations(), archive.stations(), archive.countries())
     order = [F.desc_nulls_last("average_rainfall"), "country_code", "country_name", "obs_year"]
-    return save_csv(means, output or new_folder(spark, "rainfall"), files, order)
+    return save_csv(means, archive.result_folder(output, "rainfall"), files, order)
 
 
 def wettest_country_years(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

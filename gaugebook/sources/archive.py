@@ -5,6 +5,7 @@ Both offer the same readers, so a batch job runs on either.
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from gaugebook.sources.fixed_width import CODE_LIST_LAYOUT, INVENTORY_LAYOUT, ST
 from gaugebook.sources.storage import Folder
 from gaugebook.sources.store import read_table
 from gaugebook.sources.text_files import no_rows, number_in_file_order, read_from_top, read_lines
+from gaugebook.workspace import new_folder
 
 # The file of a delivery that holds each metadata table.
 METADATA_FILES = {
@@ -48,6 +50,16 @@ class Archive(ABC):
     def observations(self) -> DataFrame:
         """The typed daily fields and ``file_year``."""
 
+    def result_folder(self, output: str | None, name: str) -> str:
+        """Where a job on this archive writes: in ``output``, unless that would overwrite its input, or a new folder."""
+        if not output:
+            return new_folder(self.spark, name)
+        own, target = (PurePosixPath(Folder(self.spark, path).uri) for path in (self.path, output))
+        inputs = [own / "daily", *(own / f"{table}.parquet" for table in TABLES)]
+        if own.is_relative_to(target) or any(target.is_relative_to(path) for path in inputs):
+            raise ValueError(f"the output {output} would overwrite the archive in {self.path}")
+        return output
+
     def first_daily_lines(self, year: int, count: int) -> DataFrame:
         """``line_no`` and ``line`` of a year's first lines that aren't blank."""
         lines = data_lines(self.daily_lines([year], numbered=True))
@@ -113,8 +125,8 @@ class Delivery(Archive):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._folder = Folder(spark, path)
-        if not self._folder.exists(""):
-            raise FileNotFoundError(f"no folder {path}")
+        if not (self._folder.exists("daily") or any(map(self.metadata_files, METADATA_FILES))):
+            raise FileNotFoundError(f"{path} has neither a folder daily nor a metadata file")
 
     def metadata_files(self, name: str) -> list[str]:
         return self._visible(f"*{METADATA_FILES[name]}")

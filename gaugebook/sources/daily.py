@@ -37,7 +37,9 @@ def validate_daily(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     fields = {field.name: to_type(_part(index), field.dataType.typeName()) for index, field in enumerate(DAILY_FIELDS)}
-    return data_lines(lines).withColumn("parts", F.split("line", ",", len(DAILY_FIELDS) + 1)).withColumns(fields)
+    # Behind a generator the line is split once. Otherwise each filter on a field would split it again.
+    parts = F.explode(F.array(F.split("line", ",", len(DAILY_FIELDS) + 1)))
+    return data_lines(lines).withColumn("parts", parts).withColumns(fields)
 
 
 def _part(index: int) -> Column:

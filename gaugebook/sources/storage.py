@@ -14,6 +14,11 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute location, with scheme and host."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     @property
     def uri_path(self) -> str:
         """The folder's absolute path as it is spelt in a URI, without scheme and host."""

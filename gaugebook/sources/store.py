@@ -15,6 +15,7 @@ COMPLETE = "_COMPLETE"
 _CHANGES = "_changes"
 _DROPPED = "_DROPPED"
 _READY = "_READY"
+_STARTED = "_STARTED"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,12 +29,18 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def load_once(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Open a table that is divided by ``column``, filling it with ``rows`` unless a load has been completed."""
+    """Open a table that is divided by ``column``, filling it with ``rows`` unless a load has been completed.
+
+    A load that stopped is done again. Data that came to the folder in any other way is left alone.
+    """
     table = Folder(rows.sparkSession, path)
     if table.exists(COMPLETE):
         finish_replacements(rows.sparkSession, path)
+    elif table.has_match("[^_.]*") and not table.exists(_STARTED):
+        raise FileExistsError(f"{path} holds data that no load has put there")
     else:
-        save_table(rows, path, [column])
+        table.mark(_STARTED)
+        overwrite_partitions(rows, path, [column])
         table.mark(COMPLETE)
     return read_table(rows.sparkSession, path, rows.schema)
 

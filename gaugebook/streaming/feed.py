@@ -12,7 +12,6 @@ from gaugebook.schemas import READING_KEY
 from gaugebook.sources.archive import Tables
 from gaugebook.streaming.runner import BATCH_BYTES, run_stream
 from gaugebook.streaming.upsert_table import UpsertTable
-from gaugebook.workspace import new_folder
 
 
 def stream_latest_readings(
@@ -26,9 +25,10 @@ def stream_latest_readings(
 
     The stream's state remembers withdrawals too, so an older update that arrives late revives nothing.
     """
-    output = output or new_folder(spark, "latest-readings")
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "latest-readings")
     columns = [*READING_KEY, "obs_value", "quality_flag", "update_id", "issued_at"]
-    updates = Tables(spark, data_dir).stream("observation_updates", batch_bytes)
+    updates = tables.stream("observation_updates", batch_bytes)
     latest = latest_updates(updates.select(*columns, "is_delete"))
     table = UpsertTable(spark, f"{output}/table", latest.schema, READING_KEY, deleted="is_delete")
     run_stream(spark, latest.writeStream.outputMode("update").foreachBatch(table.upsert), output, interval)
@@ -47,7 +47,8 @@ def stream_hourly_feed_audit(
     The ids seen in an hour are kept as bit masks. Resends thus vanish before the shuffle, and a busy hour
     is spread over as many state keys as it has masks.
     """
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "feed-audit")
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "feed-audit")
     hour_start = F.window("issued_at", "1 hour").start.alias("hour_start")
     updates = tables.stream("observation_updates", batch_bytes).select("*", hour_start)
     counted = {"update_count": None, "delete_count": F.col("is_delete"), "unknown_station_count": F.isnull("is_listed")}
@@ -74,8 +75,9 @@ def stream_station_sessions(
     Spark's session windows would need either a watermark, which drops late updates, or complete mode, which
     rewrites every session in every batch. Here a batch writes only the sessions that it changed.
     """
-    output = output or new_folder(spark, "sessions")
-    activity = slot_activity(Tables(spark, data_dir).stream("observation_updates", batch_bytes), gap_minutes)
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "sessions")
+    activity = slot_activity(tables.stream("observation_updates", batch_bytes), gap_minutes)
     slots = UpsertTable(spark, f"{output}/slots", activity.schema, [*SLOT, "id_word"])
 
     def sessions_changed_by(batch_id: int) -> DataFrame:

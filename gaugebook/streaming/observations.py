@@ -14,7 +14,6 @@ from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.store import read_table
 from gaugebook.streaming.runner import BATCH_BYTES, run_stream
 from gaugebook.streaming.upsert_table import UpsertTable
-from gaugebook.workspace import new_folder
 
 
 def stream_daily_ingest(
@@ -25,8 +24,9 @@ def stream_daily_ingest(
     interval: str | None = None,
 ) -> DataFrame:
     """Append raw daily lines to a typed table as they arrive. The file sink's log makes that exactly once."""
-    output = output or new_folder(spark, "ingest")
-    rows = parse_daily(Tables(spark, data_dir).stream("daily_lines", batch_bytes))
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "ingest")
+    rows = parse_daily(tables.stream("daily_lines", batch_bytes))
     run_stream(spark, rows.writeStream.format("parquet").option("path", f"{output}/table"), output, interval)
     return read_table(spark, f"{output}/table", rows.schema)
 
@@ -39,7 +39,8 @@ def stream_rainfall_by_country_year(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the mean rainfall per country and year current. Unlisted stations go under a null country."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "live-rainfall")
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "live-rainfall")
     readings = tables.stream("observations", batch_bytes).where("element = 'PRCP' AND obs_value IS NOT NULL")
     countries = listed_ids(tables.stations()).select("station_id", country_code())
     means = (
@@ -63,8 +64,9 @@ def stream_tmin_without_tmax(
 
     The state is two day masks per station and month, whatever the number of rows.
     """
-    output = output or new_folder(spark, "owed-maxima")
-    readings = Tables(spark, data_dir).stream("observations", batch_bytes)
+    tables = Tables(spark, data_dir)
+    output = tables.result_folder(output, "owed-maxima")
+    readings = tables.stream("observations", batch_bytes)
     months = unpaired_months(readings.where("station_id IS NOT NULL AND obs_date IS NOT NULL"))
     table = UpsertTable(spark, f"{output}/table", months.schema, ["station_id", "month_start"], deleted="unpaired = 0")
     run_stream(spark, months.writeStream.outputMode("update").foreachBatch(table.upsert), output, interval)

@@ -1,12 +1,14 @@
 """Starting a stream with the settings that all streaming jobs share."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugebook.session import fill_settings
+
 # How much input one micro-batch takes, so that a backlog is worked off in steps that can be restarted.
 BATCH_BYTES = 64 * 1024**3
 
@@ -26,7 +28,7 @@ _STARTING = threading.Lock()
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> None:
     """Run a stream until it has caught up or, with an ``interval`` such as ``5 minutes``, until it is stopped."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _defaults(spark, _STATE_ON_DISK):
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -35,13 +37,12 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, inter
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session these settings. A stream copies them when it starts."""
+    with _STARTING:
+        lent = fill_settings(spark, _STATE_ON_DISK)
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

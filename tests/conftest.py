@@ -37,7 +37,10 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    """An archive without any rows, in both layouts."""
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "daily").mkdir()
+    return write_tables(folder)
 
 
 @pytest.fixture

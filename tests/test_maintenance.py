@@ -9,7 +9,7 @@ from gaugebook.plans import audits, maintenance
 from gaugebook.sources.storage import Folder
 from gaugebook.streaming.observations import stream_tmin_without_tmax
 from tests import awkward
-from tests.builders import part_files, reading, update, write_delivery, write_parquet, write_tables
+from tests.builders import part_files, reading, update, write_delivery, write_files, write_parquet, write_tables
 from tests.comparing import assert_meets_definition, rows_of, sql_rows
 
 CONVERTED_TOTALS = """
@@ -62,7 +62,19 @@ def test_a_second_run_changes_nothing_and_leaves_other_years_alone(spark, small_
     assert part_files(untouched) == files
 
 
-@pytest.mark.parametrize("method, call_no", [("mark", 1), ("mark", 3), *(("move", number) for number in range(1, 6))])
+def test_a_folder_with_other_data_is_not_taken_for_a_table(spark, small_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        maintenance.year_file_reload(spark, small_dir, write_files(tmp_path / "taken", {"notes.txt": ["keep"]}))
+
+
+def test_updates_that_are_already_applied_rewrite_nothing(spark, awkward_dir, tmp_path):
+    maintenance.archive_upsert(spark, awkward_dir, str(tmp_path))
+    files = part_files(tmp_path)
+    maintenance.archive_upsert(spark, awkward_dir, str(tmp_path))
+    assert part_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("method, call_no", [("mark", 2), ("mark", 4), *(("move", number) for number in range(1, 6))])
 def test_upsert_recovers_from_a_stop(spark, small_dir, tmp_path, monkeypatch, method, call_no):
     job, arguments = maintenance.archive_upsert, (spark, small_dir, str(tmp_path / "table"))
     run_with_stop(monkeypatch, method, call_no, job, *arguments)

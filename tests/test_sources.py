@@ -27,8 +27,15 @@ def awkward_files(tmp_path_factory) -> str:
 def test_archive_layout_is_recognised(spark, awkward_dir, awkward_files, tmp_path):
     assert isinstance(open_archive(spark, awkward_dir), Tables)
     assert isinstance(open_archive(spark, awkward_files), Delivery)
-    with pytest.raises(FileNotFoundError):
-        open_archive(spark, str(tmp_path / "absent"))
+    for not_an_archive in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError):
+            open_archive(spark, str(not_an_archive))
+
+
+@pytest.mark.parametrize("output", [".", "in", "in/../in/", "in/observations.parquet", "in/daily/results"])
+def test_a_job_refuses_to_write_over_its_archive(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="overwrite"):
+        catalog.state_station_counts(spark, write_tables(tmp_path / "in"), f"{tmp_path.as_uri()}/{output}")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
