@@ -5,7 +5,7 @@ A limit never changes a result. Each can be set per session under its key.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,11 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.key, str(self.default)))
 
 
+def full_task_count(spark: SparkSession) -> int:
+    """The tasks for a step whose work its shuffled bytes don't reflect, so that adaptive execution would merge them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 # Measured bytes up to which a lookup table is sent to every executor.
 BROADCAST_BYTES = Limit("spark.gaugebook.broadcastBytes", 64 * 1024 * 1024)
 

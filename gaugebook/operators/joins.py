@@ -105,10 +105,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     tilings, split_keys = materialize_with_total(tilings, F.count("*"))
     if not split_keys:
         return left.join(right, keys, how)
-    spark = left.sparkSession
     tile = [*keys, "_left", "_right"]
-    # A fixed task count, because adaptive execution would merge tiles by the size of their small input.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -116,7 +113,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str,
             .join(F.broadcast(tilings), "_key", "left")
             .fillna(1, [own, other])
             .select(*rows.columns, F.pmod("_salt", own).alias(own), _each_shard(F.col(other)).alias(other))
-            .repartition(tasks, *tile)
+            .repartition(limits.full_task_count(rows.sparkSession), *tile)
         )
 
     joined = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left").hint("merge"), tile, how)

@@ -7,6 +7,8 @@ a full reading key are ignored, and a resent update changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.functions.dates import month_start
+from gaugebook.functions.masks import day_bit, has_day, mask_of
 from gaugebook.operators.joins import lookup
 from gaugebook.operators.ranking import number_in_sequence
 from gaugebook.schemas import READING_KEY
@@ -30,12 +32,12 @@ def added_rows(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_delete").withColumn("file_year", F.year("obs_date"))
 
 
-def changed_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
-    """The distinct rows that winning updates remove or add. An update that is already applied gives none."""
-    columns = observations.columns
-    removed = lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi").selectExpr(*columns, "-1 AS gain")
-    changes = removed.union(added_rows(latest).selectExpr(*columns, "1"))
-    return changes.groupBy(*columns).agg(F.sum("gain").alias("gain")).where("gain != 0").drop("gain")
+def changed_years(observations: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each ``file_year`` that loses or gains a row. A reading may lie in a later file than its date suggests."""
+    month = ["station_id", "element", "month_start"]
+    held = observations.select("*", month_start()).groupBy("file_year", *month).agg(mask_of(day_bit()).alias("days"))
+    losing = held.join(latest.select(*READING_KEY, month_start()), month).where(has_day(F.col("days")))
+    return losing.select("file_year").union(added_rows(latest).select("file_year")).distinct()
 
 
 def apply_updates(observations: DataFrame, latest: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook import limits
 from gaugebook.operators import inventory, matching
 from gaugebook.operators.ranking import number_as_stored
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY
@@ -36,10 +37,13 @@ def country_temperature_export_check(
 
 
 def sorted_archive_export(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 0) -> DataFrame:
-    """Export the core observations as CSV files in one global order, and return them numbered as they lie there."""
+    """Export the core observations as CSV files in one global order, and return them numbered as they lie there.
+
+    Without a number of ``files``, there is one for each shuffle partition of the session.
+    """
     archive, columns = open_archive(spark, data_dir), [*READING_KEY, "obs_value"]
     core = archive.observations().where(F.col("element").isin(*CORE_ELEMENTS)).select(*columns)
-    ordered = materialize(arrange_files(core, files, columns))
+    ordered = materialize(arrange_files(core, files or limits.full_task_count(spark), columns))
     write_csv(ordered, archive.result_folder(output, "sorted"))
     return number_as_stored(ordered, "row_no", F.spark_partition_id())
 

@@ -24,7 +24,7 @@ from gaugebook.sources import store
 from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables, open_archive
 from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.storage import Folder
-from gaugebook.workspace import materialize
+from gaugebook.workspace import materialize, materialize_with_total
 
 _CONVERTED = StructType(list(OBSERVATIONS)).add("obs_year", "integer")
 _COUNTRY_YEAR = ["country_code", "obs_year"]
@@ -92,17 +92,17 @@ def year_file_reload(
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, corrected and withdrawn readings into the stored archive; return the merged table.
 
-    Only years that lose or gain a row are rewritten, so a run without new updates writes nothing. A reading may
-    lie in a later year's file than its date suggests, which is why those years are found by a scan.
+    Only the years that lose or gain a row through a new update are rewritten.
     """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "archive")
     stored = store.load_once(tables.observations(), output, "file_year")
-    latest = materialize(revisions.latest_updates(tables.updates()))
-    years = _years(revisions.changed_rows(stored, latest), "file_year")
-    if years:
-        merged = revisions.apply_updates(stored.where(F.col("file_year").isin(years)), latest)
+    news, news_count = _new_winners(tables.updates(), output)
+    if news_count:
+        years = _years(revisions.changed_years(stored, news), "file_year")
+        merged = revisions.apply_updates(stored.where(F.col("file_year").isin(years)), news)
         store.replace_partitions(merged, output, "file_year", years)
+        store.record_applied(news, output)
     return store.read_table(spark, output, OBSERVATIONS)
 
 
@@ -115,26 +115,36 @@ def observation_revision_history(spark: SparkSession, data_dir: str, output: str
 def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring stored rainfall totals per country and year up to date with the updates; return the stored totals.
 
-    Only the country-years that an update touches are computed again. They are computed from their rows
-    rather than adjusted by differences, so a repeated refresh can't count anything twice.
+    Only the country-years that a new update touches are computed again. They are computed from their rows
+    rather than adjusted by differences, so a refresh that is repeated after a stop can't count anything twice.
     """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "rainfall-totals")
-    observations = tables.observations().where("element = 'PRCP'")
+    observations, updates = (rows.where("element = 'PRCP'") for rows in (tables.observations(), tables.updates()))
     stored = store.load_once(country_year_totals(observations), output, "obs_year")
-    latest = materialize(revisions.latest_updates(tables.updates().where("element = 'PRCP'")))
-    touched = materialize(latest.select(country_code(), obs_year()).distinct())
-    years = _years(touched, "obs_year")
-    if years:
+    news, news_count = _new_winners(updates, output)
+    if news_count:
+        touched = materialize(news.select(country_code(), obs_year()).distinct())
+        years = _years(touched, "obs_year")
         in_span = F.expr(f"obs_date BETWEEN make_date({min(years)}, 1, 1) AND make_date({max(years)}, 12, 31)")
-        candidates = observations.where(in_span).select("*", country_code(), obs_year())
-        affected = lookup(candidates, touched, _COUNTRY_YEAR, "semi").drop(*_COUNTRY_YEAR)
-        fresh = country_year_totals(revisions.apply_updates(affected, latest))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            candidates = rows.where(in_span).select("*", country_code(), obs_year())
+            return lookup(candidates, touched, _COUNTRY_YEAR, "semi").drop(*_COUNTRY_YEAR)
+
+        corrected = revisions.apply_updates(affected(observations), revisions.latest_updates(affected(updates)))
         unchanged = stored.where(F.col("obs_year").isin(years)).join(touched, _COUNTRY_YEAR, "anti")
-        store.replace_partitions(unchanged.unionByName(fresh).repartition("obs_year"), output, "obs_year", years)
+        refreshed = unchanged.unionByName(country_year_totals(corrected))
+        store.replace_partitions(refreshed.repartition("obs_year"), output, "obs_year", years)
+        store.record_applied(news, output)
     return store.read_table(spark, output, stored.schema)
 
 
+def _new_winners(updates: DataFrame, table: str) -> tuple[DataFrame, int]:
+    """The winning updates that a table does not reflect yet, and their number."""
+    return materialize_with_total(store.not_yet_applied(revisions.latest_updates(updates), table), F.count("*"))
+
+
 def _years(rows: DataFrame, column: str) -> set[int]:
     return {year for (year,) in rows.select(column).distinct().collect()}
 

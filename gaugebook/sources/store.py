@@ -12,6 +12,7 @@ from gaugebook.sources.storage import Folder
 # Marks a table or partition whose files are all written.
 COMPLETE = "_COMPLETE"
 
+_APPLIED = "_applied/ids"
 _CHANGES = "_changes"
 _DROPPED = "_DROPPED"
 _READY = "_READY"
@@ -80,3 +81,16 @@ def finish_replacements(spark: SparkSession, path: str) -> None:
             if table.exists(partition):
                 table.move(partition, f"{change}/old/{partition}")
             table.move(staged, f"{change}/dropped/{partition}" if table.exists(f"{staged}/{_DROPPED}") else partition)
+
+
+def not_yet_applied(updates: DataFrame, path: str) -> DataFrame:
+    """The updates that have not been recorded for a table."""
+    if not Folder(updates.sparkSession, path).exists(_APPLIED):
+        return updates
+    applied = read_table(updates.sparkSession, f"{path}/{_APPLIED}", updates.select("update_id").schema)
+    return updates.join(applied, "update_id", "anti")
+
+
+def record_applied(updates: DataFrame, path: str) -> None:
+    """Note updates once the table reflects them. After a stop before that, they are simply applied again."""
+    updates.select("update_id").hint("rebalance").write.mode("append").parquet(f"{path}/{_APPLIED}")

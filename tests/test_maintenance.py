@@ -85,10 +85,19 @@ def test_upsert_recovers_from_a_stop(spark, small_dir, tmp_path, monkeypatch, me
 def test_further_updates_reach_the_stored_table(spark, small_dir, tmp_path, job):
     job(spark, small_dir, str(tmp_path / "table"))
     revived = update(3, 60, "AA1", date(2019, 1, 1), "PRCP", 20)
-    write_parquet(tmp_path / "in/observation_updates.parquet", "observation_updates", [*UPDATES, revived])
+    outdated = update(4, -60, "AA1", date(2020, 1, 1), "PRCP", 40)
+    beside_an_earlier_one = update(5, 60, "AA1", date(2020, 1, 2), "PRCP", 50)
+    log = [*UPDATES, revived, outdated, beside_an_earlier_one]
+    write_parquet(tmp_path / "in/observation_updates.parquet", "observation_updates", log)
     assert_meets_definition(job, job(spark, small_dir, str(tmp_path / "table")), small_dir)
 
 
+def test_withdrawing_an_absent_reading_changes_nothing(spark, tmp_path):
+    absent = update(1, 0, "ZZ1", date(2019, 1, 1), "PRCP", None, is_delete=True)
+    folder = write_tables(tmp_path, observations=OBSERVATIONS, observation_updates=[absent])
+    assert_meets_definition(maintenance.archive_upsert, maintenance.archive_upsert(spark, folder), folder)
+
+
 def test_conversion_resumes_without_redoing_finished_years(spark, awkward_dir, tmp_path, monkeypatch):
     table = tmp_path / "table"
     arguments = spark, write_delivery(tmp_path / "in", awkward.tables()), str(table), 1
