@@ -14,9 +14,20 @@ from gaugebook.operators.daily_values import (
     value_of,
 )
 from gaugebook.operators.ranking import top_per_group
+from gaugebook.operators.runs import runs_of_days
 from gaugebook.operators.stations import listed_ids
 from gaugebook.schemas import CORE_ELEMENTS, TEMPERATURES
 
+# The day counts of the WMO's climate indices, with their limits in tenths of a degree or of a millimetre.
+_INDICES = {
+    "summer_days": ("TMAX", "> 250"),
+    "ice_days": ("TMAX", "< 0"),
+    "tropical_nights": ("TMIN", "> 200"),
+    "frost_days": ("TMIN", "< 0"),
+    "wet_days": ("PRCP", ">= 10"),
+    "heavy_rain_days": ("PRCP", ">= 100"),
+}
+
 
 def monthly_summary(observations: DataFrame) -> DataFrame:
     """Mean temperatures and total rainfall per station and month, with the number of days behind each."""
@@ -82,6 +93,52 @@ def monthly_anomalies(observations: DataFrame, min_days: int, min_years: int) ->
     )
 
 
+def area_weighted_anomalies(anomalies: DataFrame, sites: DataFrame, cell_degrees: int) -> DataFrame:
+    """Each month's mean of ``monthly_anomalies`` over grid cells, weighted by area, per hemisphere and worldwide."""
+    if 90 % cell_degrees:
+        raise ValueError("the cells must fit evenly between the equator and the poles")
+    # The north pole belongs to the cell below it, and 180° east is 180° west.
+    south = F.least(F.floor(F.col("latitude") / cell_degrees) * cell_degrees, F.lit(90 - cell_degrees))
+    west = F.pmod(F.floor(F.col("longitude") / cell_degrees) * cell_degrees, F.lit(360))
+    area = F.cos(F.radians(F.col("south") + cell_degrees / 2))
+    return (
+        anomalies.join(sites.select("station_id", south.alias("south"), west.alias("west")), "station_id")
+        .groupBy("month_start", "south", "west")
+        .agg(F.count("*").alias("stations"), F.avg("anomaly").alias("anomaly"))
+        .withColumn("zone", F.expr("explode(array('world', IF(south < 0, 'south', 'north')))"))
+        .groupBy("month_start", "zone")
+        .agg(
+            F.sum("stations").alias("station_count"),
+            F.count("*").alias("cell_count"),
+            (F.sum(area * F.col("anomaly")) / F.sum(area)).alias("anomaly"),
+        )
+    )
+
+
+def yearly_indices(observations: DataFrame) -> DataFrame:
+    """Per station and year, the days measured of each element and the days of each index; null if none was measured."""
+    elements = list(dict.fromkeys(element for element, _ in _INDICES.values()))
+    measured = (F.count(value_of(element)).alias(f"{element.lower()}_days") for element in elements)
+    indices = (
+        F.expr(f"sum(int(value {limit})) FILTER (WHERE element = '{element}')").alias(name)
+        for name, (element, limit) in _INDICES.items()
+    )
+    return daily_values(observations, elements).groupBy("station_id", obs_year()).agg(*measured, *indices)
+
+
+def heat_waves(observations: DataFrame, percentile: int, min_days: int, min_history: int) -> DataFrame:
+    """The runs of dates with a TMAX above the station's percentile for that month of the year."""
+    same_month = Window.partitionBy("station_id", F.month("obs_date")).orderBy("value")
+    history = F.count("*").over(same_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    hot_days = (
+        daily_series(observations, "TMAX")
+        .withColumns({"cooler_days": F.rank().over(same_month) - 1, "history": history})
+        .where(f"history >= {min_history} AND cooler_days * 100 >= history * {percentile}")
+    )
+    waves = runs_of_days(hot_days, F.max("value").alias("peak_tmax")).where(F.col("days") >= min_days)
+    return waves.withColumnsRenamed({"first_date": "wave_start", "last_date": "wave_end", "days": "hot_days"})
+
+
 def country_records(observations: DataFrame) -> DataFrame:
     """The most extreme daily value per country and core element; ties go to the earliest, then the least id."""
     # Value and date as one number that sorts like the pair, which lets Spark aggregate by hashing.

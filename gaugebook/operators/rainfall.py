@@ -7,6 +7,7 @@ from gaugebook.functions.dates import obs_year, year_text
 from gaugebook.functions.text import country_code
 from gaugebook.operators.daily_values import complete_readings, daily_series, daily_values
 from gaugebook.operators.ranking import top_per_group
+from gaugebook.operators.runs import runs_of_days
 from gaugebook.operators.stations import listed_ids
 
 
@@ -61,24 +62,11 @@ def screened_ranking(observations: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def runs_of_days(days: DataFrame) -> DataFrame:
-    """Add ``run``, which is equal for exactly those rows of a station that lie on consecutive dates."""
-    position = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
-    return days.withColumn("run", F.date_sub("obs_date", position))
-
-
 def longest_dry_spells(observations: DataFrame) -> DataFrame:
     """Each station's longest run of dates with a daily PRCP of 0, the earliest on ties."""
-    spells = (
-        runs_of_days(daily_series(observations, "PRCP").where("value = 0"))
-        .groupBy("station_id", "run")
-        .agg(
-            F.min("obs_date").alias("spell_start"),
-            F.max("obs_date").alias("spell_end"),
-            F.count("*").cast("int").alias("dry_days"),
-        )
-    )
-    return top_per_group(spells, ["station_id"], [F.desc("dry_days"), "spell_start"], 1).drop("run", "rank")
+    spells = runs_of_days(daily_series(observations, "PRCP").where("value = 0"))
+    longest = top_per_group(spells, ["station_id"], [F.desc("days"), "first_date"], 1)
+    return longest.selectExpr("station_id", "first_date AS spell_start", "last_date AS spell_end", "days AS dry_days")
 
 
 def wettest_periods(observations: DataFrame, days: int) -> DataFrame:

@@ -40,6 +40,33 @@ def monthly_temperature_anomalies(
     return climate.monthly_anomalies(open_archive(spark, data_dir).observations(), min_days, min_years)
 
 
+def world_temperature_anomaly(
+    spark: SparkSession, data_dir: str, cell_degrees: int = 5, min_days: int = 10, min_years: int = 2
+) -> DataFrame:
+    """Build the monthly series of maximum-temperature anomalies for each hemisphere and for the world.
+
+    Stations are averaged per grid cell and cells by their area, so a dense network counts no more than a sparse one.
+    """
+    archive = open_archive(spark, data_dir)
+    anomalies = climate.monthly_anomalies(archive.observations(), min_days, min_years)
+    return climate.area_weighted_anomalies(anomalies, sites(archive.stations()), cell_degrees)
+
+
+def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each station's summer, ice, frost, wet and heavy-rain days and its tropical nights per year."""
+    return climate.yearly_indices(open_archive(spark, data_dir).observations())
+
+
+def heat_waves(
+    spark: SparkSession, data_dir: str, percentile: int = 90, min_days: int = 3, min_history: int = 60
+) -> DataFrame:
+    """List the spells of days that were unusually hot for their station and time of year.
+
+    A month of the year has a percentile once the station has ``min_history`` daily values in it.
+    """
+    return climate.heat_waves(open_archive(spark, data_dir).observations(), percentile, min_days, min_history)
+
+
 def country_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's record for every core element, with the station and day that set it."""
     return climate.country_records(open_archive(spark, data_dir).observations())
