@@ -43,3 +43,6 @@ NARROW_VALUES = Limit("spark.gaugebook.narrowValues", 100_000)
 
 # Bytes of a gzip file whose lines are parsed by the same task that inflates it.
 GZIP_BYTES = Limit("spark.gaugebook.gzipBytes", 16 * 1024 * 1024)
+
+# Source bytes of a year that are stored in the order they came in. A larger year is clustered by station.
+YEAR_BYTES = Limit("spark.gaugebook.yearBytes", 128 * 1024 * 1024)

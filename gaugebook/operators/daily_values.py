@@ -38,7 +38,7 @@ def greatest_per_day(value: str, flip: str = "0") -> Column:
 def station_months(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
     """One row per station, element and ``month_start``, with ``days``: 31 daily values, null where missing.
 
-    A month is packed before the shuffle, which then moves about a thirtieth of the rows.
+    A month is packed before the shuffle. Where a task sees whole months, that moves a thirtieth of the rows.
     """
     return (
         usable_readings(observations, elements)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.workspace import materialize
+
 
 def with_running_rows(histograms: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``rows_so_far``, which counts the group's rows up to and including these, and its ``all_rows``."""
@@ -17,6 +19,22 @@ def with_running_rows(histograms: DataFrame, keys: Sequence[str], order: Sequenc
     return histograms.withColumns({"rows_so_far": F.sum("rows").over(so_far), "all_rows": F.sum("rows").over(whole)})
 
 
+def with_running_rows_in_bands(histograms: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``with_running_rows`` for groups with any number of 32-bit values. Keys and values must not be null.
+
+    Bands of 65,536 values are put in order apart, and so are the bands of a group, so no window is larger than that.
+    """
+    band = [*keys, "_band"]
+    banded = materialize(histograms).withColumn("_band", F.shiftright(value, 16))
+    bands = with_running_rows(banded.groupBy(*band).agg(F.sum("rows").alias("rows")), keys, ["_band"])
+    return (
+        with_running_rows(banded, band, [value])
+        .drop("all_rows")
+        .join(bands.selectExpr(*band, "rows_so_far - rows AS _before", "all_rows"), band)
+        .selectExpr(*histograms.columns, "_before + rows_so_far AS rows_so_far", "all_rows")
+    )
+
+
 def value_at(value: str, rank: Column) -> Column:
     """Aggregate a group from ``with_running_rows`` to its value at a rank from 1, or at the next whole rank."""
     return F.min(F.when(F.col("rows_so_far") >= rank, F.col(value)))

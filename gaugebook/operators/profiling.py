@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.text import country_code
-from gaugebook.operators.histograms import value_at, with_running_rows
+from gaugebook.operators.histograms import value_at, with_running_rows, with_running_rows_in_bands
 from gaugebook.operators.joins import lookup
 from gaugebook.schemas import CORE_ELEMENTS
 
 # 2^14 registers give a distinct count a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
-# A sample shuffles about one row in this many.
+# A sample shuffles at most about one row in this many, and cuts a group into at least so many buckets.
 _BUCKETS_PER_DRAW = 16
+_MIN_BUCKETS = 16_000
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
@@ -48,7 +49,7 @@ def value_quantiles(observations: DataFrame, percents: Sequence[int]) -> DataFra
         .agg(F.count("*").alias("rows"))
     )
     quantiles = (value_at("obs_value", F.col("all_rows") * share / 100).alias(f"p{share:02d}") for share in percents)
-    ranked = with_running_rows(histograms, group, ["obs_value"])
+    ranked = with_running_rows_in_bands(histograms, group, "obs_value")
     return ranked.groupBy(*group).agg(F.sum("rows").alias("value_count"), *quantiles)
 
 
@@ -68,7 +69,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     """
     bucket = [*keys, "_bucket"]
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns))
-    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(max(size, 1) * _BUCKETS_PER_DRAW)))
+    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(max(size * _BUCKETS_PER_DRAW, _MIN_BUCKETS))))
 
     def draws_before(position: Column) -> Column:
         start = F.pmod(F.xxhash64(F.lit(seed), *keys), "_group_rows")

@@ -26,12 +26,13 @@ def inventory_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a metadata load: the lines of each of the four sources, and the stations without a WMO id."""
     archive = open_archive(spark, data_dir)
+    listed = archive.stations()
     sources = {
-        "station_rows": archive.stations(),
+        "station_rows": listed,
         "country_rows": archive.countries(),
         "state_rows": archive.states(),
         "inventory_rows": archive.inventory(),
-        "stations_without_wmo_id": archive.stations().where("wmo_id = ''"),
+        "stations_without_wmo_id": listed.where("wmo_id = ''"),
     }
     tags = reduce(DataFrame.union, (rows.select(F.lit(name).alias("source")) for name, rows in sources.items()))
     return tags.agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))

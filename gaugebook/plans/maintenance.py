@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugebook import limits
 from gaugebook.concurrency import side_by_side
 from gaugebook.functions.dates import obs_year
 from gaugebook.functions.text import country_code
@@ -28,6 +29,7 @@ from gaugebook.workspace import materialize, materialize_with_total
 
 _CONVERTED = StructType(list(OBSERVATIONS)).add("obs_year", "integer")
 _COUNTRY_YEAR = ["country_code", "obs_year"]
+_YEARS = ["obs_year", "file_year"]
 
 
 def archive_partitioned_convert(
@@ -45,7 +47,8 @@ def archive_partitioned_convert(
     for start in range(0, len(pending), years_per_step):
         years = pending[start : start + years_per_step]
         rows = delivery.observations(years).select("*", obs_year())
-        store.overwrite_partitions(rows, table.path, ["obs_year", "file_year"])
+        buckets = max(map(delivery.stored_bytes, years)) // limits.YEAR_BYTES.of(rows) + 1
+        store.overwrite_partitions(_clustered_by_station(rows, buckets) if buckets > 1 else rows, table.path, _YEARS)
         for year in years:
             table.mark(f"_converted/{year}")
     return _element_totals(store.read_table(spark, table.path, _CONVERTED), "obs_year")
@@ -140,6 +143,17 @@ def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str
     return store.read_table(spark, output, stored.schema)
 
 
+def _clustered_by_station(rows: DataFrame, buckets: int) -> DataFrame:
+    """Bring each station's year together, in order of element, station and date.
+
+    A delivery is in date order, so a task that reads a large one sees each station once and can combine nothing.
+    In this layout later jobs reduce whole months before they shuffle, and skip the elements that they don't read.
+    """
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("station_id"), F.lit(buckets)))
+    balanced = bucketed.hint("rebalance", *_YEARS, "bucket").drop("bucket")
+    return balanced.sortWithinPartitions(*_YEARS, "element", "station_id", "obs_date")
+
+
 def _new_winners(updates: DataFrame, table: str) -> tuple[DataFrame, int]:
     """The winning updates that a table does not reflect yet, and their number."""
     return materialize_with_total(store.not_yet_applied(revisions.latest_updates(updates), table), F.count("*"))

@@ -4,9 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Tracing every column to its line of Python, and a class loader per session, both slow down each planned query.
 _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

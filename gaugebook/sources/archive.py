@@ -127,12 +127,13 @@ class Delivery(Archive):
         self._folder = Folder(spark, path)
         if not (self._folder.exists("daily") or any(map(self.metadata_files, METADATA_FILES))):
             raise FileNotFoundError(f"{path} has neither a folder daily nor a metadata file")
+        self._all_year_files = self._visible(_YEAR_FILES)
 
     def metadata_files(self, name: str) -> list[str]:
         return self._visible(f"*{METADATA_FILES[name]}")
 
     def year_files(self, years: Collection[int] | None = None) -> list[str]:
-        return [name for name in self._visible(_YEAR_FILES) if years is None or _year_of(name) in years]
+        return [name for name in self._all_year_files if years is None or _year_of(name) in years]
 
     def files(self) -> list[str]:
         return [file for name in METADATA_FILES for file in self.metadata_files(name)] + self.year_files()
@@ -140,6 +141,9 @@ class Delivery(Archive):
     def years(self) -> list[int]:
         return sorted({_year_of(name) for name in self.year_files()})
 
+    def stored_bytes(self, year: int) -> int:
+        return sum(map(self._folder.size, self.year_files([year])))
+
     def metadata_lines(self, name: str) -> DataFrame:
         files = self.metadata_files(name)
         return number_in_file_order(self._read(files)) if files else no_rows(self.spark, LINES)

@@ -75,6 +75,7 @@ def low_limits(configure) -> None:
             limits.CROWD_PLACES.key: 2,
             limits.NARROW_VALUES.key: 100,
             limits.GZIP_BYTES.key: 0,
+            limits.YEAR_BYTES.key: 50,
         }
     )
 

@@ -55,6 +55,22 @@ def test_result(request, results, archive, name):
     assert_same_table(results[archive, name].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "name, parameters, default_sql, changed_sql",
+    [
+        ("closest_station_pairs", {"count": 1200}, "LIMIT 100", "LIMIT 1200"),
+        ("country_pair_distances", {"country": "US"}, "'NZ%'", "'US%'"),
+        ("nearest_stations", {"count": 1}, "rank <= 5", "rank <= 1"),
+        ("reporting_gaps", {"min_days": 1}, ">= 7", ">= 1"),
+        ("station_pairs_within_radius", {"radius_km": 0}, "<= 10", "<= 0"),
+        ("station_pairs_within_radius", {"radius_km": 3000}, "<= 10", "<= 3000"),
+    ],
+)
+def test_with_other_parameters(spark, sample_dir, name, parameters, default_sql, changed_sql):
+    expected = run_sql(definition_of(JOBS[name]).replace(default_sql, changed_sql), sample_dir)
+    assert_same_table(JOBS[name](spark, sample_dir, **parameters).toArrow(), expected)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_the_plans_for_large_data(spark, awkward_dir, low_limits, name):
     assert_meets_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)

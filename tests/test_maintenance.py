@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.plans import audits, maintenance
@@ -108,6 +109,16 @@ def test_conversion_resumes_without_redoing_finished_years(spark, awkward_dir, t
     assert finished and sorted(table.glob("*/file_year=2014/part-*")) == finished
 
 
+def test_large_years_are_stored_by_station(spark, awkward_dir, tmp_path, low_limits):
+    delivery, table = write_delivery(tmp_path / "in", awkward.tables()), tmp_path / "table"
+    totals = maintenance.archive_partitioned_convert(spark, delivery, str(table))
+    assert rows_of(totals) == sql_rows(CONVERTED_TOTALS, awkward_dir)
+    files = [pq.ParquetFile(file).read().to_pandas() for file in part_files(table / "obs_year=2021/file_year=2021")]
+    stations = [station for rows in files for station in set(rows.station_id)]
+    assert len(files) > 1 and len(stations) == len(set(stations))
+    assert all(rows.element.dropna().is_monotonic_increasing for rows in files)
+
+
 def test_an_imported_delivery_gives_the_same_answers_as_its_files(spark, tmp_path):
     files, tables = write_delivery(tmp_path / "in", awkward.tables()), str(tmp_path / "tables")
     counts = dict(rows_of(maintenance.archive_import(spark, files, tables)))

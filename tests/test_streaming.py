@@ -1,5 +1,8 @@
 """Streams give their defined result however the rows arrive, and wherever a run is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -40,6 +43,28 @@ def test_shuffled_arrivals_with_a_restart_and_a_replayed_batch(spark, tmp_path,
     assert_meets_definition(job, job(spark, str(source), str(output), batch_bytes=1), source)
 
 
+def test_with_an_interval_a_stream_takes_in_rows_until_it_is_stopped(spark, tmp_path):
+    def arrive(name: str) -> None:
+        write_parquet(tmp_path / name, "daily_lines", [{"file_year": 2021, "line": name}])
+        (tmp_path / name).rename(tmp_path / "in/daily_lines.parquet" / name)
+
+    (tmp_path / "in/daily_lines.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(observations.stream_daily_ingest, spark, str(tmp_path / "in"), interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for name in ("first", "second"):
+                    arrive(name)
+                    query.processAllAvailable()
+                # The first call can return on a look at the folder from just before the arrival.
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(running.result().select("station_id")) == [("first",), ("second",)]
+
+
 def test_upsert_table_survives_replays_and_compaction(spark, tmp_path):
     schema = StructType().add("key", "string").add("value", "integer")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], deleted="value < 0", max_batches=2)
