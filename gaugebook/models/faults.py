@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gaugebook.functions.dates import month_start
 from gaugebook.models.fitting import LinearScore, is_held_out
 from gaugebook.operators.daily_values import complete_readings, station_months
-from gaugebook.operators.joins import lookup
 from gaugebook.schemas import READING_KEY, TEMPERATURES
 from gaugebook.workspace import materialize
 
@@ -63,7 +62,9 @@ def _described_cases(observations: DataFrame) -> DataFrame:
     def departure(expected: Column) -> Column:
         return F.least(F.zeroifnull(F.abs(F.col("obs_value") - expected) / 10), F.lit(_MAX_DEGREES))
 
-    return lookup(cases, trusted, ["station_id", "element", "month_start"]).withColumns(
+    # Both sides grow with the archive, and a busy station is already reduced to its distinct values.
+    in_context = cases.join(materialize(trusted).hint("merge"), ["station_id", "element", "month_start"], "left")
+    return in_context.withColumns(
         {
             "from_month": departure(month_mean),
             "from_adjacent": departure(adjacent_mean),
