@@ -3,27 +3,32 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from gaugebook.jobs import JOBS
 from gaugebook.session import build_session
 from gaugebook.sources.store import save_table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "gaugebook",
+    description: str = "Spark jobs for a daily weather archive.",
+) -> None:
+    options = vars(_parser(jobs, program, description).parse_args(arguments))
     job, show, vertical, save = (options.pop(name) for name in ("job", "show", "vertical", "save"))
-    result = JOBS[job](build_session(), **options)
+    result = jobs[job](build_session(), **options)
     if save:
         result = save_table(result, save)
     if show:
         result.show(show, truncate=False, vertical=vertical)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugebook", description="Spark jobs for a daily weather archive.")
+def _parser(jobs: Mapping[str, Callable], program: str, summary: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser

@@ -21,10 +21,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Each pass merges every node into the least one that any block connects it with. Only links between
     different merged nodes go on to the next pass, so the graph shrinks to the borders of its blocks.
     """
-    origins = None
+    origins, node_type = None, links.schema["source"].dataType.simpleString()
     while True:
         blocks, block_count = _in_blocks(links)
-        stars = blocks.select("source", "target").mapInPandas(graph_blocks.stars, "node string, root string")
+        stars = blocks.select("source", "target").mapInPandas(graph_blocks.stars, f"node {node_type}, root {node_type}")
         stars = materialize(stars.withColumn("locality", F.spark_partition_id()))
         merged = stars.groupBy("node").agg(F.min("root").alias("origin"))
         origins = merged if origins is None else materialize(_renamed(origins, "origin", merged))

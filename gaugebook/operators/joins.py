@@ -28,7 +28,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is computed once, when this function is called.
     """
     keys = list(keys)
-    table, table_bytes = materialize_with_total(table, F.sum(_value_bytes(F.struct(*table.columns), table.schema)))
+    table, table_bytes = materialize_with_total(table, F.sum(row_bytes(table)))
     if table_bytes <= limits.BROADCAST_BYTES.of(table):
         return facts.join(F.broadcast(table), keys, how)
     # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
@@ -70,6 +70,11 @@ def salt(rows: DataFrame) -> Column:
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """An upper bound on the size of each row in Spark's row format."""
+    return _value_bytes(F.struct("*"), rows.schema)
+
+
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` per hashed ``_key``. The estimate only chooses a plan, which then processes every row."""
     share = min(1.0, _ROWS_TO_TELL / limits.GROUP_ROWS.of(rows))

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -41,16 +41,33 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """Make a new folder in the shared folder, and remove that one again when the block ends."""
+def _own_folder(spark: SparkSession, name: str) -> tuple[str, Callable[[], None]]:
+    """Make a new folder in the shared folder, which goes when the program ends. Also returns a way to remove it sooner."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, name))
     files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(folder)
+    files.deleteOnExit(folder)
+
+    def remove() -> None:
+        files.delete(folder, True)
+        files.cancelDeleteOnExit(folder)
+
+    return folder.toString(), remove
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove that one again when the block ends."""
+    folder, remove = _own_folder(spark, name)
     try:
-        yield folder.toString()
+        yield folder
     finally:
-        files.delete(folder, True)
+        remove()
+
+
+def step_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for a table that is needed only until the program ends."""
+    return f"{_own_folder(spark, 'step')[0]}/rows"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,13 +82,37 @@ def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, i
     return materialize(rows.observe(observation, total.alias("total"))), observation.get["total"] or 0
 
 
-def save_step(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """``materialize_with_total`` for the state of a loop, which is written as a table.
+def save_rows(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table: compressed, read column by column, and taken by Spark at its real size."""
+    return _written(rows, step_folder(rows.sparkSession))
+
+
+def save_step(rows: DataFrame, total: Column, path: str | None = None) -> tuple[DataFrame, int]:
+    """``save_rows``, with a count or sum over the rows that is taken in the same pass."""
+    observation = Observation()
+    saved = _written(rows.observe(observation, total.alias("total")), path or step_folder(rows.sparkSession))
+    return saved, observation.get["total"] or 0
+
 
-    A checkpoint inherits Spark's estimate of its size. Joins multiply estimates, so after a dozen steps these
-    have millions of digits and planning stalls. A table is taken at its real size.
+class LoopState:
+    """The state of a loop, of which only the latest is kept.
+
+    It is written as a table, because a checkpoint inherits Spark's estimate of its size. Joins multiply estimates,
+    so after a dozen steps these have millions of digits and planning stalls.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = new_folder(spark, "step")
-    rows.observe(observation, total.alias("total")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["total"] or 0
+
+    def __init__(self):
+        self._remove_previous = lambda: None
+
+    def save(self, rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+        """``save_step``, after which the rows that the previous call returned can no longer be read."""
+        folder, remove = _own_folder(rows.sparkSession, "step")
+        saved = save_step(rows, total, f"{folder}/rows")
+        self._remove_previous()
+        self._remove_previous = remove
+        return saved
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

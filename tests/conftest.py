@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugebook import build_session, limits
+from gaugebook import build_session, limits, workspace
 from tests import awkward
 from tests.builders import write_tables
 
@@ -84,3 +84,21 @@ def low_limits(configure) -> None:
 def any_limits(request) -> None:
     if request.param == "low_limits":
         request.getfixturevalue("low_limits")
+
+
+@pytest.fixture
+def losing_executors(spark, monkeypatch) -> Callable[[], None]:
+    """Drop all shuffle output and cached blocks before each stored step, and whenever the fixture is called."""
+    context, shared_folder = spark.sparkContext._jsc, workspace.shared_folder
+
+    def lose_executor() -> None:
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    def lose_before_each_step(session) -> str:
+        lose_executor()
+        return shared_folder(session)
+
+    monkeypatch.setattr(workspace, "shared_folder", lose_before_each_step)
+    return lose_executor

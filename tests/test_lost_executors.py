@@ -2,26 +2,13 @@
 
 import pytest
 
-from gaugebook import workspace
 from gaugebook.jobs import JOBS
 from tests.comparing import assert_meets_definition
 
 
 @pytest.mark.parametrize("name", ["closest_station_pairs", "sorted_archive_export", "observation_revision_history"])
-def test_losing_shuffle_output_and_cached_blocks(spark, awkward_dir, monkeypatch, name):
-    context, shared_folder = spark.sparkContext._jsc, workspace.shared_folder
-
-    def lose_executor() -> None:
-        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
-        for cached in context.getPersistentRDDs().values():
-            cached.unpersist(True)
-
-    def lose_before_each_step(session) -> str:
-        lose_executor()
-        return shared_folder(session)
-
-    monkeypatch.setattr(workspace, "shared_folder", lose_before_each_step)
+def test_losing_shuffle_output_and_cached_blocks(spark, awkward_dir, losing_executors, name):
     result = JOBS[name](spark, awkward_dir)
     for _ in range(2):
-        lose_executor()
+        losing_executors()
         assert_meets_definition(JOBS[name], result, awkward_dir)
