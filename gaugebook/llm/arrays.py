@@ -71,6 +71,16 @@ def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), np.concatenate(parts))
 
 
+def take_lists(offsets: np.ndarray, values: np.ndarray, rows: np.ndarray) -> pa.ListArray:
+    """These rows of the lists of numbers that ``offsets`` cut from ``values``. For short lists it beats Arrow's take."""
+    starts = np.take(offsets, rows)
+    bounds = np.zeros(len(rows) + 1, np.int32)
+    lengths = np.take(offsets, rows + 1) - starts
+    np.cumsum(lengths, out=bounds[1:])
+    places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    return pa.ListArray.from_arrays(bounds, np.take(values, places))
+
+
 def step_slices(texts: pa.Array | pa.ChunkedArray, step_bytes: int = STEP_BYTES) -> Iterator[slice]:
     """Cut a column without nulls into runs of whole texts of about ``step_bytes``."""
     return run_slices(np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // step_bytes)

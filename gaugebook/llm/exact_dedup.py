@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from gaugebook import limits
 from gaugebook.llm.arrays import run_starts
 from gaugebook.llm.rows import content_hash
-from gaugebook.workspace import save_rows, save_step, step_folder
+from gaugebook.workspace import save_step, step_folder
 
 # The directory has at most 2 ** 22 slots of 4 bytes. Beyond that, buckets outgrow their capacity.
 MAX_DEPTH = 22

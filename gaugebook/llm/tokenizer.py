@@ -3,7 +3,6 @@
 import base64
 import codecs
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.arrays import STEP_BYTES, joined, step_slices
+from gaugebook.llm.arrays import STEP_BYTES, joined, step_slices, take_lists
 from gaugebook.llm.rows import valid_text, with_results
 from gaugebook.llm.transducer import Transducer, compile_merges
 
@@ -102,7 +101,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = self.words(texts)
-        ids = words.ids.take(words.sequence)
+        ids = take_lists(words.ids.offsets.to_numpy(), words.ids.values.to_numpy(), words.sequence)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaugebook.llm.arrays import GOLDEN, joined, list_array, step_slices
+from gaugebook.llm.arrays import GOLDEN, joined, list_array, step_slices, take_lists
 
 Tokens = tuple[int, ...]
 Readings = tuple[tuple[Tokens, bytes], ...]
@@ -87,7 +87,8 @@ class Transducer:
         parts = [self._side_by_side(short[rows].to_pylist()) for rows in step_slices(short)]
         parts += [list_array([np.array(self.encode(piece))]) for piece in pieces.filter(is_long).to_pylist()]
         ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-        return ids.take(np.where(is_long, len(short) + is_long.cumsum(), (~is_long).cumsum()) - 1)
+        places = np.where(is_long, len(short) + is_long.cumsum(), (~is_long).cumsum()) - 1
+        return take_lists(ids.offsets.to_numpy(), ids.values.to_numpy(), places)
 
     def _side_by_side(self, pieces: list[bytes]) -> pa.ListArray:
         if len(self._keys) > MAX_TRANSITIONS:
@@ -100,7 +101,7 @@ class Transducer:
             path[positions] = taken = self._transitions(states * _SYMBOLS + symbols[positions])
             goes_on = symbols[positions] != _END
             positions, states = positions[goes_on] + 1, np.asarray(self._targets)[taken[goes_on]]
-        emitted = pa.ListArray.from_arrays(np.array(self._emitted_offsets), np.array(self._emitted)).take(path)
+        emitted = take_lists(np.asarray(self._emitted_offsets), np.asarray(self._emitted), path)
         return pa.ListArray.from_arrays(emitted.offsets.take(offsets), emitted.values)
 
     def _transitions(self, keys: np.ndarray) -> np.ndarray:
