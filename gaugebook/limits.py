@@ -46,3 +46,9 @@ GZIP_BYTES = Limit("spark.gaugebook.gzipBytes", 16 * 1024 * 1024)
 
 # Source bytes of a year that are stored in the order they came in. A larger year is clustered by station.
 YEAR_BYTES = Limit("spark.gaugebook.yearBytes", 128 * 1024 * 1024)
+
+# Rows of a year that the stored archive keeps in one bucket, which an update rewrites as a whole.
+BUCKET_ROWS = Limit("spark.gaugebook.bucketRows", 20_000_000)
+
+# The heaviest keys of a join, whose tilings are sent to every executor. At 32 bytes each, that is a few hundred KB.
+BROADCAST_TILINGS = Limit("spark.gaugebook.broadcastTilings", 10_000)

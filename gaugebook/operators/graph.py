@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugebook import limits
 from gaugebook.kernels import graph_blocks
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize, save_step
+from gaugebook.workspace import LoopState, materialize
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Each pass merges every node into the least one that any block connects it with. Only links between
     different merged nodes go on to the next pass, so the graph shrinks to the borders of its blocks.
     """
-    origins, node_type = None, links.schema["source"].dataType.simpleString()
+    origins, state, node_type = None, LoopState(), links.schema["source"].dataType.simpleString()
     while True:
         blocks, block_count = _in_blocks(links)
         stars = blocks.select("source", "target").mapInPandas(graph_blocks.stars, f"node {node_type}, root {node_type}")
@@ -32,7 +32,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return origins
         borders = _renamed(_renamed(stars, "node", merged), "root", merged).where("node != root")
         ends = F.least("node", "root").alias("source"), F.greatest("node", "root").alias("target")
-        links, link_count = save_step(borders.groupBy(*ends).agg(F.min("locality").alias("locality")), F.count("*"))
+        links, link_count = state.save(borders.groupBy(*ends).agg(F.min("locality").alias("locality")), F.count("*"))
         if not link_count:
             return origins
 
@@ -61,13 +61,13 @@ def _settled_borders(blocks: DataFrame, arrivals: DataFrame) -> DataFrame:
     members = blocks.select(F.explode(F.array("source", "target")).alias("node"), "block").distinct()
     in_blocks = F.count("*").over(Window.partitionBy("node"))
     borders = materialize(members.withColumn("blocks", in_blocks).where("blocks > 1").drop("blocks"))
-    known = arrivals.drop("block").limit(0)
+    known, state = arrivals.drop("block").limit(0), LoopState()
     while True:
         active = blocks.join(arrivals.select("block").distinct(), "block", "semi")
         offers = _flood(active, arrivals).join(borders, "node", "semi").withColumnRenamed("block", "found_in")
         # A null sorts first, so an offer that only equals what was known does not count as news.
         best = _least_per_node(known.unionByName(offers, allowMissingColumns=True), "found_in")
-        best, news = save_step(best, F.count("found_in"))
+        best, news = state.save(best, F.count("found_in"))
         known = best.drop("found_in")
         if not news:
             return known.join(borders, "node")
@@ -87,6 +87,8 @@ def _least_per_node(labels: DataFrame, *further: str) -> DataFrame:
 
 def _in_blocks(links: DataFrame) -> tuple[DataFrame, int]:
     block_count = links.count() // limits.BLOCK_LINKS.of(links) + 1
+    if block_count == 1:
+        return links.repartition(1), block_count
     return links.repartitionByRange(block_count, "locality", "source", "target"), block_count
 
 

@@ -9,10 +9,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from gaugebook import limits
 from gaugebook.workspace import materialize_with_total
 
-# Only this many of the heaviest keys are split. Any other key is joined whole, and has less than
-# one part in this many of the work. The list of split keys thus never exceeds a few hundred KB.
-_SPLIT_KEYS = 10_000
-
 # The keys of a stream can't be counted in advance, so all of them are split this many ways.
 _STREAM_SHARDS = 16
 
@@ -60,6 +56,25 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _join_in_tiles(left, right, keys, "inner", _tilings(sizes, tile_rows, tile_rows**2))
 
 
+def pairs_in_groups(rows: DataFrame, group: str, identifier: str) -> DataFrame:
+    """Every two materialized rows of a group once, as the structs ``first`` and ``second`` in order of their ids.
+
+    A group is cut into blocks, and only the tiles on and above the diagonal are joined.
+    """
+    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / limits.TILE_ROWS.of(rows)).alias("blocks"))
+    blocked = lookup(rows.select(group, F.struct("*").alias("row")), counts, [group], "inner")
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64(f"row.{identifier}"), "blocks"))
+    sides = (
+        blocked.selectExpr(group, "row AS one", "block AS low", "explode(sequence(block, blocks - 1)) AS high"),
+        blocked.selectExpr(group, "row AS other", "explode(sequence(0L, block)) AS low", "block AS high"),
+    )
+    tile = [group, "low", "high"]
+    left, right = (side.repartition(limits.full_task_count(rows.sparkSession), *tile) for side in sides)
+    in_order = f"one.{identifier} < other.{identifier}"
+    pairs = left.join(right.hint("merge"), tile).where(f"low < high OR {in_order}")
+    return pairs.selectExpr(f"IF({in_order}, one, other) AS first", f"IF({in_order}, other, one) AS second")
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key has clearly more rows than one task should take."""
     return not _estimated_sizes(rows, keys).where(F.col("rows") > limits.GROUP_ROWS.of(rows)).isEmpty()
@@ -96,10 +111,10 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
 
 
 def _tilings(sizes: DataFrame, side_rows: int, task_pairs: int) -> DataFrame:
-    """For the heaviest keys: the key's hash, and into how many shards each side is cut."""
+    """For each key that is too heavy for one task: the key's hash, and into how many shards each side is cut."""
     pairs = F.col("left").cast("double") * F.col("right")
     shards = (F.ceil(F.col(side) / side_rows).alias(f"_{side}") for side in ("left", "right"))
-    return sizes.where(pairs > task_pairs).orderBy(pairs.desc()).limit(_SPLIT_KEYS).select("_key", *shards)
+    return sizes.where(pairs > task_pairs).select("_key", F.struct(*shards).alias("_tiling"))
 
 
 def _each_shard(shards: Column) -> Column:
@@ -111,11 +126,25 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     if not split_keys:
         return left.join(right, keys, how)
     tile = [*keys, "_left", "_right"]
+    broadcast_keys = limits.BROADCAST_TILINGS.of(left)
+    heaviest = tilings.orderBy(F.expr("_tiling._left + _tiling._right").desc(), "_key").limit(broadcast_keys)
+
+    def with_tilings(rows: DataFrame) -> DataFrame:
+        """Beyond the heaviest keys, none has many of the rows, so the others can fetch their tilings by a shuffle."""
+        rows = rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt(rows)})
+        if split_keys <= broadcast_keys:
+            return rows.join(F.broadcast(tilings), "_key", "left")
+        return (
+            rows.join(F.broadcast(heaviest), "_key", "left")
+            .withColumn("_key", F.expr("IF(_tiling IS NULL, _key, _salt)"))
+            .join(tilings.withColumnRenamed("_tiling", "_fetched").hint("merge"), "_key", "left")
+            .withColumn("_tiling", F.coalesce("_tiling", "_fetched"))
+        )
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt(rows)})
-            .join(F.broadcast(tilings), "_key", "left")
+            with_tilings(rows)
+            .select("*", "_tiling.*")
             .fillna(1, [own, other])
             .select(*rows.columns, F.pmod("_salt", own).alias(own), _each_shard(F.col(other)).alias(other))
             .repartition(limits.full_task_count(rows.sparkSession), *tile)

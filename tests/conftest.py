@@ -76,6 +76,8 @@ def low_limits(configure) -> None:
             limits.NARROW_VALUES.key: 100,
             limits.GZIP_BYTES.key: 0,
             limits.YEAR_BYTES.key: 50,
+            limits.BUCKET_ROWS.key: 2000,
+            limits.BROADCAST_TILINGS.key: 3,
         }
     )
 
