@@ -1,18 +1,20 @@
 """Sigma clipping: drop the values far from their group's mean, and repeat until none is left to drop.
 
 The work is done on histograms, so its cost follows the number of distinct values and not of rows.
+Values are compared in whole numbers, because one can lie exactly on the limit: one odd value in ten does.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook import limits
-from gaugebook.kernels import clipping
 from gaugebook.operators.grouping import regroup
 from gaugebook.operators.joins import lookup
-from gaugebook.workspace import materialize, save_step
+from gaugebook.workspace import LoopState, materialize
+
+_EXACT = "decimal(38, 0)"
 
 
 def clipped_statistics(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
@@ -33,36 +35,73 @@ def clipped_statistics(rows: DataFrame, keys: Sequence[str], value: str, sigmas:
         clipped = _clip_packed(marked.where(F.isnull("is_wide")), keys, sigmas).unionByName(
             _clip_spread(marked.where("is_wide"), keys, sigmas)
         )
-    return clipped.selectExpr(
+    kept = F.col("sums")
+    spread = F.coalesce(_spread(kept, _EXACT).cast("double"), _spread(kept, "double"))
+    return clipped.select(
         *keys,
-        "summary.kept_rows",
-        "all_rows - summary.kept_rows AS removed_rows",
-        "summary.mean_value",
-        "summary.stddev_value",
+        kept.rows.alias("kept_rows"),
+        (F.col("all_rows") - kept.rows).alias("removed_rows"),
+        (kept.total.cast("double") / kept.rows).alias("mean_value"),
+        (F.sqrt(spread) / kept.rows).alias("stddev_value"),
     )
 
 
+def _spread(sums: Column, number_type: str) -> Column:
+    """The variance times the squared number of rows; null if that is too large for the type."""
+    rows, total, squares = (sums[name].cast(number_type) for name in ("rows", "total", "squares"))
+    return F.try_multiply(rows, squares) - F.try_multiply(total, total)
+
+
+def _is_inside(value: Column, sums: Column, sigmas: int) -> Column:
+    """Exact up to 38 digits, which only hundreds of millions of values near the ends of the integers exceed."""
+
+    def compared_as(number_type: str) -> Column:
+        distance = sums.rows.cast(number_type) * value - sums.total.cast(number_type)
+        return F.try_multiply(distance, distance) <= F.try_multiply(_spread(sums, number_type), F.lit(sigmas**2))
+
+    return F.coalesce(compared_as(_EXACT), compared_as("double"))
+
+
 def _clip_packed(histograms: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    clip = F.pandas_udf(clipping.clip_histograms, clipping.SUMMARY_TYPE)
-    bins = F.collect_list(F.struct("value", "rows")).alias("bins")
+    """Fold over each group's sorted bins. A step removes at least one, and does nothing once the ends are inside."""
+
+    def add(sums: Column, entry: Column) -> Column:
+        total = entry.rows * entry.value
+        return _sums(sums.rows + entry.rows, sums.total + total, sums.squares + total.cast(_EXACT) * entry.value)
+
+    def state_of(bins: Column) -> Column:
+        def finish(sums: Column) -> Column:
+            ends = F.array(F.element_at(bins, 1).value, F.element_at(bins, -1).value)
+            is_done = F.forall(ends, lambda value: _is_inside(value, sums, sigmas))
+            return F.struct(bins.alias("bins"), sums.alias("sums"), is_done.alias("is_done"))
+
+        zero = F.lit(0).cast("long")
+        return F.aggregate(bins, _sums(zero, zero, zero.cast(_EXACT)), add, finish)
+
+    def clip(state: Column, _: Column) -> Column:
+        inside = F.filter(state.bins, lambda entry: _is_inside(entry.value, state.sums, sigmas))
+        return F.when(state.is_done, state).otherwise(F.transform(F.array(inside), state_of)[0])
+
+    bins = F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("bins")
     packed = regroup(histograms, *keys).agg(bins, F.sum("rows").alias("all_rows"))
-    return packed.select(*keys, "all_rows", clip("bins.value", "bins.rows", F.lit(sigmas)).alias("summary"))
+    return packed.select(*keys, "all_rows", F.aggregate("bins", state_of(F.col("bins")), clip).sums.alias("sums"))
 
 
 def _clip_spread(histograms: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
     """One aggregation over the remaining bins for each step."""
-    summarise = F.udf(clipping.summarise, clipping.SUMMARY_TYPE, useArrow=True)
-    total = F.col("value").cast("decimal(38, 0)") * F.col("rows")
-    summary = summarise(F.sum("rows"), F.sum(total), F.sum(total * F.col("value")), F.lit(sigmas)).alias("summary")
-    has_outlier = F.expr("least_value < summary.low OR greatest_value > summary.high")
-    kept = histograms
+    total = F.col("value").cast(_EXACT) * F.col("rows")
+    sums = _sums(F.sum("rows"), F.sum(total), F.sum(total * F.col("value"))).alias("sums")
+    is_done = F.forall("ends", lambda value: _is_inside(value, F.col("sums"), sigmas))
+    kept, state = histograms, LoopState()
     while True:
-        step = kept.groupBy(*keys).agg(
-            summary, F.min("value").alias("least_value"), F.max("value").alias("greatest_value")
-        )
-        step, unsettled = save_step(step, F.count_if(has_outlier))
+        step = kept.groupBy(*keys).agg(sums, F.array(F.min("value"), F.max("value")).alias("ends"))
+        step, unsettled = state.save(step.withColumn("is_done", is_done), F.count_if(~F.col("is_done")))
         if not unsettled:
             sizes = histograms.groupBy(*keys).agg(F.sum("rows").alias("all_rows"))
-            return step.join(sizes, list(keys)).select(*keys, "all_rows", "summary")
-        inside = lookup(kept, step, keys, "inner").where("value BETWEEN summary.low AND summary.high")
+            return step.join(sizes, list(keys)).select(*keys, "all_rows", "sums")
+        inside = lookup(kept, step, keys, "inner").where(_is_inside(F.col("value"), F.col("sums"), sigmas))
         kept = materialize(inside.select(*kept.columns))
+
+
+def _sums(rows: Column, total: Column, squares: Column) -> Column:
+    return F.struct(rows.alias("rows"), total.alias("total"), squares.alias("squares"))

@@ -1,15 +1,11 @@
 """Sigma clipping, against a plain loop in exact fractions."""
 
+import random
 import statistics
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from gaugebook.kernels.clipping import clip_histograms
 from gaugebook.operators.clipping import clipped_statistics
 from gaugebook.plans.climate import clipped_temperature_means
 from tests.comparing import rows_of, sql_rows
@@ -54,10 +50,11 @@ def test_edge_cases(spark, any_limits):
     assert rows_of(clipped_statistics(rows, ["name"], "x")) == [(name, *clipped(groups[name])) for name in groups]
 
 
-@settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(-(2**31), 2**31 - 1), st.integers(1, 40), min_size=1))
-def test_any_histogram(histogram):
-    columns = (pd.Series([np.array(list(part))]) for part in (histogram.keys(), histogram.values()))
-    summary = clip_histograms(*columns, pd.Series([3])).iloc[0]
-    kept, _, mean, deviation = clipped([value for value, count in histogram.items() for _ in range(count)])
-    assert (summary.kept_rows, summary.mean_value, summary.stddev_value) == (kept, mean, deviation)
+def test_random_histograms(spark):
+    chance, groups = random.Random(0), {}
+    for name in range(200):
+        bound = chance.choice([5, 100_000, 2**31 - 1])
+        values = [chance.randint(-bound, bound) // chance.choice([1, 50, 50, 50]) for _ in range(chance.randint(1, 12))]
+        groups[name] = [value for value in values for _ in range(chance.choice([1, 2, 40]))]
+    rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name int, x int")
+    assert rows_of(clipped_statistics(rows, ["name"], "x")) == [(name, *clipped(groups[name])) for name in groups]
