@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import month_start, obs_year
-from gaugebook.functions.sphere import EARTH_RADIUS_KM
 from gaugebook.operators.daily_values import daily_values
-from gaugebook.operators.grid import PLACE
 from gaugebook.operators.neighbours import at_sites, median_of_neighbours
+from gaugebook.operators.patches import merge_twins
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.workspace import materialize
 
 _SERIES = ["station_id", "element"]
 _MONTH = [*_SERIES, "month_start"]
 
-# The daily values that a month needs, and the neighbours that can outvote one with a jump of its own.
+# The daily values that a month needs to be compared, and the neighbours that can outvote one with a jump of its own.
 _MIN_DAYS = 15
 _MIN_NEIGHBOURS = 3
 
@@ -30,28 +29,27 @@ _MIN_NEIGHBOURS = 3
 _WINDOW_MONTHS = 24
 _MIN_MONTHS = 12
 
-_LATTICE_STEPS_PER_RADIUS = 4
-
 
 def homogenise(
     observations: DataFrame, sites: DataFrame, radius_km: float, min_jump: float, min_score: float
 ) -> DataFrame:
     """Every monthly mean of TMAX and TMIN, and its ``adjusted_value`` at the level after the station's last break.
 
-    ``break_size`` and ``break_score`` are filled in the first month at a new level. ``neighbour_count`` is 0 for
-    a month that could not be compared; later breaks adjust it all the same.
+    ``break_size`` and ``break_score`` are filled in the first month at a new level. ``neighbour_count`` is the
+    number of other sites within the radius that have an anomaly in that month. A month with too low a ``day_count``,
+    or without such a month in another year, has no anomaly and a count of 0. Later breaks adjust it all the same.
     """
     months = materialize(
         daily_values(observations, TEMPERATURES)
         .groupBy(*_SERIES, month_start())
-        .agg(F.avg("value").alias("mean_value"), F.count("*").alias("days"))
-        .where(F.col("days") >= _MIN_DAYS)
-        .drop("days")
+        .agg(F.avg("value").alias("mean_value"), F.count("*").alias("day_count"))
     )
-    tested = _with_breaks(_departures(months, sites, radius_km), min_jump, min_score)
+    departures = materialize(_departures(months.where(F.col("day_count") >= _MIN_DAYS), sites, radius_km))
+    breaks = _breaks(departures.where(F.col("neighbour_count") >= _MIN_NEIGHBOURS), min_jump, min_score)
     later = Window.partitionBy(*_SERIES).orderBy(F.desc("month_start")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        months.join(tested, _MONTH, "left")
+        months.join(departures.drop("departure"), _MONTH, "left")
+        .join(breaks, _MONTH, "left")
         .fillna(0, ["neighbour_count"])
         .withColumn("adjustment", F.zeroifnull(F.sum("break_size").over(later)))
         .withColumn("adjusted_value", F.col("mean_value") + F.col("adjustment"))
@@ -69,22 +67,16 @@ def _departures(months: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
         .groupBy(*_SERIES, obs_year("month_start"))
         .agg(F.expr(f"array({by_month})").alias("anomalies"))
     )
-    # On a lattice, a radius holds a bounded number of places. The work thus stays linear in a dense network.
-    step = math.degrees(radius_km / EARTH_RADIUS_KM) / _LATTICE_STEPS_PER_RADIUS
-    on_lattice = sites.withColumns({name: F.round(F.col(name) / step) * step for name in PLACE})
-    return (
-        median_of_neighbours(at_sites(years, on_lattice), "anomalies", ["element", "obs_year"], radius_km)
-        .where(F.col("neighbour_count") >= _MIN_NEIGHBOURS)
-        .selectExpr(
-            *_SERIES,
-            "make_date(obs_year, offset + 1, 1) AS month_start",
-            "neighbour_count",
-            "value - neighbour_median AS departure",
-        )
+    points = merge_twins(at_sites(years, sites), radius_km)
+    return median_of_neighbours(points, "anomalies", ["element", "obs_year"], radius_km).selectExpr(
+        *_SERIES,
+        "make_date(obs_year, offset + 1, 1) AS month_start",
+        "neighbour_count",
+        "value - neighbour_median AS departure",
     )
 
 
-def _with_breaks(departures: DataFrame, min_jump: float, min_score: float) -> DataFrame:
+def _breaks(departures: DataFrame, min_jump: float, min_score: float) -> DataFrame:
     in_time = Window.partitionBy(*_SERIES).orderBy("month_start")
     before, after = in_time.rowsBetween(-_WINDOW_MONTHS, -1), in_time.rowsBetween(0, _WINDOW_MONTHS - 1)
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -100,10 +92,6 @@ def _with_breaks(departures: DataFrame, min_jump: float, min_score: float) -> Da
         departures.withColumn("change", F.abs(F.col("departure") - F.lag("departure").over(in_time)))
         .withColumns({"jump": jump, "score": F.when(F.least(months_before, months_after) >= _MIN_MONTHS, score)})
         .withColumn("is_break", is_break)
-        .selectExpr(
-            *_MONTH,
-            "neighbour_count",
-            "IF(is_break, jump, NULL) AS break_size",
-            "IF(is_break, score, NULL) AS break_score",
-        )
+        .where("is_break")
+        .selectExpr(*_MONTH, "jump AS break_size", "score AS break_score")
     )

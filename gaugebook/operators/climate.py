@@ -127,7 +127,10 @@ def yearly_indices(observations: DataFrame) -> DataFrame:
 
 
 def heat_waves(observations: DataFrame, percentile: int, min_days: int, min_history: int) -> DataFrame:
-    """The runs of dates with a TMAX above the station's percentile for that month of the year."""
+    """The runs of dates with a TMAX above the station's percentile for that month of the year.
+
+    ``history_days`` counts the values behind that percentile, or behind the weaker one where a run crosses months.
+    """
     same_month = Window.partitionBy("station_id", F.month("obs_date")).orderBy("value")
     history = F.count("*").over(same_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     hot_days = (
@@ -135,7 +138,8 @@ def heat_waves(observations: DataFrame, percentile: int, min_days: int, min_hist
         .withColumns({"cooler_days": F.rank().over(same_month) - 1, "history": history})
         .where(f"history >= {min_history} AND cooler_days * 100 >= history * {percentile}")
     )
-    waves = runs_of_days(hot_days, F.max("value").alias("peak_tmax")).where(F.col("days") >= min_days)
+    figures = F.max("value").alias("peak_tmax"), F.min("history").alias("history_days")
+    waves = runs_of_days(hot_days, *figures).where(F.col("days") >= min_days)
     return waves.withColumnsRenamed({"first_date": "wave_start", "last_date": "wave_end", "days": "hot_days"})
 
 

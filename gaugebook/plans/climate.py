@@ -58,11 +58,11 @@ def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_waves(
-    spark: SparkSession, data_dir: str, percentile: int = 90, min_days: int = 3, min_history: int = 60
+    spark: SparkSession, data_dir: str, percentile: int = 90, min_days: int = 3, min_history: int = 0
 ) -> DataFrame:
     """List the spells of days that were unusually hot for their station and time of year.
 
-    A month of the year has a percentile once the station has ``min_history`` daily values in it.
+    Each spell tells how many daily values its percentile rests on. ``min_history`` leaves out months with fewer.
     """
     return climate.heat_waves(open_archive(spark, data_dir).observations(), percentile, min_days, min_history)
 

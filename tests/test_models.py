@@ -178,6 +178,23 @@ def test_planted_breaks_are_found_and_shared_change_is_kept(spark, tmp_path):
     assert len(alone) == 2 * 144 and not alone.neighbour_count.any() and not alone.adjustment.any()
 
 
+def test_breaks_use_true_distances_and_return_thin_months(spark, tmp_path):
+    """Along a meridian, one site stands 999.9 km from AA0 and two stand 1000.1 km from it."""
+    kilometres = {"AA0": 0, "AA1": 999.9, "AA2": 1000.1, "AA3": -1000.1}
+    days = [*days_from(date(2020, 1, 1), 15), *days_from(date(2021, 1, 1), 15), *days_from(date(2022, 1, 1), 14)]
+    folder = write_tables(
+        tmp_path,
+        station_lines=[station_line(station, math.degrees(km / 6373), 7.0) for station, km in kilometres.items()],
+        observations=[reading(station, day, "TMAX", 100) for station in kilometres for day in days],
+    )
+    result = learning.temperature_break_adjustment(spark, folder)
+    assert rows_of(result.select("station_id", F.year("month_start"), "day_count", "neighbour_count")) == [
+        (station, *month)
+        for station, neighbours in zip(kilometres, (1, 2, 1, 0))
+        for month in ((2020, 15, neighbours), (2021, 15, neighbours), (2022, 14, 0))
+    ]
+
+
 def test_rainfall_map_predicts_gauges_from_the_others(spark, sample_dir):
     result = learning.rainfall_surface_model(spark, sample_dir).toPandas()
     all_sites = [site for (site,) in sql_rows("SELECT station_id FROM sites", sample_dir)]
