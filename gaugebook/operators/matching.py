@@ -27,9 +27,14 @@ def with_status(observations: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def unmatched(observations: DataFrame, status: DataFrame) -> DataFrame:
-    """The observations whose station is unlisted or has no inventory, with that ``reason``."""
+    """The observations whose station is unlisted or has no inventory, with that ``reason``.
+
+    Only the few ids that are both observed and unmatched are looked up, however long the station list is.
+    """
     reason = F.when(F.col("station_listed"), "no_inventory").otherwise("unknown_station")
-    return with_status(observations, status).where("NOT station_covered").withColumn("reason", reason).drop(*_STATUS)
+    observed = _observed_ids(observations).join(status, "station_id", "left").fillna(False, _STATUS)
+    marked = lookup(observations, observed.where("NOT station_covered"), ["station_id"])
+    return marked.where("station_id IS NULL OR NOT station_covered").withColumn("reason", reason).drop(*_STATUS)
 
 
 def count_unmatched(observations: DataFrame, status: DataFrame) -> DataFrame:
@@ -48,8 +53,12 @@ def count_unmatched(observations: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def enrich(observations: DataFrame, stations: DataFrame, countries: DataFrame, states: DataFrame) -> DataFrame:
-    """Attach name, position, country and state. Only first lines count, so no observation is repeated."""
-    named = with_country_name(first_lines(stations, "station_id"), first_lines(countries, "code"))
+    """Attach name, position, country and state. Only first lines count, so no observation is repeated.
+
+    The station list is first cut to the observed ids, so that it can be broadcast for as long as possible.
+    """
+    observed = first_lines(stations, "station_id").join(_observed_ids(observations), "station_id")
+    named = with_country_name(observed, first_lines(countries, "code"))
     details = with_state_name(named, first_lines(states, "code")).selectExpr(
         "station_id", "name AS station_name", "latitude", "longitude", "country_code", "country_name", "state_name"
     )
@@ -63,3 +72,7 @@ def country_temperatures(observations: DataFrame, stations: DataFrame, country:
     places = stations.where(in_country).select("station_id", "latitude", "longitude")
     joined = lookup(readings, places, ["station_id"], "inner")
     return joined.select(*places.columns, *readings.drop("station_id").columns)
+
+
+def _observed_ids(observations: DataFrame) -> DataFrame:
+    return observations.select("station_id").distinct()

@@ -1,25 +1,57 @@
 """Checks of the observations themselves: repeats, contradictions, missing partners and outages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import days_in_year, month_start, obs_year
 from gaugebook.functions.masks import day_bit, each_date, has_day, last_date, mask_of, without
 from gaugebook.operators.daily_values import complete_readings, usable_readings
 from gaugebook.operators.grouping import regroup
+from gaugebook.operators.joins import lookup
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY, TEMPERATURES
+from gaugebook.workspace import save_step
 
 
 def deduplicate(observations: DataFrame) -> DataFrame:
     """One row per reading, with the number of its rows and of their distinct values.
 
     The chosen row has a value if any has, is unflagged if any of those is, and is then the most extreme.
+    That preference is packed into one integer, so one hash aggregation settles nearly all readings. Only those
+    with more than two values in conflict, or with a flag that is not one ASCII character, are looked at again.
     """
-    variants = (
-        observations.dropna(subset=READING_KEY)
-        .groupBy(*READING_KEY, "obs_value")
-        .agg(F.count("*").alias("rows"), F.min(F.struct("quality_flag", "source_flag")).alias("flags"))
+    keyed = observations.dropna(subset=READING_KEY)
+    sign, flags = "IF(element = 'TMIN', 1L, -1L)", {"quality_flag": 8, "source_flag": 0}
+    preference = [
+        "shiftleft(bigint(obs_value IS NULL), 50)",
+        "shiftleft(bigint(quality_flag IS NOT NULL), 49)",
+        f"shiftleft(coalesce({sign} * obs_value, 0) + {2**31}, 16)",
+        *(f"shiftleft(coalesce(ascii({flag}) + 1, 0), {shift})" for flag, shift in flags.items()),
+    ]
+    summaries = keyed.groupBy(*READING_KEY).agg(
+        F.expr(f"min({' + '.join(preference)}) AS best"),
+        F.expr("count(*) AS row_count"),
+        F.expr("IF(min(obs_value) = max(obs_value), 1, count(obs_value)) AS distinct_values"),
+        F.expr("count_if(octet_length(quality_flag) != 1 OR octet_length(source_flag) != 1) > 0 AS has_odd_flag"),
     )
+    is_unclear = F.expr("distinct_values > 2 OR has_odd_flag")
+    summaries, unclear_count = save_step(summaries, F.count_if(is_unclear))
+    settled = summaries.where(~is_unclear).selectExpr(
+        *READING_KEY,
+        f"int(IF(distinct_values > 0, {sign} * (shiftright(best, 16) % {2**33} - {2**31}), NULL)) AS obs_value",
+        *(f"chr(nullif(shiftright(best, {shift}) % 256, 0) - 1) AS {flag}" for flag, shift in flags.items()),
+        "row_count",
+        "distinct_values",
+    )
+    if not unclear_count:
+        return settled
+    unclear = lookup(keyed, summaries.where(is_unclear).select(*READING_KEY), READING_KEY, "semi")
+    return settled.union(_resolve_conflicts(unclear))
+
+
+def _resolve_conflicts(observations: DataFrame) -> DataFrame:
+    """``deduplicate`` for any values and flags, by value first and then by reading."""
+    least_flags = F.min(F.struct("quality_flag", "source_flag")).alias("flags")
+    variants = observations.groupBy(*READING_KEY, "obs_value").agg(F.count("*").alias("rows"), least_flags)
     preference = F.struct(
         F.isnull("obs_value"),
         F.isnotnull("flags.quality_flag"),
@@ -43,36 +75,37 @@ def unpaired_months(observations: DataFrame) -> DataFrame:
 
     Null stations and null dates form groups of their own. Works on a batch and on a stream.
     """
-    bit, is_minimum = day_bit(), F.col("element") == "TMIN"
-    return (
-        observations.where(F.col("element").isin(*TEMPERATURES))
-        .groupBy("station_id", month_start())
-        .agg(without(mask_of(bit, is_minimum), mask_of(bit, ~is_minimum)).alias("unpaired"))
-    )
+    temperatures = observations.where(F.col("element").isin(*TEMPERATURES))
+    return temperatures.groupBy("station_id", month_start()).agg(unpaired_mask().alias("unpaired"))
+
+
+def unpaired_mask() -> Column:
+    """Aggregate a station's month to the mask of its days with a TMIN row and no TMAX row."""
+    return without(*(mask_of(day_bit(), F.col("element") == element) for element in ("TMIN", "TMAX")))
 
 
 def unpaired_days(observations: DataFrame) -> DataFrame:
     """The station-days with a TMIN row and no TMAX row, each with all the elements reported on it."""
     days, element = F.col("days"), F.col("element")
-    # Structs are equal where their nulls are, so undated rows and rows without a station join as well.
-    station_day = F.struct("station_id", "obs_date").alias("station_day")
+    rows_per_day = ", ".join(f"count_if(minimum_day = {day})" for day in range(1, 32))
+    day = F.coalesce(F.dayofmonth("obs_date"), F.lit(1))
     element_months = (
         observations.where(F.isnotnull("element"))
+        .withColumn("minimum_day", F.when(element == "TMIN", day))
         .groupBy("station_id", month_start(), "element")
-        .agg(mask_of(day_bit()).alias("days"))
+        .agg(mask_of(day_bit()).alias("days"), F.expr(f"IF(element = 'TMIN', array({rows_per_day}), NULL) AS minima"))
     )
-    unpaired = (
+    elements = F.sort_array(F.filter("reported", lambda report: has_day(report.days)).element).alias("elements")
+    return (
         regroup(element_months, "station_id", "month_start")
         .agg(
             without(mask_of(days, element == "TMIN"), mask_of(days, element == "TMAX")).alias("unpaired"),
             F.collect_list(F.struct("element", "days")).alias("reported"),
+            F.first("minima", ignorenulls=True).alias("minima"),
         )
         .transform(each_date, F.col("unpaired"))
-        .withColumn("elements", F.sort_array(F.filter("reported", lambda report: has_day(report.days)).element))
-        .select(station_day, "elements")
+        .select("station_id", "obs_date", F.element_at("minima", day).alias("tmin_rows"), elements)
     )
-    minima = observations.where(element == "TMIN").groupBy(station_day).agg(F.count("*").alias("tmin_rows"))
-    return minima.join(unpaired, "station_day").select("station_day.*", "tmin_rows", "elements")
 
 
 def inverted_days(observations: DataFrame) -> DataFrame:

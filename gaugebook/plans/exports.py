@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from gaugebook import limits
 from gaugebook.operators import inventory, matching
-from gaugebook.operators.ranking import number_as_stored
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY
 from gaugebook.sources.archive import open_archive
-from gaugebook.sources.csv_files import arrange_files, save_csv, write_csv
+from gaugebook.sources.csv_files import number_across_files, save_csv
 from gaugebook.sources.store import save_table
 from gaugebook.sources.text_files import read_lines, write_lines
 from gaugebook.workspace import materialize
 
+# About 300 MB of the sorted export.
+_ROWS_PER_FILE = 10_000_000
+
 
 def country_temperature_export(
     spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ", files: int = 1
@@ -39,13 +41,12 @@ def country_temperature_export_check(
 def sorted_archive_export(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 0) -> DataFrame:
     """Export the core observations as CSV files in one global order, and return them numbered as they lie there.
 
-    Without a number of ``files``, there is one for each shuffle partition of the session.
+    Without a number of ``files``, there is one per ten million rows, or per task of the session if these are more.
     """
     archive, columns = open_archive(spark, data_dir), [*READING_KEY, "obs_value"]
     core = archive.observations().where(F.col("element").isin(*CORE_ELEMENTS)).select(*columns)
-    ordered = materialize(arrange_files(core, files or limits.full_task_count(spark), columns))
-    write_csv(ordered, archive.result_folder(output, "sorted"))
-    return number_as_stored(ordered, "row_no", F.spark_partition_id())
+    files = files or max(core.count() // _ROWS_PER_FILE + 1, limits.full_task_count(spark))
+    return number_across_files(save_csv(core, archive.result_folder(output, "sorted"), files, columns), "row_no")
 
 
 def observations_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ The dialect is RFC 4180. Null is written as nothing and blank text as ``""``; no
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,3 +49,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Spark takes any field equal to nullValue for null, quoted or not. With a token that no data holds,
     # only a field that is really absent is null, and "" stays blank text.
     return spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True).csv(path)
+
+
+def number_across_files(saved: DataFrame, name: str) -> DataFrame:
+    """Number the rows that ``read_csv`` gave from 1, by file name and then as they lie. They are not shuffled.
+
+    Such files are never split, and both scans are part of one query, so they see each row in the same place.
+    The offsets have one row per file, like Spark's own listing of them.
+    """
+    placed = saved.withColumns({"_file": F.col("_metadata.file_name"), "_place": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+    rows_before = F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")
+    offsets = sizes.select("_file", (rows_before - F.col("first_place") + 1).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_file", "left")
+    return numbered.select((F.col("_place") + F.col("_offset")).alias(name), *saved.columns)

@@ -1,14 +1,16 @@
 """Comparing a job's result with its SQL definition."""
 
 import io
-from collections.abc import Callable
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.definitions import definition_of, with_terms
 from gaugebook.schemas import TABLES
@@ -41,6 +43,24 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measured_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the Spark jobs of a block have ``read`` from files and ``shuffled``."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Of its retained stages, Spark forgets the skipped ones first.
+        if tracker.getStageInfo(stage):
+            metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            rows.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def assert_meets_definition(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
     assert_same_table(result.toArrow(), run_sql(definition_of(job), data_dir))
 

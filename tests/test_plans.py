@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter on a large archive."""
 
 import re
+from datetime import date
 
 import pytest
 
+from gaugebook import limits
 from gaugebook.jobs import JOBS
 from gaugebook.schemas import READING_KEY
-from tests.comparing import plan_of
+from tests.builders import days_from, reading, station_line, write_tables
+from tests.comparing import assert_meets_definition, measured_rows, plan_of
+
+BUSY_ROWS = 30_000
 
 
 def scans_of(plan: str, column: str) -> list[str]:
@@ -19,6 +24,7 @@ def scans_of(plan: str, column: str) -> list[str]:
     [
         ("core_element_counts", "In(element", {"element"}),
         ("tmin_without_tmax_summary", "In(element, [TMAX,TMIN])", {*READING_KEY}),
+        ("tmin_without_tmax_days", "IsNotNull(element)", {*READING_KEY}),
         ("wettest_country_years", "EqualTo(element,PRCP)", {*READING_KEY, "obs_value"}),
         ("record_high_days", "IsNull(quality_flag)", {*READING_KEY, "obs_value", "quality_flag"}),
     ],
@@ -44,3 +50,36 @@ def test_distance_jobs_use_equi_joins_and_no_python(spark, awkward_dir, name):
 
 def test_a_ranking_is_thinned_before_its_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["country_extremes"](spark, sample_dir)))
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory) -> str:
+    """``BUSY_ROWS`` minimum temperatures of ten stations, among a thousand listed ones."""
+    days = days_from(date(2012, 1, 1), BUSY_ROWS // 10)
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        station_lines=[station_line(f"AA{number}", 1.0, 1.0) for number in range(1, 1001)],
+        observations=[reading(f"AA{number}", day, "TMIN", 1) for number in range(10) for day in days],
+    )
+
+
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [
+        ("observations_enriched", 0),
+        ("unmatched_observations", 0),
+        ("tmin_without_tmax_days", 0),
+        ("observation_deduplicate", 1),
+        ("sorted_archive_export", 1),
+    ],
+)
+def test_how_often_the_observations_are_shuffled(spark, busy_dir, configure, name, shuffles):
+    """The whole station list is too large to be broadcast here."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_BYTES.key: 10_000})
+    with measured_rows(spark) as rows:
+        assert_meets_definition(JOBS[name], JOBS[name](spark, busy_dir), busy_dir)
+    assert rows["shuffled"] / BUSY_ROWS == pytest.approx(shuffles, abs=0.2)
+
+
+def test_clipping_needs_no_python(spark, sample_dir):
+    assert not re.search("Python|Pandas", plan_of(JOBS["clipped_temperature_means"](spark, sample_dir)))
