@@ -41,6 +41,14 @@ def in_cells(points: DataFrame, side: str, names: Sequence[str] = CELL) -> DataF
     return points.withColumns({name: F.expr(f"floor({axis} / ({side}))") for name, axis in zip(names, AXES)})
 
 
+def in_touched_cells(points: DataFrame, reach: str, side: str) -> DataFrame:
+    """Copy each point into the cubes that the box around its ``reach`` touches."""
+    for name, axis in zip(CELL, AXES):
+        touched = f"sequence(floor(({axis} - ({reach})) / ({side})), floor(({axis} + ({reach})) / ({side})))"
+        points = points.selectExpr("*", f"explode({touched}) AS {name}")
+    return points
+
+
 def as_other(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prefix every column but the join keys with ``other_``."""
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
@@ -59,12 +67,8 @@ def within_reach(points: DataFrame, others: DataFrame, reach: str, side: str, ke
 
     ``reach`` is a SQL expression over ``points``. ``side`` is one over ``keys``, at least twice as large.
     """
-    probes = points
-    for name, axis in zip(CELL, AXES):
-        touched = f"sequence(floor(({axis} - ({reach})) / ({side})), floor(({axis} + ({reach})) / ({side})))"
-        probes = probes.selectExpr("*", f"explode({touched}) AS {name}")
     cell = [*keys, *CELL]
-    joined = pair_join(probes, as_other(in_cells(others, side), cell), cell)
+    joined = pair_join(in_touched_cells(points, reach, side), as_other(in_cells(others, side), cell), cell)
     return joined.where(squared_chord_to_other() <= F.expr(f"({reach}) * ({reach})")).drop(*CELL)
 
 

@@ -14,7 +14,9 @@ from gaugebook.functions.dates import month_start
 from gaugebook.functions.masks import day_bit, each_date, mask_of, without
 from gaugebook.operators.daily_values import greatest_per_day, station_months, usable_readings
 from gaugebook.operators.grid import PLACE, POINT, as_points, within_radius
+from gaugebook.operators.grouping import regroup
 from gaugebook.operators.histograms import value_at, with_running_rows
+from gaugebook.operators.joins import lookup
 from gaugebook.operators.patches import merge_twins
 from gaugebook.schemas import TEMPERATURES
 from gaugebook.workspace import materialize
@@ -61,8 +63,11 @@ def median_of_neighbours(points: DataFrame, series: str, keys: Sequence[str], ra
         )
     )
     lower, upper = (F.expr(f"double(IF(is_shared AND value <= {name}, after_{name}, {name}))") for name in ranks)
+    entries = F.collect_list(F.struct(*middles.drop(*PLACE, *keys).columns)).alias("entries")
+    packed = regroup(middles, *PLACE, *keys).agg(entries).drop("_group")
     return (
-        points.join(middles, [*PLACE, *keys])
+        lookup(points, packed, [*PLACE, *keys], "inner")
+        .select("*", F.inline("entries"))
         .withColumn("value", F.get(series, "offset"))
         .where(F.isnotnull("value"))
         .withColumn("neighbour_median", (lower + upper) / 2)

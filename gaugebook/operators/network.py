@@ -30,7 +30,7 @@ from gaugebook.operators.grid import (
 from gaugebook.operators.joins import lookup, pair_join
 from gaugebook.operators.patches import PATCH, at_centres, in_patches, margin
 from gaugebook.operators.ranking import top_per_group
-from gaugebook.workspace import materialize, materialize_with_total, save_step
+from gaugebook.workspace import LoopState, materialize, materialize_with_total
 
 _HUBS_PER_CROWDED_CELL = 2
 
@@ -39,12 +39,17 @@ def linked_groups(sites: DataFrame, radius_km: float) -> DataFrame:
     """Each site's group under chains of links: ``group_id``, the least id in it, and ``group_size``."""
 
     def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
-        origins = graph.connected_groups(links).withColumnRenamed("node", "station_id")
-        labels = {"hops": F.lit(0), "origin": F.coalesce("origin", "station_id")}
-        return nodes.join(origins, "station_id", "left").withColumns(labels)
+        merged = graph.connected_groups(links).selectExpr("node AS origin", "origin AS merged")
+        return lookup(nodes, merged, ["origin"]).withColumn("origin", F.coalesce("merged", "origin")).drop("merged")
+
+    def improve(nodes: DataFrame, links: DataFrame, offers: DataFrame) -> DataFrame:
+        """Settled groups are single nodes here, so only the links between them are followed."""
+        bridges = offers.groupBy(F.col("origin").alias("source"), F.col("other_origin").alias("target"))
+        return solve(nodes, bridges.agg(F.min("locality").alias("locality")))
 
     points = materialize(as_points(sites.select("station_id", *PLACE)))
-    labels = _label_places(places(points), radius_km, solve, hops_per_link=0)
+    alone = places(points).selectExpr("*", "0 AS hops", "station_id AS origin")
+    labels = _label_places(alone, radius_km, solve, improve, hops_per_link=0)
     sizes = labels.groupBy("origin").agg(F.sum("sites").alias("group_size"))
     groups = lookup(labels, sizes, ["origin"]).selectExpr(*PLACE, "origin AS group_id", "group_size")
     return lookup(points, groups, PLACE).select("station_id", "group_id", "group_size")
@@ -56,17 +61,28 @@ def hops_to_seeds(sites: DataFrame, radius_km: float) -> DataFrame:
     Ties go to the least id, a seed names itself, and both columns are null where no chain exists.
     """
 
+    def spread(nodes: DataFrame, links: DataFrame, starts: DataFrame) -> DataFrame:
+        reached = graph.nearest_origins(links, starts).selectExpr("node AS station_id", "struct(hops, origin) AS found")
+        best = F.least("found", F.when(F.isnotnull("origin"), F.struct("hops", "origin")))
+        labelled = nodes.join(reached, "station_id", "left")
+        return labelled.withColumns({"hops": best.hops, "origin": best.origin}).drop("found")
+
     def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
-        starts = nodes.where(F.isnotnull("origin")).selectExpr("station_id AS node", "hops", "origin")
-        reached = graph.nearest_origins(links, starts)
-        return nodes.drop("hops", "origin").join(reached.withColumnRenamed("node", "station_id"), "station_id", "left")
+        return spread(nodes, links, nodes.where("is_seed").selectExpr("station_id AS node", "hops", "origin"))
+
+    def improve(nodes: DataFrame, links: DataFrame, offers: DataFrame) -> DataFrame:
+        """Chains go on only from the places whose label improves, and only through those that could gain by it."""
+        starts = offers.selectExpr("source AS node", "other_hops + 1 AS hops", "other_origin AS origin")
+        (fewest,) = starts.agg(F.min("hops")).first()
+        settled = nodes.where(F.col("hops") < fewest).selectExpr("station_id AS source")
+        return spread(nodes, links.join(settled, "source", "anti").unionByName(offers.select(*links.columns)), starts)
 
     points = materialize(as_points(sites.select("station_id", "is_seed", *PLACE)))
     # The seeds of a place are a node of their own, since the other sites there are one hop away from them.
     seeded = places(points, ["is_seed"]).selectExpr(
         "*", "IF(is_seed, 0, NULL) AS hops", "IF(is_seed, station_id, NULL) AS origin"
     )
-    labels = _label_places(seeded, radius_km, solve, hops_per_link=1)
+    labels = _label_places(seeded, radius_km, solve, improve, hops_per_link=1)
     routes = labels.where(F.isnotnull("origin")).select(*PLACE, "is_seed", "hops", "origin")
     routed = lookup(points, routes, [*PLACE, "is_seed"])
     return routed.selectExpr("station_id", "hops", "IF(is_seed, station_id, origin) AS origin")
@@ -82,7 +98,7 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
     points = materialize(as_points(sites.select("station_id", *PLACE)))
     ranked = places(points).withColumn("priority", F.xxhash64("station_id"))
     nodes, undecided_count = materialize_with_total(ranked, F.count("*"))
-    undecided, kept = nodes, nodes.limit(0)
+    undecided, kept, state = nodes, nodes.limit(0), LoopState()
     while undecided_count:
         nominees = materialize(_first_in_cells(undecided, radius_km / 2, 1).select(*nodes.columns))
         winners = materialize(
@@ -93,7 +109,7 @@ def thin(sites: DataFrame, radius_km: float) -> DataFrame:
             .drop("wins")
         )
         settled = within_radius(undecided, winners, radius_km).select("station_id")
-        undecided, undecided_count = save_step(undecided.join(settled, "station_id", "anti"), F.count("*"))
+        undecided, undecided_count = state.save(undecided.join(settled, "station_id", "anti"), F.count("*"))
         kept = kept.unionByName(winners)
 
     nearby = within_radius(nodes, kept, radius_km).selectExpr(*PLACE, "other_station_id AS kept_id", "distance_km")
@@ -119,27 +135,33 @@ def _with_hubs(nodes: DataFrame, radius_km: float) -> DataFrame:
     return nodes.join(hubs, "station_id", "left").fillna(False, ["is_hub"])
 
 
-def _as_links(pairs: DataFrame) -> DataFrame:
+def _as_links(pairs: DataFrame, *further: str) -> DataFrame:
     ends = F.col("station_id").alias("source"), F.col("other_station_id").alias("target")
-    return pairs.select(*ends, z_order().alias("locality"))
+    return pairs.select(*ends, z_order().alias("locality"), *further)
 
 
 def _label_places(
-    nodes: DataFrame, radius_km: float, solve: Callable[[DataFrame, DataFrame], DataFrame], hops_per_link: int
+    nodes: DataFrame,
+    radius_km: float,
+    solve: Callable[[DataFrame, DataFrame], DataFrame],
+    improve: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    hops_per_link: int,
 ) -> DataFrame:
-    """What ``solve`` would give for all links, from as few as it takes. It adds ``hops`` and ``origin`` to nodes."""
-    nodes = materialize(_with_hubs(nodes, radius_km))
+    """The ``hops`` and ``origin`` that ``solve`` would give the nodes for all links, from as few as it takes.
+
+    The links of the hubs are solved once. After that, ``improve`` works in what the crowd's missing links offer.
+    """
+    nodes, state = materialize(_with_hubs(nodes, radius_km)), LoopState()
     pairs = within_radius(nodes, nodes.where("is_hub"), radius_km).where("NOT is_hub OR station_id < other_station_id")
     links = materialize(_as_links(pairs))
-    while True:
-        nodes, crowd_size = save_step(solve(nodes, links), F.count_if(~F.col("is_hub")))
-        if not crowd_size:
-            return nodes
+    nodes, crowd_size = state.save(solve(nodes, links), F.count_if(~F.col("is_hub")))
+    while crowd_size:
         better = _improving_links(nodes.where("NOT is_hub"), radius_km, hops_per_link)
-        missing, missing_count = materialize_with_total(better, F.count("*"))
-        if not missing_count:
-            return nodes
-        links = links.union(missing)
+        offers, offer_count = materialize_with_total(better, F.count("*"))
+        if not offer_count:
+            break
+        nodes, _ = state.save(improve(nodes, links, offers), F.count("*"))
+    return nodes
 
 
 def _improving_links(crowd: DataFrame, radius_km: float, hops_per_link: int) -> DataFrame:
@@ -159,4 +181,5 @@ def _improving_links(crowd: DataFrame, radius_km: float, hops_per_link: int) ->
         .select(*crowd.columns, *other_patch)
     )
     offers = pair_join(materialize(hopeful), as_other(members, []), other_patch).where(distance_to_other() <= radius_km)
-    return _as_links(top_per_group(offers, ["station_id"], ["other_hops", "other_origin", "other_station_id"], 1))
+    best = top_per_group(offers, ["station_id"], ["other_hops", "other_origin", "other_station_id"], 1)
+    return _as_links(best, "origin", "other_hops", "other_origin")

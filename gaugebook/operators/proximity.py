@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.sphere import HALF_CIRCUMFERENCE_KM, distance_km, to_millimetre, z_order
 from gaugebook.operators.grid import (
+    CELL,
     PLACE,
     POINT,
     SLACK_KM,
-    as_other,
     as_points,
     distance_to_other,
+    in_cells,
+    in_touched_cells,
     within_radius,
     within_reach,
 )
-from gaugebook.operators.joins import lookup, pair_join
+from gaugebook.operators.joins import lookup, pairs_in_groups
 from gaugebook.operators.ranking import top_per_group
 from gaugebook.workspace import materialize
 
@@ -43,8 +45,8 @@ def distance_table(sites: DataFrame, group: str) -> DataFrame:
     The table itself is quadratic in the size of a group, so it is meant for small ones; a large one is
     computed in tiles. The searches in this module never build it.
     """
-    sites = materialize(sites)
-    pairs = pair_join(sites, as_other(sites, [group]), [group]).where(_EACH_PAIR_ONCE)
+    others = (F.col("second")[name].alias(f"other_{name}") for name in sites.columns if name != group)
+    pairs = pairs_in_groups(materialize(sites), group, "station_id").select("first.*", *others)
     return pairs.withColumn("distance_km", distance_to_other())
 
 
@@ -78,7 +80,10 @@ def nearest_neighbours(sites: DataFrame, count: int) -> DataFrame:
 
     # A search uses the grid that fits its reach. Edges are powers of two, so there are under forty grids.
     sides = [side for (side,) in searches.select("side").distinct().collect()]
-    targets = points.withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+    copies = in_cells(points.withColumn("side", F.explode(F.lit(sides).cast("array<double>"))), "side")
+    cell = F.xxhash64("side", *CELL).alias("cell")
+    touched = in_touched_cells(searches, "reach", "side").select(cell).distinct()
+    targets = materialize(lookup(copies.select("station_id", *POINT, "side", cell), touched, ["cell"], "semi"))
     found = within_reach(searches, targets, "reach", "side", ["side"]).select(
         *PLACE, F.col("other_station_id").alias("neighbour_id"), distance_to_other().alias("distance_km")
     )

@@ -45,6 +45,8 @@ def country_distance_export(
         .withColumn("written", F.struct(*PLACE))
         .withColumns({name: to_number(F.col(name)) for name in PLACE})
     ).select("country", "station_id", "written", *(F.col(name).cast("float") for name in PLACE))
+    # Of the sites at one place, only the two with the least ids can be in the least pair of any distance.
+    own = top_per_group(own, PLACE, ["station_id"], 2).drop("rank")
     pairs = proximity.distance_table(own, "country").selectExpr(
         "station_id AS id1",
         "written.latitude AS latitude1",

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook import limits
-from gaugebook.operators.joins import lookup, pair_join
+from gaugebook.operators.grid import as_points
+from gaugebook.operators.joins import lookup, pair_join, pairs_in_groups
+from gaugebook.operators.neighbours import median_of_neighbours
 from gaugebook.operators.ranking import number_in_sequence, top_per_group
 from tests.comparing import plan_of, rows_of
 
@@ -50,6 +52,27 @@ def test_pair_join_makes_each_pair_once_and_spreads_them(facts, low_limits):
     assert largest_task_share(pairs) < 0.3
 
 
+def test_hot_keys_beyond_the_broadcast_ones_are_split_too(facts, low_limits, configure):
+    configure({limits.BROADCAST_TILINGS.key: 0})
+    left, right = facts.where("id < 200"), facts.where("id < 100").withColumnRenamed("id", "other_id")
+    assert largest_task_share(pair_join(left, right, ["key"])) < 0.3
+
+
+def test_pairs_in_groups_are_made_once_and_spread(facts, low_limits):
+    rows = facts.where("id < 200")
+    pairs = pairs_in_groups(rows, "key", "id").select("first.id", "second.id")
+    plain = rows.join(rows.withColumnRenamed("id", "other_id"), "key").where("id < other_id")
+    assert rows_of(pairs) == rows_of(plain.drop("key"))
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_medians_reach_a_third_of_all_sites_at_one_place_in_many_tasks(spark, low_limits):
+    place = "IF(id % 3 = 0, 0, id / 10) AS latitude", "0D AS longitude"
+    columns = "string(id) AS station_id", *place, "array(id) AS days"
+    medians = median_of_neighbours(as_points(spark.range(600).selectExpr(*columns)), "days", [], 30)
+    assert medians.count() == 600 and largest_task_share(medians) < 0.3
+
+
 @pytest.mark.parametrize("threshold", [1, 1000])
 def test_top_per_group(facts, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})

@@ -26,6 +26,12 @@ def test_a_loop_does_not_inflate_its_size_estimate(spark):
     assert re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", plan_of(state, "cost"))
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = workspace.LoopState()
+    steps = [state.save(spark.range(3), F.count("*"))[0].inputFiles()[0] for _ in range(3)]
+    assert [os.path.exists(file.removeprefix("file:")) for file in steps] == [False, False, True]
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_KEY):
