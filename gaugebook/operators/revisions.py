@@ -7,11 +7,9 @@ a full reading key are ignored, and a resent update changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.dates import month_start
-from gaugebook.functions.masks import day_bit, has_day, mask_of
 from gaugebook.operators.joins import lookup
 from gaugebook.operators.ranking import number_in_sequence
-from gaugebook.schemas import READING_KEY
+from gaugebook.schemas import DAILY_FIELDS, READING_KEY
 
 _VERSION_ORDER = ("issued_at", "update_id")
 
@@ -32,12 +30,42 @@ def added_rows(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_delete").withColumn("file_year", F.year("obs_date"))
 
 
-def changed_years(observations: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each ``file_year`` that loses or gains a row. A reading may lie in a later file than its date suggests."""
-    month = ["station_id", "element", "month_start"]
-    held = observations.select("*", month_start()).groupBy("file_year", *month).agg(mask_of(day_bit()).alias("days"))
-    losing = held.join(latest.select(*READING_KEY, month_start()), month).where(has_day(F.col("days")))
-    return losing.select("file_year").union(added_rows(latest).select("file_year")).distinct()
+def changed_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
+    """The different rows that the winning updates take away or bring. A row that is put back as it was is neither.
+
+    A reading may lie in a later file than its date suggests, so all observations are scanned, but only hits go on.
+    """
+    removed = lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi").withColumn("change", F.lit(-1))
+    added = added_rows(latest).select(*observations.columns, F.lit(1).alias("change"))
+    balance = removed.unionByName(added).groupBy(*observations.columns).agg(F.sum("change").alias("change"))
+    return balance.where("change != 0").drop("change")
+
+
+def differences(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The readings whose sets of rows differ between two sides, with each side's number of rows and its values."""
+    sides = {"stored": stored, "delivered": delivered}
+    tagged = (rows.select(*DAILY_FIELDS.names, F.lit(side).alias("side")) for side, rows in sides.items())
+    variants = (
+        DataFrame.union(*tagged)
+        .dropna(subset=READING_KEY)
+        .groupBy(*DAILY_FIELDS.names)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+    figures = {
+        **{f"{side}_rows": f"sum({side})" for side in sides},
+        **{f"{side}_values": f"sort_array(collect_set(IF({side} > 0, obs_value, NULL)))" for side in sides},
+    }
+    change = "CASE WHEN stored_rows = 0 THEN 'added' WHEN delivered_rows = 0 THEN 'removed' ELSE 'changed' END"
+    # Spark sorts rows to build sets, which is much faster behind a hash than behind similar station ids.
+    return (
+        variants.groupBy(F.xxhash64(*READING_KEY), *READING_KEY)
+        .agg(
+            F.expr("bool_or(stored = 0 OR delivered = 0)").alias("differs"),
+            *(F.expr(figure).alias(name) for name, figure in figures.items()),
+        )
+        .where("differs")
+        .selectExpr(*READING_KEY, f"{change} AS change_type", *figures)
+    )
 
 
 def apply_updates(observations: DataFrame, latest: DataFrame) -> DataFrame:

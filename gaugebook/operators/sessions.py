@@ -4,6 +4,8 @@ Updates are first reduced to time slots as long as the gap. A slot never spans t
 no more slots than the clock allows, so even the busiest one is a small group by the time it is put in order.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +25,32 @@ def slot_activity(updates: DataFrame, gap_minutes: int) -> DataFrame:
             F.max("issued_at").alias("last_sent"),
             mask_of(id_bit("update_id")).alias("ids"),
         )
+        .withColumn("slot_date", F.to_date("slot_start"))
     )
 
 
+def affected_dates(changes: DataFrame, sessions: DataFrame, gap_minutes: int) -> list[date]:
+    """The dates of all slots that can end up in one session with the changed ones. The calendar bounds their number.
+
+    Sessions only ever grow, so ``sessions`` may also hold their earlier versions.
+    """
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    in_reach = f"explode(sequence(date(first_sent - {gap}), date(last_sent + {gap}))) AS day"
+    near = changes.selectExpr("station_id", in_reach).distinct()
+    if not (dates := [day for (day,) in near.select("day").distinct().collect()]):
+        return dates
+    spanned = F.explode(F.sequence("first_date", "last_date")).alias("day")
+    candidates = sessions.where((F.col("last_date") >= min(dates)) & (F.col("first_date") <= max(dates)))
+    touched = candidates.where("first_date < last_date").select("*", spanned).join(near, ["station_id", "day"], "semi")
+    return sorted({*dates, *(day for (day,) in touched.select(spanned).distinct().collect())})
+
+
 def changed_sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that hold a row of ``activity`` with ``is_changed``, as one row for each of their slots.
 
     ``opens_session`` marks a session's first slot. The other rows withdraw the sessions that used to start there
-    and have since been extended backwards or joined to an earlier one.
+    and have since been extended backwards or joined to an earlier one. All slots of a session begin between its
+    ``first_date`` and ``last_date``.
     """
     slots = activity.groupBy(*SLOT).agg(
         F.min("first_sent").alias("first_sent"),
@@ -40,9 +60,9 @@ def changed_sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
     )
     in_time = Window.partitionBy("station_id").orderBy("slot_start")
     session = Window.partitionBy("station_id", "session_start")
-    pause = F.col("first_sent") - F.lag("last_sent").over(in_time)
+    pause, gap = F.col("first_sent") - F.lag("last_sent").over(in_time), F.expr(f"INTERVAL {gap_minutes} MINUTES")
     return (
-        slots.withColumn("opens_session", F.coalesce(pause > F.expr(f"INTERVAL {gap_minutes} MINUTES"), F.lit(True)))
+        slots.withColumn("opens_session", F.coalesce(pause > gap, F.lit(True)))
         .withColumn("session_start", F.max(F.when(F.col("opens_session"), F.col("first_sent"))).over(in_time))
         .select(
             *SLOT,
@@ -54,4 +74,5 @@ def changed_sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
         )
         .where("is_changed")
         .drop("is_changed")
+        .withColumns({"first_date": F.to_date(F.col("session_start") - gap), "last_date": F.to_date("session_end")})
     )

@@ -1,24 +1,33 @@
-"""The whole analysis, from a raw delivery to its six CSV result folders."""
+"""The whole analysis of a raw delivery: its six CSV result folders, and all its figures."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.concurrency import side_by_side
+from gaugebook.functions.dates import month_start
+from gaugebook.operators import matching
 from gaugebook.operators.profiling import row_counts
+from gaugebook.operators.quality import unpaired_mask
 from gaugebook.plans import catalog, distances, exports, rainfall
-from gaugebook.schemas import TEMPERATURES
+from gaugebook.schemas import CORE_ELEMENTS, TEMPERATURES
 from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables
+from gaugebook.sources.daily import parse_daily
+from gaugebook.sources.listing import list_files
 from gaugebook.sources.store import save_table
 from gaugebook.workspace import scratch_folder
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ") -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NZ", files: int = 0
+) -> DataFrame:
     """Run the whole analysis on a delivery's files, and return the number of rows in each result folder.
 
     The text files are read once, into Parquet tables that all six steps share. Every step replaces its
     folder as a whole, so a run over finished or half-written output gives the same result as a first one.
+    The country's distances and temperatures go into this many ``files``; with 0, their size decides.
     """
     delivery = Delivery(spark, data_dir)
     output = delivery.result_folder(output, "analysis")
@@ -26,8 +35,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
         "stations": catalog.station_catalog_build,
         "countries": catalog.country_station_counts,
         "states": catalog.state_station_counts,
-        "distances": partial(distances.country_distance_export, country=country),
-        "temperatures": partial(exports.country_temperature_export, country=country),
+        "distances": partial(distances.country_distance_export, country=country, files=files),
+        "temperatures": partial(exports.country_temperature_export, country=country, files=files),
         "rainfall": rainfall.rainfall_by_country_year,
     }
     with scratch_folder(spark, "analysis-tables") as tables:
@@ -36,12 +45,85 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
     return row_counts(dict(zip(steps, saved)), "output_name")
 
 
+def analysis_figures_run(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = (2015, 2021),
+    country: str = "NZ",
+    sample_rows: int = 1000,
+) -> DataFrame:
+    """Size a delivery and answer every counting question of the analysis in one row, from one pass over its archive.
+
+    Rows are counted for each of ``years`` and for the span between them. The sample is the top of the last one's file.
+    """
+    delivery = Delivery(spark, data_dir)
+    with scratch_folder(spark, "analysis-tables") as folder:
+        tables = Tables(spark, folder)
+        side_by_side(spark, (partial(_load_metadata, delivery, tables, name) for name in METADATA_FILES))
+        status = matching.station_status(tables.stations(), tables.inventory())
+        sample = matching.with_status(parse_daily(delivery.first_daily_lines(max(years), sample_rows)), status)
+        parts = [
+            _tree_figures(list_files(spark, data_dir)),
+            catalog.metadata_row_counts(spark, folder),
+            catalog.station_census(spark, folder),
+            catalog.stations_with_all_core_elements(spark, folder).selectExpr("count(*) AS all_core_stations"),
+            catalog.stations_precipitation_only(spark, folder).selectExpr("count(*) AS precipitation_only_stations"),
+            sample.selectExpr(
+                "count_if(NOT station_listed) AS sample_unknown_rows",
+                "count_if(NOT station_covered) AS sample_uncovered_rows",
+            ),
+            _observation_figures(delivery.observations(), tables.stations(), years, country),
+        ]
+        rows = side_by_side(spark, (part.first for part in parts))
+    figures = {name: value or 0 for row in rows for name, value in row.asDict().items()}
+    return spark.range(1).select(*(F.lit(value).cast("long").alias(name) for name, value in figures.items()))
+
+
+def _tree_figures(files: DataFrame) -> DataFrame:
+    is_daily = F.col("path").startswith("daily/")
+    return files.agg(
+        F.count_if(is_daily).alias("daily_files"),
+        F.sum(F.when(~is_daily, F.col("stored_bytes"))).alias("metadata_bytes"),
+        F.sum(F.when(is_daily, F.col("stored_bytes"))).alias("daily_bytes"),
+        F.sum("stored_bytes").alias("total_bytes"),
+    )
+
+
+def _observation_figures(observations: DataFrame, stations: DataFrame, years: Sequence[int], country: str) -> DataFrame:
+    """All figures on observations. Temperatures are reduced per station and month, and all other rows to one group."""
+    element, file_year, first, last = F.col("element"), F.col("file_year"), min(years), max(years)
+    counted = {
+        **{f"rows_{year}": file_year == year for year in years},
+        f"rows_{first}_{last}": file_year.between(first, last),
+        "rows_all": F.lit(True),
+        **{f"{name.lower()}_rows": element == name for name in CORE_ELEMENTS},
+    }
+
+    def of_temperatures(key: Column) -> Column:
+        return F.when(element.isin(*TEMPERATURES), key)
+
+    keys = of_temperatures(F.col("station_id")).alias("station_id"), of_temperatures(month_start()).alias("month_start")
+    months = observations.groupBy(*keys).agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        F.count(of_temperatures(element)).alias("temperatures"),
+        F.bit_count(unpaired_mask()).alias("unpaired_days"),
+    )
+    lines = stations.where(F.col("station_id").startswith(country)).groupBy("station_id").count()
+    return months.join(lines, "station_id", "left").agg(
+        *(F.sum(name).alias(name) for name in (*counted, "unpaired_days")),
+        F.expr("count(DISTINCT station_id) FILTER (WHERE unpaired_days > 0)").alias("unpaired_stations"),
+        F.sum(F.col("temperatures") * F.col("count")).alias("extract_rows"),
+        F.expr("count(DISTINCT year(month_start)) FILTER (WHERE count > 0)").alias("extract_years"),
+    )
+
+
+def _load_metadata(delivery: Delivery, tables: Tables, name: str) -> None:
+    save_table(delivery.metadata_lines(name), tables.location(name))
+
+
 def _load_tables(delivery: Delivery, tables: Tables, country: str) -> None:
     """Store the metadata, and those observations that some step uses."""
     is_exported = F.col("element").isin(*TEMPERATURES) & F.col("station_id").startswith(country)
     observations = delivery.observations().where(is_exported | (F.col("element") == "PRCP"))
-
-    def load(name: str) -> None:
-        save_table(delivery.metadata_lines(name) if name in METADATA_FILES else observations, tables.location(name))
-
-    side_by_side(delivery.spark, (partial(load, name) for name in ("observations", *METADATA_FILES)))
+    loads = [partial(_load_metadata, delivery, tables, name) for name in METADATA_FILES]
+    side_by_side(delivery.spark, [partial(save_table, observations, tables.location("observations")), *loads])

@@ -1,6 +1,7 @@
 """Jobs that explore, load and vet a delivery of raw text files."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from gaugebook.schemas import DAILY_FIELDS, DAILY_LINES
 from gaugebook.sources import listing
 from gaugebook.sources.archive import Delivery, open_archive
 from gaugebook.sources.daily import data_lines, parse_daily, validate_daily
+from gaugebook.sources.storage import Folder
 from gaugebook.sources.store import save_table
-from gaugebook.sources.text_files import head_lines
 
 
 def source_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,10 @@ def source_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folder_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the files and bytes under each folder of a tree, with its first and last entry. No file is opened."""
+    """Total the files and bytes under each folder of a tree, with its first and last entry. No file is opened.
+
+    The whole tree is the folder ``.``.
+    """
     return listing.folder_sizes(listing.list_files(spark, data_dir))
 
 
@@ -30,9 +34,8 @@ def scan_split_report(spark: SparkSession, data_dir: str, block_bytes: int | Non
 
 
 def source_head_lines(spark: SparkSession, data_dir: str, lines: int = 10) -> DataFrame:
-    """Peek at the first raw lines of every file of a delivery, plain or compressed."""
-    delivery = Delivery(spark, data_dir)
-    return head_lines(spark, {name: f"{delivery.path}/{name}" for name in delivery.files()}, lines)
+    """Peek at the first raw lines of every file of a folder tree, plain or compressed."""
+    return listing.head_lines(listing.list_files(spark, data_dir), lines)
 
 
 def daily_csv_load(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
@@ -40,6 +43,34 @@ def daily_csv_load(spark: SparkSession, data_dir: str, years: Sequence[int] | No
     return Delivery(spark, data_dir).observations(years)
 
 
+def daily_glob_load(
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Sequence[str] = ("daily/*", "daily/20{1[5-9],2[0-1]}*", "daily/2021.csv.gz"),
+) -> DataFrame:
+    """Load daily files of any name and compression by paths or shell patterns, and total what each file supplied.
+
+    Each pattern is relative to ``data_dir``, and is a load of its own that reads only the files it matches.
+    """
+
+    def load(pattern: str) -> DataFrame:
+        rows = parse_daily(listing.matching_lines(spark, data_dir, pattern))
+        return rows.withColumn("pattern", F.lit(pattern))
+
+    figures = {
+        "row_count": F.count("*"),
+        "first_date": F.min("obs_date"),
+        "last_date": F.max("obs_date"),
+        "value_sum": F.sum("obs_value"),
+    }
+    return (
+        reduce(DataFrame.union, map(load, dict.fromkeys(patterns)))
+        .groupBy("pattern", "uri", "element")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("pattern", listing.relative_path(Folder(spark, data_dir)), "element", *figures)
+    )
+
+
 def archive_volume_counts(
     spark: SparkSession, data_dir: str, scopes: Sequence[str] = ("2015", "2021", "2015-2021", "all")
 ) -> DataFrame:

@@ -5,10 +5,11 @@ earlier run has already done so. The table of updates is a log that only grows:
 against all earlier ones of its reading.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import operator
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,57 +21,72 @@ from gaugebook.operators import revisions
 from gaugebook.operators.joins import lookup
 from gaugebook.operators.profiling import row_counts
 from gaugebook.operators.rainfall import country_year_totals
-from gaugebook.schemas import OBSERVATIONS
-from gaugebook.sources import store
-from gaugebook.sources.archive import METADATA_FILES, Delivery, Tables, open_archive
+from gaugebook.schemas import OBSERVATIONS, READING_KEY
+from gaugebook.sources import applied, store
+from gaugebook.sources.archive import METADATA_FILES, Archive, Delivery, Tables, open_archive
 from gaugebook.sources.daily import parse_daily
 from gaugebook.sources.storage import Folder
-from gaugebook.workspace import materialize, materialize_with_total
+from gaugebook.workspace import materialize, save_rows, save_step
 
 _CONVERTED = StructType(list(OBSERVATIONS)).add("obs_year", "integer")
 _COUNTRY_YEAR = ["country_code", "obs_year"]
 _YEARS = ["obs_year", "file_year"]
+_YEAR_BUCKET = ["file_year", "bucket"]
 
+# An imported line's number is its year times this, plus its place in that year's files.
+_LINES_PER_YEAR = 10**12
 
-def archive_partitioned_convert(
-    spark: SparkSession, data_dir: str, output: str | None = None, years_per_step: int = 16
-) -> DataFrame:
+# Up to this many touched countries are named in the scan's filter.
+_PUSHED_COUNTRIES = 32
+
+
+def archive_partitioned_convert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert a delivery's yearly files into a Parquet table divided by observation year; return its totals.
 
-    Below each observation year, every source year has a partition of its own. A step therefore overwrites
-    only what it wrote itself if it has to run again, and a marker per source year lets a new run skip it.
+    A source year is converted unless that has been done from files of the same names, sizes and times. Below each
+    observation year it has a partition of its own, so it is replaced alone. Years that a delivery lacks stay stored.
     """
     delivery = Delivery(spark, data_dir)
-    table = Folder(spark, delivery.result_folder(output, "by-observation-year"))
-    table.make_folder("_converted")
-    pending = [year for year in delivery.years() if not table.exists(f"_converted/{year}")]
-    for start in range(0, len(pending), years_per_step):
-        years = pending[start : start + years_per_step]
-        rows = delivery.observations(years).select("*", obs_year())
-        buckets = max(map(delivery.stored_bytes, years)) // limits.YEAR_BYTES.of(rows) + 1
-        store.overwrite_partitions(_clustered_by_station(rows, buckets) if buckets > 1 else rows, table.path, _YEARS)
-        for year in years:
-            table.mark(f"_converted/{year}")
-    return _element_totals(store.read_table(spark, table.path, _CONVERTED), "obs_year")
+    output = delivery.result_folder(output, "by-observation-year")
+    _convert_changed_years(delivery, output, lambda year: delivery.observations([year]))
+    return _element_totals(store.read_table(spark, output, _CONVERTED), "obs_year")
 
 
 def archive_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn a whole delivery into an archive of Parquet tables for the other jobs; return the rows of each table.
 
-    The metadata is replaced. Of the yearly files, only those that no earlier run has converted are read.
+    The metadata is replaced. A year's files are read only if they are new or changed, and then once for both the
+    raw lines and the typed observations.
     """
     delivery = Delivery(spark, data_dir)
     tables = Tables(spark, delivery.result_folder(output, "tables"))
+    Folder(spark, tables.location("daily_lines")).make_folder("")
+
+    def import_lines(year: int) -> DataFrame:
+        lines = delivery.daily_lines([year], numbered=True)
+        lines = lines.select((F.col("line_no") + year * _LINES_PER_YEAR).alias("line_no"), "line")
+        stored = store.save_table(lines, f"{tables.location('daily_lines')}/file_year={year}")
+        return parse_daily(stored.withColumn("file_year", F.lit(year))).select(*OBSERVATIONS.names)
 
     def load(name: str) -> None:
         if name in METADATA_FILES:
             store.save_table(delivery.metadata_lines(name), tables.location(name))
         else:
-            archive_partitioned_convert(spark, data_dir, tables.location(name))
+            _convert_changed_years(delivery, tables.location(name), import_lines)
 
     names = ["observations", *METADATA_FILES]
     side_by_side(spark, (partial(load, name) for name in names))
-    return row_counts({name: tables.table(name) for name in names}, "table_name")
+    return row_counts({name: tables.table(name) for name in ("daily_lines", *names)}, "table_name")
+
+
+def archive_delivery_diff(spark: SparkSession, data_dir: str, delivery_dir: str | None = None) -> DataFrame:
+    """List the readings that a new delivery would add to the stored archive, remove from it or change in it.
+
+    The delivered rows are the daily lines in ``delivery_dir``, by default ``data_dir``. Nothing is written.
+    """
+    offer = open_archive(spark, delivery_dir or data_dir)
+    delivered = offer.observations() if isinstance(offer, Delivery) else parse_daily(offer.daily_lines())
+    return revisions.differences(open_archive(spark, data_dir).observations(), delivered)
 
 
 def year_file_reload(
@@ -83,29 +99,36 @@ def year_file_reload(
     """Replace reissued years in the stored archive without touching the others; return the table's totals.
 
     The new rows are the daily lines in ``reissue_dir``, by default ``data_dir``. A year without any stays as it is.
+    The next ``archive_upsert`` applies to the new rows all corrections that they lack.
     """
     archive = open_archive(spark, data_dir)
     output = archive.result_folder(output, "archive")
-    store.load_once(archive.observations(), output, "file_year")
+    _, buckets = _stored_archive(archive, output)
     reissued = parse_daily(open_archive(spark, reissue_dir or data_dir).daily_lines(years))
-    store.overwrite_partitions(reissued, output, ["file_year"])
+    applied.forget_applied(spark, output)
+    store.replace_partitions(_in_buckets(reissued, buckets, ["file_year"]), output, _YEAR_BUCKET)
     return _element_totals(store.read_table(spark, output, OBSERVATIONS), "file_year")
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, corrected and withdrawn readings into the stored archive; return the merged table.
 
-    Only the years that lose or gain a row through a new update are rewritten.
+    The table is divided by year and by buckets of stations. Only the readings that a new update touches are
+    shuffled, and only the buckets in which a row really changes are rewritten.
     """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "archive")
-    stored = store.load_once(tables.observations(), output, "file_year")
-    news, news_count = _new_winners(tables.updates(), output)
+    stored, buckets = _stored_archive(tables, output)
+    news, news_count = _new_updates(tables.updates(), output)
     if news_count:
-        years = _years(revisions.changed_years(stored, news), "file_year")
-        merged = revisions.apply_updates(stored.where(F.col("file_year").isin(years)), news)
-        store.replace_partitions(merged, output, "file_year", years)
-        store.record_applied(news, output)
+        touched = lookup(tables.updates(), news.select(*READING_KEY).distinct(), READING_KEY, "semi")
+        latest = save_rows(revisions.latest_updates(touched).withColumn("bucket", _bucket(buckets)))
+        changed = revisions.changed_rows(stored, latest).select(*_YEAR_BUCKET).distinct().collect()
+        numbers = [year * buckets + bucket for year, bucket in changed]
+        is_changed = (F.col("file_year").cast("long") * buckets + F.col("bucket")).isin(numbers)
+        merged = revisions.apply_updates(stored.where(is_changed), latest).where(is_changed)
+        store.replace_partitions(merged, output, _YEAR_BUCKET, changed)
+        applied.record_applied(news, output)
     return store.read_table(spark, output, OBSERVATIONS)
 
 
@@ -124,43 +147,87 @@ def rainfall_incremental_refresh(spark: SparkSession, data_dir: str, output: str
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "rainfall-totals")
     observations, updates = (rows.where("element = 'PRCP'") for rows in (tables.observations(), tables.updates()))
-    stored = store.load_once(country_year_totals(observations), output, "obs_year")
-    news, news_count = _new_winners(updates, output)
+    stored = store.load_once(country_year_totals(observations), output, ["obs_year"])
+    news, news_count = _new_updates(updates, output)
     if news_count:
         touched = materialize(news.select(country_code(), obs_year()).distinct())
-        years = _years(touched, "obs_year")
-        in_span = F.expr(f"obs_date BETWEEN make_date({min(years)}, 1, 1) AND make_date({max(years)}, 12, 31)")
+        years = sorted(year for (year,) in touched.select("obs_year").distinct().collect())
+        may_be_touched = _in_years(years) & _in_countries(touched)
 
         def affected(rows: DataFrame) -> DataFrame:
-            candidates = rows.where(in_span).select("*", country_code(), obs_year())
+            candidates = rows.where(may_be_touched).select("*", country_code(), obs_year())
             return lookup(candidates, touched, _COUNTRY_YEAR, "semi").drop(*_COUNTRY_YEAR)
 
         corrected = revisions.apply_updates(affected(observations), revisions.latest_updates(affected(updates)))
         unchanged = stored.where(F.col("obs_year").isin(years)).join(touched, _COUNTRY_YEAR, "anti")
-        refreshed = unchanged.unionByName(country_year_totals(corrected))
-        store.replace_partitions(refreshed.repartition("obs_year"), output, "obs_year", years)
-        store.record_applied(news, output)
+        refreshed = unchanged.unionByName(country_year_totals(corrected)).repartition("obs_year")
+        store.replace_partitions(refreshed, output, ["obs_year"], [[year] for year in years])
+        applied.record_applied(news, output)
     return store.read_table(spark, output, stored.schema)
 
 
-def _clustered_by_station(rows: DataFrame, buckets: int) -> DataFrame:
-    """Bring each station's year together, in order of element, station and date.
+def _convert_changed_years(delivery: Delivery, path: str, rows_of: Callable[[int], DataFrame]) -> None:
+    """Convert years side by side. Each notes its source files once it is stored, so a stop keeps the finished ones."""
+    table = Folder(delivery.spark, path)
+    table.make_folder("_converted")
+
+    def convert(year: int) -> None:
+        marker, sources = f"_converted/{year}", delivery.fingerprint(year)
+        if table.note(marker) != sources:
+            table.mark(marker)
+            rows = rows_of(year).select("*", obs_year())
+            buckets = delivery.stored_bytes(year) // limits.YEAR_BYTES.of(rows) + 1
+            rows = _in_buckets(rows, buckets, _YEARS).drop("bucket")
+            store.overwrite_partitions(rows, path, _YEARS, f"obs_year=*/file_year={year}")
+            table.mark(marker, sources)
+
+    side_by_side(delivery.spark, (partial(convert, year) for year in delivery.years()))
+
+
+def _stored_archive(archive: Archive, path: str) -> tuple[DataFrame, int]:
+    """The stored archive and its number of buckets per year, which its largest year sets at the first load."""
+    rows, buckets = archive.observations(), int(Folder(archive.spark, path).note(store.COMPLETE) or 0)
+    if not buckets:
+        (largest_year,) = rows.groupBy("file_year").count().agg(F.zeroifnull(F.max("count"))).first()
+        buckets = largest_year // limits.BUCKET_ROWS.of(rows) + 1
+    return store.load_once(_in_buckets(rows, buckets, ["file_year"]), path, _YEAR_BUCKET, str(buckets)), buckets
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("station_id"), F.lit(buckets)).cast("int")
+
+
+def _in_buckets(rows: DataFrame, buckets: int, years: Sequence[str]) -> DataFrame:
+    """Add the ``bucket``. If there are several, bring each station's year together, by element, station and date.
 
     A delivery is in date order, so a task that reads a large one sees each station once and can combine nothing.
     In this layout later jobs reduce whole months before they shuffle, and skip the elements that they don't read.
     """
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("station_id"), F.lit(buckets)))
-    balanced = bucketed.hint("rebalance", *_YEARS, "bucket").drop("bucket")
-    return balanced.sortWithinPartitions(*_YEARS, "element", "station_id", "obs_date")
+    bucketed = rows.withColumn("bucket", _bucket(buckets))
+    if buckets == 1:
+        return bucketed
+    balanced = bucketed.hint("rebalance", *years, "bucket")
+    return balanced.sortWithinPartitions(*years, "element", "station_id", "obs_date")
+
+
+def _new_updates(updates: DataFrame, table: str) -> tuple[DataFrame, int]:
+    """The ids and readings of the updates that a table does not reflect yet, and their number."""
+    keyed = updates.select("update_id", *READING_KEY).dropna(subset=READING_KEY)
+    return save_step(applied.not_yet_applied(keyed, table), F.count("*"))
 
 
-def _new_winners(updates: DataFrame, table: str) -> tuple[DataFrame, int]:
-    """The winning updates that a table does not reflect yet, and their number."""
-    return materialize_with_total(store.not_yet_applied(revisions.latest_updates(updates), table), F.count("*"))
+def _in_years(years: Iterable[int]) -> Column:
+    """One range of dates per year, joined as a balanced tree, which a scan can use to skip the years between."""
+    ranges = [F.expr(f"obs_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)") for year in years]
+    while len(ranges) > 1:
+        ranges = [reduce(operator.or_, ranges[start : start + 2]) for start in range(0, len(ranges), 2)]
+    return ranges[0]
 
 
-def _years(rows: DataFrame, column: str) -> set[int]:
-    return {year for (year,) in rows.select(column).distinct().collect()}
+def _in_countries(touched: DataFrame) -> Column:
+    countries = touched.select("country_code").distinct().take(_PUSHED_COUNTRIES + 1)
+    prefixes = (F.col("station_id").startswith(country) for (country,) in countries)
+    return reduce(operator.or_, prefixes) if len(countries) <= _PUSHED_COUNTRIES else F.lit(True)
 
 
 def _element_totals(observations: DataFrame, year: str) -> DataFrame:

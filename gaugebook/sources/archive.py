@@ -3,8 +3,11 @@
 Both offer the same readers, so a batch job runs on either.
 """
 
+import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from functools import cached_property
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from gaugebook.sources.daily import data_lines, parse_daily
 from gaugebook.sources.fixed_width import CODE_LIST_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT, as_text, parse_fixed_width
 from gaugebook.sources.storage import Folder
 from gaugebook.sources.store import read_table
-from gaugebook.sources.text_files import no_rows, number_in_file_order, read_from_top, read_lines
+from gaugebook.sources.text_files import is_hidden, literal, no_rows, number_in_file_order, read_from_top, read_lines
 from gaugebook.workspace import new_folder
 
 # The file of a delivery that holds each metadata table.
@@ -27,7 +30,7 @@ METADATA_FILES = {
     "state_lines": "states.txt",
 }
 
-_YEAR_FILES = "daily/[0-9][0-9][0-9][0-9]*.{csv,csv.gz}"
+_YEAR_FILE = re.compile(r"daily/(?P<part>[0-9]{4}.*\.csv)(\.gz|\.bz2)?")
 _LINES_PER_CHUNK = 1_000_000
 
 
@@ -116,10 +119,11 @@ class Tables(Archive):
 
 
 class Delivery(Archive):
-    """A folder with the ``METADATA_FILES`` and the yearly files ``daily/<year>.csv`` or ``.csv.gz``.
+    """A folder with the ``METADATA_FILES`` and the yearly files ``daily/<year>.csv``, ``.csv.gz`` or ``.csv.bz2``.
 
     A metadata file's name may carry a prefix, and a year may come in parts, such as ``2021-03.csv.gz``.
-    A missing file counts as one without lines.
+    A missing file counts as one without lines. Any other entry in ``daily``, or one part in two codecs, is an error
+    rather than a silent loss or a double load. Marker and checksum files are ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -127,7 +131,16 @@ class Delivery(Archive):
         self._folder = Folder(spark, path)
         if not (self._folder.exists("daily") or any(map(self.metadata_files, METADATA_FILES))):
             raise FileNotFoundError(f"{path} has neither a folder daily nor a metadata file")
-        self._all_year_files = self._visible(_YEAR_FILES)
+
+    @cached_property
+    def _all_year_files(self) -> list[str]:
+        files = {}
+        for name in self._visible("daily/*"):
+            if not (match := _YEAR_FILE.fullmatch(name)):
+                raise ValueError(f"{name} in {self.path} is not a yearly file; daily_glob_load reads any name")
+            if (twin := files.setdefault(match["part"], name)) != name:
+                raise ValueError(f"{twin} and {name} in {self.path} are the same part in two codecs")
+        return list(files.values())
 
     def metadata_files(self, name: str) -> list[str]:
         return self._visible(f"*{METADATA_FILES[name]}")
@@ -135,15 +148,17 @@ class Delivery(Archive):
     def year_files(self, years: Collection[int] | None = None) -> list[str]:
         return [name for name in self._all_year_files if years is None or _year_of(name) in years]
 
-    def files(self) -> list[str]:
-        return [file for name in METADATA_FILES for file in self.metadata_files(name)] + self.year_files()
-
     def years(self) -> list[int]:
         return sorted({_year_of(name) for name in self.year_files()})
 
     def stored_bytes(self, year: int) -> int:
         return sum(map(self._folder.size, self.year_files([year])))
 
+    def fingerprint(self, year: int) -> str:
+        """A digest of the names, sizes and modification times of a year's files."""
+        files = [(name, self._folder.size(name), self._folder.modified(name)) for name in self.year_files([year])]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
     def metadata_lines(self, name: str) -> DataFrame:
         files = self.metadata_files(name)
         return number_in_file_order(self._read(files)) if files else no_rows(self.spark, LINES)
@@ -177,10 +192,10 @@ class Delivery(Archive):
         return parse_daily(lines).select(*OBSERVATIONS.names)
 
     def _visible(self, pattern: str) -> list[str]:
-        return [name for name in self._folder.matching(pattern) if not name.startswith((".", "_"))]
+        return [name for name in self._folder.matching(pattern) if not is_hidden(name)]
 
     def _read(self, files: list[str]) -> DataFrame:
-        return read_lines(self.spark, [f"{self.path}/{name}" for name in files])
+        return read_lines(self.spark, [f"{self.path}/{literal(name)}" for name in files])
 
 
 def _year_of(file: str) -> int:

@@ -1,51 +1,77 @@
 """Reports on the files of a folder tree. Paths are relative to it; marker and checksum files are left out."""
 
+from functools import partial
+from pathlib import PurePosixPath
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gaugebook import limits
+from gaugebook.kernels import file_streams
 from gaugebook.sources.storage import Folder
-from gaugebook.sources.text_files import read_lines
+from gaugebook.sources.text_files import is_hidden, literal, no_rows, read_lines
+
+# Of the codecs that Hadoop decompresses while reading, only bzip2 can be split.
+_COMPRESSED = rf"\.({'|'.join(file_streams.CODECS)})\z"
+_UNSPLITTABLE = rf"(?!\.bz2){_COMPRESSED}"
 
-# Suffixes of the codecs that Hadoop decompresses while reading. Of these only bzip2 can be split.
-_UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
-_COMPRESSED = rf"\.bz2\z|{_UNSPLITTABLE}"
+# The name of the whole tree among its folders.
+ROOT = "."
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``stored_bytes`` of every file, from the listing alone."""
+    """``path``, ``uri`` and ``stored_bytes`` of every file, from the listing alone."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    path = _relative_path(Folder(spark, folder))
     sizes = scan.select(F.col("_metadata.file_path").alias("uri"), "length")
     # A scan skips empty files, although a truncated upload is just what a listing should show.
-    names = F.array_remove(F.split(F.lit(" ".join(scan.inputFiles())), " "), "")
-    everything = spark.range(1).select(F.explode(names), F.lit(0))
-    return sizes.union(everything).groupBy(path).agg(F.max("length").alias("stored_bytes"))
+    everything = sizes.union(_file_names(scan).select("*", F.lit(0)))
+    by_path = everything.groupBy(relative_path(Folder(spark, folder)))
+    return by_path.agg(F.min("uri").alias("uri"), F.max("length").alias("stored_bytes"))
 
 
 def describe_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file with its number of lines, its uncompressed size and its size on disk."""
-    contents = (
+    """Every file with its number of lines, its uncompressed size and its size on disk.
+
+    Plain files are counted in splits. A compressed one is inflated as a stream, which alone tells its exact size.
+    """
+    files = list_files(spark, folder)
+    plain = (
         read_lines(spark, folder)
-        .groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line") + 1).alias("line_bytes"))
-        .select(_relative_path(Folder(spark, folder)), "line_count", "line_bytes")
-    )
-    text_bytes = F.when(F.col("path").rlike(_COMPRESSED), F.col("line_bytes")).otherwise(F.col("stored_bytes"))
-    return (
-        list_files(spark, folder)
-        .join(contents, "path", "left")
-        .fillna(0, ["line_count", "line_bytes"])
-        .select("path", "line_count", text_bytes.alias("text_bytes"), "stored_bytes")
+        .where(~F.col("_metadata.file_name").rlike(_COMPRESSED))
+        .groupBy(F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("text_bytes"))
+        .agg(F.count("*").alias("line_count"))
+        .select(relative_path(Folder(spark, folder)), "line_count", "text_bytes")
     )
+    compressed = _dealt_out(files.where(F.col("path").rlike(_COMPRESSED)))
+    contents = plain.union(compressed.mapInArrow(file_streams.measure, "path string, line_count long, text_bytes long"))
+    return files.join(contents, "path", "left").fillna(0).select("path", "line_count", "text_bytes", "stored_bytes")
+
+
+def head_lines(files: DataFrame, count: int) -> DataFrame:
+    """``path``, ``line_rank`` and ``line`` of the first lines of each listed file, exactly as they are written."""
+    return _dealt_out(files).mapInArrow(partial(file_streams.heads, count), "path string, line_rank int, line string")
+
+
+def matching_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``uri`` and ``line`` of all files that a shell pattern matches or that lie in a folder it matches, each once."""
+    root = Folder(spark, folder)
+    matches = {PurePosixPath(name) for name in root.matching(pattern) if not is_hidden(name)}
+    paths = [f"{root.path}/{literal(str(path))}" for path in sorted(matches) if matches.isdisjoint(path.parents)]
+    if not paths:
+        return no_rows(spark, StructType().add("uri", "string").add("line", "string"))
+    return read_lines(spark, paths).select(F.col("_metadata.file_path").alias("uri"), "line")
 
 
 def folder_sizes(files: DataFrame) -> DataFrame:
-    """Total a listing for each folder, over all files at or below it."""
-    depths = F.sequence(F.lit(1), F.regexp_count("path", F.lit("/")))
-    ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(F.split("path", "/"), 1, depth), "/"))
+    """Total a listing for each folder and for the ``ROOT``, over all files at or below it."""
+    names = F.split("path", "/")
+    depths = F.sequence(F.lit(0), F.size(names) - 1)
+    ancestors = F.transform(
+        depths, lambda depth: F.when(depth == 0, ROOT).otherwise(F.array_join(F.slice(names, 1, depth), "/"))
+    )
     return (
-        files.where(F.col("path").contains("/"))
-        .withColumn("folder", F.explode(ancestors))
+        files.withColumn("folder", F.explode(ancestors))
         .groupBy("folder")
         .agg(
             F.count("*").alias("file_count"),
@@ -77,7 +103,7 @@ def scan_splits(spark: SparkSession, folder: str, block_bytes: int | None = None
     blocks = F.ceil(F.col("stored_bytes") / (block_bytes or root.block_bytes))
     splittable = ~F.col("uri").rlike(_UNSPLITTABLE)
     return splits.select(
-        _relative_path(root),
+        relative_path(root),
         F.row_number().over(of_file.orderBy("split_start")).alias("split_no"),
         "split_start",
         "split_bytes",
@@ -90,7 +116,21 @@ def scan_splits(spark: SparkSession, folder: str, block_bytes: int | None = None
     )
 
 
-def _relative_path(root: Folder) -> Column:
+def _file_names(scan: DataFrame) -> DataFrame:
+    """The files of a scan as partitioned rows. They stay in the JVM, where Spark has listed them."""
+    spark, context = scan.sparkSession, scan.sparkSession.sparkContext._jsc.sc()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    partitioned = context.parallelize(names, context.defaultParallelism(), as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(partitioned, as_text).toDF(), spark)
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """The files with any content, spread over all tasks although their rows are few."""
+    return files.where("stored_bytes > 0").repartition(limits.full_task_count(files.sparkSession))
+
+
+def relative_path(root: Folder) -> Column:
     """The column ``uri`` as a plain path below ``root``."""
     absolute = F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", "")
     relative = F.substr(absolute, F.lit(len(root.uri_path) + 2))

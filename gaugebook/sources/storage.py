@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,18 +39,28 @@ class Folder:
     def size(self, name: str) -> int:
         return self._files.getFileStatus(self._entry(name)).getLen()
 
+    def modified(self, name: str) -> int:
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._entry(pattern)))
 
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._entry(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
-
-    def mark(self, name: str) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._entry(name), True).close()
+        found, root = self._files.globStatus(self._entry(pattern)) or [], f"{self.uri.rstrip('/')}/"
+        return sorted({status.getPath().toString().removeprefix(root) for status in found})
+
+    def mark(self, name: str, note: str = "") -> None:
+        """Create or replace a marker file, which may hold a short note."""
+        with closing(self._files.create(self._entry(name), True)) as file:
+            file.write(note.encode())
+
+    def note(self, name: str) -> str:
+        """The note in a marker file; blank if there is none."""
+        if not self.exists(name):
+            return ""
+        with closing(self._files.open(self._entry(name))) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))

@@ -12,7 +12,6 @@ from gaugebook.sources.storage import Folder
 # Marks a table or partition whose files are all written.
 COMPLETE = "_COMPLETE"
 
-_APPLIED = "_applied/ids"
 _CHANGES = "_changes"
 _DROPPED = "_DROPPED"
 _READY = "_READY"
@@ -29,8 +28,8 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def load_once(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Open a table that is divided by ``column``, filling it with ``rows`` unless a load has been completed.
+def load_once(rows: DataFrame, path: str, partition_by: Sequence[str], note: str = "") -> DataFrame:
+    """Open a table, filling it with ``rows`` unless a load has been completed. Its ``COMPLETE`` marker keeps the note.
 
     A load that stopped is done again. Data that came to the folder in any other way is left alone.
     """
@@ -41,33 +40,42 @@ def load_once(rows: DataFrame, path: str, column: str) -> DataFrame:
         raise FileExistsError(f"{path} holds data that no load has put there")
     else:
         table.mark(_STARTED)
-        overwrite_partitions(rows, path, [column])
-        table.mark(COMPLETE)
+        overwrite_partitions(rows, path, partition_by, "*=*")
+        table.mark(COMPLETE, note)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions that ``rows`` has rows for.
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], pattern: str) -> None:
+    """Write rows in place of the partitions that match a glob pattern, which are set aside in ``_changes``.
 
     For rows from outside the table: after a stop, writing them again repairs everything.
     """
+    table, change = Folder(rows.sparkSession, path), _new_change()
+    for partition in table.matching(pattern):
+        table.move(partition, f"{change}/old/{partition}")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection[int]) -> None:
-    """Replace the partitions ``values`` by ``rows``, which may be computed from those very partitions.
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], partitions: Collection[Sequence[int]] | None = None
+) -> None:
+    """Replace ``partitions`` by ``rows``, which may be computed from those very partitions.
+
+    A partition is given by its values. By default, each value of the first column that has new rows is replaced whole.
 
     An overwrite that stopped halfway would have destroyed its own input. So the new partitions are
     written beside the table and then renamed into it, which ``finish_replacements`` can complete after
     a stop. A partition without new rows leaves the table. The replaced files stay in
     ``_changes/<time>/old`` for rollback; expiring them is left to the storage's retention rules.
     """
-    table = Folder(rows.sparkSession, path)
-    change = f"{_CHANGES}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    rows.write.partitionBy(column).parquet(f"{table.path}/{change}/new")
-    for value in values:
-        staged = f"{change}/new/{column}={value}"
-        table.mark(f"{staged}/{COMPLETE if table.exists(staged) else _DROPPED}")
+    table, change = Folder(rows.sparkSession, path), _new_change()
+    rows.write.partitionBy(*partition_by).parquet(f"{table.path}/{change}/new")
+    if partitions is None:
+        staged = table.matching(f"{change}/new/*=*")
+    else:
+        staged = ["/".join([change, "new", *map("{}={}".format, partition_by, values)]) for values in partitions]
+    for folder in staged:
+        table.mark(f"{folder}/{COMPLETE if table.exists(folder) else _DROPPED}")
     table.mark(f"{change}/{_READY}")
     finish_replacements(rows.sparkSession, path)
 
@@ -75,22 +83,14 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
 def finish_replacements(spark: SparkSession, path: str) -> None:
     """Complete a ``replace_partitions`` that stopped while renaming. Call it before reading the table."""
     table = Folder(spark, path)
-    for staged in table.matching(f"{_CHANGES}/*/new/*=*"):
+    for marker in table.matching(f"{_CHANGES}/*/new/{{*=*,*=*/*=*}}/{{{COMPLETE},{_DROPPED}}}"):
+        staged, _, kind = marker.rpartition("/")
         change, partition = staged.split("/new/")
         if table.exists(f"{change}/{_READY}"):
             if table.exists(partition):
                 table.move(partition, f"{change}/old/{partition}")
-            table.move(staged, f"{change}/dropped/{partition}" if table.exists(f"{staged}/{_DROPPED}") else partition)
-
-
-def not_yet_applied(updates: DataFrame, path: str) -> DataFrame:
-    """The updates that have not been recorded for a table."""
-    if not Folder(updates.sparkSession, path).exists(_APPLIED):
-        return updates
-    applied = read_table(updates.sparkSession, f"{path}/{_APPLIED}", updates.select("update_id").schema)
-    return updates.join(applied, "update_id", "anti")
+            table.move(staged, f"{change}/dropped/{partition}" if kind == _DROPPED else partition)
 
 
-def record_applied(updates: DataFrame, path: str) -> None:
-    """Note updates once the table reflects them. After a stop before that, they are simply applied again."""
-    updates.select("update_id").hint("rebalance").write.mode("append").parquet(f"{path}/{_APPLIED}")
+def _new_change() -> str:
+    return f"{_CHANGES}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

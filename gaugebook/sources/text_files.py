@@ -1,7 +1,7 @@
 """Plain and compressed text files: their lines and the order of these."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,15 @@ from gaugebook.operators.ranking import number_as_stored
 from gaugebook.sources.csv_files import arrange_files
 from gaugebook.workspace import materialize
 
-_HEAD_LINES = StructType().add("path", "string").add("line_rank", "integer").add("line", "string")
+
+def is_hidden(path: str) -> bool:
+    """Whether a relative path is, or lies in, a marker, checksum or work entry."""
+    return any(name.startswith((".", "_")) for name in path.split("/"))
+
+
+def literal(path: str) -> str:
+    """A path that Spark's readers take as it is and not as a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -38,10 +46,3 @@ def number_in_file_order(scan: DataFrame) -> DataFrame:
 def read_from_top(spark: SparkSession, file: str) -> DataFrame:
     """``line_no`` and ``line`` of one file, read in a single task. It is meant for a ``limit``, which ends the read."""
     return read_lines(spark, file).coalesce(1).select((F.monotonically_increasing_id() + 1).alias("line_no"), "line")
-
-
-def head_lines(spark: SparkSession, files: Mapping[str, str], count: int) -> DataFrame:
-    """The first lines of each file in ``files`` (name to location). Reading stops after these lines."""
-    rank = F.col("line_no").cast("int")
-    heads = (read_from_top(spark, file).limit(count).select(F.lit(name), rank, "line") for name, file in files.items())
-    return reduce(DataFrame.union, heads, no_rows(spark, _HEAD_LINES))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.masks import id_bit, id_word, mask_of
 from gaugebook.operators.joins import lookup
 from gaugebook.operators.revisions import latest_updates
-from gaugebook.operators.sessions import SLOT, changed_sessions, slot_activity
+from gaugebook.operators.sessions import SLOT, affected_dates, changed_sessions, slot_activity
 from gaugebook.operators.stations import listed_ids
 from gaugebook.schemas import READING_KEY
 from gaugebook.sources.archive import Tables
@@ -73,23 +73,26 @@ def stream_station_sessions(
     """Group each station's updates into transmission sessions. A late update extends or joins stored sessions.
 
     Spark's session windows would need either a watermark, which drops late updates, or complete mode, which
-    rewrites every session in every batch. Here a batch writes only the sessions that it changed.
+    rewrites every session in every batch. Here a batch writes only the sessions that it changed, and reads
+    only the days that these span.
     """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "sessions")
     activity = slot_activity(tables.stream("observation_updates", batch_bytes), gap_minutes)
-    slots = UpsertTable(spark, f"{output}/slots", activity.schema, [*SLOT, "id_word"])
-
-    def sessions_changed_by(batch_id: int) -> DataFrame:
-        senders = slots.changes_of(batch_id).select("station_id").distinct()
-        of_senders = slots.read_with_batch().join(senders, "station_id", "semi")
-        return changed_sessions(of_senders.withColumn("is_changed", F.col("batch_id") == batch_id), gap_minutes)
-
-    sessions = UpsertTable(spark, f"{output}/table", sessions_changed_by(0).schema, SLOT, deleted="NOT opens_session")
+    slots = UpsertTable(spark, f"{output}/slots", activity.schema, ["slot_date", *SLOT, "id_word"])
+    no_sessions = changed_sessions(slots.read().withColumn("is_changed", F.lit(False)), gap_minutes)
+    sessions = UpsertTable(spark, f"{output}/table", no_sessions.schema, SLOT, deleted="NOT opens_session")
 
     def store_batch(changes: DataFrame, batch_id: int) -> None:
         slots.upsert(changes, batch_id)
-        sessions.upsert(sessions_changed_by(batch_id), batch_id)
+        changes = slots.changes_of(batch_id)
+        nearby = (
+            slots.read_with_batch()
+            .where(F.col("slot_date").isin(affected_dates(changes, sessions.read_versions(), gap_minutes)))
+            .join(changes.select("station_id").distinct(), "station_id", "semi")
+            .withColumn("is_changed", F.col("batch_id") == batch_id)
+        )
+        sessions.upsert(changed_sessions(nearby, gap_minutes), batch_id)
 
     run_stream(spark, activity.writeStream.outputMode("update").foreachBatch(store_batch), output, interval)
-    return sessions.read().drop("slot_start", "opens_session")
+    return sessions.read().select("station_id", "session_start", "session_end", "update_count")

@@ -34,7 +34,7 @@ class UpsertTable:
         earlier = [stored for stored in self._batch_ids() if stored < batch_id]
         if len(earlier) >= self.max_batches:
             merged = self._current(earlier).withColumn("batch_id", F.lit(max(earlier)))
-            store.replace_partitions(merged, self.path, "batch_id", earlier)
+            store.replace_partitions(merged, self.path, ["batch_id"], [[stored] for stored in earlier])
         store.save_table(changes.select(*self.schema.names), f"{self.path}/batch_id={batch_id}")
         Folder(self.spark, self.path).mark(f"batch_id={batch_id}/{store.COMPLETE}")
 
@@ -46,6 +46,10 @@ class UpsertTable:
         """The current rows, each with the ``batch_id`` that it is stored under."""
         return self._current(self._batch_ids())
 
+    def read_versions(self) -> DataFrame:
+        """The current rows together with those that they replaced, as far as these are kept. That takes no shuffle."""
+        return self._stored(self._batch_ids()).where(f"NOT ({self.deleted})")
+
     def changes_of(self, batch_id: int) -> DataFrame:
         """The rows that one batch has inserted or replaced."""
         return self._current([stored for stored in self._batch_ids() if stored == batch_id])
@@ -54,12 +58,15 @@ class UpsertTable:
         markers = Folder(self.spark, self.path).matching(f"batch_id=*/{store.COMPLETE}")
         return [int(marker.removeprefix("batch_id=").partition("/")[0]) for marker in markers]
 
-    def _current(self, batch_ids: Sequence[int]) -> DataFrame:
+    def _stored(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch_id", "long")
         if not batch_ids:
             return no_rows(self.spark, schema)
         partitions = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitions)
-        if len(partitions) > 1:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitions)
+
+    def _current(self, batch_ids: Sequence[int]) -> DataFrame:
+        rows = self._stored(batch_ids)
+        if len(batch_ids) > 1:
             rows = top_per_group(rows, self.keys, [F.desc("batch_id")], 1).drop("rank")
         return rows.where(f"NOT ({self.deleted})")

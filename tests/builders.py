@@ -1,5 +1,6 @@
 """Building small archives, as tables or as the files of a delivery."""
 
+import bz2
 import gzip
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -57,7 +58,8 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
     for name, lines in files.items():
         content = "".join(f"{line}\n" for line in lines).encode()
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        pack = {".gz": gzip.compress, ".bz2": bz2.compress}.get(Path(name).suffix, bytes)
+        (folder / name).write_bytes(pack(content))
     return str(folder)
 
 

@@ -6,12 +6,23 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from gaugebook.plans import audits, maintenance
+from gaugebook import limits
+from gaugebook.plans import audits, delivery, maintenance
+from gaugebook.sources.archive import Tables
 from gaugebook.sources.storage import Folder
-from gaugebook.streaming.observations import stream_tmin_without_tmax
+from gaugebook.streaming.observations import stream_daily_ingest, stream_tmin_without_tmax
 from tests import awkward
-from tests.builders import part_files, reading, update, write_delivery, write_files, write_parquet, write_tables
-from tests.comparing import assert_meets_definition, rows_of, sql_rows
+from tests.builders import (
+    days_from,
+    part_files,
+    reading,
+    update,
+    write_delivery,
+    write_files,
+    write_parquet,
+    write_tables,
+)
+from tests.comparing import assert_meets_definition, measured_rows, rows_of, sql_rows
 
 CONVERTED_TOTALS = """
     SELECT year(obs_date), element, count(*), sum(obs_value) FROM daily_rows GROUP BY ALL ORDER BY ALL NULLS FIRST
@@ -100,15 +111,103 @@ def test_withdrawing_an_absent_reading_changes_nothing(spark, tmp_path):
 
 
 def test_conversion_resumes_without_redoing_finished_years(spark, awkward_dir, tmp_path, monkeypatch):
-    table = tmp_path / "table"
-    arguments = spark, write_delivery(tmp_path / "in", awkward.tables()), str(table), 1
-    run_with_stop(monkeypatch, "mark", 2, maintenance.archive_partitioned_convert, *arguments)
+    table, mark = tmp_path / "table", Folder.mark
+    arguments = spark, write_delivery(tmp_path / "in", awkward.tables()), str(table)
+
+    def stop_before_2021_is_noted(folder, name, note=""):
+        if name.endswith("2021") and note:
+            raise InterruptedError
+        mark(folder, name, note)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "mark", stop_before_2021_is_noted)
+        maintenance.archive_partitioned_convert(*arguments)
     finished = sorted(table.glob("*/file_year=2014/part-*"))
 
     assert rows_of(maintenance.archive_partitioned_convert(*arguments)) == sql_rows(CONVERTED_TOTALS, awkward_dir)
     assert finished and sorted(table.glob("*/file_year=2014/part-*")) == finished
 
 
+def test_new_and_changed_parts_of_an_imported_year_are_picked_up(spark, tmp_path):
+    files, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    arrivals = [
+        {"daily/2021-01.csv.gz": ["AA1,20191231,PRCP,1,,,,"], "daily/2020.csv": ["AA1,20200101,PRCP,9,,,,"]},
+        {"daily/2021-02.csv.bz2": ["AA1,20210201,PRCP,2,,,,"]},
+        {"daily/2021-01.csv.gz": ["AA1,20210101,PRCP,3,,,,"]},
+    ]
+    for arrival in arrivals:
+        counts = dict(rows_of(maintenance.archive_import(spark, write_files(tmp_path / "in", arrival), tables)))
+        delivered = rows_of(delivery.daily_csv_load(spark, files))
+        assert rows_of(Tables(spark, tables).observations()) == delivered
+        assert counts["observations"] == counts["daily_lines"] == len(delivered)
+
+    assert dict(rows_of(delivery.archive_volume_counts(spark, tables)))["all"] == 3
+    assert [row.obs_value for row in sorted(delivery.daily_head_sample(spark, tables).collect())] == [3, 2]
+    assert delivery.daily_csv_quarantine(spark, tables).isEmpty()
+    assert rows_of(maintenance.year_file_reload(spark, tables)) == [(2020, "PRCP", 1, 9), (2021, "PRCP", 2, 5)]
+    assert stream_daily_ingest(spark, tables).count() == 3
+
+
+def test_a_correction_is_applied_again_after_its_year_was_reloaded(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "in",
+        observations=[reading("AA1", date(year, 1, 1), "TMAX", 1) for year in (2018, 2021)],
+        observation_updates=[update(year, 0, "AA1", date(year, 1, 1), "TMAX", 99) for year in (2018, 2021)],
+        daily_lines=[{"file_year": 2021, "line": "AA1,20210101,TMAX,1,,,,"}],
+    )
+    arguments = spark, folder, str(tmp_path / "table")
+    maintenance.archive_upsert(*arguments)
+    still_right = part_files(tmp_path / "table/file_year=2018")
+    assert rows_of(maintenance.year_file_reload(*arguments)) == [(2018, "TMAX", 1, 99), (2021, "TMAX", 1, 1)]
+    assert rows_of(maintenance.archive_upsert(*arguments).select("obs_value")) == [(99,), (99,)]
+    assert part_files(tmp_path / "table/file_year=2018") == still_right
+
+
+def test_one_new_update_shuffles_a_few_rows_and_rewrites_one_bucket(spark, tmp_path, configure):
+    configure({limits.BUCKET_ROWS.key: 1000})
+    keys = [(f"AA{station}", day, "PRCP") for station in range(40) for day in days_from(date(2019, 11, 1), 100)]
+    log = [update(number, 0, *key, 2) for number, key in enumerate(keys[::8])]
+    folder = write_tables(tmp_path / "in", observations=[reading(*key, 1) for key in keys], observation_updates=log)
+    table = tmp_path / "table"
+    maintenance.archive_upsert(spark, folder, str(table))
+    before = set(table.glob("*/bucket=*/part-*"))
+    log.append(update(999, 9, *keys[8], 3))
+    write_parquet(tmp_path / "in/observation_updates.parquet", "observation_updates", log)
+    with measured_rows(spark) as rows:
+        merged = maintenance.archive_upsert(spark, folder, str(table))
+    assert 0 < rows["shuffled"] < 40
+    rewritten = before ^ set(table.glob("*/bucket=*/part-*"))
+    assert len({file.parent for file in rewritten}) == 1 < len({file.parent for file in before})
+    assert_meets_definition(maintenance.archive_upsert, merged, folder)
+
+
+def test_a_refresh_skips_the_years_between_its_updates(spark, tmp_path):
+    folder, table = tmp_path / "in", str(tmp_path / "table")
+    for year in range(2012, 2023):
+        days = days_from(date(year, 1, 1), 5 if year in (2012, 2022) else 300)
+        rain = [reading("AA1", day, "PRCP", 1) for day in days]
+        write_parquet(folder / f"observations.parquet/{year}.parquet", "observations", rain)
+    for log in ([], [update(year, 0, "AA1", date(year, 1, 1), "PRCP", 7) for year in (2012, 2022)]):
+        write_parquet(folder / "observation_updates.parquet", "observation_updates", log)
+        with measured_rows(spark) as rows:
+            totals = maintenance.rainfall_incremental_refresh(spark, str(folder), table)
+    assert 0 < rows["read"] < 300
+    assert_meets_definition(maintenance.rainfall_incremental_refresh, totals, folder)
+
+
+def test_differences_to_a_delivery(spark, tmp_path):
+    day = date(2021, 1, 1)
+    stored = [reading(station, day, "PRCP", 1) for station in ("same", "same", "flag", "gone")]
+    lines = ["same,20210101,PRCP,1,,,,", "flag,20210101,PRCP,1,,X,,", "new,20210101,PRCP,,,,,", "undated,,PRCP,1,,,,"]
+    offer = write_files(tmp_path / "new", {"daily/2022.csv": lines})
+    folders = write_tables(tmp_path / "stored", observations=stored), offer
+    assert rows_of(maintenance.archive_delivery_diff(spark, *folders).drop("obs_date", "element")) == [
+        ("flag", "changed", 1, 1, [1], [1]),
+        ("gone", "removed", 1, 0, [1], []),
+        ("new", "added", 0, 1, [], []),
+    ]
+
+
 def test_large_years_are_stored_by_station(spark, awkward_dir, tmp_path, low_limits):
     delivery, table = write_delivery(tmp_path / "in", awkward.tables()), tmp_path / "table"
     totals = maintenance.archive_partitioned_convert(spark, delivery, str(table))

@@ -1,5 +1,6 @@
 """Reading and writing files. Damaged lines in these tests are made up."""
 
+import gzip
 import os
 import random
 from datetime import date
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.definitions import with_terms
-from gaugebook.plans import catalog, delivery, exports
+from gaugebook.plans import analysis, audits, catalog, delivery, exports, overview
+from gaugebook.schemas import CORE_ELEMENTS
 from gaugebook.sources.archive import Delivery, Tables, open_archive
 from gaugebook.sources.csv_files import save_csv
 from gaugebook.sources.fixed_width import INVENTORY_LAYOUT, parse_fixed_width
@@ -80,6 +82,7 @@ def test_file_reports(spark, tmp_path):
         ("top.txt", 1, 2, 2),
     ]
     assert rows_of(delivery.folder_size_report(spark, folder)) == [
+        (".", 4, packed + 6, "a/b/1.csv.gz", "top.txt"),
         ("a", 3, packed + 4, "a/b/1.csv.gz", "a/x y+%.txt"),
         ("a/b", 2, packed, "a/b/1.csv.gz", "a/b/empty.csv"),
     ]
@@ -97,6 +100,67 @@ def test_head_lines_of_plain_and_gzip_files(spark, tmp_path, configure):
     ]
 
 
+def test_reports_see_a_byte_order_mark_and_a_missing_last_line_feed(spark, tmp_path):
+    write_files(tmp_path, {"marked.csv.gz": ["\ufeffab", "c"], "marked.txt": ["\ufeffab"], "small.csv.bz2": ["xyz"]})
+    (tmp_path / "open.csv.gz").write_bytes(gzip.compress(b"a\n") + gzip.compress(b"b"))
+    assert rows_of(delivery.source_file_report(spark, str(tmp_path)).drop("stored_bytes")) == [
+        ("marked.csv.gz", 2, 8),
+        ("marked.txt", 1, 6),
+        ("open.csv.gz", 2, 3),
+        ("small.csv.bz2", 1, 4),
+    ]
+    heads = rows_of(delivery.source_head_lines(spark, str(tmp_path)))
+    assert [line for _, _, line in heads] == ["\ufeffab", "c", "\ufeffab", "a", "b", "xyz"]
+
+
+def test_reports_on_ten_thousand_files(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number % 10}/{number}.csv.gz": ["a", "b"] for number in range(10_000)})
+    assert delivery.source_file_report(spark, folder).where("line_count = 2 AND text_bytes = 4").count() == 10_000
+    assert delivery.source_head_lines(spark, folder, lines=1).count() == 10_000
+    assert [row[1] for row in rows_of(delivery.folder_size_report(spark, folder))] == [10_000] + [1000] * 10
+
+
+@pytest.mark.parametrize("names", [["2021.csv", "2021.csv.gz"], ["2021.csv.xz"], ["late.csv"], ["2021/part.csv"]])
+def test_a_delivery_refuses_files_that_it_would_skip_or_load_twice(spark, tmp_path, names):
+    with pytest.raises(ValueError, match=names[0][:4]):
+        delivery.daily_csv_load(spark, write_files(tmp_path, {f"daily/{name}": ["a"] for name in names}))
+
+
+def test_any_file_loads_by_path_folder_or_pattern(spark, tmp_path):
+    names = ["in/a.txt", "in/b [1].csv.bz2", "in/deep/c.gz", "in/_SUCCESS", "other.csv"]
+    folder = write_files(tmp_path, {name: [f"AA1,20210102,PRCP,{value},,,,"] for value, name in enumerate(names)})
+    expected = {"in": [0, 1, 2], "{in/*,in/deep/*,in/a.txt}": [0, 1, 2], "*/[ab]*": [0, 1], "other.csv": [4], "no*": []}
+    day = date(2021, 1, 2)
+    assert rows_of(delivery.daily_glob_load(spark, folder, list(expected))) == sorted(
+        (pattern, names[value], "PRCP", 1, day, day, value) for pattern in expected for value in expected[pattern]
+    )
+
+
+def test_the_figures_of_one_run_equal_those_of_the_single_jobs(spark, awkward_files):
+    def row_of(job) -> dict:
+        return job(spark, awkward_files).first().asDict()
+
+    sizes = {row[0]: row[1:3] for row in rows_of(delivery.folder_size_report(spark, awkward_files))}
+    sample = delivery.daily_head_sample(spark, awkward_files).toPandas()
+    volumes = rows_of(delivery.archive_volume_counts(spark, awkward_files))
+    elements = dict(rows_of(overview.core_element_counts(spark, awkward_files)))
+    assert row_of(analysis.analysis_figures_run) == {
+        **dict(zip(("daily_files", "daily_bytes"), sizes["daily"])),
+        "metadata_bytes": sizes["."][1] - sizes["daily"][1],
+        "total_bytes": sizes["."][1],
+        **row_of(catalog.metadata_row_counts),
+        **row_of(catalog.station_census),
+        "all_core_stations": catalog.stations_with_all_core_elements(spark, awkward_files).count(),
+        "precipitation_only_stations": catalog.stations_precipitation_only(spark, awkward_files).count(),
+        "sample_unknown_rows": (~sample.station_listed).sum(),
+        "sample_uncovered_rows": (~sample.station_covered).sum(),
+        **{f"rows_{scope.replace('-', '_')}": rows for scope, rows in volumes},
+        **{f"{element.lower()}_rows": elements.get(element, 0) for element in CORE_ELEMENTS},
+        **dict(zip(("unpaired_days", "unpaired_stations"), row_of(audits.tmin_without_tmax_summary).values())),
+        **dict(zip(("extract_rows", "extract_years"), row_of(exports.country_temperature_export_check).values())),
+    }
+
+
 def test_split_report_spots_a_large_gzip_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 4000})
     lines = [str(random.Random(number).random()) for number in range(1000)]

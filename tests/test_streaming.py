@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gaugebook.streaming import feed, observations
 from gaugebook.streaming.upsert_table import UpsertTable
 from tests import awkward
-from tests.builders import write_parquet
+from tests.builders import update, write_parquet
 from tests.comparing import assert_meets_definition, rows_of
 
 STREAMED_TABLES = {
@@ -65,6 +65,15 @@ def test_with_an_interval_a_stream_takes_in_rows_until_it_is_stopped(spark, tmp_
     assert rows_of(running.result().select("station_id")) == [("first",), ("second",)]
 
 
+def test_a_late_update_joins_sessions_that_span_several_days(spark, tmp_path):
+    hours = [[*range(0, 100, 5), *range(105, 200, 5), 400], [100]]
+    for part, times in enumerate(hours):
+        rows = [update(hour, 3600 * hour, "AA1", None, "PRCP", 1) for hour in times]
+        write_parquet(tmp_path / f"in/observation_updates.parquet/{part}.parquet", "observation_updates", rows)
+        sessions = feed.stream_station_sessions(spark, str(tmp_path / "in"), str(tmp_path / "out"), gap_minutes=300)
+        assert [row[-1] for row in rows_of(sessions)] == [[20, 19, 1], [40, 1]][part]
+
+
 def test_upsert_table_survives_replays_and_compaction(spark, tmp_path):
     schema = StructType().add("key", "string").add("value", "integer")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], deleted="value < 0", max_batches=2)
