@@ -72,7 +72,7 @@ def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
 
 
 def take_lists(offsets: np.ndarray, values: np.ndarray, rows: np.ndarray) -> pa.ListArray:
-    """These rows of the lists of numbers that ``offsets`` cut from ``values``. For short lists it beats Arrow's take."""
+    """These rows of the lists that ``offsets`` cut from ``values``. For short lists this beats Arrow's take."""
     starts = np.take(offsets, rows)
     bounds = np.zeros(len(rows) + 1, np.int32)
     lengths = np.take(offsets, rows + 1) - starts

@@ -46,7 +46,8 @@ def leaf_sums(grams: np.ndarray, counts: np.ndarray, depth: int) -> Sums:
         nodes, bits = _decompose(grams, depth, decision)
         order = np.argsort(nodes, kind="stable")
         starts = run_starts(nodes[order])
-        parts.append((nodes[order[starts]], *(np.add.reduceat((counts * side)[order], starts) for side in (~bits, bits))))
+        zeros, ones = (np.add.reduceat((counts * side)[order], starts) for side in (~bits, bits))
+        parts.append((nodes[order[starts]], zeros, ones))
     return Sums(*map(np.concatenate, zip(*parts)), None)
 
 

@@ -168,7 +168,7 @@ def _merged_by_owners(records: DataFrame, text_col: str) -> DataFrame:
 def _join_overflow(records: DataFrame, directory: Directory, text_col: str) -> DataFrame:
     """Merge the overflow pages of each key like the rows before, and tell their records the outcome."""
     overflows = F.col("page") >= directory.bucket_count
-    heads = records.where(overflows).select("row", "keep_id", "tie", "group_size", F.array("record").alias("ids"), "key")
+    heads = records.where(overflows).selectExpr("row", "keep_id", "tie", "group_size", "array(record) AS ids", "key")
     outcomes = (
         _merged_by_owners(heads.repartition("key"), text_col)
         .select("keep_id", "group_size", F.posexplode("ids").alias("place", "record"))
@@ -219,7 +219,8 @@ def _merge(text_col: str, records: pa.RecordBatch) -> pa.RecordBatch:
 def _loads(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.binary_length(batch["row"].field(text_col)).fill_null(0).to_numpy()
-        yield pa.record_batch({"key": batch["key"], "load": _RECORD_BYTES + lengths + 8 * batch["group_size"].to_numpy()})
+        loads = _RECORD_BYTES + lengths + 8 * batch["group_size"].to_numpy()
+        yield pa.record_batch({"key": batch["key"], "load": loads})
 
 
 def _route(directory: Directory, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,9 @@ def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(link_replies(read_table(spark, data_dir, "conversations")))
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 80) -> DataFrame:
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 80
+) -> DataFrame:
     """Group the documents that share most of their word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words, min_percent))
 
@@ -48,7 +50,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str, min_cosine: fl
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Forest(min_cosine))
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40, output: str | None = None, seed: int = 0) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, shards: int = 40, output: str | None = None, seed: int = 0
+) -> DataFrame:
     """Shuffle the documents into shards of equal row counts in the new folder ``output``, and list what lies where.
 
     Shards are cut by rows, so a document has no fixed shard for a grown layout.
@@ -69,8 +73,9 @@ def document_scores(spark: SparkSession, data_dir: str, depth: int = 5) -> DataF
     """Score each document with a context-tree model learnt from six sevenths of the documents."""
     docs = read_table(spark, data_dir, "documents")
     model = train_model(docs.where(~_held_out(7)), depth=depth)
-    scores = score_texts(docs, model).withColumns({"held_out": _held_out(7), "train_tokens": F.lit(model.tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    figures = "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    return score_texts(docs, model).select("doc_id", _held_out(7).alias("held_out"), *figures)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,10 +84,15 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str, output: str |
 
 
 def source_mix(
-    spark: SparkSession, data_dir: str, weights: Sequence[float] = MIX_WEIGHTS, budget: float = MIX_BUDGET, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = MIX_WEIGHTS,
+    budget: float = MIX_BUDGET,
+    seed: int = 0,
 ) -> DataFrame:
     """Decide how many of each document's words go into a mix of ``budget`` times the corpus."""
-    sizes = save_rows(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    docs = read_table(spark, data_dir, "documents")
+    sizes = save_rows(docs.select("doc_id", "source", word_count("text").alias("size")))
     plan = plan_mix(sizes, F.col("size"), weights_in_turn(weights), budget, seed=seed)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 

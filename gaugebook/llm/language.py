@@ -52,7 +52,11 @@ class LanguageFilters:
 
 
 def train_filters(
-    docs: DataFrame, text_col: str = "text", label_col: str = "lang", texts_per_language: int = 4000, slot_bits: int = 20
+    docs: DataFrame,
+    text_col: str = "text",
+    label_col: str = "lang",
+    texts_per_language: int = 4000,
+    slot_bits: int = 20,
 ) -> LanguageFilters:
     """Learn filters of ``2 ** slot_bits`` slots from at most ``texts_per_language`` different texts of each language.
 

@@ -100,7 +100,7 @@ def _with_targets(sources: DataFrame, weight: Column, budget: float, max_copies:
     level = F.try_divide(budget * F.sum("source_size").over(everything) - full, remaining_weight)
     return (
         sources.withColumn("source", F.col("key.source"))
-        .withColumns({"weight": F.coalesce(weight.cast("double"), F.lit(0.0)), "cap": max_copies * F.col("source_size")})
+        .withColumns({"weight": F.zeroifnull(weight.cast("double")), "cap": max_copies * F.col("source_size")})
         .withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
         .withColumn("target", F.least(F.col("cap"), F.col("weight") * F.max("level").over(everything)))
         .selectExpr("key", "source_size", "members", "target", "coalesce(try_divide(target, source_size), 0) AS rate")

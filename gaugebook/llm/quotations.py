@@ -83,8 +83,10 @@ def _parse(messages: DataFrame) -> DataFrame:
     def passage(level: Column, words: Column) -> Column:
         return F.struct(level.alias("level"), F.xxhash64(words).alias("passage"), F.length(words).alias("length"))
 
-    single_lines = F.transform(F.filter(lines, lambda line: line.words != ""), lambda line: passage(line.level, line.words))
-    paragraphs = F.array_compact(F.transform(F.split(F.array_join(F.transform(lines, with_joint), ""), "\n"), paragraph))
+    filled_lines = F.filter(lines, lambda line: line.words != "")
+    single_lines = F.transform(filled_lines, lambda line: passage(line.level, line.words))
+    joined_lines = F.array_join(F.transform(lines, with_joint), "")
+    paragraphs = F.array_compact(F.transform(F.split(joined_lines, "\n"), paragraph))
     own_text = F.array_join(F.filter(lines, lambda line: line.level == 0).raw, "\n")
     return (
         messages.withColumn("lines", F.transform(F.split("text", r"\r\n|\r|\n"), parse_line))
@@ -140,7 +142,7 @@ def _tour(tree: DataFrame) -> DataFrame:
     """The two stops of each message, each with the stop ``before`` it."""
 
     def stop(message: str, enters: bool) -> Column:
-        return F.when(F.col(message).isNotNull(), F.struct(F.col(message).alias("message"), F.lit(enters).alias("enters")))
+        return F.expr(f"IF({message} IS NULL, NULL, struct({message} AS message, {enters} AS enters))")
 
     def visit(enters: bool, before: Column) -> Column:
         counts = F.lit(enters).cast("long").alias("entries"), F.lit(not enters).cast("long").alias("exits")
@@ -149,7 +151,8 @@ def _tour(tree: DataFrame) -> DataFrame:
     latest_first = F.struct(F.bitwise_not("time"), F.bitwise_not("message")).alias("latest_first")
     siblings = tree.select(*_MESSAGE, "parent", F.struct("conversation", "parent").alias("family"), latest_first)
     siblings = number_in_sequence(siblings, ["family"], ["latest_first"], "message")
-    last_replies = siblings.where("position = 1").selectExpr("conversation", "parent AS message", "message AS last_reply")
+    latest = siblings.where("position = 1")
+    last_replies = latest.selectExpr("conversation", "parent AS message", "message AS last_reply")
     entering = visit(True, F.coalesce(stop("next_value", False), stop("parent", True)))
     leaving = visit(False, F.coalesce(stop("last_reply", False), stop("message", True)))
     return siblings.join(last_replies, _MESSAGE, "left").select("conversation", F.inline(F.array(entering, leaving)))

@@ -33,7 +33,7 @@ def word_count(text: Column | str) -> Column:
 def with_results(
     rows: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]], source: Column, schema: str
 ) -> DataFrame:
-    """Add or replace the columns of ``schema``, which ``compute`` makes from batches of ``source`` in steps of any size.
+    """Add or replace the columns of ``schema``, which ``compute`` makes from batches of ``source``, step by step.
 
     Only the source goes to Python. All other columns wait in the JVM.
     """

@@ -130,7 +130,8 @@ def score_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
     count = _block_count(rows, block_bytes)
     blocks = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count))).repartitionById(count, "block")
-    questions = blocks.mapInArrow(partial(_ask, model.layout, model.replicas), "shard int, replica int, block int, keys binary")
+    ask = partial(_ask, model.layout, model.replicas)
+    questions = blocks.mapInArrow(ask, "shard int, replica int, block int, keys binary")
     replicas = model.shards.withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
     answers = (
         replicas.groupBy("shard", "replica")
@@ -208,7 +209,8 @@ def _count(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     def send_off(kind: int) -> Iterator[pa.RecordBatch]:
         (keys, counts), tallies[kind] = tallies[kind].settle(), _Tally()
         for shard, part in layout.by_shard(kind, keys).items():
-            yield pa.record_batch({"shard": np.int32([shard]), "keys": [keys[part].tobytes()], "counts": [counts[part].tobytes()]})
+            packed = {"keys": [keys[part].tobytes()], "counts": [counts[part].tobytes()]}
+            yield pa.record_batch({"shard": np.int32([shard]), **packed})
 
     for batch in batches:
         for kind, _, keys, _ in layout.keys(batch["text"]):

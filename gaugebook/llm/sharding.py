@@ -61,7 +61,8 @@ def fisher_yates(size: Column, *seeds: Column) -> Column:
 
     def swap(order: Column, step: Column) -> Column:
         def swapped(value: Column, place: Column) -> Column:
-            return F.when(place == step.last, order[step.drawn]).when(place == step.drawn, order[step.last]).otherwise(value)
+            moved = F.when(place == step.last, order[step.drawn]).when(place == step.drawn, order[step.last])
+            return moved.otherwise(value)
 
         return F.transform(order, swapped)
 
@@ -73,7 +74,7 @@ def fisher_yates(size: Column, *seeds: Column) -> Column:
 
 
 def _in_shuffled_order(scattered: DataFrame, seed: int) -> DataFrame:
-    """Each ``row`` with its ``position`` among all. A bucket's first row shuffles the places, and the rest read them."""
+    """Each ``row`` with its ``position`` among all. A bucket's first row shuffles the places for all its rows."""
     bucket = Window.partitionBy("span", "bucket").orderBy("identity")
     whole_bucket = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = scattered.withColumns(

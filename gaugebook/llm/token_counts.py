@@ -31,7 +31,7 @@ _CHARS, _TOKENS = 0, 1
 
 
 class PieceTree:
-    """``sums[node]`` is a node's characters and tokens. Node 1 is the root, and node n has the children 2n and 2n + 1."""
+    """``sums[node]`` is a node's characters and tokens. The root is 1, and node n has the children 2n and 2n + 1."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums

@@ -56,7 +56,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Words(NamedTuple):
-    """Some texts as the ``distinct`` words and their ``ids``, the ``sequence`` of these, and each text's ``offsets``."""
+    """Texts as the ``distinct`` words and their ``ids``, the ``sequence`` of these, and each text's ``offsets``."""
 
     distinct: pa.StringArray
     ids: pa.ListArray
@@ -133,8 +133,10 @@ class Decoder:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round_trip: bool = False) -> DataFrame:
-    """Add the token ``ids`` of each whole text, without special tokens; with ``round_trip`` also their ``decoded`` text.
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round_trip: bool = False
+) -> DataFrame:
+    """Add the token ``ids`` of each whole text, without special tokens; with ``round_trip`` also the ``decoded`` text.
 
     A null or empty text has no ids. Time is linear in a text's length, even without any space in it. Among equal merges
     the leftmost goes first. All rows and other columns stay, repeated ones too; those named like a result are replaced.

@@ -42,7 +42,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def _own_folder(spark: SparkSession, name: str) -> tuple[str, Callable[[], None]]:
-    """Make a new folder in the shared folder, which goes when the program ends. Also returns a way to remove it sooner."""
+    """Make a new folder in the shared folder that goes when the program ends, and a function to remove it sooner."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, name))
     files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(folder)

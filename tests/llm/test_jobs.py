@@ -89,7 +89,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, documents, p
     size_before, size_after = (sum(len(words(row.text)) for row in rows) for rows in (distant, mixed))
     assert size_after == pytest.approx(1.5 * size_before, rel=0.02)
     assert sorted(row.doc_id for row in result) == sorted(row.doc_id for row in mixed)
-    assert all(row.round_trips and row.ids == public_encoding.encode_ordinary(documents[row.doc_id]["text"]) for row in result)
+    for row in result:
+        assert row.round_trips and row.ids == public_encoding.encode_ordinary(documents[row.doc_id]["text"])
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

@@ -24,7 +24,7 @@ def expected_groups(rows, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\x00", "abcdefgh", " ", "\n", " "])).map("".join), min_size=2))
+@given(st.lists(st.lists(st.sampled_from([*"aAé\x00 \n ", "abcdefgh"])).map("".join), min_size=2))
 def test_hashed_sets_overlap_like_the_real_ones(texts):
     hashed = [set(hashes.tolist()) for hashes in shingle_sets([text.encode() for text in texts], 3)]
     real = [shingles(text, 3) for text in texts]
@@ -39,7 +39,8 @@ def test_coordinates_are_circular_shifts_of_one_permutation():
 
 
 def test_agreement_estimates_the_similarity():
-    signer, hashes = CirculantSigner(MinHash()), np.random.default_rng(0).integers(2**64, size=(200, 1000), dtype=np.uint64)
+    signer = CirculantSigner(MinHash())
+    hashes = np.random.default_rng(0).integers(2**64, size=(200, 1000), dtype=np.uint64)
     agreements = [(signer.sign(row[:900]) == signer.sign(row[100:])).mean() for row in hashes]
     assert abs(np.mean(agreements) - 0.8) < 0.01 and np.std(agreements) < 0.03
 

@@ -36,7 +36,8 @@ def assert_meets_targets(plan):
         rate = target / max(sizes[source], 1)
         assert abs(sum(row.taken for row in members[source]) - target) <= max(row.size for row in members[source]) / 2
         for row in members[source]:
-            assert (row.source_size, row.target, row.taken) == (sizes[source], pytest.approx(target), row.copies * row.size)
+            assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
+            assert row.taken == row.copies * row.size
             assert math.floor(rate) <= row.copies <= math.ceil(rate)
 
 

@@ -26,7 +26,8 @@ def test_chains_copies_and_a_crowd_match_brute_force(spark, any_limits):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     expected = linked_groups(ids, lambda a, b: linked[a, b])
-    found = near_duplicate_vectors(frame(spark, zip(ids, vectors.tolist()), SCHEMA), Forest(miss_rate=1e-7, leaf_rows=16))
+    forest = Forest(miss_rate=1e-7, leaf_rows=16)
+    found = near_duplicate_vectors(frame(spark, zip(ids, vectors.tolist()), SCHEMA), forest)
     assert bag(found) == bag((own, links, least, own == least) for own, (links, least) in zip(ids, expected))
 
 

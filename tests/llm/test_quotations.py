@@ -36,7 +36,8 @@ def test_a_worked_thread(spark):
 
 def test_a_large_conversation_matches_a_walk_of_its_tree(spark, any_limits):
     chance = random.Random(0)
-    parents = [None, *range(40), *(chance.choice([None, 0, turn - 1, chance.randrange(turn)]) for turn in range(41, 300))]
+    parents = [None, *range(40)]
+    parents += [chance.choice([None, 0, turn - 1, chance.randrange(turn)]) for turn in range(41, 300)]
     quotes = ["" if parent is None else f"> {prose(parent, 9)}\n> Regards\n" for parent in parents]
     rows = [(7, turn, "user", f"{quote}{prose(turn, 9)}\nRegards") for turn, quote in enumerate(quotes)]
 
@@ -65,7 +66,8 @@ def test_odd_rows(spark):
     assert bag(linked.where("conv_id IS NULL").drop("conv_id")) == bag(
         [(0, 0, None, None, 0, 0, long_text), (1, None, "b", 0, 1, 5000, ""), (2, 1, "a", None, 0, 0, "")]
     )
-    assert bag(linked.where("conv_id = 1"), "position", "turn", "reply_to") == bag([(0, 0, None), (1, 0, None), (2, 1, None)])
+    unlinked = bag(linked.where("conv_id = 1"), "position", "turn", "reply_to")
+    assert unlinked == bag([(0, 0, None), (1, 0, None), (2, 1, None)])
     assert format_chats(linked).where("conv_id IS NULL").first().text.startswith("<|unknown|>\n")
 
 

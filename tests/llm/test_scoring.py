@@ -53,7 +53,7 @@ def test_scores_match_the_sequential_definition(spark, depth):
     model = train_model(frame(spark, training), depth=depth)
     found = score_texts(frame(spark, map(Doc, range(9), texts)), model).orderBy("doc_id").collect()
     assert [row.score for row in found] == pytest.approx([tree.read(text) for text in texts], rel=1e-8)
-    assert [(row.n_tokens, row.n_known, row.base_score) for row in found] == [baseline(text, training) for text in texts]
+    assert [row[1:4] for row in found] == [baseline(text, training) for text in texts]
     assert model.tokens == 6 * 26 + 1 and found[1].bits_per_byte < 4 < found[2].bits_per_byte
 
 
@@ -78,7 +78,8 @@ def test_odd_rows(odd_docs):
     def order(doc_id, size):
         return str(doc_id), size
 
-    found = sorted(score_texts(odd_docs, train_model(odd_docs)).collect(), key=lambda row: order(row.doc_id, row.n_bytes))
+    found = score_texts(odd_docs, train_model(odd_docs)).collect()
+    found.sort(key=lambda row: order(row.doc_id, row.n_bytes))
     rows = sorted(ODD_ROWS, key=lambda row: order(row.doc_id, len(lowered(row.text))))
     expected = [(row.doc_id, *baseline(row.text, ODD_ROWS), len(lowered(row.text)) + 1) for row in rows]
     assert [row[:5] for row in found] == expected

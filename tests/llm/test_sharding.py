@@ -17,7 +17,8 @@ def assert_even_and_gapless(places, shards):
 
 def test_all_orders_are_equally_likely(spark):
     orders = spark.range(24_000).groupBy(fisher_yates(F.lit(4), F.col("id"))).count().collect()
-    assert len(orders) == 24 and all(sorted(order) == [0, 1, 2, 3] and abs(count - 1000) < 130 for order, count in orders)
+    assert len(orders) == 24
+    assert all(sorted(order) == [0, 1, 2, 3] and abs(count - 1000) < 130 for order, count in orders)
 
 
 def test_shards_are_even_mixed_and_independent_of_the_layout(spark, tmp_path, any_limits):

@@ -8,7 +8,8 @@ from gaugebook.llm.token_counts import EDITS_TYPE, apply_edits, build_trees, cou
 from gaugebook.llm.tokenizer import Encoder
 from tests.llm.corpus import ODD_ROWS, TRICKY_PARTS, frame, prose
 
-TEXTS = st.builds(lambda parts, times: "".join(parts) * times, st.lists(st.sampled_from(TRICKY_PARTS)), st.integers(0, 20))
+PARTS = st.lists(st.sampled_from(TRICKY_PARTS))
+TEXTS = st.builds(lambda parts, times: "".join(parts) * times, PARTS, st.integers(0, 20))
 
 
 @pytest.fixture(scope="module")

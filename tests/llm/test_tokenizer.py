@@ -62,7 +62,8 @@ def test_odd_rows_round_trip(odd_docs, vocabulary, public_encoding):
     encoded = encode_texts(odd_docs, vocabulary, round_trip=True).withColumnRenamed("decoded", "at_once")
     found = decode_ids(encoded, vocabulary).select("doc_id", "ids", "at_once", "decoded").collect()
     texts = [row.text or "" for row in ODD_ROWS]
-    assert found == [(row.doc_id, public_encoding.encode_ordinary(text), text, text) for row, text in zip(ODD_ROWS, texts)]
+    ids = map(public_encoding.encode_ordinary, texts)
+    assert found == list(zip((row.doc_id for row in ODD_ROWS), ids, texts, texts))
 
 
 def test_unknown_ids_are_replaced(spark, vocabulary):
