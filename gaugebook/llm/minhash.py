@@ -3,12 +3,13 @@
 The result is the connected groups, so a pair needs no look once both texts are known to be connected. Every bucket
 is therefore first compared with its most central member only, which settles a group of near copies of any size in
 linear work. Members that are left outside their pivot's group are then compared with the whole bucket, in tiles.
+Pairs are screened and verified inside the tasks, which return only links that connect something new.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,8 +28,8 @@ from gaugebook.workspace import save_rows, save_step
 # The columns by which a row is found again, also if its id is null or not unique.
 _ROW_KEY = ["id_hash", "text_hash"]
 
-# Shingles that a verifying task holds in memory, at 8 bytes each.
-_CELL_SHINGLES = 4_000_000
+# The shingles in one block of a tile, which has fewer rows if its texts are long.
+_BLOCK_SHINGLES = 1_000_000
 
 # Shingles whose permuted values are gathered at once.
 _GATHERED_SHINGLES = 512
@@ -48,7 +49,7 @@ class MinHash:
     bands: int = 42
     band_rows: int = 6
     universe_bits: int = 20
-    tile_rows: int = 512
+    tile_rows: int = 1024
     seed: int = 0
 
     @property
@@ -160,14 +161,11 @@ def _linked_nodes(nodes: DataFrame, rows: DataFrame, method: MinHash) -> DataFra
     """The ``origin`` of every node with a confirmed link."""
     members = _shared_buckets(nodes, method)
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", *_ROW_KEY)
-    texts = save_rows(lookup(rows, wanted, _ROW_KEY, "inner").select("node", "text").dropDuplicates(["node"]))
-
-    sizes = F.col("n_shingles"), F.col("pivot_shingles")
-    spokes = members.where("node != pivot").where(100 * F.least(*sizes) >= method.min_percent * F.greatest(*sizes))
-    spokes = spokes.selectExpr("pivot AS source", "node AS target", "pivot_shingles AS n_shingles").distinct()
-    links, _ = _confirm(spokes, texts, method)
+    texts = lookup(rows, wanted, _ROW_KEY, "inner").select("node", "text").dropDuplicates(["node"])
+    texts = save_rows(texts.join(nodes.select("node", "signature"), "node"))
+    links, _ = _confirm(_around_pivots(members), texts, method)
     origins = components(links)
-    more_links, found = _confirm(_stray_pairs(members, origins, nodes, method), texts, method)
+    more_links, found = _confirm(_beside_pivots(members, origins), texts, method)
     return components(links.union(more_links)) if found else origins
 
 
@@ -175,52 +173,43 @@ def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
     """The members of all buckets with several nodes. The ``pivot`` is the one whose buckets are fullest."""
     band = F.explode(F.sequence(F.lit(0), F.lit(method.bands - 1))).alias("band")
     band_values = F.col("signature").substr(F.col("band") * method.band_rows + 1, F.lit(method.band_rows))
-    banded = nodes.select("*", band).select("node", "n_shingles", "band", F.xxhash64("band", band_values).alias("group"))
+    bucket = F.xxhash64("band", band_values).alias("group")
+    banded = nodes.select("*", band).select("node", "n_shingles", "band", bucket)
     shared = banded.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     company = F.sum("size").over(Window.partitionBy("node"))
     members = save_rows(lookup(banded, shared, ["group"], "inner").withColumn("company", company))
-    pivots = members.groupBy("group").agg(F.max(F.struct("company", "node", "n_shingles")).alias("best"))
-    return lookup(members, pivots.selectExpr("group", "best.node AS pivot", "best.n_shingles AS pivot_shingles"), ["group"])
+    pivots = members.groupBy("group").agg(F.max(F.struct("company", "node")).node.alias("pivot"))
+    return lookup(members, pivots, ["group"])
+
+
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """One group per pivot, in which it meets each member of any of its buckets once."""
+    spokes = members.selectExpr("pivot AS group", "node", "n_shingles").distinct()
+    return spokes.selectExpr("*", "node AS origin", "node = group AS is_open", "0 AS band")
 
 
-def _stray_pairs(members: DataFrame, origins: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs within buckets that are not yet connected and whose signatures allow a link."""
+def _beside_pivots(members: DataFrame, origins: DataFrame) -> DataFrame:
+    """The buckets without their pivots. A member is open if it is not yet connected with the pivot."""
     others = lookup(members.where("size > 2 AND node != pivot"), origins, ["node"])
-    others = lookup(others, origins.selectExpr("node AS pivot", "origin AS pivot_origin"), ["pivot"]).selectExpr(
+    return lookup(others, origins.selectExpr("node AS pivot", "origin AS pivot_origin"), ["pivot"]).selectExpr(
         "group",
-        "band",
         "node",
+        "n_shingles",
         "coalesce(origin, node) AS origin",
         "coalesce(origin, node) != coalesce(pivot_origin, pivot) AS is_open",
+        "band",
     )
-    counts = F.count_if("is_open").alias("open_rows"), F.count_if(~F.col("is_open")).alias("closed_rows")
-    unsettled = lookup(others, others.groupBy("group").agg(*counts).where("open_rows > 0"), ["group"], "inner")
-    signed = unsettled.join(nodes.select("node", "n_shingles", "signature"), "node")
-    return compare_in_tiles(signed, partial(_screen, method), "source long, target long, n_shingles long", method.tile_rows)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, method: MinHash) -> tuple[DataFrame, int]:
-    """The pairs that are links by their full sets, and their number.
-
-    Pairs are dealt onto a square grid by their two ends. A text travels once to each cell in which it has a pair,
-    so at most to one row and one column of the grid, however many partners it has.
-    """
-    pairs, shingles = save_step(pairs, F.sum("n_shingles"))
-    if not shingles:
-        return pairs.select("source", "target"), 0
-    side = math.ceil(math.sqrt(max(shingles / _CELL_SHINGLES, pairs.sparkSession.sparkContext.defaultParallelism)))
-    row, column = (F.pmod(F.hash(end), F.lit(side)) for end in ("source", "target"))
-    pairs = pairs.withColumn("cell", row * side + column)
-    sources = pairs.selectExpr("cell", "source AS node").distinct()
-    targets = pairs.groupBy("cell", F.col("target").alias("node")).agg(F.collect_list("source").alias("sources"))
-    links = (
-        sources.unionByName(targets, allowMissingColumns=True)
-        .join(texts, "node")
-        .repartitionById(side * side, "cell")
-        .sortWithinPartitions(F.col("sources").isNotNull())
-        .mapInArrow(partial(_verify, method), "source long, target long")
+def _confirm(members: DataFrame, texts: DataFrame, method: MinHash) -> tuple[DataFrame, int]:
+    """Compare each group's open members with all others. Gives links enough to connect them, and their number."""
+    sizes = members.groupBy("group").agg(
+        F.count_if("is_open").alias("open_rows"),
+        F.count_if(~F.col("is_open")).alias("closed_rows"),
+        F.least(F.ceil(_BLOCK_SHINGLES / F.max("n_shingles")), F.lit(method.tile_rows)).alias("tile_rows"),
     )
-    return save_step(links, F.count("*"))
+    unsettled = lookup(members, sizes.where("open_rows > 0"), ["group"], "inner").join(texts, "node")
+    return save_step(compare_in_tiles(unsettled, partial(_link, method), "source long, target long"), F.count("*"))
 
 
 def _sign(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,39 +231,40 @@ def _sets_of(batch: pa.RecordBatch, method: MinHash) -> Iterator[np.ndarray]:
         yield from shingle_sets(texts, method.shingle_words)
 
 
-def _screen(method: MinHash, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The promising pairs of a tile. A pair is reported only in the first band that it shares."""
-    left_sizes, right_sizes = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()
-    wanted &= left["origin"].to_numpy()[:, None] != right["origin"].to_numpy()
-    wanted &= 100 * np.minimum(left_sizes, right_sizes) >= method.min_percent * np.maximum(left_sizes, right_sizes)
-    left_signatures, right_signatures = (
-        np.frombuffer(b"".join(side["signature"].to_pylist()), np.uint8).reshape(len(side), -1) for side in (left, right)
-    )
-    pairs = np.argwhere(wanted)
-    for start in range(0, len(pairs), 4096):
-        first, second = pairs[start : start + 4096].T
-        equal = left_signatures[first] == right_signatures[second]
-        close = np.flatnonzero(equal.sum(axis=1, dtype=np.int16) >= method.least_agreement)
-        shared_bands = equal[close].reshape(-1, method.bands, method.band_rows).all(axis=2)
-        new = close[shared_bands.argmax(axis=1) == left["band"][0].as_py()]
-        if len(new):
-            sources, targets = left.take(first[new]), right["node"].take(second[new])
-            yield pa.record_batch({"source": sources["node"], "target": targets, "n_shingles": sources["n_shingles"]})
-
-
-def _verify(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold the sets of a cell's sources, which come first, and stream its targets past them."""
-    held = {}
-    for batch in batches:
-        links = []
-        for node, sources, shingles in zip(batch["node"].to_pylist(), batch["sources"], _sets_of(batch, method)):
-            if not sources.is_valid:
-                held[node] = shingles
-                continue
-            for source in sources.as_py():
-                other = held[source]
-                common = np.count_nonzero(other.take(other.searchsorted(shingles), mode="clip") == shingles)
-                if 100 * common >= method.min_percent * (len(other) + len(shingles) - common):
-                    links.append((source, node))
-        if links:
-            yield pa.record_batch([*map(pa.array, zip(*links))], ["source", "target"])
+def _link(
+    method: MinHash, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Verify a tile's promising pairs on their full sets, but for those that earlier links have connected."""
+    tile = pa.concat_batches([left, right])
+    origins, sizes = np.array(tile["origin"]), tile["n_shingles"].to_numpy()
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    pair_sizes = sizes[: len(left), None], sizes[len(left) :]
+    wanted &= 100 * np.minimum(*pair_sizes) >= method.min_percent * np.maximum(*pair_sizes)
+
+    @cache
+    def shingles(row: int) -> np.ndarray:
+        return next(shingle_sets([tile["text"][row].as_py()], method.shingle_words))
+
+    def is_link(row: int, other: int) -> bool:
+        own, others = shingles(row), shingles(other)
+        common = np.count_nonzero(others.take(others.searchsorted(own), mode="clip") == own)
+        return 100 * common >= method.min_percent * (len(own) + len(others) - common)
+
+    links, band = [], tile["band"][0].as_py()
+    for row in np.flatnonzero(wanted.any(axis=1)).tolist():
+        partners = len(left) + np.flatnonzero(wanted[row] & (origins[len(left) :] != origins[row]))
+        for other in partners[_promising(signatures[partners] == signatures[row], band, method)].tolist():
+            if origins[row] != origins[other] and is_link(row, other):
+                origins[origins == origins[other]] = origins[row]
+                links.append((row, other))
+    if links:
+        yield pa.record_batch([tile["node"].take(list(ends)) for ends in zip(*links)], ["source", "target"])
+
+
+def _promising(equal: np.ndarray, band: int, method: MinHash) -> np.ndarray:
+    """The pairs whose ``equal`` coordinates allow a link, best first. Those that share an earlier band meet there."""
+    agreement = equal.sum(axis=1, dtype=np.int16)
+    close = np.flatnonzero(agreement >= method.least_agreement)
+    met_before = equal[close].reshape(-1, method.bands, method.band_rows)[:, :band].all(axis=2).any(axis=1)
+    close = close[~met_before]
+    return close[np.argsort(-agreement[close])]

@@ -111,8 +111,8 @@ def _search_leaves(nodes: DataFrame, forest: Forest, depth: int) -> DataFrame:
     tile_rows = 2 * forest.leaf_rows
     crowded = placed.groupBy("group").agg(F.count("*").alias("open_rows")).where(F.col("open_rows") > tile_rows)
     members = lookup(placed, crowded, ["group"]).fillna(1, ["open_rows"])
-    members = members.withColumns({"is_open": F.lit(True), "closed_rows": F.lit(0)})
-    return compare_in_tiles(members, partial(_link, forest.min_cosine), "node long, partners long, root long", tile_rows)
+    members = members.withColumns({"is_open": F.lit(True), "closed_rows": F.lit(0), "tile_rows": F.lit(tile_rows)})
+    return compare_in_tiles(members, partial(_link, forest.min_cosine), "node long, partners long, root long")
 
 
 def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +151,9 @@ def _descend(
     return rows, places
 
 
-def _link(min_cosine: float, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _link(
+    min_cosine: float, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Verify a tile. A pair counts only in the leaf with the least id that holds both, so it counts once."""
     (left_matrix, left_norms), (right_matrix, right_norms) = _matrix(left["vector"]), _matrix(right["vector"])
     cosines = left_matrix @ right_matrix.T

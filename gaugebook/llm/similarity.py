@@ -16,14 +16,14 @@ from gaugebook.workspace import save_rows
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
-def compare_in_tiles(rows: DataFrame, compare: Comparison, schema: str, tile_rows: int) -> DataFrame:
+def compare_in_tiles(rows: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Show ``compare`` every pair of a ``group`` in which at least one row ``is_open``, exactly once.
 
     Rows have a unique ``node`` within their group, and know its numbers of ``open_rows`` and ``closed_rows``.
-    A group is cut into blocks of about ``tile_rows``, and a tile is two blocks. ``compare`` gets these and a
+    It is cut into blocks of about its ``tile_rows``, and a tile is two blocks. ``compare`` gets these and a
     matrix of the pairs to look at. Pairs never become rows, and the tiles of a large group go to many tasks.
     """
-    open_blocks, closed_blocks = (F.ceil(F.col(count) / tile_rows) for count in ("open_rows", "closed_rows"))
+    open_blocks, closed_blocks = (F.ceil(F.col(count) / F.col("tile_rows")) for count in ("open_rows", "closed_rows"))
     spread = F.xxhash64("node")
     block = F.when(F.col("is_open"), F.pmod(spread, open_blocks)).otherwise(open_blocks + F.pmod(spread, closed_blocks))
     partners = F.when(F.col("is_open"), open_blocks + closed_blocks).otherwise(open_blocks)
