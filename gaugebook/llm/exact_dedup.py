@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook import limits
 from gaugebook.llm.arrays import run_starts
-from gaugebook.llm.rows import content_hash
+from gaugebook.llm.rows import content_hash, in_small_batches
 from gaugebook.workspace import save_step, step_folder
 
 # The directory has at most 2 ** 22 slots of 4 bytes. Beyond that, buckets outgrow their capacity.
@@ -124,7 +124,7 @@ def _entries(docs: DataFrame, id_col: str) -> DataFrame:
     """Each row as a record of its own."""
     doc_id = F.col(id_col).cast("long")
     columns = F.struct("*"), doc_id, content_hash(docs), F.lit(1).cast("long"), F.array(doc_id).cast("array<long>")
-    return docs.select(*columns).toDF("row", "keep_id", "tie", "group_size", "ids")
+    return in_small_batches(docs).select(*columns).toDF("row", "keep_id", "tie", "group_size", "ids")
 
 
 def _grow_directory(loads: DataFrame, bucket_bytes: int) -> Directory:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.llm.arrays import GOLDEN, distinct, mix, text_steps, word_hashes
-from gaugebook.llm.rows import content_hash, text_bytes
+from gaugebook.llm.rows import content_hash, in_small_batches, text_bytes
 from gaugebook.llm.similarity import compare_in_tiles, components, smallest_ids
 from gaugebook.operators.joins import lookup
 from gaugebook.workspace import save_rows, save_step
@@ -143,7 +143,7 @@ def _row_key(id_col: str, text_col: str) -> list[Column]:
 def _judge(docs: DataFrame, method: MinHash, id_col: str, text_col: str) -> DataFrame:
     """Each row's key, set size and group. Rows with the same set of shingles are searched as one ``node``."""
     doc_id, text = F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text")
-    rows = docs.select(doc_id, *_row_key(id_col, text_col), text)
+    rows = in_small_batches(docs).select(doc_id, *_row_key(id_col, text_col), text)
     schema = "doc_id long, id_hash long, text_hash long, n_shingles long, digest binary, signature binary"
     signed = save_rows(rows.mapInArrow(partial(_sign, method), schema))
     nodes = save_rows(

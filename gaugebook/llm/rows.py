@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook.operators.joins import lookup
+from gaugebook.session import fill_settings
 from gaugebook.workspace import save_step
 
 # Repeats of one row that a single task numbers.
 _REPEATS_PER_TASK = 10_000
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark send texts to Python a few MB at a time, unless the session sets another size.
+
+    A batch exists several times over, off the JVM's heap and in the worker, so the default size strains executors.
+    """
+    fill_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+    return rows
+
+
 def text_bytes(text: Column | str) -> Column:
     """A text in UTF-8. Null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -41,10 +51,12 @@ def with_results(
 
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.StructArray.from_arrays(columns, names) for columns in compute(batches))
+        for columns in compute(batches):
+            yield pa.StructArray.from_arrays(columns, names)
+        pa.default_memory_pool().release_unused()
 
     # Spark would compute a deterministic function a second time for a filter on its result.
-    computed = rows.withColumn(names[0], results.asNondeterministic()(source))
+    computed = in_small_batches(rows).withColumn(names[0], results.asNondeterministic()(source))
     return computed.withColumns({name: computed[names[0]][name] for name in names})
 
 

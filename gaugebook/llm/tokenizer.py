@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 32 << 20
 
 # Text whose different words are looked up together.
-ENCODING_STEP_BYTES = 4 << 20
+ENCODING_STEP_BYTES = 2 << 20
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 

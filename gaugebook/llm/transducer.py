@@ -7,10 +7,11 @@ start of the token that it is spelling. What all readings owe is emitted at once
 a text is encoded in one pass, with one table lookup per byte.
 """
 
+import marshal
 import math
 from array import array
-from collections.abc import Iterable, Mapping
-from itertools import pairwise
+from collections.abc import Mapping
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from gaugebook.llm.arrays import GOLDEN, joined, list_array, step_slices, take_l
 Tokens = tuple[int, ...]
 Readings = tuple[tuple[Tokens, bytes], ...]
 
-# The transducer starts afresh once it has this many transitions, which bounds its memory to some 150 MB.
+# The transducer starts afresh once it has this many transitions, which bounds its memory to some 80 MB.
 MAX_TRANSITIONS = 300_000
 
 # Pieces up to this length go through the transducer side by side, one byte of each per step.
@@ -66,18 +67,17 @@ class Transducer:
         """The most tokens that any state so far holds back."""
         return max(map(len, self._states))
 
-    def encode(self, piece: Iterable[int]) -> array:
+    def encode(self, piece: bytes) -> array:
         """The ids of one piece of any length."""
         state, ids = 0, array("i")
-        for byte in piece:
+        for symbol in chain(piece, [_END]):
             if len(self._keys) > MAX_TRANSITIONS:
-                readings = self._readings[state]
+                readings = marshal.loads(self._readings[state])
                 self._start_afresh()
                 state = self._state(readings)
-            transition = self._transition(state * _SYMBOLS + byte)
+            transition = self._transition(state * _SYMBOLS + symbol)
             ids += self._emitted[self._emitted_offsets[transition] : self._emitted_offsets[transition + 1]]
             state = self._targets[transition]
-        ids.extend(self._readings[state][-1][0])
         return ids
 
     def encode_all(self, pieces: pa.BinaryArray) -> pa.ListArray:
@@ -115,7 +115,7 @@ class Transducer:
     def _transition(self, key: int) -> int:
         if (number := self._numbers.get(key)) is None:
             number = self._numbers[key] = len(self._keys)
-            emitted, readings = self._determinise(self._readings[key // _SYMBOLS], key % _SYMBOLS)
+            emitted, readings = self._determinise(marshal.loads(self._readings[key // _SYMBOLS]), key % _SYMBOLS)
             self._keys.append(key)
             self._targets.append(self._state(readings))
             self._emitted.extend(emitted)
@@ -126,11 +126,12 @@ class Transducer:
         """A state's number. Its last reading has just ended a token, and what that owes implies all other readings."""
         number = self._states.setdefault(readings[-1][0], len(self._readings))
         if number == len(self._readings):
-            self._readings.append(readings)
+            # As bytes, readings take a fifth of the memory.
+            self._readings.append(marshal.dumps(readings))
         return number
 
     def _start_afresh(self) -> None:
-        self._states, self._readings = {(): 0}, [_START]
+        self._states, self._readings = {(): 0}, [marshal.dumps(_START)]
         self._numbers, self._slots = {}, np.zeros(1 << _SLOT_BITS, np.int32)
         self._keys, self._targets = array("i"), array("i")
         self._emitted, self._emitted_offsets = array("i"), array("i", [0])
