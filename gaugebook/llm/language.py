@@ -74,12 +74,15 @@ def train_filters(
     if not languages:
         return LanguageFilters(languages, masks)
 
-    chosen = top_per_group(draws, ["lang"], ["draw"], texts_per_language).drop("rank")
+    # Draws are uniform, so the least ones lie in a known lowest part of their range, and only that is ranked.
+    number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
+    shares = F.lit([(2 * texts_per_language + 100) / row["count"] for row in ranked])
+    lowest = draws.where(F.col("draw") / 2.0**64 + 0.5 <= shares[number])
+    chosen = top_per_group(lowest, ["lang"], ["draw"], texts_per_language).drop("rank")
     sample = (
         lookup(labelled, chosen, ["lang", "draw"], "semi")
         .dropDuplicates(["lang", "draw"])
-        .select((F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("lang"), text_bytes("text"))
-        .toDF("lang", "text")
+        .select(number.cast("long").alias("lang"), text_bytes("text").alias("text"))
         .sortWithinPartitions("lang")
     )
     counts = sample.mapInArrow(_count_grams, "lang long, gram long, uses long")
