@@ -3,9 +3,10 @@
 import base64
 import codecs
 import os
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,10 +35,11 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``ranks`` of all tokens, which are also their ids, and the ``merges`` that make them."""
+    """The ``ranks`` of all tokens, which are their ids, the ``merges`` that make them and the split ``pattern``."""
 
     ranks: dict[bytes, int]
     merges: dict[int, tuple[int, int]]
+    pattern: str
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -52,7 +54,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} has no token for some single byte")
-    return Vocabulary(ranks, compile_merges(ranks))
+    return Vocabulary(ranks, compile_merges(ranks), _with_known_characters(SPLIT_PATTERN))
 
 
 class Words(NamedTuple):
@@ -69,7 +71,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.pattern = regex.compile(vocabulary.pattern)
 
     @cached_property
     def transducer(self) -> Transducer:
@@ -167,6 +169,23 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
     return with_results(rows, decode, F.coalesce(ids_col, F.array()), "decoded string")
 
 
+@cache
+def _with_known_characters(pattern: str) -> str:
+    """Limit a pattern's letters and numbers to the characters that Arrow's Unicode tables have.
+
+    ``regex`` adopts new characters well before other encoders do, and would give other ids around them.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    claimed = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = [ord(character) for character in claimed.filter(pc.invert(pc.utf8_is_printable(claimed))).to_pylist()]
+    if not newer:
+        return pattern
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+    # The one range around all of them is tested first, which settles most letters at once.
+    around, *ranges = (f"{chr(run[0])}-{chr(run[-1])}" for run in (newer, *runs))
+    return "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[[{around}]&&[{''.join(ranges)}]]]", pattern)
+
+
 def _sure_borders(data: np.ndarray) -> np.ndarray:
     """The bytes that begin a pre-token whatever lies further away.
 

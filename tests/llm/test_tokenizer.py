@@ -1,6 +1,5 @@
 import os
 import random
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,7 @@ def test_ids_equal_those_of_the_public_encoder(encoder, public_encoding, texts):
 
 
 def test_every_character_is_split_like_in_the_public_encoder(encoder, public_encoding):
-    # Regular-expression libraries differ in how many of the newest characters they know as letters.
-    points = [point for point in range(0x34000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
     texts = ["".join(f"{chr(point)}'s " for point in points[start : start + 64]) for start in range(0, len(points), 64)]
     found = encoder.encode(pa.array(texts)).to_pylist()
     assert not [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != public_encoding.encode_ordinary(text)]
