@@ -30,7 +30,7 @@ from gaugebook.llm.arrays import (
     text_steps,
     word_hashes,
 )
-from gaugebook.llm.rows import text_bytes
+from gaugebook.llm.rows import text_bytes, with_identity
 from gaugebook.workspace import save_rows
 
 # The two kinds of keys. Even shards hold words, odd shards grams.
@@ -129,7 +129,7 @@ def score_texts(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
     count = _block_count(rows, block_bytes)
-    blocks = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count))).repartitionById(count, "block")
+    blocks = deal_into_blocks(rows, count)
     ask = partial(_ask, model.layout, model.replicas)
     questions = blocks.mapInArrow(ask, "shard int, replica int, block int, keys binary")
     replicas = model.shards.withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
@@ -146,6 +146,12 @@ def score_texts(
     return scores.withColumn("bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes"))
 
 
+def deal_into_blocks(rows: DataFrame, count: int) -> DataFrame:
+    """Give each row a ``block``, which is its partition. Even repeats of one row are spread, alike in every run."""
+    block = F.pmod("identity", F.lit(count)).cast("int").alias("block")
+    return with_identity(rows).select("row.*", block).repartitionById(count, "block")
+
+
 class _Tally:
     """Counts of keys, in memory that follows the number of different ones."""
 

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from gaugebook.llm import context_tree, scoring
-from gaugebook.llm.scoring import score_texts, train_model
-from tests.llm.corpus import ODD_ROWS, Doc, frame, lowered, prose, words
+from gaugebook.llm.scoring import deal_into_blocks, score_texts, train_model
+from tests.llm.corpus import ODD_ROWS, Doc, bag, frame, lowered, prose, words
 
 
 class SequentialTree:
@@ -74,6 +74,12 @@ def test_busy_shards_get_replicas_that_change_no_score(spark, monkeypatch):
     np.testing.assert_allclose(score_texts(docs, model, block_bytes=4000).orderBy("doc_id").collect(), plain, rtol=1e-9)
 
 
+def test_repeats_of_one_row_are_spread_over_the_blocks(spark):
+    docs = frame(spark, [Doc(None, "again")] * 600 + [Doc(own, prose(own, 3)) for own in range(600)])
+    sizes = bag(deal_into_blocks(docs, 8), "block")
+    assert sizes.total() == 1200 and max(sizes.values()) < 200
+
+
 def test_odd_rows(odd_docs):
     def order(doc_id, size):
         return str(doc_id), size
