@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the documents that the one before it kept, and its result is stored before the next one reads it.
+Every stage reads whole texts of any length, and gives no rows for an empty table. All but the last return their rows
+unchanged, with any further columns, whatever these are named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +20,48 @@ from gaugebook.workspace import LoopState
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    The text alone decides, so repeated rows share their fate, and a null label only keeps a row out of the training.
+    Null and empty texts go, like all without a letter. One that fits two languages equally stays. If no row has a
+    label, all texts with a letter stay.
+    """
     return keep_known_languages(docs, train_filters(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text, ignoring the case of A-Z."""
+    """Keep the document with the largest id of each text, ignoring the case of A-Z.
+
+    Null and empty texts are one text. A null id is the smallest. Of repeated rows, or rows that tie in id and text,
+    exactly one stays, chosen by a hash of its content. Nulls in other columns are ordinary content.
+    """
     return index_texts(docs).survivors()
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that is linked by sharing 80% of the five-word shingles."""
+    """Keep the document with the least id of each group that is linked by sharing 80% of the five-word shingles.
+
+    Null and empty texts link with nothing and all stay. A null id loses to any other. Of repeated rows, or rows that
+    tie for a group's least id, exactly one stays, chosen by a hash of its content, nulls included.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    A null source is a source, the last in order. Null and empty texts have no words, and are copied at their source's
+    rate. Repeated rows, and rows with equal or null ids, are separate documents. Seeded hashes settle all ties.
+    """
     return mix_sources(docs, word_count("text"), weights_in_turn(MIX_WEIGHTS), MIX_BUDGET)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and tell whether these decode to the text again."""
+    """Replace each text by its token ids, and tell whether these decode to the text again.
+
+    Every row gives one row, repeated ones too. Null and empty texts have no ids, and other nulls stay null. Of merges
+    that tie, the leftmost goes first. Columns beyond those of ``documents`` are left out.
+    """
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), load_vocabulary(), round_trip=True)
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
