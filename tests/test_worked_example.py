@@ -116,6 +116,11 @@ def test_full_run_writes_the_six_folders(spark, delivery, tmp_path):
     ]
 
 
+def test_full_run_spreads_the_temperatures_over_the_wanted_files(spark, delivery, tmp_path):
+    assert rows_of(analysis.full_analysis_run(spark, delivery, str(tmp_path), files=2)) == ROW_COUNTS
+    assert len(part_files(tmp_path / "temperatures")) == 2
+
+
 def test_full_run_after_a_stop_leaves_nothing_over(spark, delivery, tmp_path, monkeypatch):
     def stop_halfway(*_):
         write_files(tmp_path, {"rainfall/part-99999.csv": ["XX,Left Over,1999,1.0"]})
