@@ -1,6 +1,6 @@
 """Joins that hold up when a table outgrows a broadcast or one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +9,34 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from gaugebook import limits
 from gaugebook.workspace import materialize_with_total
 
-# The keys of a stream can't be counted in advance, so all of them are split this many ways.
-_STREAM_SHARDS = 16
-
 # Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 10%.
 _ROWS_TO_TELL = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts``, a batch or a stream in which any key may be hot, to a table with few rows per key.
+    """Join ``facts``, in which any key may be hot, to a table with few rows per key.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the facts
     of a hot key spread over many tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     The table is computed once, when this function is called.
     """
+    return prepare_lookup(table, keys, how)(facts)
+
+
+def prepare_lookup(table: DataFrame, keys: Sequence[str], how: str = "left") -> Callable[[DataFrame], DataFrame]:
+    """Compute and measure a table once, for a ``lookup`` of many sets of facts, such as the batches of a stream."""
     keys = list(keys)
     table, table_bytes = materialize_with_total(table, F.sum(row_bytes(table)))
-    if table_bytes <= limits.BROADCAST_BYTES.of(table):
-        return facts.join(F.broadcast(table), keys, how)
-    # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
-    table = table.hint("merge")
-    if facts.isStreaming:
-        shards = F.lit(_STREAM_SHARDS)
-        salted = facts.withColumn("_shard", F.pmod(salt(facts), shards))
-        return salted.join(table.withColumn("_shard", _each_shard(shards)), [*keys, "_shard"], how).drop("_shard")
-    group_rows = limits.GROUP_ROWS.of(facts)
-    sizes = _estimated_sizes(facts, keys).selectExpr("_key", "rows AS left", "1 AS right")
-    return _join_in_tiles(facts, table, keys, how, _tilings(sizes, group_rows, group_rows))
+
+    def join(facts: DataFrame) -> DataFrame:
+        if table_bytes <= limits.BROADCAST_BYTES.of(table):
+            return facts.join(F.broadcast(table), keys, how)
+        group_rows = limits.GROUP_ROWS.of(facts)
+        sizes = _estimated_sizes(facts, keys).selectExpr("_key", "rows AS left", "1 AS right")
+        # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
+        return _join_in_tiles(facts, table.hint("merge"), keys, how, _tilings(sizes, group_rows, group_rows))
+
+    return join
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

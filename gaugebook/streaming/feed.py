@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugebook.functions.masks import id_bit, id_word, mask_of
-from gaugebook.operators.joins import lookup
+from gaugebook.operators.joins import prepare_lookup
 from gaugebook.operators.revisions import latest_updates
 from gaugebook.operators.sessions import SLOT, affected_dates, changed_sessions, slot_activity
 from gaugebook.operators.stations import listed_ids
@@ -44,21 +45,25 @@ def stream_hourly_feed_audit(
 ) -> DataFrame:
     """Audit the feed per hour: distinct updates, withdrawals, and updates from unknown stations.
 
-    The ids seen in an hour are kept as bit masks. Resends thus vanish before the shuffle, and a busy hour
-    is spread over as many state keys as it has masks.
+    The ids seen in an hour are kept as bit masks. Resends thus vanish before the shuffle, and a busy hour is spread
+    over as many keys as it has masks. The station list is joined batch by batch, where busy stations can be told.
     """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "feed-audit")
-    hour_start = F.window("issued_at", "1 hour").start.alias("hour_start")
-    updates = tables.stream("observation_updates", batch_bytes).select("*", hour_start)
+    with_listing = prepare_lookup(listed_ids(tables.stations()), ["station_id"])
     counted = {"update_count": None, "delete_count": F.col("is_delete"), "unknown_station_count": F.isnull("is_listed")}
-    seen = (
-        lookup(updates, listed_ids(tables.stations()), ["station_id"])
-        .groupBy("hour_start", id_word("update_id").alias("id_word"))
-        .agg(*(mask_of(id_bit("update_id"), where).alias(f"{name}_ids") for name, where in counted.items()))
-    )
-    table = UpsertTable(spark, f"{output}/table", seen.schema, ["hour_start", "id_word"])
-    run_stream(spark, seen.writeStream.outputMode("update").foreachBatch(table.upsert), output, interval)
+    masks = {f"{name}_ids": mask_of(id_bit("update_id"), where) for name, where in counted.items()}
+    schema = StructType.fromDDL(", ".join(["hour_start timestamp_ntz", *(f"{n} long" for n in ("id_word", *masks))]))
+    unions = [F.bit_or(name).alias(name) for name in masks]
+    table = UpsertTable(spark, f"{output}/table", schema, ["hour_start", "id_word"], combined=unions)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        words = with_listing(batch).groupBy("hour_start", id_word("update_id").alias("id_word"))
+        table.upsert(words.agg(*(mask.alias(name) for name, mask in masks.items())), batch_id)
+
+    hour = F.window("issued_at", "1 hour").start.alias("hour_start")
+    updates = tables.stream("observation_updates", batch_bytes).select(hour, "update_id", "is_delete", "station_id")
+    run_stream(spark, updates.writeStream.foreachBatch(store_batch), output, interval)
     return table.read().groupBy("hour_start").agg(*(F.sum(F.bit_count(f"{name}_ids")).alias(name) for name in counted))
 
 

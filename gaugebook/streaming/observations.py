@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugebook.functions.dates import obs_year
 from gaugebook.functions.masks import first_date, last_date
 from gaugebook.functions.text import country_code
-from gaugebook.operators.joins import lookup
+from gaugebook.operators.joins import prepare_lookup
 from gaugebook.operators.quality import unpaired_months
 from gaugebook.operators.stations import listed_ids
 from gaugebook.sources.archive import Tables
@@ -38,19 +39,25 @@ def stream_rainfall_by_country_year(
     batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the mean rainfall per country and year current. Unlisted stations go under a null country."""
+    """Keep the mean rainfall per country and year current. Unlisted stations go under a null country.
+
+    A batch is reduced to one row per station and year before it meets the station list, so no station is hot.
+    """
     tables = Tables(spark, data_dir)
     output = tables.result_folder(output, "live-rainfall")
     readings = tables.stream("observations", batch_bytes).where("element = 'PRCP' AND obs_value IS NOT NULL")
-    countries = listed_ids(tables.stations()).select("station_id", country_code())
-    means = (
-        lookup(readings.select("station_id", "obs_date", "obs_value"), countries, ["station_id"])
-        .groupBy("country_code", obs_year())
-        .agg(F.count("*").alias("value_count"), (F.sum("obs_value") / F.count("*")).alias("average_rainfall"))
-    )
-    table = UpsertTable(spark, f"{output}/table", means.schema, ["country_code", "obs_year"])
-    run_stream(spark, means.writeStream.outputMode("update").foreachBatch(table.upsert), output, interval)
-    return table.read()
+    with_country = prepare_lookup(listed_ids(tables.stations()).select("station_id", country_code()), ["station_id"])
+    keys, sums = ["country_code", "obs_year"], [F.sum(name).alias(name) for name in ("value_count", "total")]
+    schema = StructType.fromDDL("country_code string, obs_year int, value_count long, total long")
+    table = UpsertTable(spark, f"{output}/table", schema, keys, combined=sums)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        station_years = batch.groupBy("station_id", "obs_year").agg(*sums)
+        table.upsert(with_country(station_years).groupBy(keys).agg(*sums), batch_id)
+
+    amounts = readings.select("station_id", obs_year(), F.lit(1).alias("value_count"), F.expr("obs_value AS total"))
+    run_stream(spark, amounts.writeStream.foreachBatch(store_batch), output, interval)
+    return table.read().selectExpr(*keys, "value_count", "total / value_count AS average_rainfall")
 
 
 def stream_tmin_without_tmax(

@@ -1,9 +1,9 @@
-"""A Parquet sink for streams in update mode."""
+"""A Parquet sink for streams that change rows by key."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,9 @@ class UpsertTable:
 
     A batch costs what it changes, not what the table holds, and a replayed batch overwrites its own partition.
     Once there are ``max_batches`` partitions they are merged into one, which keeps reads cheap.
+
+    With ``combined``, an aggregate for each column beside the keys, a key's rows are combined instead of replaced.
+    Batches then store only what they add, and the stream needs no state.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     deleted: str = "false"
+    combined: Sequence[Column] = ()
     max_batches: int = 100
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -67,6 +71,8 @@ class UpsertTable:
 
     def _current(self, batch_ids: Sequence[int]) -> DataFrame:
         rows = self._stored(batch_ids)
-        if len(batch_ids) > 1:
+        if len(batch_ids) > 1 and self.combined:
+            rows = rows.groupBy(*self.keys).agg(*self.combined, F.max("batch_id").alias("batch_id"))
+        elif len(batch_ids) > 1:
             rows = top_per_group(rows, self.keys, [F.desc("batch_id")], 1).drop("rank")
         return rows.where(f"NOT ({self.deleted})")

@@ -2,10 +2,13 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugebook.operators.sessions import affected_dates
 from gaugebook.streaming import feed, observations
 from gaugebook.streaming.upsert_table import UpsertTable
 from tests import awkward
@@ -43,6 +46,15 @@ def test_shuffled_arrivals_with_a_restart_and_a_replayed_batch(spark, tmp_path,
     assert_meets_definition(job, job(spark, str(source), str(output), batch_bytes=1), source)
 
 
+def test_a_busy_station_is_audited_against_a_list_too_long_to_broadcast(spark, tmp_path, low_limits):
+    stations = awkward.tables()["station_lines"]
+    busy = max(line[:11].strip(" ") for line in stations)
+    rows = [update(own, 30 * own, busy if own % 3 else f"ZZ{own}", None, "PRCP", 1) for own in range(240)]
+    write_parquet(tmp_path / "station_lines.parquet", "station_lines", stations)
+    write_parquet(tmp_path / "observation_updates.parquet", "observation_updates", rows + rows[:50])
+    assert [row[1:] for row in rows_of(feed.stream_hourly_feed_audit(spark, str(tmp_path)))] == [(120, 0, 40)] * 2
+
+
 def test_with_an_interval_a_stream_takes_in_rows_until_it_is_stopped(spark, tmp_path):
     def arrive(name: str) -> None:
         write_parquet(tmp_path / name, "daily_lines", [{"file_year": 2021, "line": name}])
@@ -74,6 +86,15 @@ def test_a_late_update_joins_sessions_that_span_several_days(spark, tmp_path):
         assert [row[-1] for row in rows_of(sessions)] == [[20, 19, 1], [40, 1]][part]
 
 
+def test_a_batch_reads_only_the_days_of_the_sessions_that_it_touches(spark):
+    sent = (f"TIMESTAMP_NTZ '2023-01-10 23:55' AS {name}" for name in ("first_sent", "last_sent"))
+    changes = spark.range(1).selectExpr("'AA1' AS station_id", *sent)
+    spans = [("AA1", 1, 3), ("AA1", 11, 13), ("AA1", 20, 20), ("BB2", 5, 15)]
+    rows = [(station, date(2023, 1, first), date(2023, 1, last)) for station, first, last in spans]
+    sessions = spark.createDataFrame(rows, "station_id string, first_date date, last_date date").coalesce(1)
+    assert [day.day for day in affected_dates(changes, sessions, 10)] == [10, 11, 12, 13]
+
+
 def test_upsert_table_survives_replays_and_compaction(spark, tmp_path):
     schema = StructType().add("key", "string").add("value", "integer")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], deleted="value < 0", max_batches=2)
@@ -85,3 +106,13 @@ def test_upsert_table_survives_replays_and_compaction(spark, tmp_path):
             table.upsert(spark.createDataFrame(list(changes.items()), schema).coalesce(1), batch_id)
         assert set(rows_of(table.read())) == {(key, value) for key, value in current.items() if value >= 0}
     assert len(list(tmp_path.glob("batch_id=*"))) == 2
+
+
+def test_a_combining_table_counts_each_batch_once(spark, tmp_path):
+    schema = StructType().add("key", "string").add("value", "long")
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], combined=[F.sum("value").alias("value")], max_batches=2)
+    for batch_id, additions in enumerate([{"a": 1, None: 1}, {"a": 10}, {"b": 100, None: 100}]):
+        for _ in range(2):
+            table.upsert(spark.createDataFrame(list(additions.items()), schema).coalesce(1), batch_id)
+    assert set(rows_of(table.read())) == {("a", 11), ("b", 100), (None, 101)}
+    assert len(list(tmp_path.glob("batch_id=*"))) == 2
