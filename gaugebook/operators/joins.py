@@ -1,5 +1,6 @@
 """Joins that hold up when a table outgrows a broadcast or one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,20 +58,20 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _join_in_tiles(left, right, keys, "inner", _tilings(sizes, tile_rows, tile_rows**2))
 
 
-def pairs_in_groups(rows: DataFrame, group: str, identifier: str) -> DataFrame:
-    """Every two materialized rows of a group once, as the structs ``first`` and ``second`` in order of their ids.
+def unordered_pairs(rows: DataFrame, identifier: str) -> DataFrame:
+    """Every two rows once, as the structs ``first`` and ``second`` in order of their ids.
 
-    A group is cut into blocks, and only the tiles on and above the diagonal are joined.
+    The rows are cut into blocks, and only the tiles on and above the diagonal are joined.
     """
-    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / limits.TILE_ROWS.of(rows)).alias("blocks"))
-    blocked = lookup(rows.select(group, F.struct("*").alias("row")), counts, [group], "inner")
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64(f"row.{identifier}"), "blocks"))
+    rows, row_count = materialize_with_total(rows, F.count("*"))
+    blocks = max(1, math.ceil(row_count / limits.TILE_ROWS.of(rows)))
+    blocked = rows.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(identifier), F.lit(blocks)).alias("block"))
     sides = (
-        blocked.selectExpr(group, "row AS one", "block AS low", "explode(sequence(block, blocks - 1)) AS high"),
-        blocked.selectExpr(group, "row AS other", "explode(sequence(0L, block)) AS low", "block AS high"),
+        blocked.selectExpr("row AS one", "block AS low", f"explode(sequence(block, {blocks - 1}L)) AS high"),
+        blocked.selectExpr("row AS other", "explode(sequence(0L, block)) AS low", "block AS high"),
     )
-    tile = [group, "low", "high"]
-    left, right = (side.repartition(limits.full_task_count(rows.sparkSession), *tile) for side in sides)
+    tile, tasks = ["low", "high"], min(blocks**2, limits.full_task_count(rows.sparkSession))
+    left, right = (side.repartition(tasks, *tile) for side in sides)
     in_order = f"one.{identifier} < other.{identifier}"
     pairs = left.join(right.hint("merge"), tile).where(f"low < high OR {in_order}")
     return pairs.selectExpr(f"IF({in_order}, one, other) AS first", f"IF({in_order}, other, one) AS second")

@@ -25,7 +25,7 @@ from gaugebook.operators.grid import (
     within_radius,
     within_reach,
 )
-from gaugebook.operators.joins import lookup, pairs_in_groups
+from gaugebook.operators.joins import lookup, unordered_pairs
 from gaugebook.operators.ranking import top_per_group
 from gaugebook.workspace import materialize
 
@@ -39,14 +39,14 @@ def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
     return within_radius(points, points, radius_km).where(_EACH_PAIR_ONCE).selectExpr(*_PAIR)
 
 
-def distance_table(sites: DataFrame, group: str) -> DataFrame:
-    """Each pair of sites in the same ``group`` once, the second one's columns prefixed with ``other_``.
+def distance_table(sites: DataFrame) -> DataFrame:
+    """Each pair of the sites once, the second one's columns prefixed with ``other_``.
 
-    The table itself is quadratic in the size of a group, so it is meant for small ones; a large one is
+    The table itself is quadratic in the number of sites, so it is meant for few of them; a large one is
     computed in tiles. The searches in this module never build it.
     """
-    others = (F.col("second")[name].alias(f"other_{name}") for name in sites.columns if name != group)
-    pairs = pairs_in_groups(materialize(sites), group, "station_id").select("first.*", *others)
+    others = (F.col("second")[name].alias(f"other_{name}") for name in sites.columns)
+    pairs = unordered_pairs(sites, "station_id").select("first.*", *others)
     return pairs.withColumn("distance_km", distance_to_other())
 
 

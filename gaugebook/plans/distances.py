@@ -20,15 +20,13 @@ def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _of_country(stations: DataFrame, country: str) -> DataFrame:
-    return stations.withColumn("country", F.substring("station_id", 1, len(country))).where(
-        F.col("station_id").startswith(country)
-    )
+    return stations.where(F.col("station_id").startswith(country))
 
 
 def country_pair_distances(spark: SparkSession, data_dir: str, country: str = "NZ") -> DataFrame:
     """Compute one country's distance table, with a row for every two of its stations."""
-    own = sites(_of_country(open_archive(spark, data_dir).stations(), country)).select("country", "station_id", *PLACE)
-    table = proximity.distance_table(own, "country")
+    own = sites(_of_country(open_archive(spark, data_dir).stations(), country)).select("station_id", *PLACE)
+    table = proximity.distance_table(own)
     return table.selectExpr("station_id AS id1", "other_station_id AS id2", "distance_km")
 
 
@@ -44,10 +42,10 @@ def country_distance_export(
         _of_country(archive.stations_as_text(), country)
         .withColumn("written", F.struct(*PLACE))
         .withColumns({name: to_number(F.col(name)) for name in PLACE})
-    ).select("country", "station_id", "written", *(F.col(name).cast("float") for name in PLACE))
+    ).select("station_id", "written", *(F.col(name).cast("float") for name in PLACE))
     # Of the sites at one place, only the two with the least ids can be in the least pair of any distance.
     own = top_per_group(own, PLACE, ["station_id"], 2).drop("rank")
-    pairs = proximity.distance_table(own, "country").selectExpr(
+    pairs = proximity.distance_table(own).selectExpr(
         "station_id AS id1",
         "written.latitude AS latitude1",
         "written.longitude AS longitude1",

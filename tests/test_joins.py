@@ -1,12 +1,14 @@
 """The joins and rankings that guard against hot keys give the rows of their plain counterparts."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook import limits
 from gaugebook.operators.grid import as_points
-from gaugebook.operators.joins import lookup, pair_join, pairs_in_groups
+from gaugebook.operators.joins import lookup, pair_join, unordered_pairs
 from gaugebook.operators.neighbours import median_of_neighbours
 from gaugebook.operators.ranking import number_in_sequence, top_per_group
 from tests.comparing import plan_of, rows_of
@@ -58,14 +60,18 @@ def test_hot_keys_beyond_the_broadcast_ones_are_split_too(facts, low_limits, con
     assert largest_task_share(pair_join(left, right, ["key"])) < 0.3
 
 
-def test_pairs_in_groups_are_made_once_and_spread(facts, low_limits):
-    rows = facts.where("id < 200")
-    pairs = pairs_in_groups(rows, "key", "id").select("first.id", "second.id")
-    plain = rows.join(rows.withColumnRenamed("id", "other_id"), "key").where("id < other_id")
-    assert rows_of(pairs) == rows_of(plain.drop("key"))
+def test_unordered_pairs_are_made_once_and_spread(spark, low_limits):
+    pairs = unordered_pairs(spark.range(200), "id").select("first.id", "second.id")
+    assert rows_of(pairs) == list(combinations(range(200), 2))
     assert largest_task_share(pairs) < 0.3
 
 
+@pytest.mark.parametrize("count", [0, 1, 8, 9])
+def test_unordered_pairs_of_about_one_block(spark, low_limits, count):
+    pairs = unordered_pairs(spark.range(count), "id").select("first.id", "second.id")
+    assert rows_of(pairs) == list(combinations(range(count), 2))
+
+
 def test_medians_reach_a_third_of_all_sites_at_one_place_in_many_tasks(spark, low_limits):
     place = "IF(id % 3 = 0, 0, id / 10) AS latitude", "0D AS longitude"
     columns = "string(id) AS station_id", *place, "array(id) AS days"
