@@ -1,6 +1,6 @@
 """Files read as streams of bytes, for reports that must see what a line reader hides: a byte-order mark, the last byte.
 
-Each task takes some rows of a listing, with the file's ``path`` for the report and its ``uri``.
+Each task takes some rows of a listing, with each file's ``uri``.
 """
 
 import io
@@ -16,25 +16,28 @@ _CHUNK_BYTES = 1 << 20
 # The suffixes of Hadoop's codecs, each with Arrow's name for it if Arrow reads that format.
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "deflate": None, "lz4": None, "snappy": None}
 
+MEASURES = "uri string, line_count long, text_bytes long"
+HEADS = "uri string, line_rank int, line string"
+
 
 def measure(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's ``line_count`` and ``text_bytes``. A last line counts also without a line feed."""
-    for file in (file for listing in listings for file in listing.to_pylist()):
+    for uri in (uri for listing in listings for uri in listing["uri"].to_pylist()):
         lines, size, is_open = 0, 0, False
-        with _open(file["uri"]) as stream:
+        with _open(uri) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 lines, size, is_open = lines + chunk.count(b"\n"), size + len(chunk), not chunk.endswith(b"\n")
-        yield pa.record_batch({"path": [file["path"]], "line_count": [lines + is_open], "text_bytes": [size]})
+        yield pa.record_batch({"uri": [uri], "line_count": [lines + is_open], "text_bytes": [size]})
 
 
 def heads(count: int, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's first lines with their ``line_rank``. Reading stops after these."""
-    for file in (file for listing in listings for file in listing.to_pylist()):
-        with io.BufferedReader(_open(file["uri"])) as stream:
+    for uri in (uri for listing in listings for uri in listing["uri"].to_pylist()):
+        with io.BufferedReader(_open(uri)) as stream:
             lines = [line.removesuffix(b"\n").decode(errors="replace") for line in islice(stream, count)]
         if lines:
             ranks = pa.array(range(1, len(lines) + 1), pa.int32())
-            yield pa.record_batch({"path": [file["path"]] * len(lines), "line_rank": ranks, "line": lines})
+            yield pa.record_batch({"uri": [uri] * len(lines), "line_rank": ranks, "line": lines})
 
 
 def _open(uri: str) -> pa.NativeFile:

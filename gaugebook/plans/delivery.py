@@ -35,7 +35,7 @@ def scan_split_report(spark: SparkSession, data_dir: str, block_bytes: int | Non
 
 def source_head_lines(spark: SparkSession, data_dir: str, lines: int = 10) -> DataFrame:
     """Peek at the first raw lines of every file of a folder tree, plain or compressed."""
-    return listing.head_lines(listing.list_files(spark, data_dir), lines)
+    return listing.head_lines(spark, data_dir, lines)
 
 
 def daily_csv_load(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:

@@ -1,13 +1,12 @@
 """Reports on the files of a folder tree. Paths are relative to it; marker and checksum files are left out."""
 
-from functools import partial
+from functools import partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook import limits
 from gaugebook.kernels import file_streams
 from gaugebook.sources.storage import Folder
 from gaugebook.sources.text_files import is_hidden, literal, no_rows, read_lines
@@ -21,36 +20,31 @@ ROOT = "."
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``uri`` and ``stored_bytes`` of every file, from the listing alone."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    sizes = scan.select(F.col("_metadata.file_path").alias("uri"), "length")
-    # A scan skips empty files, although a truncated upload is just what a listing should show.
-    everything = sizes.union(_file_names(scan).select("*", F.lit(0)))
-    by_path = everything.groupBy(relative_path(Folder(spark, folder)))
-    return by_path.agg(F.min("uri").alias("uri"), F.max("length").alias("stored_bytes"))
+    """``path`` and ``stored_bytes`` of every file, from the listing alone."""
+    return _totals_per_path(_all_sizes(_scan(spark, folder)), folder)
 
 
 def describe_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with its number of lines, its uncompressed size and its size on disk.
 
     Plain files are counted in splits. A compressed one is inflated as a stream, which alone tells its exact size.
+    Both kinds are read in the same stage, by tasks that Spark fills evenly by bytes.
     """
-    files = list_files(spark, folder)
-    plain = (
-        read_lines(spark, folder)
-        .where(~F.col("_metadata.file_name").rlike(_COMPRESSED))
-        .groupBy(F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("text_bytes"))
-        .agg(F.count("*").alias("line_count"))
-        .select(relative_path(Folder(spark, folder)), "line_count", "text_bytes")
+    scan, is_compressed = _scan(spark, folder), F.col("_metadata.file_name").rlike(_COMPRESSED)
+    plain_bytes = F.when(~F.col("uri").rlike(_COMPRESSED), F.col("stored_bytes"))
+    parts = (
+        _sizes(scan.where(is_compressed)).mapInArrow(file_streams.measure, file_streams.MEASURES),
+        read_lines(spark, folder).where(~is_compressed).selectExpr("_metadata.file_path AS uri", "1 AS line_count"),
+        _all_sizes(scan).withColumn("text_bytes", plain_bytes),
     )
-    compressed = _dealt_out(files.where(F.col("path").rlike(_COMPRESSED)))
-    contents = plain.union(compressed.mapInArrow(file_streams.measure, "path string, line_count long, text_bytes long"))
-    return files.join(contents, "path", "left").fillna(0).select("path", "line_count", "text_bytes", "stored_bytes")
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return _totals_per_path(_totals(figures, F.col("uri")), folder)
 
 
-def head_lines(files: DataFrame, count: int) -> DataFrame:
-    """``path``, ``line_rank`` and ``line`` of the first lines of each listed file, exactly as they are written."""
-    return _dealt_out(files).mapInArrow(partial(file_streams.heads, count), "path string, line_rank int, line string")
+def head_lines(spark: SparkSession, folder: str, count: int) -> DataFrame:
+    """``path``, ``line_rank`` and ``line`` of the first lines of each file, exactly as they are written."""
+    heads = _sizes(_scan(spark, folder)).mapInArrow(partial(file_streams.heads, count), file_streams.HEADS)
+    return heads.select(relative_path(Folder(spark, folder)), "line_rank", "line")
 
 
 def matching_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -116,6 +110,30 @@ def scan_splits(spark: SparkSession, folder: str, block_bytes: int | None = None
     )
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _sizes(scan: DataFrame) -> DataFrame:
+    """``uri`` and ``stored_bytes`` of the files with any content, none of which is opened."""
+    return scan.selectExpr("_metadata.file_path AS uri", "length AS stored_bytes")
+
+
+def _all_sizes(scan: DataFrame) -> DataFrame:
+    # A scan skips empty files, although a truncated upload is just what a listing should show.
+    return _sizes(scan).union(_file_names(scan).select("*", F.lit(0)))
+
+
+def _totals(figures: DataFrame, key: Column) -> DataFrame:
+    names = [name for name in figures.columns if name != "uri"]
+    return figures.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+
+
+def _totals_per_path(figures: DataFrame, folder: str) -> DataFrame:
+    """Add up each file's figures. A scan and a listing spell the same ``uri`` in different ways."""
+    return _totals(figures, relative_path(Folder(figures.sparkSession, folder)))
+
+
 def _file_names(scan: DataFrame) -> DataFrame:
     """The files of a scan as partitioned rows. They stay in the JVM, where Spark has listed them."""
     spark, context = scan.sparkSession, scan.sparkSession.sparkContext._jsc.sc()
@@ -125,11 +143,6 @@ def _file_names(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(partitioned, as_text).toDF(), spark)
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
-    """The files with any content, spread over all tasks although their rows are few."""
-    return files.where("stored_bytes > 0").repartition(limits.full_task_count(files.sparkSession))
-
-
 def relative_path(root: Folder) -> Column:
     """The column ``uri`` as a plain path below ``root``."""
     absolute = F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", "")

@@ -113,6 +113,11 @@ def test_reports_see_a_byte_order_mark_and_a_missing_last_line_feed(spark, tmp_p
     assert [line for _, _, line in heads] == ["\ufeffab", "c", "\ufeffab", "a", "b", "xyz"]
 
 
+def test_a_plain_file_with_nothing_but_a_byte_order_mark_has_its_size(spark, tmp_path):
+    (tmp_path / "mark.txt").write_text("\ufeff", encoding="utf-8")
+    assert rows_of(delivery.source_file_report(spark, str(tmp_path)).drop("line_count")) == [("mark.txt", 3, 3)]
+
+
 def test_reports_on_ten_thousand_files(spark, tmp_path):
     folder = write_files(tmp_path, {f"{number % 10}/{number}.csv.gz": ["a", "b"] for number in range(10_000)})
     assert delivery.source_file_report(spark, folder).where("line_count = 2 AND text_bytes = 4").count() == 10_000
