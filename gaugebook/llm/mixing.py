@@ -9,11 +9,12 @@ these residuals meet again up a reduction tree, so no source is ever gathered in
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.rows import uniform, with_identity
-from gaugebook.operators.joins import lookup
+from gaugebook.operators.joins import lookup, prepare_lookup
+from gaugebook.operators.ranking import number_in_sequence
 from gaugebook.workspace import save_rows, save_step
 
 # The documents or residuals that meet in one node of the reduction tree, on average.
@@ -24,8 +25,7 @@ _PLAN_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """Give the sources these weights in turn, in code point order with null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return F.lit(list(weights))[(rank - 1) % len(weights)]
+    return F.lit(list(weights))[((F.col("source_rank") - 1) % len(weights)).cast("int")]
 
 
 def plan_mix(
@@ -39,9 +39,10 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (copies times size) to every row.
 
-    The sources share ``budget`` times the total size by ``weight``, an expression of ``source`` and ``source_size``.
-    A target stops at ``max_copies`` times its source's size, and the excess goes to the others. What is taken of a
-    source misses its target by at most half of one document, the last residual, which is rounded to the nearest.
+    The sources share ``budget`` times the total size by ``weight``, an expression of ``source``, ``source_size`` and
+    ``source_rank`` (from 1, in code point order with null last). A target stops at ``max_copies`` times its source's
+    size, and the excess goes to the others. What is taken of a source misses its target by at most half of one
+    document, the last residual, which is rounded to the nearest. There may be as many sources as documents.
 
     A null source is a source, and a null size or weight is 0. A row of size 0 is rounded on its own, and a source of
     size 0 gives nothing. Repeated rows are separate documents. Columns with the names of the results are replaced.
@@ -75,36 +76,49 @@ def _planned(
     )
     units = save_rows(rows.drop("row"))
     sources = units.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
-    sources, most_members = save_step(_with_targets(sources, weight, budget, max_copies), F.max("members"))
+    bounds = {"weight": F.zeroifnull(weight.cast("double")), "cap": max_copies * F.col("source_size")}
+    sources, most_members = save_step(_ranked(sources).withColumns(bounds), F.max("members"))
+    with_targets = prepare_lookup(_targets(sources, budget), ["key"])
 
     fraction = F.col("rate") % 1
-    fractional = lookup(units, sources, ["key"]).where(fraction > 0)
+    fractional = with_targets(units).where(fraction > 0)
     contender = F.struct("size", "identity", (fraction * F.col("size")).alias("mass")).alias("contender")
     winners = _round_up(fractional.where("size > 0").select("key", "members", contender), most_members, seed)
     lucky = fractional.where("size <= 0").where(uniform(F.lit(seed), "identity") < fraction).select("identity")
     extras = winners.union(lucky).distinct().withColumn("extra", F.lit(1))
-    rows = lookup(lookup(rows, sources, ["key"]), extras, ["identity"])
+    rows = lookup(with_targets(rows), extras, ["identity"])
     return rows.withColumn("copies", F.expr("CAST(floor(rate) AS int) + coalesce(extra, 0)"))
 
 
-def _with_targets(sources: DataFrame, weight: Column, budget: float, max_copies: int) -> DataFrame:
-    """Add each source's ``target``, and its ``rate`` of copies per document.
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add each ``source`` and its ``source_rank``."""
+    named = sources.selectExpr("*", "0 AS corpus", "key.source IS NULL AS is_unnamed", "key.source")
+    numbered = number_in_sequence(named, ["corpus"], ["is_unnamed", "source"], "source")
+    return numbered.select(*sources.columns, "source", F.col("position").alias("source_rank"))
 
-    Sources reach their caps in the order of cap per weight. Whichever first few are taken as full, the rest of the
-    budget per unit of the remaining weight is at most the true level, and for the right few it equals it.
+
+def _targets(sources: DataFrame, budget: float) -> DataFrame:
+    """Each source's ``target``, and its ``rate`` of copies per document."""
+    target = F.least("cap", F.col("weight") * _fill_level(sources, budget))
+    rate = F.zeroifnull(F.try_divide(target, "source_size"))
+    return sources.select("key", "source_size", "members", target.alias("target"), rate.alias("rate"))
+
+
+def _fill_level(sources: DataFrame, budget: float) -> float:
+    """The target per unit of weight of the sources that stay below their caps.
+
+    Each pass shares what the full sources leave among the others, which may fill further ones. That is Newton's
+    method on a concave, piecewise linear sum, so it ends exactly, and after a few passes also for millions of sources.
     """
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "key")
-    full = F.coalesce(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    remaining_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.try_divide(budget * F.sum("source_size").over(everything) - full, remaining_weight)
-    return (
-        sources.withColumn("source", F.col("key.source"))
-        .withColumns({"weight": F.zeroifnull(weight.cast("double")), "cap": max_copies * F.col("source_size")})
-        .withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-        .withColumn("target", F.least(F.col("cap"), F.col("weight") * F.max("level").over(everything)))
-        .selectExpr("key", "source_size", "members", "target", "coalesce(try_divide(target, source_size), 0) AS rate")
-    )
+    level, known_full = 0.0, -1
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        left = budget * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, F.col("cap"))))
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        full, next_level = sources.agg(F.count_if(is_full), F.try_divide(left, open_weight)).first()
+        if full == known_full or next_level is None:
+            return level
+        level, known_full = max(level, next_level), full
 
 
 def _round_up(contenders: DataFrame, most_members: int, seed: int) -> DataFrame:

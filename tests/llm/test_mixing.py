@@ -55,6 +55,20 @@ def test_a_hot_source_is_rounded_through_several_levels_without_bias(spark, any_
     assert bag(plan_mix(docs.repartition(7), F.col("words"), weights_in_turn(WEIGHTS), 1.5)) == bag(plan)
 
 
+def test_nearly_as_many_sources_as_documents(spark, any_limits):
+    chance = random.Random(1)
+    sources = [None, "", "Z", "é", "\uff5e", "🙂", *(f"site{number}" for number in range(1500))]
+    rows = [(doc_id, source, int(chance.lognormvariate(4, 2))) for doc_id, source in enumerate(sources + sources[:99])]
+    docs = frame(spark, rows, "doc_id long, source string, words long")
+    assert_meets_targets(plan_mix(docs, F.col("words"), weights_in_turn(WEIGHTS), 1.5).collect())
+
+
+def test_a_budget_beyond_all_caps_takes_every_copy(spark):
+    docs = frame(spark, [Doc(0, "one", source="a"), Doc(1, "one two three", source="b"), Doc(2, "x y", source="c")])
+    mixed = mix_sources(docs, word_count("text"), weights_in_turn(WEIGHTS), budget=9)
+    assert bag(mixed, "doc_id") == {(0,): 2, (1,): 2, (2,): 2}
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     docs = frame(spark, [Doc(0, "one two", source="a"), Doc(1, "one two", source="b")])
     mixed = mix_sources(docs, word_count("text"), F.when(F.col("source") == "a", 1))
