@@ -50,5 +50,8 @@ YEAR_BYTES = Limit("spark.gaugebook.yearBytes", 128 * 1024 * 1024)
 # Rows of a year that the stored archive keeps in one bucket, which an update rewrites as a whole.
 BUCKET_ROWS = Limit("spark.gaugebook.bucketRows", 20_000_000)
 
+# Files that one task keeps open, at a few MB each, so that it needn't sort its rows by partition before writing them.
+OPEN_FILES = Limit("spark.gaugebook.openFiles", 128)
+
 # The heaviest keys of a join, whose tilings are sent to every executor. At 32 bytes each, that is a few hundred KB.
 BROADCAST_TILINGS = Limit("spark.gaugebook.broadcastTilings", 10_000)

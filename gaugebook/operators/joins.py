@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gaugebook import limits
+from gaugebook.operators.sieve import sift_matches
 from gaugebook.workspace import materialize_with_total
 
 # Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 10%.
@@ -26,18 +27,22 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def prepare_lookup(table: DataFrame, keys: Sequence[str], how: str = "left") -> Callable[[DataFrame], DataFrame]:
     """Compute and measure a table once, for a ``lookup`` of many sets of facts, such as the batches of a stream."""
-    keys = list(keys)
     table, table_bytes = materialize_with_total(table, F.sum(row_bytes(table)))
+    return lambda facts: _join_measured(facts, table, table_bytes, list(keys), how)
 
-    def join(facts: DataFrame) -> DataFrame:
-        if table_bytes <= limits.BROADCAST_BYTES.of(table):
-            return facts.join(F.broadcast(table), keys, how)
-        group_rows = limits.GROUP_ROWS.of(facts)
-        sizes = _estimated_sizes(facts, keys).selectExpr("_key", "rows AS left", "1 AS right")
-        # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
-        return _join_in_tiles(facts, table.hint("merge"), keys, how, _tilings(sizes, group_rows, group_rows))
 
-    return join
+def sparse_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` ``lookup`` for facts that are cheap to read again, and of which few have a match.
+
+    If the table is too large to be broadcast, only the facts that may have a match are shuffled for the exact join.
+    """
+    keys = list(keys)
+    table, table_bytes = materialize_with_total(table, F.sum(row_bytes(table)))
+    if table_bytes <= limits.BROADCAST_BYTES.of(table) or facts.select(keys).dtypes != table.select(keys).dtypes:
+        return _join_measured(facts, table, table_bytes, keys, how)
+    candidates, unmatched = sift_matches(facts, table, keys)
+    joined = _join_measured(candidates, table, table_bytes, keys, how)
+    return joined.unionByName(unmatched) if how == "anti" else joined
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +97,15 @@ def row_bytes(rows: DataFrame) -> Column:
     return _value_bytes(F.struct("*"), rows.schema)
 
 
+def _join_measured(facts: DataFrame, table: DataFrame, table_bytes: int, keys: list[str], how: str) -> DataFrame:
+    if table_bytes <= limits.BROADCAST_BYTES.of(table):
+        return facts.join(F.broadcast(table), keys, how)
+    group_rows = limits.GROUP_ROWS.of(facts)
+    sizes = _estimated_sizes(facts, keys).selectExpr("_key", "rows AS left", "1 AS right")
+    # Spark's own estimate may be far below the measured size, so it must not choose a broadcast either.
+    return _join_in_tiles(facts, table.hint("merge"), keys, how, _tilings(sizes, group_rows, group_rows))
+
+
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` per hashed ``_key``. The estimate only chooses a plan, which then processes every row."""
     share = min(1.0, _ROWS_TO_TELL / limits.GROUP_ROWS.of(rows))

@@ -7,7 +7,7 @@ a full reading key are ignored, and a resent update changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.joins import lookup
+from gaugebook.operators.joins import sparse_lookup
 from gaugebook.operators.ranking import number_in_sequence
 from gaugebook.schemas import DAILY_FIELDS, READING_KEY
 
@@ -35,7 +35,8 @@ def changed_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
 
     A reading may lie in a later file than its date suggests, so all observations are scanned, but only hits go on.
     """
-    removed = lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi").withColumn("change", F.lit(-1))
+    hits = sparse_lookup(observations, latest.select(*READING_KEY), READING_KEY, "semi")
+    removed = hits.withColumn("change", F.lit(-1))
     added = added_rows(latest).select(*observations.columns, F.lit(1).alias("change"))
     balance = removed.unionByName(added).groupBy(*observations.columns).agg(F.sum("change").alias("change"))
     return balance.where("change != 0").drop("change")
@@ -70,7 +71,7 @@ def differences(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def apply_updates(observations: DataFrame, latest: DataFrame) -> DataFrame:
     """The observations after the winning updates. Applying them again changes nothing."""
-    untouched = lookup(observations, latest.select(*READING_KEY), READING_KEY, "anti")
+    untouched = sparse_lookup(observations, latest.select(*READING_KEY), READING_KEY, "anti")
     return untouched.select(*observations.columns).union(added_rows(latest).select(*observations.columns))
 
 

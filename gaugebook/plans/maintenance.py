@@ -113,7 +113,7 @@ def year_file_reload(
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, corrected and withdrawn readings into the stored archive; return the merged table.
 
-    The table is divided by year and by buckets of stations. Only the readings that a new update touches are
+    The table is divided by year and by buckets of stations. Only the readings that a new update may touch are
     shuffled, and only the buckets in which a row really changes are rewritten.
     """
     tables = Tables(spark, data_dir)
@@ -127,7 +127,8 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
         numbers = [year * buckets + bucket for year, bucket in changed]
         is_changed = (F.col("file_year").cast("long") * buckets + F.col("bucket")).isin(numbers)
         merged = revisions.apply_updates(stored.where(is_changed), latest).where(is_changed)
-        store.replace_partitions(merged, output, _YEAR_BUCKET, changed)
+        with store.unsorted_writes(spark, limits.OPEN_FILES.of(merged)):
+            store.replace_partitions(merged, output, _YEAR_BUCKET, changed)
         applied.record_applied(news, output)
     return store.read_table(spark, output, OBSERVATIONS)
 
@@ -190,7 +191,15 @@ def _stored_archive(archive: Archive, path: str) -> tuple[DataFrame, int]:
     if not buckets:
         (largest_year,) = rows.groupBy("file_year").count().agg(F.zeroifnull(F.max("count"))).first()
         buckets = largest_year // limits.BUCKET_ROWS.of(rows) + 1
-    return store.load_once(_in_buckets(rows, buckets, ["file_year"]), path, _YEAR_BUCKET, str(buckets)), buckets
+    with store.unsorted_writes(archive.spark, limits.OPEN_FILES.of(rows)):
+        return store.load_once(_for_archive(rows, buckets), path, _YEAR_BUCKET, str(buckets)), buckets
+
+
+def _for_archive(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``bucket``. Rows are written by the task that read them, unless it can't keep a year's buckets open."""
+    if buckets > limits.OPEN_FILES.of(rows):
+        return _in_buckets(rows, buckets, ["file_year"])
+    return rows.withColumn("bucket", _bucket(buckets))
 
 
 def _bucket(buckets: int) -> Column:

@@ -1,7 +1,8 @@
 """Parquet tables that jobs write and maintain. Each table has one writer at a time."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ _DROPPED = "_DROPPED"
 _READY = "_READY"
 _STARTED = "_STARTED"
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -28,6 +31,20 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int) -> Iterator[None]:
+    """Within the block, a task writes to that many partitions at once. It sorts its rows only if it meets more."""
+    before = spark.conf.get(_OPEN_WRITERS, None)
+    spark.conf.set(_OPEN_WRITERS, max(open_files, int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_WRITERS)
+        else:
+            spark.conf.set(_OPEN_WRITERS, before)
+
+
 def load_once(rows: DataFrame, path: str, partition_by: Sequence[str], note: str = "") -> DataFrame:
     """Open a table, filling it with ``rows`` unless a load has been completed. Its ``COMPLETE`` marker keeps the note.
 

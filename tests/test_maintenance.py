@@ -181,6 +181,19 @@ def test_one_new_update_shuffles_a_few_rows_and_rewrites_one_bucket(spark, tmp_p
     assert_meets_definition(maintenance.archive_upsert, merged, folder)
 
 
+def test_updates_beyond_the_broadcast_limit_do_not_shuffle_the_archive(spark, tmp_path, configure):
+    configure({limits.BUCKET_ROWS.key: 5000, limits.BROADCAST_BYTES.key: 2000})
+    keys = [(f"AA{station}", day, "PRCP") for station in range(200) for day in days_from(date(2019, 11, 1), 100)]
+    rows = [reading(*key, 1) for key in (*keys, keys[0], keys[1], (None, *keys[0][1:]))]
+    log = [update(number, 0, *key, 2, is_delete=number % 3 == 1) for number, key in enumerate(keys[::67])]
+    folder, settings = write_tables(tmp_path, observations=rows, observation_updates=log), spark.conf.getAll
+    with measured_rows(spark) as measured:
+        merged = maintenance.archive_upsert(spark, folder)
+    assert 0 < measured["shuffled"] < len(rows) / 4
+    assert spark.conf.getAll == settings
+    assert_meets_definition(maintenance.archive_upsert, merged, folder)
+
+
 def test_a_refresh_skips_the_years_between_its_updates(spark, tmp_path):
     folder, table = tmp_path / "in", str(tmp_path / "table")
     for year in range(2012, 2023):
