@@ -29,6 +29,9 @@ BROADCAST_BYTES = Limit("spark.gaugebook.broadcastBytes", 64 * 1024 * 1024)
 # Rows of one key that a single task joins or numbers.
 GROUP_ROWS = Limit("spark.gaugebook.groupRows", 100_000)
 
+# Fingerprints of keys, at four bytes each, that are searched for repeats at once.
+GROUP_FINGERPRINTS = Limit("spark.gaugebook.groupFingerprints", 1_000_000)
+
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Limit("spark.gaugebook.tileRows", 1_000)
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gaugebook.operators.joins import sparse_lookup
 from gaugebook.operators.ranking import number_in_sequence
+from gaugebook.operators.sieve import sift_repeats
 from gaugebook.schemas import DAILY_FIELDS, READING_KEY
 
 _VERSION_ORDER = ("issued_at", "update_id")
+_SIDES = ("stored", "delivered")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -43,18 +45,31 @@ def changed_rows(observations: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def differences(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The readings whose sets of rows differ between two sides, with each side's number of rows and its values."""
-    sides = {"stored": stored, "delivered": delivered}
-    tagged = (rows.select(*DAILY_FIELDS.names, F.lit(side).alias("side")) for side, rows in sides.items())
-    variants = (
-        DataFrame.union(*tagged)
-        .dropna(subset=READING_KEY)
-        .groupBy(*DAILY_FIELDS.names)
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    """The readings whose sets of rows differ between two sides, with each side's number of rows and its values.
+
+    A reading with just one row on both sides together has nothing to be compared with, and is not shuffled.
+    Both sides are scanned several times.
+    """
+    sides = zip(_SIDES, (stored, delivered))
+    tagged = (rows.select(*DAILY_FIELDS.names, F.lit(side).alias("side")) for side, rows in sides)
+    repeated, single = sift_repeats(DataFrame.union(*tagged), READING_KEY)
+    values = "IF(obs_value IS NULL, array(), array(coalesce(obs_value, 0)))"
+    one_sided = single.selectExpr(
+        *READING_KEY,
+        "IF(side = 'stored', 'removed', 'added') AS change_type",
+        *(f"bigint(side = '{side}') AS {side}_rows" for side in _SIDES),
+        *(f"IF(side = '{side}', {values}, array()) AS {side}_values" for side in _SIDES),
     )
+    return _compare_sides(repeated).unionByName(one_sided)
+
+
+def _compare_sides(rows: DataFrame) -> DataFrame:
+    """``differences`` for readings with any number of rows, each of which names its ``side``."""
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in _SIDES)
+    variants = rows.groupBy(*DAILY_FIELDS.names).agg(*counts)
     figures = {
-        **{f"{side}_rows": f"sum({side})" for side in sides},
-        **{f"{side}_values": f"sort_array(collect_set(IF({side} > 0, obs_value, NULL)))" for side in sides},
+        **{f"{side}_rows": f"sum({side})" for side in _SIDES},
+        **{f"{side}_values": f"sort_array(collect_set(IF({side} > 0, obs_value, NULL)))" for side in _SIDES},
     }
     change = "CASE WHEN stored_rows = 0 THEN 'added' WHEN delivered_rows = 0 THEN 'removed' ELSE 'changed' END"
     # Spark sorts rows to build sets, which is much faster behind a hash than behind similar station ids.

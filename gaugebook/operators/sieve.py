@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook import limits
+from gaugebook.kernels import fingerprints
 from gaugebook.workspace import materialize, materialize_with_total
 
 # A key sets five bits in one word of one page. With four keys to a word, about one other key in 200 gets through.
@@ -41,3 +42,20 @@ def sift_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tupl
     probed = rows.select("*", key_hash).withColumn("_page", page).join(F.broadcast(pages), "_page", "left")
     passes = F.expr(f"(_words[{_WORD}] & ({_BITS})) <=> ({_BITS})")
     return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, and those that are alone with theirs. Keys that hold a null are left out.
+
+    In whatever order the rows lie, telling them apart shuffles four bytes of each.
+    """
+    groups = rows.count() // limits.GROUP_FINGERPRINTS.of(rows) + 1
+    keyed = rows.dropna(subset=list(keys)).withColumn("_fingerprint", F.pmod(F.xxhash64(*keys), F.lit(groups << 32)))
+    repeats = (
+        keyed.select("_fingerprint")
+        .mapInArrow(fingerprints.pack, "group long, lower_halves binary")
+        .groupBy("group")
+        .applyInArrow(fingerprints.repeated, "_fingerprint long")
+    )
+    repeated, single = sift_matches(keyed, repeats, ["_fingerprint"])
+    return repeated.drop("_fingerprint"), single.drop("_fingerprint")

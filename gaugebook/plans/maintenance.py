@@ -82,11 +82,11 @@ def archive_import(spark: SparkSession, data_dir: str, output: str | None = None
 def archive_delivery_diff(spark: SparkSession, data_dir: str, delivery_dir: str | None = None) -> DataFrame:
     """List the readings that a new delivery would add to the stored archive, remove from it or change in it.
 
-    The delivered rows are the daily lines in ``delivery_dir``, by default ``data_dir``. Nothing is written.
+    The delivered rows are the daily lines in ``delivery_dir``, by default ``data_dir``. Neither is changed.
     """
     offer = open_archive(spark, delivery_dir or data_dir)
     delivered = offer.observations() if isinstance(offer, Delivery) else parse_daily(offer.daily_lines())
-    return revisions.differences(open_archive(spark, data_dir).observations(), delivered)
+    return revisions.differences(open_archive(spark, data_dir).observation_table(), save_rows(delivered))
 
 
 def year_file_reload(

@@ -20,7 +20,7 @@ from gaugebook.sources.fixed_width import CODE_LIST_LAYOUT, INVENTORY_LAYOUT, ST
 from gaugebook.sources.storage import Folder
 from gaugebook.sources.store import read_table
 from gaugebook.sources.text_files import is_hidden, literal, no_rows, number_in_file_order, read_from_top, read_lines
-from gaugebook.workspace import new_folder
+from gaugebook.workspace import new_folder, save_rows
 
 # The file of a delivery that holds each metadata table.
 METADATA_FILES = {
@@ -53,6 +53,10 @@ class Archive(ABC):
     def observations(self) -> DataFrame:
         """The typed daily fields and ``file_year``."""
 
+    def observation_table(self) -> DataFrame:
+        """The ``observations`` for a job that scans them several times. Text files are parsed only once."""
+        return self.observations()
+
     def result_folder(self, output: str | None, name: str) -> str:
         """Where a job on this archive writes: in ``output``, unless that would overwrite its input, or a new folder."""
         if not output:
@@ -191,6 +195,9 @@ class Delivery(Archive):
             lines = lines.withColumn("chunk", chunk).repartition("chunk")
         return parse_daily(lines).select(*OBSERVATIONS.names)
 
+    def observation_table(self) -> DataFrame:
+        return save_rows(self.observations())
+
     def _visible(self, pattern: str) -> list[str]:
         return [name for name in self._folder.matching(pattern) if not is_hidden(name)]
 
