@@ -106,7 +106,8 @@ def year_file_reload(
     _, buckets = _stored_archive(archive, output)
     reissued = parse_daily(open_archive(spark, reissue_dir or data_dir).daily_lines(years))
     applied.forget_applied(spark, output)
-    store.replace_partitions(_in_buckets(reissued, buckets, ["file_year"]), output, _YEAR_BUCKET)
+    with store.unsorted_writes(spark, limits.OPEN_FILES.of(reissued)):
+        store.replace_partitions(_for_archive(reissued, buckets), output, _YEAR_BUCKET)
     return _element_totals(store.read_table(spark, output, OBSERVATIONS), "file_year")
 
 

@@ -194,6 +194,21 @@ def test_updates_beyond_the_broadcast_limit_do_not_shuffle_the_archive(spark, tm
     assert_meets_definition(maintenance.archive_upsert, merged, folder)
 
 
+@pytest.mark.parametrize("open_files, shuffles", [(128, 0), (2, 1)])
+def test_a_reload_shuffles_only_if_buckets_outnumber_open_files(spark, tmp_path, configure, open_files, shuffles):
+    configure({limits.BUCKET_ROWS.key: 1000, limits.OPEN_FILES.key: open_files})
+    keys = [(f"AA{station}", day) for station in range(50) for day in days_from(date(2020, 11, 1), 100)]
+    stored = [reading(*key, "PRCP", 1) for key in keys]
+    lines = [{"file_year": day.year, "line": f"{station},{day:%Y%m%d},PRCP,2"} for station, day in keys]
+    reissued = [line for line in lines if line["file_year"] == 2021]
+    folder, table = write_tables(tmp_path / "in", observations=stored, daily_lines=lines), tmp_path / "table"
+    with measured_rows(spark) as rows:
+        totals = maintenance.year_file_reload(spark, folder, str(table))
+    assert rows["shuffled"] / len(stored + reissued) == pytest.approx(shuffles, abs=0.01)
+    assert len(list(table.glob("file_year=2021/bucket=*"))) == 4
+    assert_meets_definition(maintenance.year_file_reload, totals, folder)
+
+
 def test_a_refresh_skips_the_years_between_its_updates(spark, tmp_path):
     folder, table = tmp_path / "in", str(tmp_path / "table")
     for year in range(2012, 2023):
