@@ -8,6 +8,7 @@ from gaugebook.functions.masks import day_bit, each_date, has_day, last_date, ma
 from gaugebook.operators.daily_values import complete_readings, usable_readings
 from gaugebook.operators.grouping import regroup
 from gaugebook.operators.joins import lookup
+from gaugebook.operators.sieve import sift_repeats
 from gaugebook.schemas import CORE_ELEMENTS, READING_KEY, TEMPERATURES
 from gaugebook.workspace import save_step
 
@@ -16,10 +17,26 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     """One row per reading, with the number of its rows and of their distinct values.
 
     The chosen row has a value if any has, is unflagged if any of those is, and is then the most extreme.
-    That preference is packed into one integer, so one hash aggregation settles nearly all readings. Only those
+    The only row of a reading is passed on without a shuffle. The observations are scanned several times.
+    """
+    repeated, single = sift_repeats(observations, READING_KEY)
+    alone = single.selectExpr(
+        *READING_KEY,
+        "obs_value",
+        "quality_flag",
+        "source_flag",
+        "1L AS row_count",
+        "bigint(obs_value IS NOT NULL) AS distinct_values",
+    )
+    return _choose_rows(repeated).unionByName(alone)
+
+
+def _choose_rows(keyed: DataFrame) -> DataFrame:
+    """``deduplicate`` for readings with a full key and any number of rows.
+
+    The preference is packed into one integer, so one hash aggregation settles nearly all readings. Only those
     with more than two values in conflict, or with a flag that is not one ASCII character, are looked at again.
     """
-    keyed = observations.dropna(subset=READING_KEY)
     sign, flags = "IF(element = 'TMIN', 1L, -1L)", {"quality_flag": 8, "source_flag": 0}
     preference = [
         "shiftleft(bigint(obs_value IS NULL), 50)",

@@ -28,7 +28,7 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the archive to one reading per station, date and element, showing where repeats conflict."""
-    return quality.deduplicate(open_archive(spark, data_dir).observations())
+    return quality.deduplicate(open_archive(spark, data_dir).observation_table())
 
 
 def tmin_without_tmax_summary(spark: SparkSession, data_dir: str) -> DataFrame:

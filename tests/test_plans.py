@@ -69,7 +69,7 @@ def busy_dir(tmp_path_factory) -> str:
         ("observations_enriched", 0),
         ("unmatched_observations", 0),
         ("tmin_without_tmax_days", 0),
-        ("observation_deduplicate", 1),
+        ("observation_deduplicate", 0),
         ("sorted_archive_export", 1),
     ],
 )
@@ -81,5 +81,15 @@ def test_how_often_the_observations_are_shuffled(spark, busy_dir, configure, nam
     assert rows["shuffled"] / BUSY_ROWS == pytest.approx(shuffles, abs=0.2)
 
 
+def test_deduplication_shuffles_only_the_repeated_readings(spark, tmp_path):
+    keys = [(f"AA{number}", day, "TMIN") for number in range(100) for day in days_from(date(2020, 1, 1), 200)]
+    originals = [reading(*key, number % 7 or None, source_flag="ab") for number, key in enumerate(keys)]
+    repeats = [reading(*key, step, file_year=2022) for step in (101, 202) for key in keys[::step]]
+    job, folder = JOBS["observation_deduplicate"], write_tables(tmp_path, observations=originals + repeats)
+    with measured_rows(spark) as rows:
+        assert_meets_definition(job, job(spark, folder), folder)
+    assert 0 < rows["shuffled"] < len(keys) / 10
+
+
 def test_clipping_needs_no_python(spark, sample_dir):
     assert not re.search("Python|Pandas", plan_of(JOBS["clipped_temperature_means"](spark, sample_dir)))
