@@ -35,6 +35,9 @@ GROUP_FINGERPRINTS = Limit("spark.gaugebook.groupFingerprints", 1_000_000)
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Limit("spark.gaugebook.tileRows", 1_000)
 
+# Pairs of a many-to-many join whose values one task summarises in memory.
+TASK_PAIRS = Limit("spark.gaugebook.taskPairs", 250_000)
+
 # Links that one task of a graph search holds in memory.
 BLOCK_LINKS = Limit("spark.gaugebook.blockLinks", 500_000)
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.sphere import AXES, canonical_longitude, cartesian, distance_km
-from gaugebook.operators.joins import pair_join
+from gaugebook.operators.joins import BLOCK, block_join, pair_join
 
 PLACE = ("latitude", "longitude")
 POINT = (*PLACE, *AXES)
 CELL = ("cell_x", "cell_y", "cell_z")
+CELL_BLOCK = (*CELL, BLOCK)
 
 # Added to every search, so that neither floating-point error nor comparing in millimetres loses a pair.
 SLACK_KM = 2e-6
@@ -76,9 +77,21 @@ def within_radius(points: DataFrame, others: DataFrame, radius_km: float, keys:
     """Join each point to the others with equal ``keys`` at most ``radius_km`` away, adding ``distance_km``."""
     reach = radius_km + SLACK_KM
     near = within_reach(points, others, kilometres(reach), kilometres(_REACHES_PER_SIDE * reach), keys)
-    return near.withColumn("distance_km", distance_to_other()).where(f"distance_km <= {kilometres(radius_km)}")
+    return _up_to(near, radius_km)
+
+
+def neighbourhoods(points: DataFrame, others: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """``within_radius`` with all pairs of a point in one task. They are partitioned by ``keys`` and ``CELL_BLOCK``."""
+    reach, cell = radius_km + SLACK_KM, [*keys, *CELL]
+    side = kilometres(_REACHES_PER_SIDE * reach)
+    joined = block_join(in_cells(points, side), as_other(in_touched_cells(others, kilometres(reach), side), cell), cell)
+    return _up_to(joined.where(squared_chord_to_other() <= reach * reach), radius_km)
 
 
 def kilometres(length: float) -> str:
     """A length as a SQL literal of type double."""
     return f"{float(length)!r}D"
+
+
+def _up_to(pairs: DataFrame, radius_km: float) -> DataFrame:
+    return pairs.withColumn("distance_km", distance_to_other()).where(f"distance_km <= {kilometres(radius_km)}")

@@ -14,6 +14,9 @@ from gaugebook.workspace import materialize_with_total
 # Of a key at the limit of being hot, this many rows are looked at, which tells its size to about 10%.
 _ROWS_TO_TELL = 100
 
+# The column that ``block_join`` adds.
+BLOCK = "_block"
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a table with few rows per key.
@@ -53,14 +56,29 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     keys = list(keys)
     tile_rows = limits.TILE_ROWS.of(left)
-    key = F.xxhash64(*keys).alias("_key")
-    sizes = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy("_key")
-        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    )
-    return _join_in_tiles(left, right, keys, "inner", _tilings(sizes, tile_rows, tile_rows**2))
+    return _join_in_tiles(left, right, keys, "inner", _tilings(_sizes(left, right, keys), tile_rows, tile_rows**2))
+
+
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``pair_join`` in which each of the distinct left rows meets all its partners in one task.
+
+    The left rows of a crowded key are cut into blocks, each with a copy of the right rows. The result is partitioned
+    by ``keys`` and ``BLOCK``, so a grouping or window that includes these summarises the pairs without a shuffle.
+    """
+    block, tile_rows = [*keys, BLOCK], limits.TILE_ROWS.of(left)
+    # Beyond a tile of partners, further ones add little to the summary of a row.
+    weight = F.col("left") * F.least("right", F.lit(tile_rows))
+    sizes, pairs = materialize_with_total(_sizes(left, right, keys), F.sum(weight))
+    tasks = max(limits.full_task_count(left.sparkSession), pairs // limits.TASK_PAIRS.of(left))
+    crowded = sizes.select("_key", F.ceil(F.col("left") / tile_rows).alias("_blocks")).where("_blocks > 1")
+    with_blocks = prepare_lookup(crowded, ["_key"])
+
+    def in_blocks(rows: DataFrame, number: Column) -> DataFrame:
+        counted = with_blocks(rows.withColumn("_key", F.xxhash64(*keys))).fillna(1, ["_blocks"])
+        return counted.select(*rows.columns, number.alias(BLOCK)).repartition(tasks, *block)
+
+    own, each = F.pmod(F.xxhash64(*left.columns), "_blocks"), _each_shard(F.col("_blocks"))
+    return in_blocks(left, own).join(in_blocks(right, each).hint("merge"), block)
 
 
 def unordered_pairs(rows: DataFrame, identifier: str) -> DataFrame:
@@ -106,6 +124,17 @@ def _join_measured(facts: DataFrame, table: DataFrame, table_bytes: int, keys: l
     return _join_in_tiles(facts, table.hint("merge"), keys, how, _tilings(sizes, group_rows, group_rows))
 
 
+def _sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``left`` and ``right`` rows per hashed ``_key``."""
+    key = F.xxhash64(*keys).alias("_key")
+    return (
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy("_key")
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    )
+
+
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` per hashed ``_key``. The estimate only chooses a plan, which then processes every row."""
     share = min(1.0, _ROWS_TO_TELL / limits.GROUP_ROWS.of(rows))

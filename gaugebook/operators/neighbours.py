@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.dates import month_start
 from gaugebook.functions.masks import day_bit, each_date, mask_of, without
 from gaugebook.operators.daily_values import greatest_per_day, station_months, usable_readings
-from gaugebook.operators.grid import PLACE, POINT, as_points, within_radius
+from gaugebook.operators.grid import CELL_BLOCK, PLACE, POINT, as_points, neighbourhoods, within_radius
 from gaugebook.operators.grouping import regroup
 from gaugebook.operators.histograms import value_at, with_running_rows
 from gaugebook.operators.joins import lookup
@@ -43,11 +43,14 @@ def median_of_neighbours(points: DataFrame, series: str, keys: Sequence[str], ra
     Gives a row with ``offset``, ``value``, ``neighbour_count`` and ``neighbour_median`` for every entry that is
     not null and has a neighbour. The sites at a shared place use one histogram that includes them all. Each then
     takes itself out again, which moves the values from its own upwards down by one rank.
+    Histograms grow with the pairs, so each is built and read in the task that finds the neighbours of its place.
     """
     places = points.groupBy(*POINT, *keys).agg((F.count("*") > 1).alias("is_shared"))
-    entry = [*PLACE, *keys, "offset", "is_shared"]
+    entry = [*PLACE, *keys, "offset", "is_shared", *CELL_BLOCK]
     histograms = (
-        _entries_near(places, points, series, keys, radius_km)
+        neighbourhoods(places, points.select(*POINT, *keys, series), radius_km, keys)
+        .select("*", _other_entries(series))
+        .where(F.isnotnull("other_value"))
         .where("is_shared OR latitude != other_latitude OR longitude != other_longitude")
         .groupBy(*entry, "other_value")
         .agg(F.count("*").alias("rows"))
@@ -61,6 +64,7 @@ def median_of_neighbours(points: DataFrame, series: str, keys: Sequence[str], ra
             *(value_at("other_value", rank).alias(name) for name, rank in ranks.items()),
             *(value_at("other_value", rank + 1).alias(f"after_{name}") for name, rank in ranks.items()),
         )
+        .drop(*CELL_BLOCK)
     )
     lower, upper = (F.expr(f"double(IF(is_shared AND value <= {name}, after_{name}, {name}))") for name in ranks)
     entries = F.collect_list(F.struct(*middles.drop(*PLACE, *keys).columns)).alias("entries")

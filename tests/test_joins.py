@@ -1,6 +1,7 @@
 """The joins and rankings that guard against hot keys give the rows of their plain counterparts."""
 
 from itertools import combinations
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from gaugebook.operators.grid import as_points
 from gaugebook.operators.joins import lookup, pair_join, unordered_pairs
 from gaugebook.operators.neighbours import median_of_neighbours
 from gaugebook.operators.ranking import number_in_sequence, top_per_group
-from tests.comparing import plan_of, rows_of
+from tests.comparing import measured_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -79,6 +80,17 @@ def test_medians_reach_a_third_of_all_sites_at_one_place_in_many_tasks(spark, lo
     assert medians.count() == 600 and largest_task_share(medians) < 0.3
 
 
+@pytest.mark.parametrize("tile_rows", [100, 1000])
+def test_medians_shuffle_sites_and_not_their_pairs(spark, configure, tile_rows):
+    configure({limits.TILE_ROWS.key: tile_rows})
+    sites = range(300)
+    columns = "id AS station_id", "id / 1000 - 0.1 AS latitude", "7D AS longitude", "array(id) AS days"
+    with measured_rows(spark) as rows:
+        medians = rows_of(median_of_neighbours(as_points(spark.range(len(sites)).selectExpr(*columns)), "days", [], 50))
+    assert medians == [(site, 0, site, len(sites) - 1, median(set(sites) - {site})) for site in sites]
+    assert rows["shuffled"] < 30 * len(sites)
+
+
 @pytest.mark.parametrize("threshold", [1, 1000])
 def test_top_per_group(facts, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
